@@ -1,0 +1,76 @@
+"""Many tree models for the price of one.
+
+A tree of depth 3 is the top of a tree of depth 10, and a forest of 50 trees is a part of one of
+200. A search over depths and tree counts therefore needs only its largest model.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ebbline.learning.steps import Step
+from ebbline.operators.batches import as_arrays, as_matrix
+from ebbline.workspace import scratch_path
+
+Cut = tuple[int, int]
+
+
+@dataclass(eq=False)
+class TreeCuts(Step):
+    """Fits a tree or a regression forest, and predicts for each (trees, depth) of `cuts`."""
+
+    learner: Estimator
+    cuts: Sequence[Cut]
+
+    def _fit(self, dataset: DataFrame) -> "TreeCutsModel":
+        # The saved form of a model is the one public view of what its inner nodes predict.
+        spark = dataset.sparkSession
+        path = scratch_path(spark, "trees")
+        self.learner.fit(dataset).save(path)
+        saved = spark.read.parquet(f"{path}/data")
+        is_forest = "treeID" in saved.columns
+        nodes = saved.select("treeID", "nodeData.*") if is_forest else saved.selectExpr("0 treeID", "*")
+        table = nodes.selectExpr(
+            "treeID AS tree",
+            "id",
+            "prediction",
+            "IF(leftChild < 0, 0, leftChild - id) AS to_left",
+            "IF(leftChild < 0, 0, rightChild - id) AS to_right",
+            "greatest(split.featureIndex, 0) AS feature",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+        ).toArrow()
+        ordered = table.sort_by([("tree", "ascending"), ("id", "ascending")])
+        return TreeCutsModel({name: ordered[name].to_numpy() for name in ordered.column_names}, self.cuts)
+
+
+class TreeCutsModel(Model):
+    """Adds `prediction`, an array with one entry per cut."""
+
+    def __init__(self, nodes: dict[str, np.ndarray], cuts: Sequence[Cut]):
+        super().__init__()
+        self._nodes = nodes
+        self._cuts = list(cuts)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        nodes, cuts = self._nodes, self._cuts
+
+        def predict(vectors: pa.Array) -> pa.Array:
+            rows = as_matrix(vectors)
+            node = np.tile(np.flatnonzero(nodes["id"] == 0), (len(rows), 1))
+            predictions = np.empty((len(rows), len(cuts)))
+            for level in range(1, max(depth for _, depth in cuts) + 1):
+                left = np.take_along_axis(rows, nodes["feature"][node], 1) <= nodes["threshold"][node]
+                node += np.where(left, nodes["to_left"][node], nodes["to_right"][node])
+                for position, (trees, depth) in enumerate(cuts):
+                    if depth == level:
+                        predictions[:, position] = nodes["prediction"][node[:, :trees]].mean(axis=1)
+            return as_arrays(predictions)
+
+        prediction = F.arrow_udf(predict, "array<double>")(vector_to_array("features"))
+        return dataset.withColumn("prediction", prediction)
