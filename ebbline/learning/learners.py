@@ -81,11 +81,11 @@ def forest_classifier(
 def forest_regressor(
     trees: int = 100,
     depth: int = 0,
-    min_leaf: int = 1,
-    split_features: str = "all",
+    min_leaf: int = 5,
+    split_features: str = "onethird",
     seed: int = DEFAULT_SEED,
 ) -> Estimator:
-    """A regression forest."""
+    """A regression forest, by default with the leaf size and feature share that Breiman advises."""
     shape = _tree(depth, min_leaf, MAX_FOREST_TREE_LEAVES, seed)
     return RandomForestRegressor(numTrees=trees, featureSubsetStrategy=split_features, **shape)
 

@@ -31,7 +31,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         cells.selectExpr(*_PAIR, "IF(b IS NULL, NULL, a) AS a", "IF(a IS NULL, NULL, b) AS b")
         .groupBy(*_PAIR)
         .agg(
-            F.expr("count(*) AS n"),
+            F.expr("count(a) AS n"),
             F.expr(f"IF({varies}, IF(column_a = column_b, 1D, {pearson}), NULL) AS r"),
         )
     )
