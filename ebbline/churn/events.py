@@ -87,7 +87,9 @@ def label_churn(events: DataFrame, window_days: int = 10) -> DataFrame:
 def timestamp_agreement(log: DataFrame, a: str = "ts", b: str = "time") -> DataFrame:
     """One row that says how often, and by how many seconds in all, two time columns differ."""
     require_columns(log, [a, b], "The event log")
-    first, second = (F.unix_micros(as_timestamp(name, log.schema[name].dataType)) for name in (a, b))
+    first, second = (
+        F.unix_micros(as_timestamp(name, log.schema[name].dataType)) for name in (a, b)
+    )
     return log.select(F.abs(first - second).alias("gap")).selectExpr(
         "count(*) AS n_rows",
         "count(gap) AS compared",

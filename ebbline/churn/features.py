@@ -152,12 +152,16 @@ def _legacy_features() -> Features:
     )
     return {
         "platform": platform_of("user_agent"),
-        **{name: F.expr(name) for name in (*raw, "total_sessions", *window_columns(LEGACY.windows))},
+        **{
+            name: F.expr(name) for name in (*raw, "total_sessions", *window_columns(LEGACY.windows))
+        },
         **{name: current[name] for name in shared},
         "avg_songs_per_day": smoothed_ratio("songs", _LIFETIME, 1),
         "errors_per_song": smoothed_ratio("errors", "songs", 1, cap=5),
         "activity_trend": F.expr("songs_last_7d / 7 - songs_last_30d / 30"),
-        "boredom_ratio": smoothed_ratio("last_session.listen_time", "listen_time / total_sessions", 1),
+        "boredom_ratio": smoothed_ratio(
+            "last_session.listen_time", "listen_time / total_sessions", 1
+        ),
     }
 
 
@@ -198,7 +202,9 @@ def features_at(
 
 def as_profiles(history: DataFrame, features: FeatureSet = CURRENT) -> DataFrame:
     """Unencoded features at each user's last event, with `target` 1 if the user ever cancelled."""
-    labelled = history.selectExpr("*", "cutoff_ts AS last_active", "int(cancellations > 0) AS target")
+    labelled = history.selectExpr(
+        "*", "cutoff_ts AS last_active", "int(cancellations > 0) AS target"
+    )
     return features.unencoded(labelled, PROFILE_COLUMNS)
 
 

@@ -37,7 +37,9 @@ MAX_JOINED_CUTOFFS = 32
 _AGE = "(unix_micros(cutoff_ts) - unix_micros(ts))"
 
 
-def history_at(events: DataFrame, requests: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFrame:
+def history_at(
+    events: DataFrame, requests: DataFrame, windows: Sequence[int] = WINDOWS
+) -> DataFrame:
     """The history at each requested (`user_id`, `cutoff_ts`), however many a user has."""
     return _serve_requests(events, requests, windows, lambda past: _totals(past, windows))
 
@@ -56,7 +58,9 @@ def history_at_last_event(
 
     `lifetime` is all activity, and may be condensed; `recent` need only cover the windows.
     """
-    totals = _lifetime_totals(lifetime, ["user_id"]).withColumn("cutoff_ts", F.col("last_session.ts"))
+    totals = _lifetime_totals(lifetime, ["user_id"]).withColumn(
+        "cutoff_ts", F.col("last_session.ts")
+    )
     cutoffs = lifetime.groupBy("user_id").agg(F.max("ts").alias("cutoff_ts"))
     trailing = _window_totals(_past(recent, cutoffs), ["user_id"], windows)
     return join_blocks(totals, [trailing], ["user_id"], fill=0)
@@ -79,7 +83,9 @@ def history_at_end(
     return join_blocks(totals, [trailing], ["user_id"], fill=0)
 
 
-def approximate_variety(events: DataFrame, requests: DataFrame, windows: Sequence[int]) -> DataFrame:
+def approximate_variety(
+    events: DataFrame, requests: DataFrame, windows: Sequence[int]
+) -> DataFrame:
     """`n_events`, with estimates of `total_sessions` and of the distinct counts of a history.
 
     Sketches are shuffled in place of the distinct artists, songs and sessions themselves.
@@ -103,7 +109,7 @@ def _serve_requests(
     windows: Sequence[int],
     summarize: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """`summarize` the past of users with few cutoffs; read those columns off the others' timelines."""
+    """`summarize` the past of users with few cutoffs; take the others' from their timelines."""
     activity = to_activity(events)
     cutoffs = distinct_cutoffs(requests)
     per_user = requests.groupBy("user_id").count()
@@ -158,7 +164,9 @@ def _window_totals(past: DataFrame, keys: Sequence[str], windows: Sequence[int])
     )
     totals = []
     for d in windows:
-        totals += [f"sum(IF(days <= {d}, {name}, 0)) AS {name}_last_{d}d" for name in WINDOW_MEASURES]
+        totals += [
+            f"sum(IF(days <= {d}, {name}, 0)) AS {name}_last_{d}d" for name in WINDOW_MEASURES
+        ]
         totals += [
             f"count(IF(shortest <= {d}, {column}, NULL)) AS {name}_last_{d}d"
             for name, column in VARIETIES.items()

@@ -61,7 +61,10 @@ def timeline_history(activity: DataFrame, cutoffs: DataFrame, windows: Sequence[
 
     in_session = {f"session_{name}": name for name in SESSION_MEASURES}
     session_changes = events.selectExpr(
-        "user_id", "session_id", "moment", *(f"{name} AS {sum_}" for sum_, name in in_session.items())
+        "user_id",
+        "session_id",
+        "moment",
+        *(f"{name} AS {sum_}" for sum_, name in in_session.items()),
     )
     complete = _read_off(
         [session_changes], totals, ["user_id", "session_id"], dict.fromkeys(in_session, "sum")

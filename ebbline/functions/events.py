@@ -68,15 +68,14 @@ def account_age_days(instant: ColumnOrName, registration: ColumnOrName) -> Colum
 
 def platform_of(user_agent: ColumnOrName) -> Column:
     """The family of the system, ignoring case. Most phones count as Mac or Linux here."""
-    agent = as_column(user_agent)
-    platform = first_match(F.lower(agent), PLATFORMS, "Other")
-    return F.when(agent.isNull(), "Unknown").otherwise(platform)
+    return first_match(F.lower(as_column(user_agent)), PLATFORMS, "Other", if_null="Unknown")
 
 
 def os_of(user_agent: ColumnOrName) -> Column:
     """The operating system, with phones and tablets told apart from desktops."""
     agent = as_column(user_agent)
-    return F.when(agent == "", "Unknown").otherwise(first_match(agent, OPERATING_SYSTEMS, "Other"))
+    system = first_match(agent, OPERATING_SYSTEMS, "Other", if_null="Other")
+    return F.when(agent == "", "Unknown").otherwise(system)
 
 
 def state_of(location: ColumnOrName, part: Literal["second", "last"] = "second") -> Column:

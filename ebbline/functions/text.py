@@ -34,8 +34,13 @@ def binary_label(column: ColumnOrName, contains: str) -> Column:
     return as_column(column).contains(contains).cast("int")
 
 
-def first_match(column: ColumnOrName, labels: Mapping[str, str], default: str) -> Column:
+def first_match(
+    column: ColumnOrName, labels: Mapping[str, str], default: str, if_null: str
+) -> Column:
     """The label of the first key of `labels` that the text contains, else `default`."""
     text = as_column(column)
-    matches = [F.when(text.contains(needle), label) for needle, label in labels.items()]
-    return F.coalesce(*matches, F.lit(default))
+    # Every condition of the one CASE reads the text, so Spark computes it only once.
+    case = F.when(text.isNull(), if_null)
+    for needle, label in labels.items():
+        case = case.when(text.contains(needle), label)
+    return case.otherwise(default)

@@ -55,7 +55,9 @@ class ImputeModel(ColumnEncoder):
     fills: dict[str, Any]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        filled = {name: F.coalesce(F.expr(quoted(name)), F.lit(fill)) for name, fill in self.fills.items()}
+        filled = {
+            name: F.coalesce(F.expr(quoted(name)), F.lit(fill)) for name, fill in self.fills.items()
+        }
         return nan_to_null(dataset, list(self.fills)).withColumns(filled)
 
 
@@ -75,7 +77,9 @@ class Impute(Step):
             fills = group_stats(cells, "value", ["column_name"], {"fill": 0.5})
         else:
             counts = cells.groupBy("column_name", "value").count()
-            fills = counts.groupBy("column_name").agg(F.expr("min(struct(-count, value)).value AS fill"))
+            fills = counts.groupBy("column_name").agg(
+                F.expr("min(struct(-count, value)).value AS fill")
+            )
         learned = dict(fills.select("column_name", "fill").collect())
         return ImputeModel({name: learned.get(name) for name in self.columns})
 
@@ -90,7 +94,9 @@ class StandardizeModel(ColumnEncoder):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumns(
             {
-                name: F.expr(f"({quoted(name)} - {self.means[name]!r}D) / {scale!r}D" if scale else "0D")
+                name: F.expr(
+                    f"({quoted(name)} - {self.means[name]!r}D) / {scale!r}D" if scale else "0D"
+                )
                 for name, scale in self.scales.items()
             }
         )
@@ -126,7 +132,9 @@ class OrdinalModel(ColumnEncoder):
     categories: dict[str, list[str]]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns({name: _code(name, known) for name, known in self.categories.items()})
+        return dataset.withColumns(
+            {name: _code(name, known) for name, known in self.categories.items()}
+        )
 
 
 @dataclass(eq=False)
@@ -207,9 +215,12 @@ class ColumnPipelineModel(FittedStep):
         encoded = self.encode_columns(dataset)
         arrays = {field.name for field in encoded.schema if isinstance(field.dataType, ArrayType)}
         parts = (
-            quoted(name) if name in arrays else f"array(double({quoted(name)}))" for name in self.columns
+            quoted(name) if name in arrays else f"array(double({quoted(name)}))"
+            for name in self.columns
+        )
+        return encoded.withColumn("features", F.expr(f"concat({', '.join(parts)})")).drop(
+            *self.columns
         )
-        return encoded.withColumn("features", F.expr(f"concat({', '.join(parts)})")).drop(*self.columns)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         vectors = self.to_array(dataset).withColumn("features", array_to_vector("features"))
@@ -226,10 +237,14 @@ class ColumnPipeline(Step):
     def _fit(self, dataset: DataFrame) -> ColumnPipelineModel:
         routes = [route for route in self.routes if route.columns]
         fitted = map_concurrently(
-            dataset.sparkSession, lambda route: Pipeline(stages=list(route.steps)).fit(dataset), routes
+            dataset.sparkSession,
+            lambda route: Pipeline(stages=list(route.steps)).fit(dataset),
+            routes,
         )
         columns = self.order or [name for route in routes for name in route.columns]
-        return ColumnPipelineModel(list(columns), [step for route in fitted for step in route.stages])
+        return ColumnPipelineModel(
+            list(columns), [step for route in fitted for step in route.stages]
+        )
 
 
 def scaled_numbers(columns: Sequence[str]) -> Route:
@@ -248,5 +263,7 @@ def _categories(dataset: DataFrame, columns: Sequence[str]) -> dict[str, list[st
 
 
 def _code(column: str, categories: list[str]) -> Column:
-    place = F.array_position(F.lit(categories).cast("array<string>"), as_column(column).cast("string"))
+    place = F.array_position(
+        F.lit(categories).cast("array<string>"), as_column(column).cast("string")
+    )
     return (F.coalesce(place, F.lit(0)) - 1).cast("int")

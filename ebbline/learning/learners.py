@@ -74,8 +74,7 @@ def forest_classifier(
     seed: int = DEFAULT_SEED,
 ) -> Estimator:
     """A random forest whose splits each choose among the 'sqrt' or 'log2' of all features."""
-    shape = _tree(depth, min_leaf, MAX_FOREST_TREE_LEAVES, seed)
-    return RandomForestClassifier(numTrees=trees, featureSubsetStrategy=split_features, **shape)
+    return RandomForestClassifier(**_forest(trees, depth, min_leaf, split_features, seed))
 
 
 def forest_regressor(
@@ -86,8 +85,7 @@ def forest_regressor(
     seed: int = DEFAULT_SEED,
 ) -> Estimator:
     """A regression forest, by default with the leaf size and feature share that Breiman advises."""
-    shape = _tree(depth, min_leaf, MAX_FOREST_TREE_LEAVES, seed)
-    return RandomForestRegressor(numTrees=trees, featureSubsetStrategy=split_features, **shape)
+    return RandomForestRegressor(**_forest(trees, depth, min_leaf, split_features, seed))
 
 
 def boosted_classifier(**settings: float) -> Estimator:
@@ -139,6 +137,18 @@ def with_scores(rows: DataFrame, models: Sequence[Model], name: str = "scores")
     return rows.select(*kept, F.concat(*parts).alias(name))
 
 
+def _forest(
+    trees: int, depth: int, min_leaf: int, split_features: str, seed: int
+) -> dict[str, object]:
+    return {
+        "numTrees": trees,
+        "featureSubsetStrategy": split_features,
+        # Otherwise every pass ships all trees grown so far and walks each row down them again.
+        "cacheNodeIds": True,
+        **_tree(depth, min_leaf, MAX_FOREST_TREE_LEAVES, seed),
+    }
+
+
 def _tree(depth: int, min_leaf: int, max_leaves: int, seed: int) -> dict[str, object]:
     return {
         "maxDepth": min(depth or MAX_DEPTH, MAX_DEPTH),

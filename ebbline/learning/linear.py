@@ -14,7 +14,7 @@ from ebbline.operators.linalg import shortest_solution
 
 @dataclass(eq=False)
 class LeastSquaresModel(FittedStep):
-    """Adds `prediction`. The coefficients are those of the standardized columns, so they compare."""
+    """Adds `prediction`. The coefficients belong to standardized columns, so they compare."""
 
     scaler: StandardizeModel
     intercept: float
@@ -23,7 +23,9 @@ class LeastSquaresModel(FittedStep):
 
     def by_size(self) -> list[str]:
         """The columns by absolute coefficient, largest first; ties up to rounding go by name."""
-        return sorted(self.coefficients, key=lambda name: (-round(abs(self.coefficients[name]), 9), name))
+        return sorted(
+            self.coefficients, key=lambda name: (-round(abs(self.coefficients[name]), 9), name)
+        )
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         means, scales = self.scaler.means, self.scaler.scales

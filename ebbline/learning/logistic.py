@@ -51,7 +51,7 @@ class LogisticModel(FittedStep):
 
 @dataclass(eq=False)
 class ConvergedLogistic(Step):
-    """The model of `Logistic`, solved to full precision for when its coefficients are the result."""
+    """The model of `Logistic` to full precision, and in fewer passes if the inputs are few."""
 
     c: float = 1.0
 

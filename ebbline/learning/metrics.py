@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ebbline.operators.ranking import running_aggregates
 
 
-def confusion_counts(scored: DataFrame, threshold: float = 0.5, by: Sequence[str] = ()) -> DataFrame:
+def confusion_counts(
+    scored: DataFrame, threshold: float = 0.5, by: Sequence[str] = ()
+) -> DataFrame:
     """`tp`, `fp`, `fn` and `tn` when a score of at least `threshold` predicts 1."""
     cells = {"tp": (1, ">="), "fp": (0, ">="), "fn": (1, "<"), "tn": (0, "<")}
     return scored.groupBy(*by).agg(
@@ -35,7 +37,7 @@ def classification_report(scored: DataFrame, threshold: float = 0.5) -> DataFram
         "recall": (_share("tn", "fp"), _share("tp", "fn")),
         "f1": (_share("2 * tn", "fp + fn"), _share("2 * tp", "fp + fn")),
     }
-    # For each scope: whether it counts class 0 and class 1, and the weight of class 1 in its scores.
+    # Each scope with whether it counts class 0 and class 1, and the weight of class 1's scores.
     scopes = (
         "stack(4, '0', 1, 0, 0D, '1', 0, 1, 1D, 'macro', 1, 1, 0.5D,"
         f" 'weighted', 1, 1, {_share('tp + fn', 'tn + fp')}) AS (scope, has_0, has_1, weight)"
@@ -48,7 +50,10 @@ def classification_report(scored: DataFrame, threshold: float = 0.5) -> DataFram
             "has_0 * (tn + fp) + has_1 * (fn + tp) AS support",
             "has_0 * tn + has_1 * fn AS predicted_0",
             "has_0 * fp + has_1 * tp AS predicted_1",
-            *(f"(1 - weight) * {of_0} + weight * {of_1} AS {name}" for name, (of_0, of_1) in scores.items()),
+            *(
+                f"(1 - weight) * {of_0} + weight * {of_1} AS {name}"
+                for name, (of_0, of_1) in scores.items()
+            ),
             f"{_share('tp + tn', 'fp + fn')} AS accuracy",
         )
     )
@@ -96,7 +101,9 @@ def threshold_sweep(scored: DataFrame, steps: int = 100) -> DataFrame:
         F.coalesce(F.sum("ones").over(below), F.lit(0)).alias("fn"),
     ).where("step >= 0")
     is_best = F.row_number().over(Window.orderBy(F.desc("f1"), "step")) == 1
-    return sweep.withColumn("f1", F.expr(_share("2 * tp", "fp + fn"))).withColumn("is_best", is_best)
+    return sweep.withColumn("f1", F.expr(_share("2 * tp", "fp + fn"))).withColumn(
+        "is_best", is_best
+    )
 
 
 def regression_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -28,7 +28,9 @@ class RuleTreeModel(FittedStep):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         shares = F.lit(self.shares).cast("array<double>")
-        return _with_leaf(dataset, self.splits).withColumn("probability", F.get(shares, F.col("leaf") - 1))
+        return _with_leaf(dataset, self.splits).withColumn(
+            "probability", F.get(shares, F.col("leaf") - 1)
+        )
 
 
 @dataclass(eq=False)
@@ -40,10 +42,14 @@ class RuleTree(Step):
 
     def _fit(self, dataset: DataFrame) -> RuleTreeModel:
         cells = materialize(
-            dataset.groupBy(*self.columns).agg(F.expr("count(*) AS n"), F.expr("sum(label) AS ones"))
+            dataset.groupBy(*self.columns).agg(
+                F.expr("count(*) AS n"), F.expr("sum(label) AS ones")
+            )
         )
         splits: list[Split] = []
-        while len(splits) + 1 < self.leaves and (split := self._best_split(_with_leaf(cells, splits))):
+        while len(splits) + 1 < self.leaves and (
+            split := self._best_split(_with_leaf(cells, splits))
+        ):
             splits.append(split)
         leaves = _with_leaf(cells, splits).groupBy("leaf").agg(F.expr("sum(ones) / sum(n)"))
         return RuleTreeModel(splits, [share for _, share in sorted(leaves.collect())])

@@ -5,7 +5,7 @@ import math
 import random
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
@@ -58,8 +58,7 @@ class Range:
 Space = Mapping[str, Range | Sequence]
 
 
-@dataclass(frozen=True)
-class Trial:
+class Trial(NamedTuple):
     """Settings and their held-out scores. The best trial is the earliest with the best mean."""
 
     settings: Settings
@@ -77,7 +76,9 @@ def random_settings(space: Space, trials: int, seed: int = DEFAULT_SEED) -> list
     generator = random.Random(seed)
     return [
         {
-            name: values.draw(generator, trial) if isinstance(values, Range) else generator.choice(values)
+            name: values.draw(generator, trial)
+            if isinstance(values, Range)
+            else generator.choice(values)
             for name, values in space.items()
         }
         for trial in range(trials)
@@ -93,7 +94,9 @@ def evaluate_settings(
     return [scores[metric] for scores in cross_validate(splits, learners, [metric])]
 
 
-def as_trials(candidates: Sequence[Settings], scores: Sequence[FoldScores], metric: str) -> list[Trial]:
+def as_trials(
+    candidates: Sequence[Settings], scores: Sequence[FoldScores], metric: str
+) -> list[Trial]:
     """Pair candidates with their scores, and mark the best."""
     means = [found.mean for found in scores]
     best = means.index(min(means) if metric in LOWER_IS_BETTER else max(means))
@@ -113,12 +116,14 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
 
 
 def validation_curve(split: Split, family: Family, setting: str, values: Sequence) -> DataFrame:
-    """The `score` of every row of both sides under each value of one setting, ready for a metric."""
+    """The `score` of every row of both sides under each value of one setting."""
     [models] = fit_on_splits([split], _learners(family, grid(**{setting: values}), share_fits=True))
     rows = split.train.selectExpr("features", "label", "'train' AS side").unionByName(
         split.held_out.selectExpr("features", "label", "'test' AS side")
     )
-    scored = with_scores(rows, models).select("side", "label", F.posexplode("scores").alias("i", "score"))
+    scored = with_scores(rows, models).select(
+        "side", "label", F.posexplode("scores").alias("i", "score")
+    )
     return scored.withColumn(setting, F.get(F.lit(list(values)), "i")).drop("i")
 
 

@@ -51,14 +51,20 @@ class _StepWriter(MLWriter):
 
         def describe(value: MLWritable) -> dict[str, Any]:
             if isinstance(value, FittedStep):
-                fields = {field.name: getattr(value, field.name) for field in dataclasses.fields(value)}
+                fields = {
+                    field.name: getattr(value, field.name) for field in dataclasses.fields(value)
+                }
                 return {"__step__": _class_name(value), "fields": fields}
             parts.append(value)
             return {"__part__": len(parts) - 1}
 
         step = json.dumps(self._step, default=describe)
         map_concurrently(spark, lambda i: parts[i].save(f"{path}/parts/{i}"), range(len(parts)))
-        metadata = {"class": _class_name(self._step), "parts": [*map(_class_name, parts)], "step": step}
+        metadata = {
+            "class": _class_name(self._step),
+            "parts": [*map(_class_name, parts)],
+            "step": step,
+        }
         files.write_text(spark, f"{path}/{_METADATA_FILE}", json.dumps(metadata))
 
 

@@ -54,8 +54,12 @@ class TopicModel(ColumnEncoder):
             weights = materialize(
                 inferred.select("_text", vector_to_array("topicDistribution").alias("_topics"))
             )
-            joined = join_lookup(encoded.withColumn("_text", _text(column)), weights, ["_text"], "left")
-            encoded = joined.withColumn(column, F.coalesce("_topics", zeros)).drop("_text", "_topics")
+            joined = join_lookup(
+                encoded.withColumn("_text", _text(column)), weights, ["_text"], "left"
+            )
+            encoded = joined.withColumn(column, F.coalesce("_topics", zeros)).drop(
+                "_text", "_topics"
+            )
         return encoded
 
 
@@ -80,14 +84,15 @@ class TopicEncode(Step):
         if not count:
             return None
         # LDA draws per partition and position, so a fixed layout makes it repeatable.
-        ordered = values.repartition(count // VALUES_PER_PARTITION + 1, "_text").sortWithinPartitions(
-            "_text"
-        )
+        partitions = count // VALUES_PER_PARTITION + 1
+        ordered = values.repartition(partitions, "_text").sortWithinPartitions("_text")
         learner = LDA(
             k=self.topics,
             maxIter=self.updates,
             subsamplingRate=min(VALUES_PER_UPDATE / count, 1.0),
             learningOffset=1.0,
+            # A flat prior lets a value mix topics, so that they become words and not whole titles.
+            docConcentration=[1.0],
             optimizeDocConcentration=False,
             seed=self.seed,
         )

@@ -35,7 +35,9 @@ class TreeCuts(Step):
         self.learner.fit(dataset).save(path)
         saved = spark.read.parquet(f"{path}/data")
         is_forest = "treeID" in saved.columns
-        nodes = saved.select("treeID", "nodeData.*") if is_forest else saved.selectExpr("0 treeID", "*")
+        nodes = (
+            saved.select("treeID", "nodeData.*") if is_forest else saved.selectExpr("0 treeID", "*")
+        )
         table = nodes.selectExpr(
             "treeID AS tree",
             "id",
@@ -46,7 +48,9 @@ class TreeCuts(Step):
             "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
         ).toArrow()
         ordered = table.sort_by([("tree", "ascending"), ("id", "ascending")])
-        return TreeCutsModel({name: ordered[name].to_numpy() for name in ordered.column_names}, self.cuts)
+        return TreeCutsModel(
+            {name: ordered[name].to_numpy() for name in ordered.column_names}, self.cuts
+        )
 
 
 class TreeCutsModel(Model):
@@ -65,7 +69,9 @@ class TreeCutsModel(Model):
             node = np.tile(np.flatnonzero(nodes["id"] == 0), (len(rows), 1))
             predictions = np.empty((len(rows), len(cuts)))
             for level in range(1, max(depth for _, depth in cuts) + 1):
-                left = np.take_along_axis(rows, nodes["feature"][node], 1) <= nodes["threshold"][node]
+                left = np.take_along_axis(
+                    rows, nodes["feature"][node], 1
+                ) <= nodes["threshold"][node]
                 node += np.where(left, nodes["to_left"][node], nodes["to_right"][node])
                 for position, (trees, depth) in enumerate(cuts):
                     if depth == level:

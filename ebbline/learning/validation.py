@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +72,9 @@ def model_rows(df: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
 
 def fold_splits(rows: DataFrame, folds: int) -> list[Split]:
     """For each `fold`, the other rows and the fold's own."""
-    return [Split(rows.where(f"fold != {fold}"), rows.where(f"fold = {fold}")) for fold in range(folds)]
+    return [
+        Split(rows.where(f"fold != {fold}"), rows.where(f"fold = {fold}")) for fold in range(folds)
+    ]
 
 
 def holdout_split(rows: DataFrame) -> Split:
@@ -85,7 +87,9 @@ def encode_splits(splits: Sequence[Split], encoder: Estimator) -> list[Split]:
 
     def encode(split: Split) -> Split:
         fitted = encoder.fit(split.train)
-        return Split(checkpoint(fitted.transform(split.train)), fitted.transform(split.held_out), fitted)
+        return Split(
+            checkpoint(fitted.transform(split.train)), fitted.transform(split.held_out), fitted
+        )
 
     return map_concurrently(splits[0].train.sparkSession, encode, splits)
 
@@ -93,15 +97,20 @@ def encode_splits(splits: Sequence[Split], encoder: Estimator) -> list[Split]:
 def fit_on_splits(splits: Sequence[Split], learners: Sequence[Estimator]) -> list[list[Model]]:
     """For each split, the model of each learner."""
     pairs = itertools.product(splits, learners)
-    models = map_concurrently(splits[0].train.sparkSession, lambda pair: pair[1].fit(pair[0].train), pairs)
+    models = map_concurrently(
+        splits[0].train.sparkSession, lambda pair: pair[1].fit(pair[0].train), pairs
+    )
     return [models[start : start + len(learners)] for start in range(0, len(models), len(learners))]
 
 
 def score_held_out(splits: Sequence[Split], models: Sequence[Sequence[Model]]) -> DataFrame:
-    """All held-out rows, each with the `scores` of its own split's models."""
+    """All held-out rows, each with the `scores` of its own split's models.
+
+    Every split is scored and stored by a job of its own, so a task gets only that split's models.
+    """
     scored = map_concurrently(
         splits[0].train.sparkSession,
-        lambda pair: with_scores(pair[0].held_out, pair[1]).drop("features"),
+        lambda pair: materialize(with_scores(pair[0].held_out, pair[1]).drop("features")),
         zip(splits, models),
     )
     return reduce(DataFrame.unionByName, scored)
@@ -117,12 +126,14 @@ def fold_scores(scored: DataFrame, metrics: Iterable[str]) -> list[dict[str, Fol
     metrics = list(metrics)
     tables = {_METRIC_TABLES[metric] for metric in metrics}
     long = scored.select("fold", "label", F.posexplode("scores").alias("candidate", "score"))
-    if len(tables) > 1:
-        long = materialize(long)
     results: dict[int, dict[str, FoldScores]] = {}
     for table in tables:
-        for row in sorted(table(long, by=["candidate", "fold"]).collect(), key=lambda row: row.fold):
-            found = results.setdefault(row.candidate, {metric: FoldScores([]) for metric in metrics})
+        for row in sorted(
+            table(long, by=["candidate", "fold"]).collect(), key=lambda row: row.fold
+        ):
+            found = results.setdefault(
+                row.candidate, {metric: FoldScores([]) for metric in metrics}
+            )
             for metric in metrics:
                 if _METRIC_TABLES[metric] is table and row[metric] is not None:
                     found[metric].values.append(row[metric])
@@ -171,13 +182,29 @@ def nested_cv(
     return [model for [model] in models], scores[metric]
 
 
+def save_checked(model: PipelineModel, path: str, rows: DataFrame) -> None:
+    """Replace the model at `path`, and fail unless it predicts `rows` alike once reloaded."""
+
+    def checksum(candidate: PipelineModel) -> int:
+        return (
+            candidate.transform(rows).agg(F.bit_xor(F.xxhash64("row_id", "prediction"))).first()[0]
+        )
+
+    model.write().overwrite().save(path)
+    before, after = map_concurrently(rows.sparkSession, checksum, [model, PipelineModel.load(path)])
+    if before != after:
+        raise RuntimeError(f"The model at {path} predicts differently after reloading.")
+
+
 def majority_baseline(rows: DataFrame) -> DataFrame:
     """Add `baseline`: the most frequent label outside the row's `fold`, the least on a tie."""
     counts = rows.groupBy("fold", "label").count().collect()
     labels = sorted({row.label for row in counts})
 
     def guess(fold: int) -> int:
-        return max(labels, key=lambda label: sum(n for f, y, n in counts if f != fold and y == label))
+        return max(
+            labels, key=lambda label: sum(n for f, y, n in counts if f != fold and y == label)
+        )
 
     guesses = [guess(fold) for fold in range(max(row.fold for row in counts) + 1)]
     return rows.withColumn("baseline", F.get(F.lit(guesses), "fold"))

@@ -70,8 +70,12 @@ class AutoVectorize(Step):
     topics: int = 30
 
     def _fit(self, dataset: DataFrame) -> AutoVectorizeModel:
-        text = dataset.selectExpr(*(f"string({name}) AS {name}" for name in map(quoted, self.columns)))
-        counts = wide_to_long(text, [], self.columns).dropna().groupBy("column_name", "value").count()
+        text = dataset.selectExpr(
+            *(f"string({name}) AS {name}" for name in map(quoted, self.columns))
+        )
+        counts = (
+            wide_to_long(text, [], self.columns).dropna().groupBy("column_name", "value").count()
+        )
         dated = F.when(parse_date("value", self.date_layout).isNotNull(), F.col("count"))
         profile = counts.groupBy("column_name").agg(F.count("*"), 2 * F.sum(dated) > F.sum("count"))
         rows = profile.collect()

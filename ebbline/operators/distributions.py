@@ -11,6 +11,8 @@ from pyspark.sql.types import IntegralType
 from ebbline.functions.columns import as_column, quoted
 from ebbline.functions.numeric import equal_width_bin, finite_or_null
 from ebbline.operators.joins import attach_group_values
+from ebbline.operators.quantiles import count_values
+from ebbline.workspace import materialize
 
 # A density curve extends this many bandwidths beyond the extreme values.
 CURVE_MARGIN = 3
@@ -34,7 +36,7 @@ def histogram(df: DataFrame, value: str, bins: int = 10, by: Sequence[str] = ())
 
     Empty bins are included. A constant value lies in the middle of a range of width 1.
     """
-    values = _finite_values(df, value, by)
+    values = df.select(*by, finite_or_null(value).alias("_value")).where("_value IS NOT NULL")
     [(low, high)] = _ranges(values, ["_value"])
     if low == high:
         low, high = low - Fraction(1, 2), high + Fraction(1, 2)
@@ -61,8 +63,10 @@ def histogram(df: DataFrame, value: str, bins: int = 10, by: Sequence[str] = ())
     )
 
 
-def column_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
-    """One row per row and pair of columns: their names `column_a`, `column_b` and values `a`, `b`."""
+def column_pairs(
+    df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()
+) -> DataFrame:
+    """For each row and pair of columns, the names `column_a`, `column_b` and values `a`, `b`."""
     cells = (
         F.struct(
             F.lit(a).alias("column_a"),
@@ -88,44 +92,45 @@ def pair_density(
     return counts.toDF("column_x", "column_y", *by, "bin_x", "bin_y", "n")
 
 
-def density_curve(df: DataFrame, value: str, by: Sequence[str] = (), points: int = 200) -> DataFrame:
+def density_curve(
+    df: DataFrame, value: str, by: Sequence[str] = (), points: int = 200, weight: str | None = None
+) -> DataFrame:
     """The Gaussian kernel density of each group's finite values at evenly spaced points `x`.
 
     The bandwidth follows Scott's rule. A group needs two distinct values. Equal values are
-    counted first, so the kernel is evaluated once per distinct value and point.
+    counted first, by their `weight` if given, so the kernel runs once per distinct value and point.
     """
-    values = _finite_values(df, value, by)
-    shapes = values.groupBy(*by).agg(
-        F.expr("count(*) AS n"),
-        F.expr("stddev_samp(_value) * pow(count(*), -0.2D) AS bandwidth"),
-        F.expr("double(min(_value)) AS _least"),
-        F.expr("double(max(_value)) AS _greatest"),
+    counts = materialize(
+        count_values(df.where(finite_or_null(value).isNotNull()), value, by, weight)
     )
-    grids = shapes.where("_least < _greatest").select(
-        *by,
-        "n",
-        "bandwidth",
-        F.expr(f"_least - {CURVE_MARGIN} * bandwidth AS _start"),
-        F.expr(f"(_greatest - _least + {2 * CURVE_MARGIN} * bandwidth) / {points - 1} AS _step"),
+    means = counts.groupBy(*by).agg(F.expr("sum(double(_value) * _count) / sum(_count) AS _mean"))
+    variance = "try_divide(sum(_count * pow(_value - _mean, 2)), sum(_count) - 1)"
+    shapes = (
+        attach_group_values(counts, means, by)
+        .groupBy(*by)
+        .agg(
+            F.expr("sum(_count) AS n"),
+            F.expr(f"sqrt({variance}) * pow(sum(_count), -0.2D) AS bandwidth"),
+            F.expr("double(min(_value)) AS _least"),
+            F.expr("double(max(_value)) AS _greatest"),
+        )
     )
+    margin = f"{CURVE_MARGIN} * bandwidth"
+    x = f"_least - {margin} + point * (_greatest - _least + 2 * {margin}) / {points - 1}"
     terms = (
-        attach_group_values(values.groupBy(*by, "_value").count(), grids, by)
+        attach_group_values(counts, shapes.where("_least < _greatest"), by)
         .withColumn("point", F.expr(f"explode(sequence(0, {points - 1}))"))
-        .withColumn("x", F.expr("_start + point * _step"))
+        .withColumn("x", F.expr(x))
         .withColumn("z", F.expr("(x - _value) / bandwidth"))
     )
     return terms.groupBy(*by, "point").agg(
         F.expr("first(x) AS x"),
-        F.expr("sum(count * exp(-z * z / 2)) / first(n * bandwidth * sqrt(2 * pi())) AS density"),
+        F.expr("sum(_count * exp(-z * z / 2)) / first(n * bandwidth * sqrt(2 * pi())) AS density"),
         F.expr("first(n) AS n"),
         F.expr("first(bandwidth) AS bandwidth"),
     )
 
 
-def _finite_values(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    return df.select(*by, finite_or_null(value).alias("_value")).where("_value IS NOT NULL")
-
-
 def _ranges(df: DataFrame, columns: Sequence[str]) -> list[tuple[Fraction, Fraction]]:
     """The least and the greatest value of each column; zeros for a column without values."""
     extremes = df.selectExpr(*(f"array(min({name}), max({name}))" for name in map(quoted, columns)))

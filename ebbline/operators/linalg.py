@@ -95,7 +95,10 @@ def singular_spectrum(gram: Gram) -> np.ndarray:
 
 
 def power_iteration(
-    gram: Gram, steps: int, start: Sequence[float] | None = None, right_factor: np.ndarray | None = None
+    gram: Gram,
+    steps: int,
+    start: Sequence[float] | None = None,
+    right_factor: np.ndarray | None = None,
 ) -> list[SingularTriplet]:
     """The estimate of the leading singular triplet after each step of the power method.
 
@@ -135,7 +138,9 @@ def deflated_components(
     return components
 
 
-def ridge(df: DataFrame, vector: Column, label: Column, width: int, penalty: float = 1e-5) -> np.ndarray:
+def ridge(
+    df: DataFrame, vector: Column, label: Column, width: int, penalty: float = 1e-5
+) -> np.ndarray:
     """The coefficients with the least squared error plus `penalty` times their squared length."""
     normal, moments = _normal_equations(df, vector, label, width)
     return np.linalg.solve(normal + penalty * np.eye(width), moments)

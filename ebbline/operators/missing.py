@@ -22,7 +22,9 @@ def nan_to_null(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     )
 
 
-def mask_cells(df: DataFrame, columns: Sequence[str], keep: Callable[[Column], Column]) -> DataFrame:
+def mask_cells(
+    df: DataFrame, columns: Sequence[str], keep: Callable[[Column], Column]
+) -> DataFrame:
     """Blank the cells that fail the test `keep`. Their rows stay."""
     cells = {name: as_column(name) for name in columns}
     return df.withColumns({name: F.when(keep(cell), cell) for name, cell in cells.items()})

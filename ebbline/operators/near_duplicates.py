@@ -97,7 +97,9 @@ def _blocks(seekers: DataFrame, texts: DataFrame) -> _Blocks:
     reachable = (
         sought.select("sought_length", "edits")
         .distinct()
-        .withColumn("length", F.expr("explode(sequence(sought_length - edits, sought_length + edits))"))
+        .withColumn(
+            "length", F.expr("explode(sequence(sought_length - edits, sought_length + edits))")
+        )
     )
     offered = join_lookup(texts.withColumn("length", F.length("text")), reachable, ["length"])
     both = sought.withColumn("seeking", F.lit(True)).unionByName(
@@ -117,9 +119,8 @@ def _split(rows: DataFrame) -> DataFrame:
         "length(rest) - sought_length AS surplus",
     )
     # Some unchanged piece has at most as many edits before it, and after it, as there are pieces.
-    shifts = (
-        "sequence(greatest(-piece, surplus - (edits - piece)), least(piece, surplus + edits - piece))"
-    )
+    after = "(edits - piece)"
+    shifts = f"sequence(greatest(-piece, surplus - {after}), least(piece, surplus + {after}))"
     placed = (
         pieces.selectExpr("*", f"explode(IF(seeking, array(0), {shifts})) AS shift")
         .where("start + shift >= 0 AND start + shift + width <= length(rest)")

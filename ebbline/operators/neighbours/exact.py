@@ -112,7 +112,9 @@ def knn_validation_curve(
     votes = answers.withColumn("winners", running_votes(F.col("neighbours.label"), max_k)).select(
         "skip_fold", "label", F.posexplode("winners").alias("index", "prediction")
     )
-    accuracy = votes.groupBy("index", "skip_fold").agg(F.expr("avg(int(prediction = label)) AS share"))
+    accuracy = votes.groupBy("index", "skip_fold").agg(
+        F.expr("avg(int(prediction = label)) AS share")
+    )
     return accuracy.groupBy(F.expr("index + 1 AS k")).agg(
         F.expr(f"avg(share) FILTER (WHERE skip_fold = {NO_FOLD}) AS train_accuracy"),
         F.expr(f"avg(share) FILTER (WHERE skip_fold != {NO_FOLD}) AS cv_accuracy"),

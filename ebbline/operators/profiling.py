@@ -68,13 +68,14 @@ def approximate_quantiles(
         F.count("value").alias("n"),
         F.percentile_approx("value", shares, round(1 / rank_error)).alias("values"),
     )
-    return sketched.select("*", F.posexplode(F.lit(list(percents))).alias("i", "percent")).selectExpr(
-        "column_name", "percent", "n", "`values`[i] AS value"
-    )
+    each = sketched.select("*", F.posexplode(F.lit(list(percents))).alias("i", "percent"))
+    return each.selectExpr("column_name", "percent", "n", "`values`[i] AS value")
 
 
 def _profile(df: DataFrame, columns: Sequence[str], data_type: DataType) -> DataFrame:
-    counts = weighted_cells(df, columns).groupBy("column_name", "value").agg(F.expr("sum(weight) AS n"))
+    counts = (
+        weighted_cells(df, columns).groupBy("column_name", "value").agg(F.expr("sum(weight) AS n"))
+    )
     top_value = "NULL"
     if isinstance(data_type, StringType | IntegralType):
         top_value = "(min(struct(-n, value)) FILTER (WHERE value IS NOT NULL)).value"

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.columns import as_column
+from ebbline.functions.columns import as_column, quoted
 from ebbline.operators.joins import attach_group_values
 from ebbline.operators.missing import nan_to_null
 from ebbline.operators.ranking import running_aggregates
@@ -22,38 +22,29 @@ FENCE_DISTANCE = 1.5
 
 
 def group_stats(
-    df: DataFrame, value: str, by: Sequence[str] = (), quantiles: Mapping[str, float] = QUARTILES
+    df: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    quantiles: Mapping[str, float] = QUARTILES,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group: `n`, `total`, `mean`, sample `std`, `min`, `max` and the named quantiles.
 
-    Null and NaN are skipped. Quantile p interpolates linearly at position p(n - 1).
+    Null and NaN are skipped. Quantile p interpolates linearly at position p(n - 1). The column
+    `weight` says how many rows each row stands for, if the values have been counted before.
     """
-    return stats_of_counts(count_values(df, value, by), by, quantiles)
+    return _stats_of_counts(count_values(df, value, by, weight), by, quantiles)
 
 
-def count_values(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Each group's distinct values as `_value` and `_count`; the missing value counts 0."""
-    values = nan_to_null(df, [value]).select(*by, as_column(value).alias("_value"))
-    return values.groupBy(*by, "_value").agg(F.count("_value").alias("_count"))
-
-
-def stats_of_counts(
-    counts: DataFrame, by: Sequence[str] = (), quantiles: Mapping[str, float] = QUARTILES
+def count_values(
+    df: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
-    """`group_stats` from the result of `count_values`."""
-    sums = {"_seen": ("sum", "_count"), "_mass": ("sum", "double(_value) * _count")}
-    ranked = running_aggregates(counts, ["_value"], sums, by)
-    squares = "sum(_count * pow(_value - try_divide(_mass_overall, _seen_overall), 2))"
-    statistics = {
-        "n": "sum(_count)",
-        "total": "coalesce(sum(_value * _count), 0)",
-        "mean": "try_divide(max(_mass_overall), sum(_count))",
-        "std": f"sqrt(try_divide({squares}, sum(_count) - 1))",
-        "min": "double(min(_value))",
-        **{name: _quantile(share) for name, share in quantiles.items()},
-        "max": "double(max(_value))",
-    }
-    return ranked.groupBy(*by).agg(*(F.expr(f"{sql} AS {n}") for n, sql in statistics.items()))
+    """Each group's distinct values as `_value` and `_count`; the missing value counts 0."""
+    values = nan_to_null(df, [value]).withColumn("_value", as_column(value))
+    rows = "1" if weight is None else quoted(weight)
+    return values.groupBy(*by, "_value").agg(
+        F.expr(f"sum(IF(_value IS NULL, 0, {rows})) AS _count")
+    )
 
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -63,7 +54,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     counts the values beyond the fences.
     """
     counts = materialize(count_values(df, value, by).where("_count > 0"))
-    boxes = stats_of_counts(counts, by).select(*by, "n", *QUARTILES)
+    boxes = _stats_of_counts(counts, by, QUARTILES).select(*by, "n", *QUARTILES)
     reach = f"{FENCE_DISTANCE}D * (q3 - q1)"
     inside = f"_value BETWEEN q1 - {reach} AND q3 + {reach}"
     return (
@@ -78,14 +69,37 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
 
 
 def trim_to_quantile(
-    df: DataFrame, baseline: DataFrame, value: str, share: float = 0.99, by: Sequence[str] = ()
+    df: DataFrame,
+    baseline: DataFrame,
+    value: str,
+    share: float = 0.99,
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Keep the rows at or below their group's quantile in `baseline`, added as `upper_limit`."""
-    limits = group_stats(baseline, value, by, {"upper_limit": share}).select(*by, "upper_limit")
-    limited = attach_group_values(df, materialize(limits), by)
+    limits = group_stats(baseline, value, by, {"upper_limit": share}, weight)
+    limited = attach_group_values(df, materialize(limits.select(*by, "upper_limit")), by)
     return limited.where(as_column(value) <= F.col("upper_limit"))
 
 
+def _stats_of_counts(
+    counts: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    sums = {"_seen": ("sum", "_count"), "_mass": ("sum", "double(_value) * _count")}
+    ranked = running_aggregates(counts, ["_value"], sums, by)
+    squares = "sum(_count * pow(_value - try_divide(_mass_overall, _seen_overall), 2))"
+    statistics = {
+        "n": "sum(_count)",
+        "total": "coalesce(sum(_value * _count), 0)",
+        "mean": "try_divide(max(_mass_overall), sum(_count))",
+        "std": f"sqrt(try_divide({squares}, sum(_count) - 1))",
+        "min": "double(min(_value))",
+        **{name: _quantile(share) for name, share in quantiles.items()},
+        "max": "double(max(_value))",
+    }
+    return ranked.groupBy(*by).agg(*(F.expr(f"{sql} AS {n}") for n, sql in statistics.items()))
+
+
 def _quantile(share: float) -> str:
     """SQL for a quantile. Its position is a decimal, so that a whole position stays whole."""
     position = f"{share!r}BD * (_seen_overall - 1)"

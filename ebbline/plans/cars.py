@@ -35,7 +35,9 @@ def parse_cars(lines: DataFrame) -> DataFrame:
     """The complete cars in a table of lines, or in the `read_lines` of a file."""
     texts = [f"{name}_text" for name in NUMBER_FIELDS]
     fields = split_on_white_space(lines, [*texts, "car_name"])
-    numbers = parse_once(fields, {name: parse_number(text) for name, text in zip(NUMBER_FIELDS, texts)})
+    numbers = parse_once(
+        fields, {name: parse_number(text) for name, text in zip(NUMBER_FIELDS, texts)}
+    )
     cars = drop_incomplete(numbers.select("line_id", *NUMBER_FIELDS, "car_name"))
     return cars.withColumns(indicators("origin", ORIGINS))
 
@@ -48,7 +50,9 @@ def car_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_cars_per_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first car of each of the three earliest model years of every origin."""
     cars = car_ingest(spark, data_dir)
-    first = head_per_group(cars, ["origin"], ["model_year", "line_id"], 3, distinct_on=["model_year"])
+    first = head_per_group(
+        cars, ["origin"], ["model_year", "line_id"], 3, distinct_on=["model_year"]
+    )
     return first.select("origin", "position", "model_year", "line_id", "mpg", "car_name")
 
 
@@ -56,9 +60,13 @@ def car_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of each standardized feature in the best linear fit of mpg."""
     cars = materialize(car_ingest(spark, data_dir).drop("car_name"))
     model = LeastSquares(FEATURES, "mpg").fit(cars)
-    [residual_norm] = model.transform(cars).selectExpr("sqrt(sum(pow(mpg - prediction, 2)))").first()
+    [residual_norm] = (
+        model.transform(cars).selectExpr("sqrt(sum(pow(mpg - prediction, 2)))").first()
+    )
     terms = [("intercept", model.intercept, None)]
-    terms += [(name, model.coefficients[name], rank) for rank, name in enumerate(model.by_size(), 1)]
+    terms += [
+        (name, model.coefficients[name], rank) for rank, name in enumerate(model.by_size(), 1)
+    ]
     return small_table(
         spark,
         [(*term, model.rank, residual_norm) for term in terms],
@@ -73,8 +81,12 @@ def car_mpg_prediction(
     cars = materialize(car_ingest(spark, data_dir).drop("car_name"))
     model = LeastSquares(FEATURES, "mpg").fit(cars)
     fields = ", ".join(f"{name} double" for name in new_car)
-    new = small_table(spark, [("new", 0, *new_car.values())], f"source string, line_id bigint, {fields}")
+    new = small_table(
+        spark, [("new", 0, *new_car.values())], f"source string, line_id bigint, {fields}"
+    )
     both = cars.withColumn("source", F.lit("known")).unionByName(
         new.withColumns(indicators("origin", ORIGINS)), allowMissingColumns=True
     )
-    return model.transform(both).selectExpr("source", "line_id", "mpg", "prediction AS predicted_mpg")
+    return model.transform(both).selectExpr(
+        "source", "line_id", "mpg", "prediction AS predicted_mpg"
+    )

@@ -3,7 +3,9 @@
 from ebbline.plans.cars import NUMBER_FIELDS
 from ebbline.plans.shared_sql import number
 
-_NUMBERS = ", ".join(f"{number(f'words[{i}]')} AS {name}" for i, name in enumerate(NUMBER_FIELDS, 1))
+_NUMBERS = ", ".join(
+    f"{number(f'words[{i}]')} AS {name}" for i, name in enumerate(NUMBER_FIELDS, 1)
+)
 
 CAR_INGEST = rf"""
     WITH split AS (SELECT line_id, regexp_extract_all(line, '[^ \t]+') AS words FROM car_lines),

@@ -81,7 +81,9 @@ def education_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """People on a grid for each pair of age, education and working hours, by income class."""
     people = labelled_people(read_table(spark, data_dir, "census"))
-    return distributions.pair_density(people, ["age", "education_num", "hours_per_week"], by=["label"])
+    return distributions.pair_density(
+        people, ["age", "education_num", "hours_per_week"], by=["label"]
+    )
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

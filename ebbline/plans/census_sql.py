@@ -85,7 +85,8 @@ def _scaled(name: str) -> str:
     training = "FROM census WHERE income_class IS NOT NULL"
     median = f"(SELECT median({name}) {training})"
     mean, spread = (
-        f"(SELECT {moment}(coalesce({name}, {median})) {training})" for moment in ("avg", "stddev_pop")
+        f"(SELECT {moment}(coalesce({name}, {median})) {training})"
+        for moment in ("avg", "stddev_pop")
     )
     return f"coalesce((coalesce(person.{name}, {median}) - {mean}) / nullif({spread}, 0), 0)"
 

@@ -105,7 +105,8 @@ THRESHOLD_SWEEP = f"""
 
 CLASSIFICATION_REPORT = f"""
     WITH decided AS (
-        SELECT label, (score >= 0.5)::INT AS guess, unnest([0, 1]) AS class FROM ({_DISLIKE_SCORES})),
+        SELECT label, (score >= 0.5)::INT AS guess, unnest([0, 1]) AS class
+        FROM ({_DISLIKE_SCORES})),
     classes AS (
         SELECT class::VARCHAR AS scope,
                count(*) FILTER (label = class) AS support,
@@ -119,8 +120,8 @@ CLASSIFICATION_REPORT = f"""
     SELECT * FROM classes
     UNION ALL
     SELECT average, sum(support)::BIGINT, sum(predicted_0)::BIGINT, sum(predicted_1)::BIGINT,
-           weighted_avg("precision", weight), weighted_avg(recall, weight), weighted_avg(f1, weight),
-           max(accuracy)
+           weighted_avg("precision", weight), weighted_avg(recall, weight),
+           weighted_avg(f1, weight), max(accuracy)
     FROM (SELECT *, unnest(['macro', 'weighted']) AS average, unnest([1, support]) AS weight
           FROM classes)
     GROUP BY average

@@ -115,7 +115,9 @@ _SESSION_STATS = """
     idle_days AS days_since_last_session,
     idle_days / (total_sessions + 1) AS recency_frequency_ratio
 """
-_LAST_SESSION = "last_session_errors, last_session_songs, last_session_length, last_session_downgrade"
+_LAST_SESSION = (
+    "last_session_errors, last_session_songs, last_session_length, last_session_downgrade"
+)
 _FEATURES = f"""
     level, downgrade, state_freq, {_LOG_VOLUMES}, {_LIFETIME_RATES}, {_TREND_RATIOS},
     {_SESSION_STATS}, {_LAST_SESSION}

@@ -34,7 +34,8 @@ DAILY_POWER_AND_TEMPERATURE = f"""
     calendar AS (
         SELECT meter_id, DATE '2007-01-01' + unnest(range(120))::INT AS day
         FROM (SELECT DISTINCT meter_id FROM measured)),
-    weather AS (SELECT day, avg(temperature_c) AS temperature_c FROM ({WEATHER_INGEST}) GROUP BY day)
+    weather AS (
+        SELECT day, avg(temperature_c) AS temperature_c FROM ({WEATHER_INGEST}) GROUP BY day)
     SELECT meter_id, day, count(line_id) AS readings, avg(global_active_power) AS mean_power,
            temperature_c
     FROM calendar LEFT JOIN measured USING (meter_id, day) LEFT JOIN weather USING (day)

@@ -17,13 +17,21 @@ WIDTH = 64
 def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products of all column pairs."""
     entries = np.ndenumerate(_gram(_matrix(spark, data_dir)).matrix)
-    return small_table(spark, [(i, j, value) for (i, j), value in entries], "i int, j int, value double")
+    return small_table(
+        spark, [(i, j, value) for (i, j), value in entries], "i int, j int, value double"
+    )
 
 
 def gram_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of each column of the Gram matrix, with its norms, rank and sanity checks."""
     found = linalg.matrix_summary(_gram(_matrix(spark, data_dir)))
-    whole = found.spectral_norm, found.frobenius_norm, found.rank, found.is_symmetric, found.is_semidefinite
+    whole = (
+        found.spectral_norm,
+        found.frobenius_norm,
+        found.rank,
+        found.is_symmetric,
+        found.is_semidefinite,
+    )
     return small_table(
         spark,
         [(j, spread, *whole) for j, spread in enumerate(found.column_std)],
@@ -59,7 +67,11 @@ def deflated_components(spark: SparkSession, data_dir: str, steps: int = 200) ->
     components = list(enumerate(linalg.deflated_components(_gram(matrix), (steps, steps)), 1))
     right = small_table(
         spark,
-        [(c, "v", j, value, found.sigma) for c, found in components for j, value in enumerate(found.v)],
+        [
+            (c, "v", j, value, found.sigma)
+            for c, found in components
+            for j, value in enumerate(found.v)
+        ],
         "component int, side string, entry bigint, value double, sigma double",
     )
     if not components:
@@ -73,7 +85,9 @@ def deflated_components(spark: SparkSession, data_dir: str, steps: int = 200) ->
 
 def ridge_coefficients(spark: SparkSession, data_dir: str, penalty: float = 1e-5) -> DataFrame:
     """The ridge regression of the label on X, without an intercept."""
-    solution = linalg.ridge(_matrix(spark, data_dir), F.col("embedding"), F.col("label"), WIDTH, penalty)
+    solution = linalg.ridge(
+        _matrix(spark, data_dir), F.col("embedding"), F.col("label"), WIDTH, penalty
+    )
     return small_table(spark, enumerate(solution), "j int, coefficient double")
 
 
@@ -90,7 +104,12 @@ def row_vector_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     entries = final.selectExpr("*", "posexplode(arrays_zip(final, reverse(final))) AS (j, pair)")
     return entries.selectExpr(
-        "vec_id", "j", "pair.final AS value", "pair.`1` AS reversed_value", "row_mean", "dot_original"
+        "vec_id",
+        "j",
+        "pair.final AS value",
+        "pair.`1` AS reversed_value",
+        "row_mean",
+        "dot_original",
     )
 
 
@@ -102,7 +121,9 @@ def approx_nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 5) ->
         F.col("id").alias("vec_id"),
         "label",
         F.col("neighbours.id").alias("neighbour_ids"),
-        F.transform("neighbours.squared_distance", lambda squared: F.sqrt(squared)).alias("distances"),
+        F.transform("neighbours.squared_distance", lambda squared: F.sqrt(squared)).alias(
+            "distances"
+        ),
         majority_vote(F.col("neighbours.label"))["label"].alias("prediction"),
     )
 

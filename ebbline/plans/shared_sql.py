@@ -40,7 +40,9 @@ def platform(agent: str) -> str:
 
 def state(location: str, field: int) -> str:
     """A stripped field of a comma-separated location."""
-    stripped = rf"regexp_replace(string_split({location}, ',')[{field}], '^[\s\v]+|[\s\v]+$', '', 'g')"
+    stripped = (
+        rf"regexp_replace(string_split({location}, ',')[{field}], '^[\s\v]+|[\s\v]+$', '', 'g')"
+    )
     return f"CASE WHEN contains({location}, ',') THEN {stripped} ELSE 'Unknown' END"
 
 

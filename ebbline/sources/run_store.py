@@ -32,7 +32,9 @@ class RunStore:
         The `last` report of a run opens the next run. Returns the run that was written to.
         """
         if not re.fullmatch(r"[\w-]+", report):
-            raise ValueError(f"A report name has only letters, digits, '_' and '-', not {report!r}.")
+            raise ValueError(
+                f"A report name has only letters, digits, '_' and '-', not {report!r}."
+            )
         run = self.current_run()
         rows = align_schema(metrics, REPORT_SCHEMA, fill=None)
         rows.write.mode("overwrite").json(f"{self._path}/run_id={run}/report={report}")

@@ -14,7 +14,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, path: str, schema: StructType | str | None = None
+) -> DataFrame:
     """Read a Parquet table. Declaring its schema saves the job that would infer it."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)

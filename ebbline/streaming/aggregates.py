@@ -22,7 +22,9 @@ def user_totals(events: DataFrame) -> DataFrame:
             F.expr("max(ts) AS last_ts"),
             F.expr("min(IF(cancellations > 0, ts, NULL)) AS churn_ts"),
             F.expr(f"{pick}({level}).value AS level"),
-            *sums(["songs", "thumbs_up", "thumbs_down", "ads", "errors", "redirects", "listen_time"]),
+            *sums(
+                ["songs", "thumbs_up", "thumbs_down", "ads", "errors", "redirects", "listen_time"]
+            ),
             F.expr("int(max(downgrades)) AS downgrade"),
         )
     )

@@ -30,7 +30,9 @@ def ingest_log(
 ) -> StreamingQuery:
     """Append the cleaned events of a raw stream to a table with one folder per `event_date`."""
     cleaned = clean_log(log).withColumn("event_date", utc_date("ts"))
-    writer = cleaned.writeStream.format("parquet").partitionBy("event_date").option("path", table_path)
+    writer = (
+        cleaned.writeStream.format("parquet").partitionBy("event_date").option("path", table_path)
+    )
     return _start(writer, progress_path, interval)
 
 
@@ -46,7 +48,9 @@ def keep_current(
         else:
             table.upsert(changes, batch)
 
-    return _start(aggregate.writeStream.outputMode("update").foreachBatch(upsert), progress_path, interval)
+    return _start(
+        aggregate.writeStream.outputMode("update").foreachBatch(upsert), progress_path, interval
+    )
 
 
 def keep_scored(
@@ -70,10 +74,14 @@ def keep_scored(
         lifetime = activity.lifetime([*earlier, batch])
         end = lifetime.agg(F.unix_micros(F.max("ts"))).first()[0] or 0
         features = model.feature_set
-        history = history_at_end(lifetime, activity.recent([*earlier, batch], end), features.windows)
+        history = history_at_end(
+            lifetime, activity.recent([*earlier, batch], end), features.windows
+        )
         scored = model.transform(features.of(history, ["user_id", "cutoff_ts", "n_events"]))
         columns = "cutoff_ts", "n_events", "probability", "threshold"
-        predictions.replace(scored.selectExpr("user_id AS id", *columns, "prediction AS target"), batch)
+        predictions.replace(
+            scored.selectExpr("user_id AS id", *columns, "prediction AS target"), batch
+        )
 
     return _start(events.writeStream.foreachBatch(rescore), progress_path, interval)
 

@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +21,10 @@ def shared_folder(spark: SparkSession) -> str:
     is removed when Python exits.
     """
     context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
+        current = context.getCheckpointDir()
+        if current is None or urlsplit(configured or "").path.rstrip("/") not in current:
             context.setCheckpointDir(configured or _temporary_folder(context.master))
         return context.getCheckpointDir()
 

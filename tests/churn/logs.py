@@ -44,7 +44,11 @@ def log_with_signal(users: int = 90) -> list[dict]:
         cancels = user % 3 == 0
         common = {"registration": START, "level": generator.choice(["free", "paid", None])}
         for day in range(0, 70, 2):
-            page = "Thumbs Down" if cancels and day > 60 else generator.choice(["NextSong", "Thumbs Up"])
+            page = (
+                "Thumbs Down"
+                if cancels and day > 60
+                else generator.choice(["NextSong", "Thumbs Up"])
+            )
             at = START + dt.timedelta(days=day, minutes=user)
             rows.append(event(user, at, page, session_id=day, length=200.0, **common))
         if cancels:

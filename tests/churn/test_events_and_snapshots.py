@@ -35,13 +35,22 @@ def test_a_camel_case_log_with_text_registration_is_cleaned_once_and_for_all(spa
     raw.write.parquet(str(tmp_path / "raw"))
     cleaned = events.store_clean_log(spark, str(tmp_path / "raw"), str(tmp_path / "clean"))
     assert cleaned.toArrow().to_pylist() == [
-        {"user_id": "7", "ts": utc("1970-01-01 00:00:01.5"), "registration": utc("1970-01-02"), "length": None}
+        {
+            "user_id": "7",
+            "ts": utc("1970-01-01 00:00:01.5"),
+            "registration": utc("1970-01-02"),
+            "length": None,
+        }
     ]
-    assert_same_rows(events.store_clean_log(spark, str(tmp_path / "clean"), str(tmp_path / "again")), cleaned)
+    assert_same_rows(
+        events.store_clean_log(spark, str(tmp_path / "clean"), str(tmp_path / "again")), cleaned
+    )
 
 
 def test_a_log_without_a_required_column_is_refused(spark, tmp_path):
-    raw_log(spark, [event(1, "2018-10-12")]).drop("registration").write.parquet(str(tmp_path / "raw"))
+    raw_log(spark, [event(1, "2018-10-12")]).drop("registration").write.parquet(
+        str(tmp_path / "raw")
+    )
     with pytest.raises(ValueError, match="lacks.*registration"):
         events.load_events(spark, str(tmp_path / "raw"))
 
@@ -55,7 +64,11 @@ def test_snapshots_on_their_boundaries(log):
     found = snapshots.training_snapshots(log).toArrow().to_pylist()
     cutoffs = {(row["user_id"], row["kind"], row["n"]): row["cutoff_ts"] for row in found}
     # Thirty days before the cancellation is the first event itself, and user 2 spans just an hour.
-    assert sorted(cutoffs) == [*((1, "churn", n) for n in (1, 3, 7)), (2, "active", 1), *((2, "dormant", n) for n in (1, 2, 3))]
+    assert sorted(cutoffs) == [
+        *((1, "churn", n) for n in (1, 3, 7)),
+        (2, "active", 1),
+        *((2, "dormant", n) for n in (1, 2, 3)),
+    ]
     assert cutoffs[1, "churn", 7] == utc("2018-11-04")
     assert cutoffs[2, "active", 1] == utc("2018-10-05 01:00")
     gaps = {cutoffs[2, "dormant", n] - utc("2018-10-05 01:00") for n in (1, 2, 3)}

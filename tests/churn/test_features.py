@@ -26,7 +26,9 @@ def requests_of(spark, pairs):
 
 def test_features_worked_out_by_hand(spark):
     def of_user(day, session, page="NextSong", **columns):
-        return event(1, f"2018-{day}", page, session_id=session, registration=utc("2018-10-01"), **columns)
+        return event(
+            1, f"2018-{day}", page, session_id=session, registration=utc("2018-10-01"), **columns
+        )
 
     log = [
         of_user("10-11", 1, level="free", length=200.0, artist="a1", song="x"),
@@ -37,7 +39,9 @@ def test_features_worked_out_by_hand(spark):
         of_user("11-11", 5, "Cancellation Confirmation", level="free"),
     ]
     cutoff = (1, utc("2018-11-10"))
-    requests = requests_of(spark, [cutoff, cutoff, (1, None), (1, utc("2018-10-10")), (9, cutoff[1])])
+    requests = requests_of(
+        spark, [cutoff, cutoff, (1, None), (1, utc("2018-10-10")), (9, cutoff[1])]
+    )
     [row] = features.features_at(events_of(spark, log), requests).collect()
     expected = {
         "account_lifetime": 40,
@@ -74,8 +78,13 @@ def test_later_events_never_change_a_row(spark, log):
 
 
 def test_the_timeline_gives_what_the_join_gives(spark, log, monkeypatch):
-    moments = [START + dt.timedelta(hours=30 * step, microseconds=step % 3 - 1) for step in range(-2, 100)]
-    pairs = [(user, at) for user in (0, 1, 77) for at in moments] + [(2, moments[50]), (0, moments[9])]
+    moments = [
+        START + dt.timedelta(hours=30 * step, microseconds=step % 3 - 1) for step in range(-2, 100)
+    ]
+    pairs = [(user, at) for user in (0, 1, 77) for at in moments] + [
+        (2, moments[50]),
+        (0, moments[9]),
+    ]
     requests = requests_of(spark, pairs)
     mixed = features.features_at(log, requests, features.LEGACY)
     monkeypatch.setattr(history, "MAX_JOINED_CUTOFFS", 1_000)
@@ -89,7 +98,9 @@ def test_salted_joins_give_the_same_training_set(log, request):
 
 
 def test_scoring_features_are_those_at_the_end_of_the_log(log):
-    assert_same_rows(features.scoring_features(log), features.features_at(log, scoring_snapshots(log)))
+    assert_same_rows(
+        features.scoring_features(log), features.features_at(log, scoring_snapshots(log))
+    )
 
 
 def test_scoring_features_follow_a_training_list(log):

@@ -1,0 +1,102 @@
+import itertools
+
+import numpy as np
+import pytest
+
+from ebbline.learning import learners, search, validation
+from ebbline.learning.encoding import ColumnPipeline, Route, Standardize
+from ebbline.learning.ensembles import VotingEnsemble
+from ebbline.learning.rules import RuleTree
+from ebbline.learning.search import Range
+from ebbline.learning.tree_cuts import TreeCuts
+from ebbline.sources.tables import small_table
+from tests.support import rows_of
+
+
+def test_every_row_is_scored_by_the_model_of_the_other_folds(rows, planted):
+    inputs, labels = planted
+    design, fold = np.column_stack([inputs, np.ones(600)]), np.arange(600) % 3
+    fits = np.array([np.linalg.lstsq(design[fold != f], labels[fold != f])[0] for f in range(3)])
+    expected = (design * fits[fold]).sum(axis=1)
+
+    scored = validation.out_of_fold_predict(
+        validation.fold_splits(rows, 3), [learners.linear_regression()]
+    )
+    np.testing.assert_allclose([score for _, [score] in rows_of(scored, "id", "scores")], expected)
+    [found] = validation.fold_scores(scored, ["mse"])
+    errors = [np.square(expected - labels)[fold == f].mean() for f in range(3)]
+    np.testing.assert_allclose([*found["mse"].values, found["mse"].std], [*errors, np.std(errors)])
+
+
+def test_an_encoder_never_sees_the_held_out_fold(spark):
+    table = spark.range(4, numPartitions=1).selectExpr("id AS x", "id DIV 2 AS fold")
+    splits = validation.encode_splits(
+        validation.fold_splits(table, 2), ColumnPipeline([Route(["x"], [Standardize(["x"])])])
+    )
+    assert [split.encoder.steps[0].means["x"] for split in splits] == [2.5, 0.5]
+
+
+def test_the_baseline_ignores_its_own_fold_and_prefers_zero(spark):
+    table = small_table(spark, [(0, 1), (0, 1), (1, 1), (1, 0)], "fold int, label int")
+    assert set(rows_of(validation.majority_baseline(table), "fold", "baseline")) == {(0, 0), (1, 1)}
+
+
+@pytest.mark.parametrize(
+    ("family", "settings"),
+    [
+        (learners.tree_classifier, {"criterion": "entropy"}),
+        (learners.tree_regressor, {}),
+        (learners.forest_regressor, {"trees": 4, "split_features": "all"}),
+    ],
+)
+def test_a_cut_tree_predicts_like_one_grown_to_that_depth(rows, family, settings):
+    trees = settings.get("trees", 1)
+    cut = TreeCuts(family(depth=6, **settings), [(trees, 2), (trees, 6)]).fit(rows).transform(rows)
+    grown = [family(depth=depth, **settings).fit(rows).transform(rows) for depth in (2, 6)]
+    expected = [[value for _, value in rows_of(one, "id", "prediction")] for one in grown]
+    np.testing.assert_allclose(
+        [values for _, values in rows_of(cut, "id", "prediction")], np.transpose(expected)
+    )
+
+
+def test_a_grid_search_marks_the_earliest_best_setting(rows):
+    trials = search.search(
+        validation.fold_splits(rows, 3),
+        learners.tree_regressor,
+        search.grid(depth=[12, 3, 3]),
+        "rmse",
+    )
+    assert [trial.is_best for trial in trials] == [False, True, False]
+
+
+def test_random_settings_stay_in_range_and_begin_cheaply():
+    space = {
+        "rounds": Range(100, 1000, costly=True),
+        "c": Range(0.01, 10.0, log=True),
+        "depth": Range(1, 3),
+        "kind": "ab",
+    }
+    drawn = search.random_settings(space, 300)
+    assert drawn == search.random_settings(space, 300)
+    assert drawn[0]["rounds"] < 110 < 950 < max(settings["rounds"] for settings in drawn) <= 1000
+    assert {(settings["depth"], settings["kind"]) for settings in drawn} == set(
+        itertools.product([1, 2, 3], "ab")
+    )
+    assert 0.01 <= min(s["c"] for s in drawn) < np.median([s["c"] for s in drawn]) < 1
+
+
+def test_a_hard_vote_counts_the_members_in_favour(rows):
+    members = {str(depth): learners.tree_classifier(depth) for depth in (1, 2, 5)}
+    voted = VotingEnsemble(members, "hard").fit(rows).transform(rows).toPandas()
+    np.testing.assert_allclose(
+        voted.probability, (np.stack(voted.member_probabilities) >= 0.5).mean(axis=1)
+    )
+
+
+def test_rules_break_ties_by_column_then_value_and_stop_when_nothing_helps(spark):
+    mirrored = small_table(
+        spark, [(x, x, int(x == 1)) for x in (0, 1, 2)], "b int, a int, label int"
+    )
+    model = RuleTree(["b", "a"], leaves=5).fit(mirrored)
+    assert (model.splits, model.shares) == ([(1, "b", 0), (2, "b", 1)], [0, 1, 0])
+    assert rows_of(model.transform(mirrored), "b", "leaf") == [(0, 1), (1, 2), (2, 3)]

@@ -35,7 +35,9 @@ def test_a_hot_key_is_spread_over_the_tasks(as_if_large, rows, table):
 
 def test_null_is_a_group_and_so_is_the_whole_table(spark):
     values = small_table(spark, [("a", 1), (None, 2), (None, 4)], "g string, x int")
-    by_group = joins.attach_group_values(values, values.groupBy("g").agg(F.sum("x").alias("s")), ["g"])
+    by_group = joins.attach_group_values(
+        values, values.groupBy("g").agg(F.sum("x").alias("s")), ["g"]
+    )
     assert rows_of(by_group) == [(None, 2, 6), (None, 4, 6), ("a", 1, 1)]
     overall = joins.attach_group_values(values, values.agg(F.sum("x").alias("s")), [])
     assert rows_of(overall, "x", "s") == [(1, 7), (2, 7), (4, 7)]
@@ -44,4 +46,7 @@ def test_null_is_a_group_and_so_is_the_whole_table(spark):
 def test_only_the_numbers_of_blocks_are_filled(spark):
     base = small_table(spark, [(1, None), (2, None)], "k int, own double")
     block = small_table(spark, [(1, 5, "x")], "k int, n int, word string")
-    assert rows_of(joins.join_blocks(base, [block], ["k"], fill=0)) == [(1, None, 5, "x"), (2, None, 0, None)]
+    assert rows_of(joins.join_blocks(base, [block], ["k"], fill=0)) == [
+        (1, None, 5, "x"),
+        (2, None, 0, None),
+    ]

@@ -43,7 +43,9 @@ def test_neighbours_equal_brute_force(spark, monkeypatch, width):
     vectors, labels = awkward_points(3_000, width)
     points = as_points(spark, vectors, labels)
     found = exact.nearest_neighbours(points, points, 4).selectExpr("id", "neighbours.id AS ids")
-    assert rows_of(found) == [(i, brute_force(vectors, v, 4).tolist()) for i, v in enumerate(vectors)]
+    assert rows_of(found) == [
+        (i, brute_force(vectors, v, 4).tolist()) for i, v in enumerate(vectors)
+    ]
 
 
 def test_a_tied_vote_among_fewer_than_k_points_goes_to_the_smallest_label(spark):
@@ -62,18 +64,20 @@ def test_validation_curve_equals_brute_force(spark):
         votes = [winner(labels[brute_force(vectors, vectors[i], k, allowed)])[0] for i in asked]
         return np.mean(votes == labels[asked])
 
-    expected = [
-        (k, accuracy(k, np.arange(240), slice(None)),
-         np.mean([accuracy(k, np.flatnonzero(folds == f), folds != f) for f in range(3)]))
-        for k in range(1, 7)
-    ]
+    def held_out_accuracy(k):
+        return np.mean([accuracy(k, np.flatnonzero(folds == f), folds != f) for f in range(3)])
+
+    everyone = np.arange(240)
+    expected = [(k, accuracy(k, everyone, everyone), held_out_accuracy(k)) for k in range(1, 7)]
     np.testing.assert_allclose(rows_of(exact.knn_validation_curve(points, 6, 3)), expected)
 
 
 def test_approximate_neighbours_are_close_and_honestly_measured(spark):
     random = np.random.default_rng(2)
     spread = random.normal(5, 1, (800, 24))
-    vectors = np.concatenate([spread, spread[:200] + random.normal(0, 0.01, (200, 24)), np.ones((500, 24))])
+    vectors = np.concatenate(
+        [spread, spread[:200] + random.normal(0, 0.01, (200, 24)), np.ones((500, 24))]
+    )
     found = approximate.approximate_neighbours(as_points(spark, vectors, np.zeros(1_500, int)))
     rows = rows_of(found.selectExpr("id", "neighbours.id AS ids", "neighbours.squared_distance"))
     total = exact_total = 0.0

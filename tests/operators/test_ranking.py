@@ -10,12 +10,16 @@ from tests.support import assert_same_rows, plan_of, rows_of
 @pytest.fixture
 def rows(spark):
     group = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 7 > 0 THEN string(id % 7) END AS g"
-    return spark.range(600, numPartitions=3).selectExpr("id", group, "nullif(hash(id) % 50, 7) AS x")
+    return spark.range(600, numPartitions=3).selectExpr(
+        "id", group, "nullif(hash(id) % 50, 7) AS x"
+    )
 
 
 @pytest.mark.parametrize("block", [None, "id DIV 40"])
 def test_running_aggregates_equal_a_plain_window(as_if_large, rows, block):
-    found = ranking.running_aggregates(rows, ["id"], {"total": ("sum", "x"), "peak": ("max", "x")}, ["g"], block and F.expr(block))
+    found = ranking.running_aggregates(
+        rows, ["id"], {"total": ("sum", "x"), "peak": ("max", "x")}, ["g"], block and F.expr(block)
+    )
     group = Window.partitionBy("g")
     expected = rows.withColumns(
         {
@@ -41,7 +45,10 @@ def test_slices_follow_python(rows, start, stop):
 
 def test_top_k_by_an_expression(spark):
     values = small_table(spark, [(1,), (None,), (-5,), (3,)], "x int")
-    assert rows_of(ranking.top_k(values, [F.abs("x").desc()], 2), "position", "x") == [(1, -5), (2, 3)]
+    assert rows_of(ranking.top_k(values, [F.abs("x").desc()], 2), "position", "x") == [
+        (1, -5),
+        (2, 3),
+    ]
 
 
 def test_heads_are_cut_before_the_shuffle(rows):
@@ -49,5 +56,10 @@ def test_heads_are_cut_before_the_shuffle(rows):
 
 
 def test_first_and_last_skip_nulls(spark):
-    values = small_table(spark, [(1, 3, None), (1, 2, "b"), (1, 1, "z"), (2, 1, None)], "k int, t int, v string")
-    assert rows_of(ranking.first_last_per_group(values, ["k"], ["v"], ["t"])) == [(1, "z", "b"), (2, None, None)]
+    values = small_table(
+        spark, [(1, 3, None), (1, 2, "b"), (1, 1, "z"), (2, 1, None)], "k int, t int, v string"
+    )
+    assert rows_of(ranking.first_last_per_group(values, ["k"], ["v"], ["t"])) == [
+        (1, "z", "b"),
+        (2, None, None),
+    ]

@@ -19,7 +19,9 @@ def panel(spark):
     [(range(2, 4), ("b", "c")), (range(-1, -3, -1), ("c", "b")), (["c", "z"], ("c", None))],
 )
 def test_transposing_by_position_or_name(panel, members, expected):
-    long = reshape.periods_to_long(reshape.choose_members(panel, "name", members), "y_", "year", "v")
+    long = reshape.periods_to_long(
+        reshape.choose_members(panel, "name", members), "y_", "year", "v"
+    )
     wide = reshape.transpose_panel(long, ["year"], {"name": "name"}, 2)
     assert rows_of(wide) == [(1990, *expected), (2000, *expected)]
 
@@ -31,7 +33,9 @@ def test_equal_and_missing_cells_are_not_above_the_mean(panel):
 
 def test_resampling_shows_empty_periods(spark):
     readings = [("00:10", 1.0), ("00:50", 3.0), ("01:20", math.nan), ("03:00", 7.0)]
-    table = small_table(spark, [(utc(f"2007-03-11 {at}"), x) for at, x in readings], "at timestamp, x double")
+    table = small_table(
+        spark, [(utc(f"2007-03-11 {at}"), x) for at, x in readings], "at timestamp, x double"
+    )
     hourly = series.resample_mean(table, "at", "x", every=dt.timedelta(hours=1))
     assert [row[1:] for row in rows_of(hourly)] == [(2, 2.0), (0, None), (0, None), (1, 7.0)]
 
@@ -39,4 +43,8 @@ def test_resampling_shows_empty_periods(spark):
 def test_full_alignment_keeps_the_periods_of_both_series(spark):
     many = small_table(spark, [(1, 10), (2, 20)], "day int, power int")
     single = small_table(spark, [(2, 5), (3, 6)], "day int, heat int")
-    assert rows_of(series.align_series(many, single, "day")) == [(1, 10, None), (2, 20, 5), (3, None, 6)]
+    assert rows_of(series.align_series(many, single, "day")) == [
+        (1, 10, None),
+        (2, 20, 5),
+        (3, None, 6),
+    ]

@@ -8,7 +8,9 @@ from tests.support import rows_of
 
 @pytest.fixture
 def rows(spark):
-    return spark.range(103, numPartitions=2).selectExpr("id", "id % 25 AS user_id", "int(id % 4 = 0) AS label")
+    return spark.range(103, numPartitions=2).selectExpr(
+        "id", "id % 25 AS user_id", "int(id % 4 = 0) AS label"
+    )
 
 
 def test_a_sample_depends_on_the_seed_and_not_on_the_layout(rows):
@@ -39,7 +41,9 @@ def test_no_group_is_on_both_sides_or_in_two_folds(rows):
 
 
 def test_stratified_folds_are_even_within_each_class(rows):
-    sizes = Counter(rows_of(sampling.assign_folds(rows, ["id"], stratify=["label"]), "label", "fold"))
+    sizes = Counter(
+        rows_of(sampling.assign_folds(rows, ["id"], stratify=["label"]), "label", "fold")
+    )
     for label in (0, 1):
         by_fold = [sizes[label, fold] for fold in range(5)]
         assert max(by_fold) - min(by_fold) <= 1

@@ -12,12 +12,20 @@ from tests.support import rows_of, utc
 
 @pytest.fixture
 def table(spark):
-    rows = [(1, "a", 1.5, "NA"), (2, "b", math.nan, " 25 "), (3, None, 3.5, "x"), (4, "d", None, "-9999")]
+    rows = [
+        (1, "a", 1.5, "NA"),
+        (2, "b", math.nan, " 25 "),
+        (3, None, 3.5, "x"),
+        (4, "d", None, "-9999"),
+    ]
     return small_table(spark, rows, "id int, name string, size double, raw string")
 
 
 def test_select_columns_by_range_stride_and_type(table):
-    assert selection.select_columns(table, between=("name", "raw"), step=2).columns == ["name", "raw"]
+    assert selection.select_columns(table, between=("name", "raw"), step=2).columns == [
+        "name",
+        "raw",
+    ]
     assert selection.select_columns(table, dtypes=NumericType, exclude=["id"]).columns == ["size"]
     with pytest.raises(ValueError, match="colour"):
         selection.select_columns(table, ["id", "colour"])
@@ -25,7 +33,12 @@ def test_select_columns_by_range_stride_and_type(table):
 
 def test_rename_columns(table):
     padded = table.toDF(" id", "y_1952 ", "y_1957", "raw")
-    assert selection.rename_columns(padded, {"raw": "text"}, "y_").columns == ["id", "1952", "1957", "text"]
+    assert selection.rename_columns(padded, {"raw": "text"}, "y_").columns == [
+        "id",
+        "1952",
+        "1957",
+        "text",
+    ]
 
 
 def test_align_schema_adds_drops_and_reorders(table):

@@ -13,7 +13,12 @@ def test_group_stats_equal_numpy_across_partitions(as_if_large, spark):
     rows = [*(("a", x) for x in values), ("a", math.nan), ("one", 2.0), ("none", None)]
     stats = quantiles.group_stats(small_table(spark, rows, "g string, x double"), "x", ["g"])
     many, none, one = rows_of(stats, "g", "n", "mean", "std", "min", "q1", "median", "q3", "max")
-    expected = [501, values.mean(), values.std(ddof=1), *np.quantile(values, [0, 0.25, 0.5, 0.75, 1])]
+    expected = [
+        501,
+        values.mean(),
+        values.std(ddof=1),
+        *np.quantile(values, [0, 0.25, 0.5, 0.75, 1]),
+    ]
     assert many[1:] == pytest.approx(expected, rel=1e-10)
     assert none == ("none", 0, *[None] * 7)
     assert one == ("one", 1, 2.0, None, *[2.0] * 5)
@@ -33,7 +38,10 @@ def test_a_value_exactly_at_the_quantile_is_kept(spark):
 
 def test_histogram_of_a_constant_and_of_nothing(spark):
     values = small_table(spark, [(3.0,), (3.0,), (math.inf,), (None,)], "x double")
-    assert rows_of(distributions.histogram(values, "x", 2)) == [(0, 2.5, 3.0, 0, 0.0), (1, 3.0, 3.5, 2, 2.0)]
+    assert rows_of(distributions.histogram(values, "x", 2)) == [
+        (0, 2.5, 3.0, 0, 0.0),
+        (1, 3.0, 3.5, 2, 2.0),
+    ]
     assert distributions.histogram(values.where("x IS NULL"), "x").isEmpty()
 
 
@@ -46,13 +54,23 @@ def test_a_density_has_area_one_and_needs_two_values(spark):
 
 
 def test_correlation_is_null_without_variation_or_rows(spark):
-    table = small_table(spark, [(1, 0.1, None), (2, 0.1, None), (4, 0.1, None)], "x int, flat double, none double")
+    table = small_table(
+        spark, [(1, 0.1, None), (2, 0.1, None), (4, 0.1, None)], "x int, flat double, none double"
+    )
     matrix = associations.correlation_matrix(table, table.columns).where("column_a = 'x'")
-    assert rows_of(matrix, "column_b", "n", "r") == [("flat", 3, None), ("none", 0, None), ("x", 3, 1.0)]
+    assert rows_of(matrix, "column_b", "n", "r") == [
+        ("flat", 3, None),
+        ("none", 0, None),
+        ("x", 3, 1.0),
+    ]
 
 
 def test_association_of_a_copy_is_one_and_of_a_constant_zero(spark):
-    table = small_table(spark, [(0, "a", "k"), (9, " b", "k"), (9, "b", "k"), (None, None, "k")], "x int, y string, z string")
+    table = small_table(
+        spark,
+        [(0, "a", "k"), (9, " b", "k"), (9, "b", "k"), (None, None, "k")],
+        "x int, y string, z string",
+    )
     scores = rows_of(associations.column_associations(table, table.columns))
     assert scores == [("x", "y", 8.0, 1.0), ("x", "z", 0.0, 0.0), ("y", "z", 0.0, 0.0)]
 
@@ -86,7 +104,9 @@ def test_a_percentage_on_a_half_rounds_to_even(spark):
 
 
 def test_estimated_cardinality_counts_the_empty_string(spark):
-    table = spark.range(60_000).selectExpr("id % 30000 AS many", "'' AS blank", "string(NULL) AS none")
+    table = spark.range(60_000).selectExpr(
+        "id % 30000 AS many", "'' AS blank", "string(NULL) AS none"
+    )
     blank, many, none = rows_of(profiling.approximate_cardinality(table, table.columns))
     assert (blank, none) == (("blank", 60_000, 1), ("none", 0, 0))
     assert many[2] == pytest.approx(30_000, rel=0.03)

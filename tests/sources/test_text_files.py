@@ -22,7 +22,14 @@ def write(tmp_path):
 
 
 def test_delimited_file_with_comments_padding_and_markers(spark, write):
-    path = write("t.txt", "# note", " Age Cohort; hours-per-week;TG", '"a;""b"; 40;-9999', "?;many; 12.5", "c;1;2")
+    path = write(
+        "t.txt",
+        "# note",
+        " Age Cohort; hours-per-week;TG",
+        '"a;""b"; 40;-9999',
+        "?;many; 12.5",
+        "c;1;2",
+    )
     schema = "tg double, age_cohort string, hours_per_week int"
     options = {"sep": ";", "null_markers": ["?", "-9999"], "comment": "#"}
     assert rows_of(text_files.read_delimited(spark, path, schema, **options)) == [
@@ -37,7 +44,11 @@ def test_delimited_file_with_comments_padding_and_markers(spark, write):
 
 @pytest.mark.parametrize(
     ("table", "read"),
-    [("flights", flights.read_flights_csv), ("census", census.read_census_csv), ("care_spending", spending.read_spending_csv)],
+    [
+        ("flights", flights.read_flights_csv),
+        ("census", census.read_census_csv),
+        ("care_spending", spending.read_spending_csv),
+    ],
 )
 def test_tables_survive_compressed_csv(spark, tmp_path, table, read):
     original = read_table(spark, data_folder("sf0.001"), table).dropna()
@@ -54,29 +65,58 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, write):
 
 
 def test_car_file(spark, write):
-    path = write("cars.data", ' 18. 8 307 130 3504. 12 70 4\t"big  old" car ', "", "NA 8 307 130 3504 12 70 1 x", "1 2 3")
+    path = write(
+        "cars.data",
+        ' 18. 8 307 130 3504. 12 70 4\t"big  old" car ',
+        "",
+        "NA 8 307 130 3504 12 70 1 x",
+        "1 2 3",
+    )
     assert rows_of(cars.parse_cars(text_files.read_lines(spark, path))) == [
         (1, 18, 8, 307, 130, 3504, 12, 70, 4, "big old car", 0, 0, 0)
     ]
-    assert rows_of(text_files.read_whitespace_table(spark, path, ["first", "rest"]))[-1] == (4, "1", "2 3")
+    assert rows_of(text_files.read_whitespace_table(spark, path, ["first", "rest"]))[-1] == (
+        4,
+        "1",
+        "2 3",
+    )
 
 
 def test_meter_files_and_their_dropped_lines(spark, write, tmp_path):
     header = "Date;Time;Global_active_power"
-    write("meter_7.txt", header, " 3/4/2007 ; 0:05:00 ; 1.5e0 ;bad", "3/4/2007;0:06:00;?", "", "31/4/2007;0:06:00;1")
+    write(
+        "meter_7.txt",
+        header,
+        " 3/4/2007 ; 0:05:00 ; 1.5e0 ;bad",
+        "3/4/2007;0:06:00;?",
+        "",
+        "31/4/2007;0:06:00;1",
+    )
     write("meter_8.txt.bz2", header, "01/01/2007;23:59:59;2", "01/01/2007;23:5")
     lines = meters.read_power_lines(spark, str(tmp_path / "meter_*"))
     readings, dropped = energy.store_readings(lines, str(tmp_path / "readings"))
     assert dropped == 3
-    assert [tuple(row.values())[1:] for row in readings.orderBy("line_id").toArrow().to_pylist()] == [
+    stored = readings.orderBy("line_id").drop("line_id").toArrow().to_pylist()
+    assert [tuple(row.values()) for row in stored] == [
         (7, utc("2007-04-03 00:05"), 1.5),
         (8, utc("2007-01-01 23:59:59"), 2.0),
     ]
 
 
 def test_weather_file(spark, write):
-    path = write("w.txt", "# 1,2,20070101,5", "STAID,SOUID,DATE,TG", "1,2, 20070102 , -15 # cold", "1,2,20070103,-9999,9", "1,2,20070104,1.5", "1,2,20070105", "1,2,20070230,5")
-    days = rows_of(meters.parse_weather_lines(text_files.read_lines(spark, path)), "day", "temperature_c")
+    path = write(
+        "w.txt",
+        "# 1,2,20070101,5",
+        "STAID,SOUID,DATE,TG",
+        "1,2, 20070102 , -15 # cold",
+        "1,2,20070103,-9999,9",
+        "1,2,20070104,1.5",
+        "1,2,20070105",
+        "1,2,20070230,5",
+    )
+    days = rows_of(
+        meters.parse_weather_lines(text_files.read_lines(spark, path)), "day", "temperature_c"
+    )
     assert days == [(dt.date(2007, 1, day), -1.5 if day == 2 else None) for day in range(2, 6)]
 
 
@@ -96,6 +136,14 @@ def test_panel_files_with_different_columns(spark, write):
 
 def test_staff_files_join_on_their_unnamed_index(spark, write):
     names = "gender,department,department_name,division,assignment_category"
-    features = write("x.csv", f",{names},employee_position_title,date_first_hired,year_first_hired", "4,F,D,N,V,A,Clerk,01/02/2003,2003", "5,M,D,N,V,A,Chief,,")
+    features = write(
+        "x.csv",
+        f",{names},employee_position_title,date_first_hired,year_first_hired",
+        "4,F,D,N,V,A,Clerk,01/02/2003,2003",
+        "5,M,D,N,V,A,Chief,,",
+    )
     joined = staff.read_staff_csv(spark, features, write("y.csv", ",annual pay", "5,90.5"))
-    assert rows_of(joined, "employee_id", staff.TITLE, "salary") == [(4, "Clerk", None), (5, "Chief", 90.5)]
+    assert rows_of(joined, "employee_id", staff.TITLE, "salary") == [
+        (4, "Clerk", None),
+        (5, "Chief", 90.5),
+    ]

@@ -42,13 +42,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert left[name].is_null().equals(right[name].is_null()), name
             np.testing.assert_allclose(left[name], right[name], rtol=1e-9, atol=1e-9, err_msg=name)
         else:
-            differing = [pair for pair in zip(left[name].to_pylist(), right[name].to_pylist()) if pair[0] != pair[1]]
+            differing = [
+                pair
+                for pair in zip(left[name].to_pylist(), right[name].to_pylist())
+                if pair[0] != pair[1]
+            ]
             assert not differing[:5], name
 
 
 def _canonical(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    zoneless = [f.with_type(pa.timestamp("us")) if pa.types.is_timestamp(f.type) else f for f in table.schema]
+    zoneless = [
+        f.with_type(pa.timestamp("us")) if pa.types.is_timestamp(f.type) else f
+        for f in table.schema
+    ]
     keys = sorted(
         (field for field in zoneless if not pa.types.is_nested(field.type)),
         key=lambda field: pa.types.is_floating(field.type),
@@ -87,12 +94,21 @@ def event(user: int, at: str | dt.datetime, page: str = "NextSong", **columns: o
     """One raw log row; the columns that are not given are null."""
     moment = utc(at) if isinstance(at, str) else at
     ts = round(moment.timestamp() * 1000)
-    return {"user_id": user, "ts": ts, "page": page, "session_id": 1, "item_in_session": 0, **columns}
+    return {
+        "user_id": user,
+        "ts": ts,
+        "page": page,
+        "session_id": 1,
+        "item_in_session": 0,
+        **columns,
+    }
 
 
 def raw_log(spark: SparkSession, rows: Sequence[dict]) -> DataFrame:
     """A raw log of `event` rows."""
-    return small_table(spark, [[row.get(name) for name in LOG_COLUMNS] for row in rows], schemas.EVENT_LOG)
+    return small_table(
+        spark, [[row.get(name) for name in LOG_COLUMNS] for row in rows], schemas.EVENT_LOG
+    )
 
 
 def events_of(spark: SparkSession, rows: Sequence[dict]) -> DataFrame:

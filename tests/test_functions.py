@@ -55,9 +55,14 @@ def test_flags_are_never_null(check):
 
 
 def test_text_cleaning(check):
-    check(text.normalize_text, [("  Sr. Café-Clerk,  II ", "sr caf clerk ii"), ("?!", ""), (None, None)])
-    check(lambda x: text.recode_values(x, {"6-12": "06-12", "?": None}),
-          [(" 6-12 ", "06-12"), ("16-12", "16-12"), (" ?", None)])
+    check(
+        text.normalize_text,
+        [("  Sr. Café-Clerk,  II ", "sr caf clerk ii"), ("?!", ""), (None, None)],
+    )
+    check(
+        lambda x: text.recode_values(x, {"6-12": "06-12", "?": None}),
+        [(" 6-12 ", "06-12"), ("16-12", "16-12"), (" ?", None)],
+    )
     check(lambda x: text.binary_label(x, ">"), [(" >50K.", 1), ("<=50K", 0), (None, None)])
 
 
@@ -75,41 +80,79 @@ def test_smoothed_ratio_is_zero_where_undefined(check):
 
 def test_bins_have_exact_edges(check):
     huge = 9 * 10**18
-    check(lambda _: numeric.equal_width_bin("x", Fraction(-huge), Fraction(huge), 10, True),
-          [(-huge, 0), (-1, 4), (0, 5), (huge, 9), (None, None)], "bigint")
+    check(
+        lambda _: numeric.equal_width_bin("x", Fraction(-huge), Fraction(huge), 10, True),
+        [(-huge, 0), (-1, 4), (0, 5), (huge, 9), (None, None)],
+        "bigint",
+    )
     # The double 0.3 is just below three tenths, and 0.1 just above one tenth.
-    check(lambda _: numeric.equal_width_bin("x", Fraction(0), Fraction(1), 10, False),
-          [(0.3, 2), (0.1, 1), (1.0, 9)], "double")
+    check(
+        lambda _: numeric.equal_width_bin("x", Fraction(0), Fraction(1), 10, False),
+        [(0.3, 2), (0.1, 1), (1.0, 9)],
+        "double",
+    )
 
 
 def test_timestamps_from_every_stored_form(check):
     noon = utc("2018-11-04 12:00:00.250")
     millis = 1541332800250
     texts = [str(millis), "2018-11-04 12:00:00.25", "2018-11-04T14:00:00.25+02:00"]
-    check(lambda x: dates.as_timestamp(x, StringType()),
-          [*((value, noon) for value in texts), ("2018-03-11", utc("2018-03-11")), ("soon", None)])
+    check(
+        lambda x: dates.as_timestamp(x, StringType()),
+        [*((value, noon) for value in texts), ("2018-03-11", utc("2018-03-11")), ("soon", None)],
+    )
     check(lambda x: dates.as_timestamp(x, LongType()), [(millis, noon)], "bigint")
-    check(lambda x: dates.as_timestamp(x, DoubleType()), [(float(millis), noon), (math.nan, None)], "double")
-    check(lambda x: dates.as_timestamp(x, TimestampNTZType()), [(noon.replace(tzinfo=None), noon)], "timestamp_ntz")
+    check(
+        lambda x: dates.as_timestamp(x, DoubleType()),
+        [(float(millis), noon), (math.nan, None)],
+        "double",
+    )
+    check(
+        lambda x: dates.as_timestamp(x, TimestampNTZType()),
+        [(noon.replace(tzinfo=None), noon)],
+        "timestamp_ntz",
+    )
 
 
 def test_layouts_are_strict(check):
-    bad = ["31/2/2007 1:00:00", "1/1/07 1:00:00", "1/1/2007 24:00:00", "1/1/2007 1:5:00", "001/1/2007 1:00:00", None]
-    check(lambda x: dates.parse_timestamp([x], "d/M/yyyy H:mm:ss"),
-          [("11/3/2007 2:30:00", utc("2007-03-11 02:30")), *((value, None) for value in bad)])
-    check(lambda x: dates.parse_date(x, "yyyyMMdd"),
-          [(20040229, dt.date(2004, 2, 29)), (19691231, dt.date(1969, 12, 31)), (20030229, None)], "int")
+    bad = [
+        "31/2/2007 1:00:00",
+        "1/1/07 1:00:00",
+        "1/1/2007 24:00:00",
+        "1/1/2007 1:5:00",
+        "001/1/2007 1:00:00",
+        None,
+    ]
+    check(
+        lambda x: dates.parse_timestamp([x], "d/M/yyyy H:mm:ss"),
+        [("11/3/2007 2:30:00", utc("2007-03-11 02:30")), *((value, None) for value in bad)],
+    )
+    check(
+        lambda x: dates.parse_date(x, "yyyyMMdd"),
+        [(20040229, dt.date(2004, 2, 29)), (19691231, dt.date(1969, 12, 31)), (20030229, None)],
+        "int",
+    )
 
 
 def test_seasonality_counts_days_from_monday_zero(check):
-    check(lambda x: F.array(*dates.seasonality(x).values()),
-          [(utc("2018-11-05 00:00"), [0, 0, 0]), (utc("1969-12-28 23:59"), [23, 6, 1])], "timestamp")
+    check(
+        lambda x: F.array(*dates.seasonality(x).values()),
+        [(utc("2018-11-05 00:00"), [0, 0, 0]), (utc("1969-12-28 23:59"), [23, 6, 1])],
+        "timestamp",
+    )
 
 
 def test_calendar_year_is_not_the_iso_year(check):
     eve = dt.date(2018, 12, 31)
-    check(lambda x: F.array(*dates.calendar_features(x, [eve]).values()),
-          [(eve, [31, 1, 1, 12, 2018, 0, 1]), (dt.date(2019, 1, 6), [6, 7, 1, 1, 2019, 1, 0]), (None, [None] * 7)], "date")
+    check(
+        lambda x: F.array(*dates.calendar_features(x, [eve]).values()),
+        [
+            (eve, [31, 1, 1, 12, 2018, 0, 1]),
+            (dt.date(2019, 1, 6), [6, 7, 1, 1, 2019, 1, 0]),
+            (None, [None] * 7),
+        ],
+        "date",
+    )
 
 
 def test_a_draw_depends_only_on_the_text_of_its_key(check):
@@ -135,5 +178,8 @@ def test_vector_arithmetic(check, function, expected):
 
 def test_finite_vectors(check):
     odd = [[], [1.0, None], [math.nan], [1.0, math.inf], [-math.inf], None]
-    check(lambda x: vectors.is_finite_vector(x).eqNullSafe(True),
-          [([0.0, -1.0], True), *((value, False) for value in odd)], "array<double>")
+    check(
+        lambda x: vectors.is_finite_vector(x).eqNullSafe(True),
+        [([0.0, -1.0], True), *((value, False) for value in odd)],
+        "array<double>",
+    )

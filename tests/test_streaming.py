@@ -31,14 +31,24 @@ def test_ingest_keeps_repeated_rows_and_adds_none(spark, tmp_path, replay):
     rows = [event(1, "2018-11-02 23:59"), event(1, "2018-11-02 23:59"), event(2, "2001-01-01")]
     table = tmp_path / "table"
     deliveries = [raw_log(spark, rows[:1]), raw_log(spark, rows[1:])]
-    replay(deliveries, schemas.EVENT_LOG, lambda log, progress: ingest_log(log, str(table), progress))
-    assert_same_rows(spark.read.parquet(str(table)).drop("event_date"), clean_log(raw_log(spark, rows)))
-    assert {path.name for path in table.glob("event_date=*")} == {"event_date=2018-11-02", "event_date=2001-01-01"}
+    replay(
+        deliveries, schemas.EVENT_LOG, lambda log, progress: ingest_log(log, str(table), progress)
+    )
+    assert_same_rows(
+        spark.read.parquet(str(table)).drop("event_date"), clean_log(raw_log(spark, rows))
+    )
+    assert {path.name for path in table.glob("event_date=*")} == {
+        "event_date=2018-11-02",
+        "event_date=2001-01-01",
+    }
 
 
 @pytest.mark.parametrize(
     ("aggregate", "keys"),
-    [(aggregates.user_totals, aggregates.USER_TOTAL_KEYS), (aggregates.trailing_activity, aggregates.TRAILING_ACTIVITY_KEYS)],
+    [
+        (aggregates.user_totals, aggregates.USER_TOTAL_KEYS),
+        (aggregates.trailing_activity, aggregates.TRAILING_ACTIVITY_KEYS),
+    ],
 )
 def test_a_streamed_aggregate_ends_as_the_batch_one(spark, tmp_path, replay, aggregate, keys):
     rows = messy_log(size=200)
@@ -56,9 +66,14 @@ def test_daily_power_is_no_mean_of_batch_means(spark, tmp_path, replay):
     batches = [["1/1/2007;0:00:00;1", "1/1/2007;1:00:00;2", "garbage"], ["1/1/2007;23:59:59;6"]]
     table = KeyedTable(spark, str(tmp_path / "table"), aggregates.DAILY_POWER_KEYS)
     replay(
-        [small_table(spark, [(0, 7, line) for line in lines], schemas.POWER_LINES) for lines in batches],
+        [
+            small_table(spark, [(0, 7, line) for line in lines], schemas.POWER_LINES)
+            for lines in batches
+        ],
         schemas.POWER_LINES,
-        lambda lines, progress: keep_current(aggregates.daily_power(parse_power_lines(lines)), table, progress),
+        lambda lines, progress: keep_current(
+            aggregates.daily_power(parse_power_lines(lines)), table, progress
+        ),
     )
     assert rows_of(table.read(), "readings", "mean_power") == [(3, 3.0)]
 

@@ -9,7 +9,9 @@ from ebbline.session import map_concurrently
 def cluster_session(settings):
     """A stand-in for a session on a cluster that has no checkpoint folder yet."""
     folders = [None]
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
