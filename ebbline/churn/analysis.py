@@ -9,7 +9,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.churn.events import EVENT_ORDER, is_cancellation, label_churn
+from ebbline.churn.events import CHURN_WINDOW_DAYS, EVENT_ORDER, is_cancellation, label_churn
+from ebbline.churn.snapshots import user_spans
+from ebbline.functions.dates import MICROS_PER_DAY
 from ebbline.functions.events import CANCELLATION_PAGE, ERROR_PAGE, SONG_PAGE, os_of, state_of
 from ebbline.functions.numeric import finite_or_null
 from ebbline.operators.frequencies import for_each_category
@@ -30,20 +32,13 @@ def songs_per_session(events: DataFrame) -> DataFrame:
     """Each user's mean songs over all sessions with a song, once under each label of the user."""
     sessions = events.where(F.col("page") == SONG_PAGE).groupBy("user_id", "session_id").count()
     averages = sessions.groupBy("user_id").agg(F.avg("count").alias("avg_songs"))
-    return distinct_rows(label_churn(events), ["user_id", "churn"]).join(averages, "user_id")
+    return _under_each_label(user_spans(events).join(averages, "user_id"), "avg_songs")
 
 
 def error_frequency(events: DataFrame) -> DataFrame:
     """Each user's error pages over the whole history, once under each label of the user."""
-    users = (
-        label_churn(events)
-        .groupBy("user_id")
-        .agg(
-            F.expr("sequence(min(churn), max(churn)) AS labels"),
-            F.count_if(F.col("page") == ERROR_PAGE).alias("error_count"),
-        )
-    )
-    return users.selectExpr("user_id", "explode(labels) AS churn", "error_count")
+    errors = F.count_if(F.col("page") == ERROR_PAGE).alias("error_count")
+    return _under_each_label(user_spans(events, errors), "error_count")
 
 
 def churn_rate_by(events: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -103,6 +98,14 @@ def user_journeys(events: DataFrame, users: DataFrame | Collection | None = None
     return numbered.select("user_id", "step", "ts", "session_id", "page", "churn")
 
 
+def _under_each_label(spans: DataFrame, measure: str) -> DataFrame:
+    """The labels of a user's events follow from the user's span, so the log is not joined again."""
+    lead = "unix_micros(churn_ts) - unix_micros(first_ts)"
+    all_inside = f"last_ts = churn_ts AND {lead} <= {CHURN_WINDOW_DAYS * MICROS_PER_DAY}"
+    labels = f"sequence(IF({all_inside}, 1, 0), IF(churn_ts IS NULL, 0, 1))"
+    return spans.selectExpr("user_id", f"explode({labels}) AS churn", measure)
+
+
 def _per_user(events: DataFrame, *aggregates: Column) -> DataFrame:
     is_churner = F.max(is_cancellation().cast("int")).alias("is_churner")
     return events.groupBy("user_id").agg(is_churner, *aggregates)

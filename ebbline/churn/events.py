@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ebbline.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, as_timestamp, seasonality
 from ebbline.functions.events import (
@@ -21,6 +22,8 @@ from ebbline.sources.tables import write_table
 # Events tie on their time, and arrive in any order.
 EVENT_ORDER = ("ts", "session_id", "item_in_session")
 
+CHURN_WINDOW_DAYS = 10
+
 # `auth` gives a cancellation away, `time` repeats `ts`, and names are personal data.
 UNWANTED_COLUMNS = ("auth", "time", "first_name", "last_name")
 
@@ -33,6 +36,14 @@ def typed_events(log: DataFrame) -> DataFrame:
     )
 
 
+def events_since(log: DataFrame, start_micros: int) -> DataFrame:
+    """The `typed_events` from a moment on. `ts` is tested as stored, which a scan can use."""
+    start = F.timestamp_micros(F.lit(start_micros))
+    if isinstance(log.schema["ts"].dataType, IntegralType):
+        log = log.where(F.col("ts") >= F.unix_millis(start))
+    return typed_events(log).where(F.col("ts") >= start)
+
+
 def load_events(spark: SparkSession, path: str) -> DataFrame:
     """The `typed_events` of a Parquet log."""
     return typed_events(read_event_log(spark, path))
@@ -77,7 +88,7 @@ def churn_times(events: DataFrame) -> DataFrame:
     return events.where(is_cancellation()).groupBy("user_id").agg(F.min("ts").alias("churn_ts"))
 
 
-def label_churn(events: DataFrame, window_days: int = 10) -> DataFrame:
+def label_churn(events: DataFrame, window_days: int = CHURN_WINDOW_DAYS) -> DataFrame:
     """Add `churn_ts`, and `churn`: 1 from `window_days` before it up to it, ends included."""
     lead = "unix_micros(churn_ts) - unix_micros(ts)"
     churn = F.expr(f"IF({lead} BETWEEN 0 AND {window_days * MICROS_PER_DAY}, 1, 0)")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ebbline.churn.activity import to_activity, window_columns
-from ebbline.churn.events import load_events
+from ebbline.churn.events import events_since, load_events, typed_events
 from ebbline.churn.history import (
     WINDOWS,
     history_at,
@@ -31,7 +31,6 @@ from ebbline.functions.numeric import smoothed_ratio
 from ebbline.operators.frequencies import frequency_encode
 from ebbline.operators.selection import align_schema
 from ebbline.sources.tables import write_table
-from ebbline.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -134,7 +133,8 @@ def _current_features() -> Features:
 
 def _legacy_features() -> Features:
     current = _current_features()
-    raw = ("gender", "songs", "thumbs_up", "thumbs_down", "ads", "errors", "listen_time")
+    totals = ("songs", "thumbs_up", "thumbs_down", "ads", "errors", "listen_time", "total_sessions")
+    raw = ("gender", *totals, *window_columns(LEGACY.windows))
     shared = (
         *plan_features(),
         "state",
@@ -150,18 +150,15 @@ def _legacy_features() -> Features:
         "days_since_last_session",
         *last_session_metrics(),
     )
+    usual_session = "listen_time / total_sessions"
     return {
         "platform": platform_of("user_agent"),
-        **{
-            name: F.expr(name) for name in (*raw, "total_sessions", *window_columns(LEGACY.windows))
-        },
+        **{name: F.expr(name) for name in raw},
         **{name: current[name] for name in shared},
         "avg_songs_per_day": smoothed_ratio("songs", _LIFETIME, 1),
         "errors_per_song": smoothed_ratio("errors", "songs", 1, cap=5),
         "activity_trend": F.expr("songs_last_7d / 7 - songs_last_30d / 30"),
-        "boredom_ratio": smoothed_ratio(
-            "last_session.listen_time", "listen_time / total_sessions", 1
-        ),
+        "boredom_ratio": smoothed_ratio("last_session.listen_time", usual_session, 1),
     }
 
 
@@ -216,11 +213,14 @@ def user_profiles(events: DataFrame, features: FeatureSet = CURRENT) -> DataFram
 
 
 def scoring_features(
-    events: DataFrame, features: FeatureSet = CURRENT, names: Sequence[str] | None = None
+    log: DataFrame, features: FeatureSet = CURRENT, names: Sequence[str] | None = None
 ) -> DataFrame:
-    """The features of every user at the end of the log, aligned to `names` if those are given."""
-    activity = to_activity(events)
-    table = features.of(history_at_end(activity, activity, features.windows))
+    """The features of every user at the end of a raw or typed log, aligned to any `names`."""
+
+    def since(start_micros: int) -> DataFrame:
+        return to_activity(events_since(log, start_micros))
+
+    table = features.of(history_at_end(to_activity(typed_events(log)), since, features.windows))
     return table if names is None else align_features(table, [*CUTOFF_KEYS, *names])
 
 
@@ -238,7 +238,7 @@ def training_set(
     end_date: dt.date | None = None,
 ) -> DataFrame:
     """The `training_snapshots` with their features."""
-    snapshots = materialize(training_snapshots(events, policy, end_date))
+    snapshots = training_snapshots(events, policy, end_date)
     history = history_at_few(events, snapshots, features.windows)
     return features.of(history.join(snapshots, list(CUTOFF_KEYS)), SNAPSHOT_COLUMNS)
 

@@ -27,28 +27,30 @@ from ebbline.churn.timeline import timeline_history
 from ebbline.functions.dates import MICROS_PER_DAY
 from ebbline.functions.sketches import distinct_estimate
 from ebbline.operators.joins import Lookup, join_blocks, join_lookup
-from ebbline.workspace import materialize
 
 WINDOWS = (7, 14, 30)
 
 # Joining copies each event once per cutoff of its user. Beyond this many, a timeline is cheaper.
 MAX_JOINED_CUTOFFS = 32
 
-_AGE = "(unix_micros(cutoff_ts) - unix_micros(ts))"
-
 
 def history_at(
     events: DataFrame, requests: DataFrame, windows: Sequence[int] = WINDOWS
 ) -> DataFrame:
     """The history at each requested (`user_id`, `cutoff_ts`), however many a user has."""
-    return _serve_requests(events, requests, windows, lambda past: _totals(past, windows))
+
+    def summarize(past: DataFrame) -> DataFrame:
+        return _totals(past, past, CUTOFF_KEYS, windows)
+
+    return _serve_requests(events, requests, windows, summarize)
 
 
 def history_at_few(
     events: DataFrame, cutoffs: DataFrame, windows: Sequence[int] = WINDOWS
 ) -> DataFrame:
     """`history_at` for callers who know that every user has only a few cutoffs."""
-    return _totals(_past(to_activity(events), distinct_cutoffs(cutoffs)), windows)
+    past = _past(to_activity(events), distinct_cutoffs(cutoffs))
+    return _totals(past, past, CUTOFF_KEYS, windows)
 
 
 def history_at_last_event(
@@ -58,29 +60,23 @@ def history_at_last_event(
 
     `lifetime` is all activity, and may be condensed; `recent` need only cover the windows.
     """
-    totals = _lifetime_totals(lifetime, ["user_id"]).withColumn(
-        "cutoff_ts", F.col("last_session.ts")
-    )
     cutoffs = lifetime.groupBy("user_id").agg(F.max("ts").alias("cutoff_ts"))
-    trailing = _window_totals(_past(recent, cutoffs), ["user_id"], windows)
-    return join_blocks(totals, [trailing], ["user_id"], fill=0)
+    totals = _totals(lifetime, _past(recent, cutoffs), ["user_id"], windows)
+    return totals.withColumn("cutoff_ts", F.col("last_session.ts"))
 
 
 def history_at_end(
-    lifetime: DataFrame, recent: DataFrame, windows: Sequence[int] = WINDOWS
+    lifetime: DataFrame, since: Callable[[int], DataFrame], windows: Sequence[int] = WINDOWS
 ) -> DataFrame:
-    """Like `history_at_last_event`, with the last event of any user as everyone's cutoff.
+    """The history of every user at the last event of any user.
 
-    A common cutoff needs no join with the events, and lets the scan skip older files.
+    A common cutoff needs no join with the events. It also gives the windows a common start, and
+    `since` is asked only for the activity from that microsecond on.
     """
     end = lifetime.agg(F.unix_micros(F.max("ts"))).first()[0] or 0
-    cutoff, start = (
-        F.timestamp_micros(F.lit(end - days * MICROS_PER_DAY)) for days in (0, max(windows))
-    )
-    in_reach = recent.where(F.col("ts") >= start).withColumn("cutoff_ts", cutoff)
-    totals = _lifetime_totals(lifetime, ["user_id"]).withColumn("cutoff_ts", cutoff)
-    trailing = _window_totals(in_reach, ["user_id"], windows)
-    return join_blocks(totals, [trailing], ["user_id"], fill=0)
+    cutoff = F.timestamp_micros(F.lit(end))
+    recent = since(end - max(windows) * MICROS_PER_DAY).withColumn("cutoff_ts", cutoff)
+    return _totals(lifetime, recent, ["user_id"], windows).withColumn("cutoff_ts", cutoff)
 
 
 def approximate_variety(
@@ -91,7 +87,7 @@ def approximate_variety(
     Sketches are shuffled in place of the distinct artists, songs and sessions themselves.
     """
     counted = {"total_sessions": "session_id"} | {
-        f"{name}_last_{days}d": f"IF({_AGE} <= {days * MICROS_PER_DAY}, {column}, NULL)"
+        f"{name}_last_{days}d": f"IF({_within(days)}, {column}, NULL)"
         for days in windows
         for name, column in VARIETIES.items()
     }
@@ -128,9 +124,12 @@ def _past(activity: DataFrame, cutoffs: DataFrame) -> DataFrame:
     return join_lookup(activity, cutoffs, ["user_id"]).where("ts <= cutoff_ts")
 
 
-def _totals(past: DataFrame, windows: Sequence[int]) -> DataFrame:
-    trailing = [_window_totals(past, CUTOFF_KEYS, windows)] if windows else []
-    return join_blocks(_lifetime_totals(past, CUTOFF_KEYS), trailing, CUTOFF_KEYS, fill=0)
+def _totals(
+    lifetime: DataFrame, recent: DataFrame, keys: Sequence[str], windows: Sequence[int]
+) -> DataFrame:
+    """Both sides end partitioned by `keys`, so joining them takes no further shuffle."""
+    trailing = [_window_totals(recent, keys, windows)] if windows else []
+    return join_blocks(_lifetime_totals(lifetime, keys), trailing, keys, fill=0)
 
 
 def _lifetime_totals(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -154,21 +153,21 @@ def _window_totals(past: DataFrame, keys: Sequence[str], windows: Sequence[int])
     The windows nest, so an artist or a song only needs the shortest one that it occurs in. That
     takes one row per value, where a distinct count per window would take one row per window.
     """
-    reaches = " ".join(f"WHEN {_AGE} <= {d * MICROS_PER_DAY} THEN {d}" for d in sorted(windows))
-    recent = past.where(f"{_AGE} <= {max(windows) * MICROS_PER_DAY}").withColumn(
-        "days", F.expr(f"CASE {reaches} END")
-    )
+    reaches = " ".join(f"WHEN {_within(days)} THEN {days}" for days in sorted(windows))
+    recent = past.where(_within(max(windows))).withColumn("days", F.expr(f"CASE {reaches} END"))
     facets = ["days", *VARIETIES.values()]
     parts = recent.groupingSets([[*keys, facet] for facet in facets], *keys, *facets).agg(
         F.expr("min(days) AS shortest"), *sums(WINDOW_MEASURES)
     )
     totals = []
-    for d in windows:
-        totals += [
-            f"sum(IF(days <= {d}, {name}, 0)) AS {name}_last_{d}d" for name in WINDOW_MEASURES
-        ]
-        totals += [
-            f"count(IF(shortest <= {d}, {column}, NULL)) AS {name}_last_{d}d"
-            for name, column in VARIETIES.items()
-        ]
+    for days in windows:
+        for name in WINDOW_MEASURES:
+            totals.append(f"sum(IF(days <= {days}, {name}, 0)) AS {name}_last_{days}d")
+        for name, value in VARIETIES.items():
+            totals.append(f"count(IF(shortest <= {days}, {value}, NULL)) AS {name}_last_{days}d")
     return parts.groupBy(*keys).agg(*map(F.expr, totals))
+
+
+def _within(days: int) -> str:
+    """SQL for whether a past event is at most so many days older than its cutoff."""
+    return f"unix_micros(cutoff_ts) - unix_micros(ts) <= {days * MICROS_PER_DAY}"

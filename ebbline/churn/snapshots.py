@@ -31,12 +31,13 @@ class SnapshotPolicy:
     seed: int = DEFAULT_SEED
 
 
-def user_spans(events: DataFrame) -> DataFrame:
-    """Each user's `first_ts`, `last_ts` and first cancellation `churn_ts`."""
+def user_spans(events: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each user's `first_ts`, `last_ts` and first cancellation `churn_ts`, and any aggregates."""
     return events.groupBy("user_id").agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.min(F.when(is_cancellation(), F.col("ts"))).alias("churn_ts"),
+        *aggregates,
     )
 
 

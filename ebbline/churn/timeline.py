@@ -23,64 +23,71 @@ from ebbline.churn.point_in_time import CUTOFF_KEYS
 from ebbline.functions.dates import MICROS_PER_DAY, period_number
 from ebbline.operators.ranking import Combiner, running_aggregates
 
+# Doubles would keep rounding noise from lengths that have left a window, so lengths are added and
+# taken away as decimals. Absurd ones that fit none are summed apart, and count while any is inside.
+_LENGTH_PARTS = {
+    "exact_time": "coalesce(try_cast(listen_time AS decimal(28, 15)), 0)",
+    "absurd_time": "IF(abs(listen_time) < 1e13, 0, listen_time)",
+    "absurd_count": "IF(abs(listen_time) < 1e13, 0L, 1L)",
+}
+_WINDOW_AMOUNTS = {name: name for name in WINDOW_MEASURES if name != "listen_time"} | _LENGTH_PARTS
+
 
 def timeline_history(activity: DataFrame, cutoffs: DataFrame, windows: Sequence[int]) -> DataFrame:
     """The history at each of the distinct `cutoffs`; see `ebbline.churn.history`."""
-    events = activity.selectExpr(
-        "*", "unix_micros(ts) AS moment", "bigint(listen_time != 0) AS timed"
-    )
-    session_starts = events.groupBy("user_id", "session_id").agg(F.min("moment").alias("moment"))
+    events = activity.withColumn("moment", F.unix_micros("ts"))
     changes = [
-        events.selectExpr(
-            "user_id",
-            "moment",
-            "struct(ts, session_id) AS latest",
-            *MEASURES,
-            *(f"{stamp} AS {name}" for name, (_, stamp) in TRAITS.items()),
-        ),
-        session_starts.selectExpr("user_id", "moment", "1L AS total_sessions"),
+        _lifetime_changes(events),
+        _session_starts(events),
         *(_window_changes(events, days) for days in windows),
         *(_variety_changes(events, name, windows) for name in VARIETIES if windows),
     ]
-    counts = [*MEASURES, "total_sessions", *window_columns(windows)]
-    combiners: dict[str, Combiner] = {
-        **dict.fromkeys([*counts, *(f"timed_last_{days}d" for days in windows)], "sum"),
-        **{name: pick for name, (pick, _) in TRAITS.items()},
-        "latest": "max",
-    }
-    totals = _read_off(changes, cutoffs, ["user_id"], combiners).where("latest IS NOT NULL")
-    totals = totals.fillna(0, counts).withColumns(
-        {name: F.col(f"{name}.value") for name in TRAITS}
-        | {"session_id": F.col("latest.session_id")}
-        # Adding and taking away lengths leaves rounding noise, even in an empty window.
-        | {
-            f"listen_time_last_{d}d": F.expr(f"IF(timed_last_{d}d = 0, 0D, listen_time_last_{d}d)")
-            for d in windows
-        }
-    )
+    extremes = {"latest": "max"} | {name: pick for name, (pick, _) in TRAITS.items()}
+    totals = _read_off(changes, cutoffs, ["user_id"], extremes).where("latest IS NOT NULL")
 
-    in_session = {f"session_{name}": name for name in SESSION_MEASURES}
-    session_changes = events.selectExpr(
-        "user_id",
-        "session_id",
-        "moment",
-        *(f"{name} AS {sum_}" for sum_, name in in_session.items()),
-    )
-    complete = _read_off(
-        [session_changes], totals, ["user_id", "session_id"], dict.fromkeys(in_session, "sum")
+    derived = {name: f"{name}.value" for name in TRAITS} | {"session_id": "latest.session_id"}
+    for d in windows:
+        absurd = f"IF(absurd_count_last_{d}d = 0, 0, absurd_time_last_{d}d)"
+        derived[f"listen_time_last_{d}d"] = f"double(exact_time_last_{d}d) + {absurd}"
+    numbers = [*MEASURES, "total_sessions", *window_columns(windows)]
+    totals = totals.withColumns({name: F.expr(sql) for name, sql in derived.items()})
+    totals = totals.select(*CUTOFF_KEYS, "session_id", "latest", *TRAITS, *numbers)
+    return _with_last_session(totals.fillna(0, numbers), events)
+
+
+def _with_last_session(totals: DataFrame, events: DataFrame) -> DataFrame:
+    """Read the totals of each cutoff's `session_id` off that session's own timeline."""
+    amounts = (f"{name} AS session_{name}" for name in SESSION_MEASURES)
+    changes = events.selectExpr("user_id", "session_id", "moment", *amounts)
+    fields = ", ".join(f"session_{name} AS {name}" for name in SESSION_MEASURES)
+    return (
+        _read_off([changes], totals, ["user_id", "session_id"], {})
+        .selectExpr(*totals.columns, f"struct(latest.ts, session_id, {fields}) AS last_session")
+        .drop("session_id", "latest")
     )
-    fields = ", ".join(f"{sum_} AS {name}" for sum_, name in in_session.items())
-    last_session = f"struct(latest.ts AS ts, session_id, {fields}) AS last_session"
-    return complete.selectExpr(*CUTOFF_KEYS, *counts, *TRAITS, last_session)
+
+
+def _lifetime_changes(events: DataFrame) -> DataFrame:
+    traits = (f"{stamp} AS {name}" for name, (_, stamp) in TRAITS.items())
+    latest = "struct(ts, session_id) AS latest"
+    return events.selectExpr("user_id", "moment", latest, *MEASURES, *traits)
+
+
+def _session_starts(events: DataFrame) -> DataFrame:
+    starts = events.groupBy("user_id", "session_id").agg(F.min("moment").alias("moment"))
+    return starts.selectExpr("user_id", "moment", "1L AS total_sessions")
 
 
 def _window_changes(events: DataFrame, days: int) -> DataFrame:
     """Each event's measures as it enters a window, and their negatives as it leaves."""
-    crossings = events.selectExpr("*", "explode(array(1, -1)) AS sign")
+    crossings = events.selectExpr("*", "explode(array(true, false)) AS entering")
     return crossings.selectExpr(
         "user_id",
-        f"moment + IF(sign > 0, 0, {days * MICROS_PER_DAY + 1}) AS moment",
-        *(f"sign * {name} AS {name}_last_{days}d" for name in (*WINDOW_MEASURES, "timed")),
+        f"moment + IF(entering, 0, {days * MICROS_PER_DAY + 1}) AS moment",
+        *(
+            f"IF(entering, {amount}, -{amount}) AS {name}_last_{days}d"
+            for name, amount in _WINDOW_AMOUNTS.items()
+        ),
     )
 
 
@@ -119,11 +126,16 @@ def _read_off(
     changes: Sequence[DataFrame],
     cutoffs: DataFrame,
     by: Sequence[str],
-    combiners: Mapping[str, Combiner],
+    extremes: Mapping[str, Combiner],
 ) -> DataFrame:
-    """Add to each cutoff the combined `changes` of its group up to and including its moment."""
+    """Add to each cutoff the `changes` of its group up to and including its moment.
+
+    Changes are summed, except in the columns for which `extremes` says 'min' or 'max'.
+    """
     marks = cutoffs.withColumn("moment", F.unix_micros("cutoff_ts"))
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), changes)
+    amounts = [name for name in stacked.columns if name not in (*by, "moment")]
+    combiners = {name: extremes.get(name, "sum") for name in amounts}
     per_moment = stacked.groupBy(*by, "moment").agg(
         *(F.expr(f"{how}({name}) AS {name}") for name, how in combiners.items())
     )

@@ -92,14 +92,12 @@ class StandardizeModel(ColumnEncoder):
     scales: dict[str, float]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns(
-            {
-                name: F.expr(
-                    f"({quoted(name)} - {self.means[name]!r}D) / {scale!r}D" if scale else "0D"
-                )
-                for name, scale in self.scales.items()
-            }
-        )
+        def standardized(name: str) -> Column:
+            if not self.scales[name]:
+                return F.lit(0.0)
+            return F.expr(f"({quoted(name)} - {self.means[name]!r}D) / {self.scales[name]!r}D")
+
+        return dataset.withColumns({name: standardized(name) for name in self.scales})
 
 
 @dataclass(eq=False)
@@ -218,9 +216,8 @@ class ColumnPipelineModel(FittedStep):
             quoted(name) if name in arrays else f"array(double({quoted(name)}))"
             for name in self.columns
         )
-        return encoded.withColumn("features", F.expr(f"concat({', '.join(parts)})")).drop(
-            *self.columns
-        )
+        joined = F.expr(f"concat({', '.join(parts)})")
+        return encoded.withColumn("features", joined).drop(*self.columns)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         vectors = self.to_array(dataset).withColumn("features", array_to_vector("features"))
@@ -236,15 +233,10 @@ class ColumnPipeline(Step):
 
     def _fit(self, dataset: DataFrame) -> ColumnPipelineModel:
         routes = [route for route in self.routes if route.columns]
-        fitted = map_concurrently(
-            dataset.sparkSession,
-            lambda route: Pipeline(stages=list(route.steps)).fit(dataset),
-            routes,
-        )
+        pipelines = [Pipeline(stages=list(route.steps)) for route in routes]
+        fitted = map_concurrently(dataset.sparkSession, lambda one: one.fit(dataset), pipelines)
         columns = self.order or [name for route in routes for name in route.columns]
-        return ColumnPipelineModel(
-            list(columns), [step for route in fitted for step in route.stages]
-        )
+        return ColumnPipelineModel(list(columns), [step for one in fitted for step in one.stages])
 
 
 def scaled_numbers(columns: Sequence[str]) -> Route:
@@ -252,9 +244,14 @@ def scaled_numbers(columns: Sequence[str]) -> Route:
     return Route(columns, [Impute(columns), Standardize(columns)])
 
 
-def _categories(dataset: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+def text_cells(dataset: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The non-null cells of any columns, as `column_name` and a text `value`."""
     text = dataset.selectExpr(*(f"string({name}) AS {name}" for name in map(quoted, columns)))
-    found = wide_to_long(text, [], columns).dropna().distinct().limit(MAX_CATEGORIES + 1).collect()
+    return wide_to_long(text, [], columns).dropna()
+
+
+def _categories(dataset: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    found = text_cells(dataset, columns).distinct().limit(MAX_CATEGORIES + 1).collect()
     if len(found) > MAX_CATEGORIES:
         raise ValueError(
             f"{', '.join(columns)} have over {MAX_CATEGORIES} categories; encode them by topics."
@@ -263,7 +260,6 @@ def _categories(dataset: DataFrame, columns: Sequence[str]) -> dict[str, list[st
 
 
 def _code(column: str, categories: list[str]) -> Column:
-    place = F.array_position(
-        F.lit(categories).cast("array<string>"), as_column(column).cast("string")
-    )
+    known = F.lit(categories).cast("array<string>")
+    place = F.array_position(known, as_column(column).cast("string"))
     return (F.coalesce(place, F.lit(0)) - 1).cast("int")

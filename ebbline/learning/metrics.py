@@ -101,9 +101,8 @@ def threshold_sweep(scored: DataFrame, steps: int = 100) -> DataFrame:
         F.coalesce(F.sum("ones").over(below), F.lit(0)).alias("fn"),
     ).where("step >= 0")
     is_best = F.row_number().over(Window.orderBy(F.desc("f1"), "step")) == 1
-    return sweep.withColumn("f1", F.expr(_share("2 * tp", "fp + fn"))).withColumn(
-        "is_best", is_best
-    )
+    f1 = F.expr(_share("2 * tp", "fp + fn"))
+    return sweep.withColumn("f1", f1).withColumn("is_best", is_best)
 
 
 def regression_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -16,45 +16,41 @@ from ebbline.operators.reshape import wide_to_long
 from ebbline.workspace import materialize
 
 # The leaf that is divided, the column, and the greatest value that goes left.
-Split = tuple[int, str, float]
+Rule = tuple[int, str, float]
 
 
 @dataclass(eq=False)
 class RuleTreeModel(FittedStep):
     """Adds `leaf`, from 1 on the left, and that leaf's share of label 1 as `probability`."""
 
-    splits: list[Split]
+    splits: list[Rule]
     shares: list[float]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        shares = F.lit(self.shares).cast("array<double>")
-        return _with_leaf(dataset, self.splits).withColumn(
-            "probability", F.get(shares, F.col("leaf") - 1)
-        )
+        share = F.get(F.lit(self.shares).cast("array<double>"), F.col("leaf") - 1)
+        return _with_leaf(dataset, self.splits).withColumn("probability", share)
 
 
 @dataclass(eq=False)
 class RuleTree(Step):
-    """Splits until there are `leaves` leaves, or no split lowers the summed label entropy."""
+    """Rules until there are `leaves` leaves, or no split lowers the summed label entropy."""
 
     columns: Sequence[str]
     leaves: int = 3
 
     def _fit(self, dataset: DataFrame) -> RuleTreeModel:
-        cells = materialize(
-            dataset.groupBy(*self.columns).agg(
-                F.expr("count(*) AS n"), F.expr("sum(label) AS ones")
-            )
-        )
-        splits: list[Split] = []
-        while len(splits) + 1 < self.leaves and (
-            split := self._best_split(_with_leaf(cells, splits))
-        ):
+        counts = F.expr("count(*) AS n"), F.expr("sum(label) AS ones")
+        cells = materialize(dataset.groupBy(*self.columns).agg(*counts))
+        splits: list[Rule] = []
+        for _ in range(self.leaves - 1):
+            split = self._best_split(_with_leaf(cells, splits))
+            if split is None:
+                break
             splits.append(split)
         leaves = _with_leaf(cells, splits).groupBy("leaf").agg(F.expr("sum(ones) / sum(n)"))
         return RuleTreeModel(splits, [share for _, share in sorted(leaves.collect())])
 
-    def _best_split(self, cells: DataFrame) -> Split | None:
+    def _best_split(self, cells: DataFrame) -> Rule | None:
         """Ties go to the leftmost leaf, then the earlier column, then the lower value."""
         values = (
             wide_to_long(cells, ["leaf", "n", "ones"], self.columns)
@@ -83,7 +79,7 @@ def _entropy(ones: str, n: str) -> str:
     return f"({whole} - ({positive} + {negative}))"
 
 
-def _with_leaf(rows: DataFrame, splits: Sequence[Split]) -> DataFrame:
+def _with_leaf(rows: DataFrame, splits: Sequence[Rule]) -> DataFrame:
     rows, leaf = rows.withColumn("leaf", F.lit(1)), F.col("leaf")
     for divided, column, threshold in splits:
         moves_right = (leaf > divided) | ((leaf == divided) & (as_column(column) > threshold))

@@ -71,43 +71,28 @@ def grid(**choices: Sequence) -> list[Settings]:
     return [dict(zip(choices, values)) for values in itertools.product(*choices.values())]
 
 
-def random_settings(space: Space, trials: int, seed: int = DEFAULT_SEED) -> list[Settings]:
+def random_settings(space: Space, trials: int, seed: int | str = DEFAULT_SEED) -> list[Settings]:
     """`trials` repeatable draws from ranges and lists of choices."""
     generator = random.Random(seed)
-    return [
-        {
-            name: values.draw(generator, trial)
-            if isinstance(values, Range)
-            else generator.choice(values)
-            for name, values in space.items()
-        }
-        for trial in range(trials)
-    ]
-
-
-def evaluate_settings(
-    splits: Sequence[Split], family: Family, candidates: Sequence[Settings], metric: str
-) -> list[FoldScores]:
-    """The held-out scores of `family(**settings)` for each candidate."""
-    # A cut classification tree gives classes, not chances, so it cannot serve the ROC area.
-    learners = _learners(family, candidates, share_fits=metric != "auc")
-    return [scores[metric] for scores in cross_validate(splits, learners, [metric])]
 
+    def draw(values: Range | Sequence, trial: int) -> Any:
+        if isinstance(values, Range):
+            return values.draw(generator, trial)
+        return generator.choice(values)
 
-def as_trials(
-    candidates: Sequence[Settings], scores: Sequence[FoldScores], metric: str
-) -> list[Trial]:
-    """Pair candidates with their scores, and mark the best."""
-    means = [found.mean for found in scores]
-    best = means.index(min(means) if metric in LOWER_IS_BETTER else max(means))
-    return [Trial(*pair, is_best=i == best) for i, pair in enumerate(zip(candidates, scores))]
+    return [{name: draw(space[name], trial) for name in space} for trial in range(trials)]
 
 
 def search(
     splits: Sequence[Split], family: Family, candidates: Sequence[Settings], metric: str
 ) -> list[Trial]:
-    """Try the candidates of a `grid` or of `random_settings` on the same splits."""
-    return as_trials(candidates, evaluate_settings(splits, family, candidates, metric), metric)
+    """Try `family(**settings)` for each candidate of a `grid` or of `random_settings`."""
+    # A cut classification tree gives classes, not chances, so it cannot serve the ROC area.
+    learners = _learners(family, candidates, share_fits=metric != "auc")
+    scores = [found[metric] for found in cross_validate(splits, learners, [metric])]
+    means = [found.mean for found in scores]
+    best = means.index(min(means) if metric in LOWER_IS_BETTER else max(means))
+    return [Trial(settings, scores[i], i == best) for i, settings in enumerate(candidates)]
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
@@ -121,9 +106,7 @@ def validation_curve(split: Split, family: Family, setting: str, values: Sequenc
     rows = split.train.selectExpr("features", "label", "'train' AS side").unionByName(
         split.held_out.selectExpr("features", "label", "'test' AS side")
     )
-    scored = with_scores(rows, models).select(
-        "side", "label", F.posexplode("scores").alias("i", "score")
-    )
+    scored = with_scores(rows, models).selectExpr("side", "label", "posexplode(scores) (i, score)")
     return scored.withColumn(setting, F.get(F.lit(list(values)), "i")).drop("i")
 
 

@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import SparkSession
 
 from ebbline.session import map_concurrently
 from ebbline.sources import files
@@ -36,6 +37,11 @@ class FittedStep(Model, MLReadable, MLWritable):
         return _StepReader(cls)
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether `path` holds a completely saved step."""
+    return files.exists(spark, f"{path}/{_METADATA_FILE}")
+
+
 class _StepWriter(MLWriter):
     """Saves the MLlib models first and the description last, so a stopped save leaves no model."""
 
@@ -75,7 +81,7 @@ class _StepReader(MLReader):
 
     def load(self, path: str) -> FittedStep:
         spark = self.sparkSession
-        if not files.exists(spark, f"{path}/{_METADATA_FILE}"):
+        if not is_saved(spark, path):
             raise FileNotFoundError(f"The folder {path} holds no saved model; train one first.")
         metadata = json.loads(files.read_text(spark, f"{path}/{_METADATA_FILE}"))
         if not issubclass(_model_class(metadata["class"]), self._expected):

@@ -43,23 +43,14 @@ class TopicModel(ColumnEncoder):
         return [f"{column}:topic_{number}" for number in range(self.topics)]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        zeros = F.array_repeat(F.lit(0.0), self.topics)
         encoded = dataset
         for column, model in self.models.items():
-            if model is None:
-                encoded = encoded.withColumn(column, zeros)
-                continue
-            # Inference is costly, so it runs once per distinct value.
-            inferred = model.transform(_gram_counts(_distinct_text(dataset, column)))
-            weights = materialize(
-                inferred.select("_text", vector_to_array("topicDistribution").alias("_topics"))
-            )
-            joined = join_lookup(
-                encoded.withColumn("_text", _text(column)), weights, ["_text"], "left"
-            )
-            encoded = joined.withColumn(column, F.coalesce("_topics", zeros)).drop(
-                "_text", "_topics"
-            )
+            weights = F.array_repeat(F.lit(0.0), self.topics)
+            if model is not None:
+                keyed = encoded.withColumn("_text", _text(column))
+                encoded = join_lookup(keyed, _inferred(model, dataset, column), ["_text"], "left")
+                weights = F.coalesce("_topics", weights)
+            encoded = encoded.withColumn(column, weights).drop("_text", "_topics")
         return encoded
 
 
@@ -99,6 +90,13 @@ class TopicEncode(Step):
         return learner.fit(checkpoint(_gram_counts(ordered)))
 
 
+def _inferred(model: LocalLDAModel, dataset: DataFrame, column: str) -> DataFrame:
+    """The `_topics` of each distinct `_text`. Inference is costly, so it never runs per row."""
+    inferred = model.transform(_gram_counts(_distinct_text(dataset, column)))
+    weights = vector_to_array("topicDistribution").alias("_topics")
+    return materialize(inferred.select("_text", weights))
+
+
 def _text(column: str) -> Column:
     # Going through upper case also unites forms such as the two lower-case sigmas.
     return F.lower(F.upper(as_column(column).cast("string")))

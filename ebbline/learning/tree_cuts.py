@@ -34,23 +34,21 @@ class TreeCuts(Step):
         path = scratch_path(spark, "trees")
         self.learner.fit(dataset).save(path)
         saved = spark.read.parquet(f"{path}/data")
-        is_forest = "treeID" in saved.columns
-        nodes = (
-            saved.select("treeID", "nodeData.*") if is_forest else saved.selectExpr("0 treeID", "*")
-        )
-        table = nodes.selectExpr(
+        if "treeID" not in saved.columns:
+            saved = saved.selectExpr("0 AS treeID", "struct(*) AS nodeData")
+        nodes = saved.select("treeID", "nodeData.*").selectExpr(
             "treeID AS tree",
             "id",
             "prediction",
+            # How far on a node's children are listed. A leaf leads to itself.
             "IF(leftChild < 0, 0, leftChild - id) AS to_left",
             "IF(leftChild < 0, 0, rightChild - id) AS to_right",
             "greatest(split.featureIndex, 0) AS feature",
             "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-        ).toArrow()
-        ordered = table.sort_by([("tree", "ascending"), ("id", "ascending")])
-        return TreeCutsModel(
-            {name: ordered[name].to_numpy() for name in ordered.column_names}, self.cuts
         )
+        listed = nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
+        arrays = {name: listed[name].to_numpy() for name in listed.column_names}
+        return TreeCutsModel(arrays, self.cuts)
 
 
 class TreeCutsModel(Model):
@@ -69,9 +67,8 @@ class TreeCutsModel(Model):
             node = np.tile(np.flatnonzero(nodes["id"] == 0), (len(rows), 1))
             predictions = np.empty((len(rows), len(cuts)))
             for level in range(1, max(depth for _, depth in cuts) + 1):
-                left = np.take_along_axis(
-                    rows, nodes["feature"][node], 1
-                ) <= nodes["threshold"][node]
+                tested = np.take_along_axis(rows, nodes["feature"][node], axis=1)
+                left = tested <= nodes["threshold"][node]
                 node += np.where(left, nodes["to_left"][node], nodes["to_right"][node])
                 for position, (trees, depth) in enumerate(cuts):
                     if depth == level:

@@ -1,39 +1,39 @@
 """Cross-validation in which encoders, like models, never see the rows that they are tested on.
 
 A fold is encoded once and then serves every candidate. All candidates score its held-out rows in
-one pass, and one aggregation yields the metrics of all folds and candidates.
+one pass, and one aggregation yields a metric for all folds and candidates.
 """
 
 import itertools
 import statistics
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.learning.learners import with_scores
 from ebbline.learning.metrics import classification_metrics, regression_metrics, roc_auc
-from ebbline.session import map_concurrently
+from ebbline.session import map_concurrently, run_concurrently
 from ebbline.workspace import checkpoint, materialize
 
 ROWS_PER_PARTITION = 50_000
 
-_METRIC_TABLES = {
-    "accuracy": classification_metrics,
-    "f1": classification_metrics,
-    "auc": roc_auc,
-    "mse": regression_metrics,
-    "rmse": regression_metrics,
-}
 LOWER_IS_BETTER = frozenset({"mse", "rmse"})
 
+_METRICS_OF = {
+    classification_metrics: {"accuracy", "f1"},
+    roc_auc: {"auc"},
+    regression_metrics: {"mse", "rmse"},
+}
+
 
 @dataclass(frozen=True)
 class Split:
-    """Encoded rows to learn from and rows to test on, with the encoder fitted on the former."""
+    """Rows to learn from and rows to test on; once encoded, with the encoder of the former."""
 
     train: DataFrame
     held_out: DataFrame
@@ -71,49 +71,58 @@ def model_rows(df: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
 
 
 def fold_splits(rows: DataFrame, folds: int) -> list[Split]:
-    """For each `fold`, the other rows and the fold's own."""
-    return [
-        Split(rows.where(f"fold != {fold}"), rows.where(f"fold = {fold}")) for fold in range(folds)
-    ]
+    """For each `fold`, the rows of the other folds and the fold's own."""
+    return [Split(rows.where(f"fold != {n}"), rows.where(f"fold = {n}")) for n in range(folds)]
 
 
 def holdout_split(rows: DataFrame) -> Split:
-    """The rows by their `side`."""
-    return Split(rows.where("side = 'train'"), rows.where("side = 'test'"))
+    """The rows by their `side`. The test side counts as the single fold 0."""
+    test = rows.where("side = 'test'").withColumn("fold", F.lit(0))
+    return Split(rows.where("side = 'train'"), test)
 
 
-def encode_splits(splits: Sequence[Split], encoder: Estimator) -> list[Split]:
-    """Fit the encoder on each split's training rows, and apply it to both its sides."""
+def refit_split(rows: DataFrame) -> Split:
+    """All rows to learn from and none held out, to fit a final model along with the folds."""
+    return Split(rows, rows.limit(0))
 
-    def encode(split: Split) -> Split:
-        fitted = encoder.fit(split.train)
-        return Split(
-            checkpoint(fitted.transform(split.train)), fitted.transform(split.held_out), fitted
-        )
 
-    return map_concurrently(splits[0].train.sparkSession, encode, splits)
+def encode_split(split: Split, encoder: Estimator) -> Split:
+    """Fit the encoder on the split's training rows, and apply it to both sides."""
+    fitted = encoder.fit(split.train)
+    train = checkpoint(fitted.transform(split.train))
+    return Split(train, fitted.transform(split.held_out), fitted)
+
+
+def encode_splits(splits: Sequence[Split], encoder: Estimator) -> list[Split]:
+    """`encode_split` for several splits at once."""
+    return map_concurrently(_session(splits), partial(encode_split, encoder=encoder), splits)
 
 
 def fit_on_splits(splits: Sequence[Split], learners: Sequence[Estimator]) -> list[list[Model]]:
     """For each split, the model of each learner."""
-    pairs = itertools.product(splits, learners)
-    models = map_concurrently(
-        splits[0].train.sparkSession, lambda pair: pair[1].fit(pair[0].train), pairs
-    )
-    return [models[start : start + len(learners)] for start in range(0, len(models), len(learners))]
+    fits = [partial(learner.fit, split.train) for split in splits for learner in learners]
+    models = run_concurrently(_session(splits), *fits)
+    return [list(of_split) for of_split in itertools.batched(models, len(learners))]
 
 
-def score_held_out(splits: Sequence[Split], models: Sequence[Sequence[Model]]) -> DataFrame:
-    """All held-out rows, each with the `scores` of its own split's models.
+def transform_held_out(
+    splits: Sequence[Split], transforms: Sequence[Callable[[DataFrame], DataFrame]]
+) -> DataFrame:
+    """All held-out rows without their `features`, each after its own split's transform.
 
-    Every split is scored and stored by a job of its own, so a task gets only that split's models.
+    Every split is stored by a job of its own, so a task gets only that split's models.
     """
-    scored = map_concurrently(
-        splits[0].train.sparkSession,
-        lambda pair: materialize(with_scores(pair[0].held_out, pair[1]).drop("features")),
-        zip(splits, models),
-    )
-    return reduce(DataFrame.unionByName, scored)
+
+    def store(split: Split, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return materialize(transform(split.held_out).drop("features"))
+
+    jobs = [partial(store, *pair) for pair in zip(splits, transforms, strict=True)]
+    return reduce(DataFrame.unionByName, run_concurrently(_session(splits), *jobs))
+
+
+def score_held_out(splits: Sequence[Split], models: Sequence[Sequence[Model]]) -> DataFrame:
+    """All held-out rows, each with the `scores` of its own split's models."""
+    return transform_held_out(splits, [partial(with_scores, models=own) for own in models])
 
 
 def out_of_fold_predict(splits: Sequence[Split], learners: Sequence[Estimator]) -> DataFrame:
@@ -121,34 +130,32 @@ def out_of_fold_predict(splits: Sequence[Split], learners: Sequence[Estimator])
     return score_held_out(splits, fit_on_splits(splits, learners))
 
 
-def fold_scores(scored: DataFrame, metrics: Iterable[str]) -> list[dict[str, FoldScores]]:
+def fold_scores(scored: DataFrame, metrics: Sequence[str]) -> list[dict[str, FoldScores]]:
     """For each entry of the rows' `scores`, each metric by `fold`. Scores from 0.5 predict 1."""
-    metrics = list(metrics)
-    tables = {_METRIC_TABLES[metric] for metric in metrics}
     long = scored.select("fold", "label", F.posexplode("scores").alias("candidate", "score"))
-    results: dict[int, dict[str, FoldScores]] = {}
-    for table in tables:
-        for row in sorted(
-            table(long, by=["candidate", "fold"]).collect(), key=lambda row: row.fold
-        ):
-            found = results.setdefault(
-                row.candidate, {metric: FoldScores([]) for metric in metrics}
-            )
-            for metric in metrics:
-                if _METRIC_TABLES[metric] is table and row[metric] is not None:
-                    found[metric].values.append(row[metric])
-    return [results[candidate] for candidate in sorted(results)]
+    results = defaultdict(lambda: {metric: FoldScores([]) for metric in metrics})
+    for measure, offered in _METRICS_OF.items():
+        wanted = offered.intersection(metrics)
+        rows = measure(long, by=["candidate", "fold"]).collect() if wanted else []
+        for row, metric in itertools.product(sorted(rows), wanted):
+            scores = results[row.candidate][metric]
+            if row[metric] is not None:
+                scores.values.append(row[metric])
+    return list(results.values())
 
 
 def cross_validate(
-    splits: Sequence[Split], learners: Sequence[Estimator], metrics: Iterable[str]
+    splits: Sequence[Split], learners: Sequence[Estimator], metrics: Sequence[str]
 ) -> list[dict[str, FoldScores]]:
     """The held-out `fold_scores` of each learner."""
+    unknown = set(metrics).difference(*_METRICS_OF.values())
+    if unknown:
+        raise ValueError(f"Unknown metric(s): {', '.join(sorted(unknown))}.")
     return fold_scores(out_of_fold_predict(splits, learners), metrics)
 
 
 def compare_models(
-    splits: Sequence[Split], learners: Mapping[str, Estimator], metrics: Iterable[str]
+    splits: Sequence[Split], learners: Mapping[str, Estimator], metrics: Sequence[str]
 ) -> dict[str, dict[str, FoldScores]]:
     """`cross_validate` for named learners, on the same folds."""
     return dict(zip(learners, cross_validate(splits, list(learners.values()), metrics)))
@@ -156,16 +163,16 @@ def compare_models(
 
 def compare_preprocessing(
     splits: Sequence[Split],
-    encoders: Mapping[object, Estimator],
+    encoders: Mapping[str, Estimator],
     learners: Mapping[str, Estimator],
     metric: str,
-) -> dict[tuple[object, str], FoldScores]:
+) -> dict[tuple[str, str], FoldScores]:
     """One metric for every pair of an encoder and a learner, on the same unencoded splits."""
-    compared = map_concurrently(
-        splits[0].train.sparkSession,
-        lambda encoder: compare_models(encode_splits(splits, encoder), learners, [metric]),
-        encoders.values(),
-    )
+
+    def compare(encoder: Estimator) -> dict[str, dict[str, FoldScores]]:
+        return compare_models(encode_splits(splits, encoder), learners, [metric])
+
+    compared = map_concurrently(_session(splits), compare, encoders.values())
     return {
         (encoding, name): scores[metric]
         for encoding, by_learner in zip(encoders, compared)
@@ -182,29 +189,32 @@ def nested_cv(
     return [model for [model] in models], scores[metric]
 
 
+def majority_baseline(rows: DataFrame) -> DataFrame:
+    """Add `baseline`: the most frequent class outside the row's `fold`, the least on a tie."""
+    by_fold = defaultdict(Counter)
+    for fold, label, count in rows.groupBy("fold", "label").count().collect():
+        by_fold[fold][label] = count
+    overall = sum(by_fold.values(), Counter())
+
+    def guess(fold: int) -> int:
+        return max(sorted(overall), key=lambda label: overall[label] - by_fold[fold][label])
+
+    guesses = [guess(fold) for fold in range(max(by_fold) + 1)]
+    return rows.withColumn("baseline", F.get(F.lit(guesses), "fold"))
+
+
 def save_checked(model: PipelineModel, path: str, rows: DataFrame) -> None:
-    """Replace the model at `path`, and fail unless it predicts `rows` alike once reloaded."""
+    """Save the model at a new `path`, and fail unless it predicts `rows` alike once reloaded."""
 
     def checksum(candidate: PipelineModel) -> int:
-        return (
-            candidate.transform(rows).agg(F.bit_xor(F.xxhash64("row_id", "prediction"))).first()[0]
-        )
+        predictions = candidate.transform(rows)
+        return predictions.selectExpr("bit_xor(xxhash64(row_id, prediction))").first()[0]
 
-    model.write().overwrite().save(path)
+    model.save(path)
     before, after = map_concurrently(rows.sparkSession, checksum, [model, PipelineModel.load(path)])
     if before != after:
         raise RuntimeError(f"The model at {path} predicts differently after reloading.")
 
 
-def majority_baseline(rows: DataFrame) -> DataFrame:
-    """Add `baseline`: the most frequent label outside the row's `fold`, the least on a tie."""
-    counts = rows.groupBy("fold", "label").count().collect()
-    labels = sorted({row.label for row in counts})
-
-    def guess(fold: int) -> int:
-        return max(
-            labels, key=lambda label: sum(n for f, y, n in counts if f != fold and y == label)
-        )
-
-    guesses = [guess(fold) for fold in range(max(row.fold for row in counts) + 1)]
-    return rows.withColumn("baseline", F.get(F.lit(guesses), "fold"))
+def _session(splits: Sequence[Split]) -> SparkSession:
+    return splits[0].train.sparkSession

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType
 
-from ebbline.functions.columns import as_column, quoted
+from ebbline.functions.columns import as_column
 from ebbline.functions.dates import parse_date
 from ebbline.learning.encoding import (
     ColumnEncoder,
@@ -16,10 +16,10 @@ from ebbline.learning.encoding import (
     ImputeModel,
     OneHot,
     Route,
+    text_cells,
 )
 from ebbline.learning.steps import Step
 from ebbline.learning.topics import TopicEncode
-from ebbline.operators.reshape import wide_to_long
 
 DATE_PARTS = ("year", "month", "day", "epoch_seconds")
 _SECONDS_PER_DAY = 86_400.0
@@ -70,17 +70,7 @@ class AutoVectorize(Step):
     topics: int = 30
 
     def _fit(self, dataset: DataFrame) -> AutoVectorizeModel:
-        text = dataset.selectExpr(
-            *(f"string({name}) AS {name}" for name in map(quoted, self.columns))
-        )
-        counts = (
-            wide_to_long(text, [], self.columns).dropna().groupBy("column_name", "value").count()
-        )
-        dated = F.when(parse_date("value", self.date_layout).isNotNull(), F.col("count"))
-        profile = counts.groupBy("column_name").agg(F.count("*"), 2 * F.sum(dated) > F.sum("count"))
-        rows = profile.collect()
-        n_distinct = dict.fromkeys(self.columns, 0) | {name: count for name, count, _ in rows}
-        mostly_dates = {name for name, _, is_dated in rows if is_dated}
+        n_distinct, mostly_dates = self._profile(dataset)
 
         def encoder_of(name: str) -> str:
             data_type = dataset.schema[name].dataType
@@ -103,3 +93,12 @@ class AutoVectorize(Step):
         ]
         fitted = ColumnPipeline(routes, self.columns).fit(dataset)
         return AutoVectorizeModel(fitted.columns, fitted.steps, encoders, n_distinct)
+
+    def _profile(self, dataset: DataFrame) -> tuple[dict[str, int], set[str]]:
+        """Each column's number of distinct values, and the columns that are mostly valid dates."""
+        counts = text_cells(dataset, self.columns).groupBy("column_name", "value").count()
+        dated = F.when(parse_date("value", self.date_layout).isNotNull(), F.col("count"))
+        profile = counts.groupBy("column_name").agg(F.count("*"), 2 * F.sum(dated) > F.sum("count"))
+        rows = profile.collect()
+        n_distinct = dict.fromkeys(self.columns, 0) | {name: count for name, count, _ in rows}
+        return n_distinct, {name for name, _, is_dated in rows if is_dated}

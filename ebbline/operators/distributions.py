@@ -100,9 +100,8 @@ def density_curve(
     The bandwidth follows Scott's rule. A group needs two distinct values. Equal values are
     counted first, by their `weight` if given, so the kernel runs once per distinct value and point.
     """
-    counts = materialize(
-        count_values(df.where(finite_or_null(value).isNotNull()), value, by, weight)
-    )
+    finite = df.where(finite_or_null(value).isNotNull())
+    counts = materialize(count_values(finite, value, by, weight))
     means = counts.groupBy(*by).agg(F.expr("sum(double(_value) * _count) / sum(_count) AS _mean"))
     variance = "try_divide(sum(_count * pow(_value - _mean, 2)), sum(_count) - 1)"
     shapes = (

@@ -111,7 +111,6 @@ def _nearest_others(queries: pa.Table, points: pa.Table, k: int) -> pa.Table:
     other = ~is_self[query, point]
     query, point = query[other], point[other]
     squared = np.square(asked[query] - known[point]).sum(axis=1)
-    lists = neighbour_lists(
-        len(asked), query, squared, points.select(["id", "label"]).take(point), k
-    )
+    offered = points.select(["id", "label"]).take(point)
+    lists = neighbour_lists(len(asked), query, squared, offered, k)
     return pa.table({"id": queries["id"], "neighbours": lists})

@@ -6,6 +6,7 @@ the few cells within that distance. Each cell answers its queries and the answer
 sample decides where the work is done, never the result.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -35,7 +36,7 @@ POINTS_PER_CELL = 8_192
 MIN_CELLS = 8
 MAX_SAMPLE = 2_000_000
 # The sample points per cell, and the points compared at once inside one, for each neighbour.
-SAMPLE_PER_NEIGHBOUR = 16
+SAMPLE_PER_NEIGHBOUR = 8
 BLOCK_PER_NEIGHBOUR = 3
 QUERIES_PER_LANE = 50_000
 QUERIES_PER_STEP = 2_048
@@ -133,7 +134,7 @@ def _visits(queries: DataFrame, cells: Cells, sample_folds: np.ndarray, k: int)
     """One row per query and `cell` that may hold one of its neighbours."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in itertools.chain.from_iterable(map(_steps, batches)):
             vectors = as_matrix(batch["vector"])
             reach = cells.reach(vectors, k, sample_folds, batch["skip_fold"].to_numpy())
             rows, cell = cells.within(vectors, reach)
@@ -153,8 +154,7 @@ def _answer(asked: pa.Table, known: pa.Table, k: int) -> pa.Table:
         asked = asked.slice(0, 0)
     folds = known["fold"].to_numpy()
     blocks = Cells(as_matrix(known["vector"]), BLOCK_PER_NEIGHBOUR * k)
-    for start in range(0, asked.num_rows, QUERIES_PER_STEP):
-        step = asked.slice(start, QUERIES_PER_STEP)
+    for step in _steps(asked):
         vectors, skip = as_matrix(step["vector"]), step["skip_fold"].to_numpy()
         reach = np.minimum(step["reach"].to_numpy(), blocks.reach(vectors, k, folds, skip))
         rows, block = blocks.within(vectors, reach)
@@ -163,3 +163,9 @@ def _answer(asked: pa.Table, known: pa.Table, k: int) -> pa.Table:
         offered = candidates.take(blocks.members[block[pair], slot])
         lists.append(neighbour_lists(step.num_rows, rows[pair], squared[pair, slot], offered, k))
     return asked.select(["id", "skip_fold"]).append_column("neighbours", pa.chunked_array(lists))
+
+
+def _steps(queries: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.RecordBatch]:
+    """Slices whose distance matrices are small enough to hold."""
+    for start in range(0, queries.num_rows, QUERIES_PER_STEP):
+        yield queries.slice(start, QUERIES_PER_STEP)

@@ -73,9 +73,8 @@ def approximate_quantiles(
 
 
 def _profile(df: DataFrame, columns: Sequence[str], data_type: DataType) -> DataFrame:
-    counts = (
-        weighted_cells(df, columns).groupBy("column_name", "value").agg(F.expr("sum(weight) AS n"))
-    )
+    cells = weighted_cells(df, columns)
+    counts = cells.groupBy("column_name", "value").agg(F.expr("sum(weight) AS n"))
     top_value = "NULL"
     if isinstance(data_type, StringType | IntegralType):
         top_value = "(min(struct(-n, value)) FILTER (WHERE value IS NOT NULL)).value"

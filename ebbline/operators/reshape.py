@@ -37,9 +37,8 @@ def periods_to_long(df: DataFrame, prefix: str, period: str, value: str) -> Data
     columns = [name for name in df.columns if name.startswith(prefix)]
     if not columns:
         raise ValueError(f"No column name begins with {prefix!r}.")
-    long = wide_to_long(
-        df, [name for name in df.columns if name not in columns], columns, period, value
-    )
+    ids = [name for name in df.columns if name not in columns]
+    long = wide_to_long(df, ids, columns, period, value)
     return long.withColumn(period, F.substr(as_column(period), F.lit(len(prefix) + 1)).cast("int"))
 
 

@@ -32,10 +32,8 @@ def power_beside_temperature(
     daily = resample_mean(readings, "reading_ts", "global_active_power", ["meter_id"], span=span)
     weather = parse_weather_lines(weather_lines).where(F.col("day").between(*span))
     temperatures = weather.groupBy("day").agg(F.avg("temperature_c").alias("temperature_c"))
-    aligned = align_series(
-        daily.withColumn("day", utc_date("period_start")), temperatures, "day", "left"
-    )
-    return aligned.selectExpr(
+    power = daily.withColumn("day", utc_date("period_start"))
+    return align_series(power, temperatures, "day", "left").selectExpr(
         "meter_id", "day", "n AS readings", "mean AS mean_power", "temperature_c"
     )
 

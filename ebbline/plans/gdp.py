@@ -54,10 +54,9 @@ def gdp_masked_stats(
     """For a block of the panel, each year's least value, and what two thresholds leave of it."""
     rows = filter_rows(read_table(spark, data_dir, "gdp_panel"), "country", between=countries)
     block = select_columns(rows, between=(f"{YEAR_PREFIX}{years[0]}", f"{YEAR_PREFIX}{years[1]}"))
-    cells = reshape.weighted_cells(block, block.columns).selectExpr(
-        "*", "value AS high", "value AS higher"
-    )
-    masked = mask_cells(cells, ["high"], lambda cell: cell > above)
+    cells = reshape.weighted_cells(block, block.columns)
+    copies = cells.selectExpr("*", "value AS high", "value AS higher")
+    masked = mask_cells(copies, ["high"], lambda cell: cell > above)
     masked = mask_cells(masked, ["higher"], lambda cell: cell >= at_least)
     return masked.groupBy("column_name").agg(
         F.expr("sum(weight) AS n_rows"),

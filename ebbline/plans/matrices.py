@@ -102,15 +102,9 @@ def row_vector_transform(spark: SparkSession, data_dir: str) -> DataFrame:
         vectors.vector_mean(F.col("clipped")).alias("row_mean"),
         vectors.dot(F.col("final"), F.col("embedding")).alias("dot_original"),
     )
-    entries = final.selectExpr("*", "posexplode(arrays_zip(final, reverse(final))) AS (j, pair)")
-    return entries.selectExpr(
-        "vec_id",
-        "j",
-        "pair.final AS value",
-        "pair.`1` AS reversed_value",
-        "row_mean",
-        "dot_original",
-    )
+    entries = final.selectExpr("*", "posexplode(final) AS (j, value)")
+    mirrored = "element_at(final, -j - 1) AS reversed_value"
+    return entries.selectExpr("vec_id", "j", "value", mirrored, "row_mean", "dot_original")
 
 
 def approx_nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -121,9 +115,7 @@ def approx_nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 5) ->
         F.col("id").alias("vec_id"),
         "label",
         F.col("neighbours.id").alias("neighbour_ids"),
-        F.transform("neighbours.squared_distance", lambda squared: F.sqrt(squared)).alias(
-            "distances"
-        ),
+        F.expr("transform(neighbours, found -> sqrt(found.squared_distance)) AS distances"),
         majority_vote(F.col("neighbours.label"))["label"].alias("prediction"),
     )
 

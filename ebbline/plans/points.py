@@ -21,6 +21,5 @@ def knn_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     table = read_table(spark, data_dir, "labelled_points")
-    return finite_vectors(
-        table.selectExpr("point_id AS id", "array(x1, x2) AS vector", "label"), "vector"
-    )
+    points = table.selectExpr("point_id AS id", "array(x1, x2) AS vector", "label")
+    return finite_vectors(points, "vector")

@@ -72,6 +72,6 @@ def box_stats(values: str, by: str) -> str:
 
 def tenth_bin(column: str) -> str:
     """An integer's bin among ten of equal width over all rows."""
-    low, high = f"min({column}) OVER ()", f"max({column}) OVER ()"
-    position = f"10 * ({column}::HUGEINT - {low}) // greatest({high} - {low}, 1)"
+    low, high = f"min({column}::HUGEINT) OVER ()", f"max({column}) OVER ()"
+    position = f"10 * ({column} - {low}) // greatest({high} - {low}, 1)"
     return f"CASE WHEN {column} IS NOT NULL THEN least({position}, 9)::INT END"

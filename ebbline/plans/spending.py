@@ -67,9 +67,8 @@ def spending_share_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "care_spending").dropna(subset="age")
     means = records.groupBy("age").agg(F.avg("expenditures").alias("mean_spend"))
     in_focus = (F.col("age") > FOCUS_AGES[0]) & (F.col("age") < FOCUS_AGES[1])
-    return share_of_total(means, "mean_spend", "share_pct", scale=100).withColumn(
-        "in_focus", in_focus
-    )
+    shares = share_of_total(means, "mean_spend", "share_pct", scale=100)
+    return shares.withColumn("in_focus", in_focus)
 
 
 def column_associations(spark: SparkSession, data_dir: str) -> DataFrame:

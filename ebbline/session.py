@@ -1,7 +1,8 @@
 """Spark sessions and concurrent job submission."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -45,9 +46,14 @@ def map_concurrently(
     A model fit is a long chain of short Spark jobs. Submitting several chains at once keeps the
     executors busy while each chain waits for its next step.
     """
+
+    def submit(item: Item) -> Future[Result]:
+        # The thread inherits the caller's job group and scratch scope.
+        return pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+
     pool = ThreadPoolExecutor(CONCURRENT_JOBS)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [submit(item) for item in items]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

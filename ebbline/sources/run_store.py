@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.operators.selection import align_schema
 from ebbline.sources import files
-from ebbline.sources.tables import small_table
+from ebbline.sources.tables import replace_output, small_table
 
 REPORT_SCHEMA = "metric string, value double, text string"
 
@@ -37,7 +37,7 @@ class RunStore:
             )
         run = self.current_run()
         rows = align_schema(metrics, REPORT_SCHEMA, fill=None)
-        rows.write.mode("overwrite").json(f"{self._path}/run_id={run}/report={report}")
+        replace_output(rows, f"{self._path}/run_id={run}/report={report}", "json")
         if last:
             files.write_text(self._spark, f"{self._path}/_run_number/{run + 1}")
         return run

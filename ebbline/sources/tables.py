@@ -6,7 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ebbline.sources import schemas
+from ebbline.sources import files, schemas
+
+_WRITER_MARKERS = ("_SUCCESS", "_temporary")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,15 +30,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str, as_stored: bool =
     return read_parquet(spark, table_path(data_dir, name), schema)
 
 
+def replace_output(df: DataFrame, path: str, file_format: str = "parquet", **options: bool) -> None:
+    """Write `df` to a new folder, or in place of an earlier output of the same format.
+
+    A path that holds anything else is refused, so that a mistyped one destroys nothing.
+    """
+    for name in files.list_names(df.sparkSession, path):
+        is_part = name.startswith("part-") and f".{file_format}" in name
+        if not (is_part or name in _WRITER_MARKERS or name.endswith(".crc")):
+            raise FileExistsError(f"{path} holds {name}, so it is no earlier output to replace.")
+    df.write.save(path, file_format, "overwrite", **options)
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path`, and return it as stored."""
-    df.write.mode("overwrite").parquet(path)
+    replace_output(df, path)
     return read_parquet(df.sparkSession, path, df.schema)
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
-    """Replace the folder at `path` by CSV files with the header `id,target`."""
-    predictions.select("id", "target").write.mode("overwrite").csv(path, header=True)
+    """Replace the CSV files at `path` by ones with the header `id,target`."""
+    replace_output(predictions.select("id", "target"), path, "csv", header=True)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -3,8 +3,10 @@
 Without an `interval`, such as '5 minutes', a query works off what has arrived and then ends.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ebbline.churn.events import clean_log
@@ -13,6 +15,7 @@ from ebbline.churn.model import ChurnModel
 from ebbline.churn.refresh import ActivityStore
 from ebbline.functions.dates import utc_date
 from ebbline.sources.keyed_table import KeyedTable
+from ebbline.workspace import scratch_scope
 
 
 def arriving_files(
@@ -30,10 +33,8 @@ def ingest_log(
 ) -> StreamingQuery:
     """Append the cleaned events of a raw stream to a table with one folder per `event_date`."""
     cleaned = clean_log(log).withColumn("event_date", utc_date("ts"))
-    writer = (
-        cleaned.writeStream.format("parquet").partitionBy("event_date").option("path", table_path)
-    )
-    return _start(writer, progress_path, interval)
+    writer = cleaned.writeStream.format("parquet").partitionBy("event_date")
+    return _start(writer.option("path", table_path), progress_path, interval)
 
 
 def keep_current(
@@ -48,9 +49,8 @@ def keep_current(
         else:
             table.upsert(changes, batch)
 
-    return _start(
-        aggregate.writeStream.outputMode("update").foreachBatch(upsert), progress_path, interval
-    )
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert)
+    return _start(writer, progress_path, interval)
 
 
 def keep_scored(
@@ -66,22 +66,20 @@ def keep_scored(
     A later cutoff also changes the features of users who did nothing, so all rows are replaced.
     """
 
-    def rescore(new_events: DataFrame, batch: int) -> None:
-        earlier = predictions.batches()
-        if batch in earlier:
-            return
-        activity.add(batch, new_events)
-        lifetime = activity.lifetime([*earlier, batch])
-        end = lifetime.agg(F.unix_micros(F.max("ts"))).first()[0] or 0
+    def score(batches: Sequence[int]) -> DataFrame:
         features = model.feature_set
-        history = history_at_end(
-            lifetime, activity.recent([*earlier, batch], end), features.windows
-        )
+        since = partial(activity.since, batches)
+        history = history_at_end(activity.lifetime(batches), since, features.windows)
         scored = model.transform(features.of(history, ["user_id", "cutoff_ts", "n_events"]))
         columns = "cutoff_ts", "n_events", "probability", "threshold"
-        predictions.replace(
-            scored.selectExpr("user_id AS id", *columns, "prediction AS target"), batch
-        )
+        return scored.selectExpr("user_id AS id", *columns, "prediction AS target")
+
+    def rescore(new_events: DataFrame, batch: int) -> None:
+        earlier = predictions.batches()
+        if batch not in earlier:
+            activity.add(batch, new_events)
+            with scratch_scope(events.sparkSession):
+                predictions.replace(score([*earlier, batch]), batch)
 
     return _start(events.writeStream.foreachBatch(rescore), progress_path, interval)
 

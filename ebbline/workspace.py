@@ -1,17 +1,23 @@
 """Intermediate tables on storage that every executor shares, so they outlive a lost executor."""
 
 import atexit
+import contextlib
 import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbline.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +37,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch paths of a block in a new folder, and remove that folder afterwards.
+
+    For work that stores its own result, such as one batch of a stream: DataFrames built inside the
+    block cannot be computed after it.
+    """
+    folder = scratch_path(spark, "scope")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        file_system, location = files.locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:

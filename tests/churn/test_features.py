@@ -86,6 +86,9 @@ def test_the_timeline_gives_what_the_join_gives(spark, log, monkeypatch):
         (0, moments[9]),
     ]
     requests = requests_of(spark, pairs)
+    # Huge lengths must leave no trace in the windows after them.
+    huge = [event(0, START, length=x, item_in_session=-i) for i, x in enumerate([1e12, 1e200], 1)]
+    log = log.unionByName(events_of(spark, huge))
     mixed = features.features_at(log, requests, features.LEGACY)
     monkeypatch.setattr(history, "MAX_JOINED_CUTOFFS", 1_000)
     assert_same_rows(mixed, features.features_at(log, requests, features.LEGACY))

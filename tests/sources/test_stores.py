@@ -59,6 +59,13 @@ def test_a_rerun_replaces_the_prediction_file(spark, tmp_path):
     assert [file.read_text() for file in tmp_path.glob("out/*.csv")] == ["id,target\n2,0\n"]
 
 
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_predictions(pairs(spark, (1, 1)), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_fingerprint_follows_the_files(spark, tmp_path):
     (tmp_path / "a").write_text("one")
     before = files.fingerprint(spark, str(tmp_path))

@@ -4,6 +4,7 @@ import pytest
 
 from ebbline import workspace
 from ebbline.session import map_concurrently
+from ebbline.sources import files
 
 
 def cluster_session(settings):
@@ -30,6 +31,17 @@ def test_intermediate_tables_lie_in_the_configured_folder(spark):
     assert spark.conf.get(workspace.CHECKPOINT_SETTING) in file
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    def stored(rows):
+        [file] = workspace.materialize(spark.range(rows, numPartitions=1)).inputFiles()
+        return file
+
+    before = stored(1)
+    with workspace.scratch_scope(spark):
+        inside = [stored(2), *map_concurrently(spark, stored, [3])]
+    assert [files.exists(spark, file) for file in (before, *inside)] == [True, False, False]
+
+
 def test_concurrent_jobs_keep_their_order_and_their_errors(spark):
     assert map_concurrently(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
