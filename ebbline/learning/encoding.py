@@ -3,6 +3,7 @@
 An encoder replaces its columns in place. `ColumnPipeline` then joins them into `features`.
 """
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, Literal
@@ -156,6 +157,15 @@ class OneHotModel(ColumnEncoder):
             return None
         return [f"{column}={value}" for value in self.categories[column]]
 
+    def with_hot_positions(self, dataset: DataFrame, first: int = 0) -> DataFrame:
+        """The sparse form: `hot_positions` lists the entries that are 1, numbered from `first`."""
+        starts = itertools.accumulate(map(len, self.categories.values()), initial=first)
+        codes = map(quoted, self.categories)
+        places = ", ".join(f"IF({code} < 0, -1, {code} + {at})" for code, at in zip(codes, starts))
+        coded = OrdinalModel(self.categories).transform(dataset)
+        hot = F.expr(f"array_remove(array({places}), -1)")
+        return coded.withColumn("hot_positions", hot).drop(*self.categories)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         def indicators(code: str, width: int) -> Column:
             # A window onto a constant array whose only 1 is in the middle.

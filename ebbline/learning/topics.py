@@ -20,13 +20,14 @@ from ebbline.functions.draws import DEFAULT_SEED
 from ebbline.learning.encoding import ColumnEncoder
 from ebbline.learning.steps import Step
 from ebbline.operators.joins import join_lookup
+from ebbline.operators.sampling import in_fixed_layout
 from ebbline.session import map_concurrently
 from ebbline.workspace import checkpoint, materialize
 
 GRAM_LENGTH = 3
 # Sequences are hashed into this many slots, which bounds the model whatever the data.
 GRAM_SLOTS = 2_048
-VALUES_PER_PARTITION = 2_000
+VALUES_PER_TASK = 2_000
 VALUES_PER_UPDATE = 20_000
 
 
@@ -74,9 +75,7 @@ class TopicEncode(Step):
         count = values.count()
         if not count:
             return None
-        # LDA draws per partition and position, so a fixed layout makes it repeatable.
-        partitions = count // VALUES_PER_PARTITION + 1
-        ordered = values.repartition(partitions, "_text").sortWithinPartitions("_text")
+        ordered = in_fixed_layout(values, "_text", count, VALUES_PER_TASK)
         learner = LDA(
             k=self.topics,
             maxIter=self.updates,
@@ -92,7 +91,9 @@ class TopicEncode(Step):
 
 def _inferred(model: LocalLDAModel, dataset: DataFrame, column: str) -> DataFrame:
     """The `_topics` of each distinct `_text`. Inference is costly, so it never runs per row."""
-    inferred = model.transform(_gram_counts(_distinct_text(dataset, column)))
+    # Sized by their few bytes, the values would all go to one task.
+    tasks = dataset.sparkSession.sparkContext.defaultParallelism
+    inferred = model.transform(_gram_counts(_distinct_text(dataset, column).repartition(tasks)))
     weights = vector_to_array("topicDistribution").alias("_topics")
     return materialize(inferred.select("_text", weights))
 

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from ebbline.learning.learners import with_scores
 from ebbline.learning.metrics import classification_metrics, regression_metrics, roc_auc
+from ebbline.operators.sampling import in_fixed_layout
 from ebbline.session import map_concurrently, run_concurrently
 from ebbline.workspace import checkpoint, materialize
 
-ROWS_PER_PARTITION = 50_000
+ROWS_PER_TASK = 50_000
 
 LOWER_IS_BETTER = frozenset({"mse", "rmse"})
 
@@ -61,13 +62,9 @@ class FoldScores:
 
 
 def model_rows(df: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    """The rows with `row_id` and `label`, stored in a layout that depends on their keys alone.
-
-    MLlib draws its samples by partition and position, so this is what makes training repeatable.
-    """
+    """The rows with `row_id` and `label`, stored `in_fixed_layout` for the many fits to come."""
     rows = materialize(df.withColumns({"row_id": F.xxhash64(*keys), "label": F.col(label)}))
-    partitions = rows.count() // ROWS_PER_PARTITION + 1
-    return checkpoint(rows.repartition(partitions, "row_id").sortWithinPartitions("row_id"))
+    return checkpoint(in_fixed_layout(rows, "row_id", rows.count(), ROWS_PER_TASK))
 
 
 def fold_splits(rows: DataFrame, folds: int) -> list[Split]:

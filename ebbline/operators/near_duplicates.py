@@ -27,6 +27,10 @@ COMPARISONS_PER_LANE = 1_000_000
 CHEAP_COMPARISONS = 20_000_000
 NARROW_SEARCHES = (1, 2)
 
+# One bit per character, set if it occurs an odd number of times. An edit flips at most two bits,
+# so most unrelated pairs are ruled out before their edit distance is worked out.
+_PARITIES = "aggregate(split(text, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c) % 59))"
+
 
 def near_duplicates(df: DataFrame, column: str, cutoff: float = 0.9, picks: int = 4) -> DataFrame:
     """Pairs `a`, `b` of distinct normalized values, with their `distance` and `similarity`.
@@ -165,18 +169,22 @@ def _thinned(blocks: _Blocks) -> _Blocks:
 def _best_matches(blocks: _Blocks, cutoff: float, picks: int) -> DataFrame:
     """Compare within blocks. Only each seeker's best few matches ever leave a task."""
     lanes = f"ceil(comparisons / {COMPARISONS_PER_LANE})"
-    seekers = blocks.rows.where("seeking").selectExpr(
-        "block", f"pmod(xxhash64(text), {lanes}) AS lane", "text", "edits"
+    rows = blocks.rows.withColumn("parities", F.expr(_PARITIES))
+    seekers = rows.where("seeking").selectExpr(
+        "block", f"pmod(xxhash64(text), {lanes}) AS lane", "text", "parities", "edits"
     )
-    others = blocks.rows.where("NOT seeking").selectExpr(
-        "block", f"explode(sequence(0L, {lanes} - 1)) AS lane", "text AS other"
+    others = rows.where("NOT seeking").selectExpr(
+        "block",
+        f"explode(sequence(0L, {lanes} - 1)) AS lane",
+        "text AS other",
+        "parities AS other_parities",
     )
     # The work follows the comparisons, not the bytes that Spark would size the tasks by.
     tasks = blocks.n_comparisons // COMPARISONS_PER_LANE + 1
     tasks = min(tasks, 4 * blocks.rows.sparkSession.sparkContext.defaultParallelism)
     pairs = seekers.repartition(tasks, "block", "lane").join(others, ["block", "lane"])
     matches = (
-        pairs.where("text != other")
+        pairs.where("bit_count(parities ^ other_parities) <= 2 * edits")
         .selectExpr(
             "text",
             "other",

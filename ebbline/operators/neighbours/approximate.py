@@ -55,7 +55,8 @@ def approximate_neighbours(
     for orders in ORDERS_PER_ATTEMPT:
         normals = random.standard_normal((len(centre), orders * HYPERPLANES))
         found = _search_blocks(points, centre, normals, k)
-        best = materialize(merge_lists(found if best is None else found.unionByName(best), k))
+        offers = found if best is None else found.unionByName(best)
+        best = materialize(merge_lists(offers, k, overlapping=True))
         if _distance_sum(best.where(is_probe).select(F.inline("neighbours"))) <= allowed:
             return best
     logger.warning("The neighbours found are more than %.1f%% too far away.", 100 * slack)

@@ -29,9 +29,11 @@ def neighbour_lists(
     return pa.ListArray.from_arrays(offsets, entries)
 
 
-def merge_lists(partial: DataFrame, k: int) -> DataFrame:
+def merge_lists(partial: DataFrame, k: int, overlapping: bool = False) -> DataFrame:
     """Combine rows that differ only in `neighbours` into one with the `k` best of them."""
-    merged = F.array_distinct(F.sort_array(F.flatten(F.collect_list("neighbours"))))
+    merged = F.sort_array(F.flatten(F.collect_list("neighbours")))
+    if overlapping:
+        merged = F.array_distinct(merged)
     query = [name for name in partial.columns if name != "neighbours"]
     return partial.groupBy(*query).agg(F.slice(merged, 1, k).alias("neighbours"))
 

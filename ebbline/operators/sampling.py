@@ -15,6 +15,9 @@ from ebbline.workspace import materialize
 # Draws are uniform, so equal slices of [0, 1) hold equally many rows without any sampling.
 _DRAW_BLOCKS = 16_384
 
+_MANY_PARTITIONS = 1_000
+_MAX_PARTITION_ROWS = 1_000_000
+
 
 def sample_rows(df: DataFrame, n: int, keys: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
     """`n` rows drawn without replacement; `keys` identify a row."""
@@ -81,6 +84,16 @@ def assign_group_folds(
     return join_lookup(df.drop("fold"), dealt, [group])
 
 
+def in_fixed_layout(df: DataFrame, key: str, n_rows: int, rows_per_task: int) -> DataFrame:
+    """The rows in partitions and an order that depend only on their `key` and their number.
+
+    MLlib draws its samples by partition and position, so this is what makes training repeatable.
+    Every partition adds to the cost of each pass, so large tables get larger ones.
+    """
+    partitions = max(min(n_rows // rows_per_task, _MANY_PARTITIONS), n_rows // _MAX_PARTITION_ROWS)
+    return df.repartition(partitions + 1, key).sortWithinPartitions(key)
+
+
 def _shuffled(
     df: DataFrame, keys: Sequence[str], purpose: str, seed: int, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Exploring and encoding the census."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,16 +112,8 @@ def census_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     people = tidy_census(read_table(spark, data_dir, "census"))
     encoder = ENCODERS["one_hot"].fit(people.where("label IS NOT NULL"))
-    names, sources = zip(*encoder.slots())
+    names = [name for name, _ in encoder.slots()]
     run_reports(spark).save("census_design_matrix", {"position": names})
-    positions = (
-        f"int(nullif(array_position({name}, 1D), 0)) + {sources.index(name) - 1}"
-        for name in CATEGORIES
-        if name in sources
-    )
-    return encoder.encode_columns(people).selectExpr(
-        "person_id",
-        *NUMBERS,
-        f"CAST(array_compact(array({', '.join(positions)})) AS array<int>) AS hot_positions",
-        f"{len(names)} AS width",
-    )
+    *preparation, one_hot = encoder.steps
+    encoded = one_hot.with_hot_positions(PipelineModel(preparation).transform(people), len(NUMBERS))
+    return encoded.select("person_id", *NUMBERS, "hot_positions", F.lit(len(names)).alias("width"))
