@@ -16,7 +16,7 @@ DECIMAL_PATTERN = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 def finite_or_null(column: ColumnOrName) -> Column:
     """The value, or null in place of NaN and the infinities."""
     value = as_column(column)
-    return F.when(F.abs(value) < math.inf, value)
+    return F.when(F.abs(value.cast("double")) < math.inf, value)
 
 
 def parse_number(column: ColumnOrName, pattern: str = DECIMAL_PATTERN) -> Column:

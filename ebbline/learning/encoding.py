@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ebbline.functions.columns import as_column, quoted
+from ebbline.functions.numeric import finite_or_null
 from ebbline.learning.steps import FittedStep, Step
 from ebbline.operators.missing import nan_to_null
 from ebbline.operators.quantiles import group_stats
@@ -112,7 +113,7 @@ class Standardize(Step):
         scale = "stddev_pop(value)" if self.with_std else "1D"
         moments = (
             wide_to_long(dataset, [], self.columns)
-            .where("abs(value) < double('inf')")
+            .where(finite_or_null("value").isNotNull())
             .groupBy("column_name")
             .agg(F.avg("value"), F.expr(f"IF(min(value) < max(value), {scale}, 0D)"))
             .collect()

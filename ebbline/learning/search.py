@@ -5,9 +5,10 @@ import math
 import random
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from ebbline.learning.validation import (
     cross_validate,
     fit_on_splits,
 )
+from ebbline.session import run_concurrently
 
 Settings = dict[str, Any]
 Family = Callable[..., Estimator]
@@ -95,6 +97,26 @@ def search(
     return [Trial(settings, scores[i], i == best) for i, settings in enumerate(candidates)]
 
 
+def search_and_refit(
+    splits: Sequence[Split],
+    rows: DataFrame,
+    family: Family,
+    candidates: Sequence[Settings],
+    metric: str,
+) -> tuple[list[Trial], Model]:
+    """A `search`, and the model of its best settings on the encoded `rows`.
+
+    If all candidates are cuts of one model, that one is refitted while the search is running.
+    """
+    largest, *others = _learners(family, candidates, share_fits=metric != "auc")
+    run_search = partial(search, splits, family, candidates, metric)
+    if others or not isinstance(largest, TreeCuts):
+        trials = run_search()
+        return trials, family(**best_trial(trials).settings).fit(rows)
+    trials, refitted = run_concurrently(rows.sparkSession, run_search, partial(largest.fit, rows))
+    return trials, refitted.single(trials.index(best_trial(trials)))
+
+
 def best_trial(trials: Sequence[Trial]) -> Trial:
     """The trial that is marked as best."""
     return next(trial for trial in trials if trial.is_best)

@@ -20,6 +20,7 @@ from ebbline.functions.draws import DEFAULT_SEED
 from ebbline.learning.encoding import ColumnEncoder
 from ebbline.learning.steps import Step
 from ebbline.operators.joins import join_lookup
+from ebbline.operators.ranking import head_per_group
 from ebbline.operators.sampling import in_fixed_layout
 from ebbline.session import map_concurrently
 from ebbline.workspace import checkpoint, materialize
@@ -89,6 +90,21 @@ class TopicEncode(Step):
         return learner.fit(checkpoint(_gram_counts(ordered)))
 
 
+def topic_words(model: TopicModel, dataset: DataFrame, column: str, count: int = 3) -> DataFrame:
+    """The `count` words of a column that best stand for each `topic`, to make topics readable.
+
+    A word's `weight` is its weight on the topic times the logarithm of how many values have it, so
+    that a common word comes before its misspellings.
+    """
+    words = F.array_distinct(F.regexp_extract_all("_text", F.lit(r"(?U)(\w+)")))
+    spread = _distinct_text(dataset, column).select(F.explode(words).alias("word"))
+    vocabulary = materialize(spread.groupBy("word").count()).withColumn(column, F.col("word"))
+    encoded = TopicModel({column: model.models[column]}, model.topics).transform(vocabulary)
+    weights = encoded.select("word", "count", F.posexplode(column).alias("topic", "share"))
+    weighted = weights.selectExpr("topic", "word", "share * log1p(count) AS weight")
+    return head_per_group(weighted, ["topic"], [F.desc("weight"), "word"], count)
+
+
 def _inferred(model: LocalLDAModel, dataset: DataFrame, column: str) -> DataFrame:
     """The `_topics` of each distinct `_text`. Inference is costly, so it never runs per row."""
     # Sized by their few bytes, the values would all go to one task.

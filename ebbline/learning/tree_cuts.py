@@ -4,17 +4,18 @@ A tree of depth 3 is the top of a tree of depth 10, and a forest of 50 trees is
 200. A search over depths and tree counts therefore needs only its largest model.
 """
 
+import bisect
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.learning.steps import Step
+from ebbline.learning.steps import FittedStep, Step
 from ebbline.operators.batches import as_arrays, as_matrix
 from ebbline.workspace import scratch_path
 
@@ -47,20 +48,25 @@ class TreeCuts(Step):
             "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
         )
         listed = nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
-        arrays = {name: listed[name].to_numpy() for name in listed.column_names}
-        return TreeCutsModel(arrays, self.cuts)
+        return TreeCutsModel(listed.to_pydict(), list(self.cuts))
 
 
-class TreeCutsModel(Model):
-    """Adds `prediction`, an array with one entry per cut."""
+@dataclass(eq=False)
+class TreeCutsModel(FittedStep):
+    """Adds `prediction`: an array with one entry per cut, or a number if there is only one."""
+
+    nodes: dict[str, list]
+    cuts: list[Cut]
 
-    def __init__(self, nodes: dict[str, np.ndarray], cuts: Sequence[Cut]):
-        super().__init__()
-        self._nodes = nodes
-        self._cuts = list(cuts)
+    def single(self, position: int) -> "TreeCutsModel":
+        """The model of one of the cuts, without the trees that it does not use."""
+        trees, _ = cut = self.cuts[position]
+        end = bisect.bisect_left(self.nodes["tree"], trees)
+        return TreeCutsModel({name: values[:end] for name, values in self.nodes.items()}, [cut])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        nodes, cuts = self._nodes, self._cuts
+        nodes = {name: np.array(values) for name, values in self.nodes.items()}
+        cuts = self.cuts
 
         def predict(vectors: pa.Array) -> pa.Array:
             rows = as_matrix(vectors)
@@ -76,4 +82,4 @@ class TreeCutsModel(Model):
             return as_arrays(predictions)
 
         prediction = F.arrow_udf(predict, "array<double>")(vector_to_array("features"))
-        return dataset.withColumn("prediction", prediction)
+        return dataset.withColumn("prediction", prediction if len(cuts) > 1 else prediction[0])

@@ -14,7 +14,9 @@ from ebbline.churn.history import history_at_end
 from ebbline.churn.model import ChurnModel
 from ebbline.churn.refresh import ActivityStore
 from ebbline.functions.dates import utc_date
+from ebbline.sources import schemas
 from ebbline.sources.keyed_table import KeyedTable
+from ebbline.sources.tables import read_parquet, small_table
 from ebbline.workspace import scratch_scope
 
 
@@ -32,11 +34,16 @@ def ingest_log(
     log: DataFrame, table_path: str, progress_path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the cleaned events of a raw stream to a table with one folder per `event_date`."""
-    cleaned = clean_log(log).withColumn("event_date", utc_date("ts"))
-    writer = cleaned.writeStream.format("parquet").partitionBy("event_date")
+    writer = _dated(log).writeStream.format("parquet").partitionBy("event_date")
     return _start(writer.option("path", table_path), progress_path, interval)
 
 
+def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
+    """The events of all batches that `ingest_log` has completed, if any."""
+    schema = _dated(small_table(spark, [], schemas.EVENT_LOG)).schema
+    return read_parquet(spark, table_path, schema)
+
+
 def keep_current(
     aggregate: DataFrame, table: KeyedTable, progress_path: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -84,6 +91,10 @@ def keep_scored(
     return _start(events.writeStream.foreachBatch(rescore), progress_path, interval)
 
 
+def _dated(log: DataFrame) -> DataFrame:
+    return clean_log(log).withColumn("event_date", utc_date("ts"))
+
+
 def _start(writer: DataStreamWriter, progress_path: str, interval: str | None) -> StreamingQuery:
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return writer.option("checkpointLocation", progress_path).trigger(**trigger).start()

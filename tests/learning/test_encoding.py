@@ -13,7 +13,7 @@ from ebbline.learning.encoding import (
     Route,
     Standardize,
 )
-from ebbline.learning.topics import TopicEncode
+from ebbline.learning.topics import TopicEncode, topic_words
 from ebbline.learning.vectorizer import AutoVectorize, AutoVectorizeModel
 from ebbline.sources.tables import small_table
 from tests.support import rows_of
@@ -80,15 +80,16 @@ def test_saving_does_not_replace_unless_told_to(train, tmp_path):
 def test_a_misspelt_value_lands_near_the_right_one(spark):
     # Made-up subjects; 'physcis' is a deliberate typing error.
     known = ["physics", "nuclear physics", "geometry", "plane geometry", "biology", "cell biology"]
-    model = TopicEncode(["text"], topics=4).fit(
-        small_table(spark, [(s,) for s in known], "text string")
-    )
+    subjects = small_table(spark, [(subject,) for subject in known], "text string")
+    model = TopicEncode(["text"], topics=4).fit(subjects)
     probes = ["physics", "PHYSICS", "physcis", "geometry", "", None]
     encoded = rows_of(model.transform(small_table(spark, enumerate(probes), "id int, text string")))
     right, shouted, misspelt, other, empty, missing = (np.array(weights) for _, weights in encoded)
     assert right.tolist() == shouted.tolist()
     assert right @ misspelt > right @ other
     assert not empty.any() and not missing.any()
+    words = topic_words(model, subjects, "text", count=1)
+    assert (right.argmax(), "physics") in rows_of(words, "topic", "word")
 
 
 def test_encoders_are_chosen_from_the_values(spark, tmp_path):

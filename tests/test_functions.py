@@ -72,6 +72,11 @@ def test_only_finite_decimals_are_numbers(check):
     check(numeric.parse_number, [*good, *((value, None) for value in bad)])
 
 
+def test_finite_or_null_also_takes_the_least_integer(check):
+    check(numeric.finite_or_null, [(-(2**31), -(2**31))], "int")
+    check(numeric.finite_or_null, [(1.5, 1.5), (math.nan, None), (-math.inf, None)], "double")
+
+
 def test_smoothed_ratio_is_zero_where_undefined(check):
     check(lambda _: numeric.smoothed_ratio("6", "x", 1), [(2, 2.0), (-1, 0.0), (None, 0.0)], "int")
     check(lambda _: numeric.smoothed_ratio("6", "x", 1, log=True), [(-2, 0.0), (-7, 0.0)], "int")

@@ -6,7 +6,7 @@ from ebbline.sources.keyed_table import KeyedTable
 from ebbline.sources.meters import parse_power_lines
 from ebbline.sources.tables import small_table
 from ebbline.streaming import aggregates
-from ebbline.streaming.queries import arriving_files, ingest_log, keep_current
+from ebbline.streaming.queries import arriving_files, ingest_log, keep_current, read_ingested
 from tests.churn.logs import messy_log
 from tests.support import assert_same_rows, event, events_of, raw_log, rows_of
 
@@ -35,7 +35,7 @@ def test_ingest_keeps_repeated_rows_and_adds_none(spark, tmp_path, replay):
         deliveries, schemas.EVENT_LOG, lambda log, progress: ingest_log(log, str(table), progress)
     )
     assert_same_rows(
-        spark.read.parquet(str(table)).drop("event_date"), clean_log(raw_log(spark, rows))
+        read_ingested(spark, str(table)).drop("event_date"), clean_log(raw_log(spark, rows))
     )
     assert {path.name for path in table.glob("event_date=*")} == {
         "event_date=2018-11-02",
