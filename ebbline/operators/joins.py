@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.columns import quoted
+from ebbline.session import shuffle_partitions
 from ebbline.workspace import materialize
 
 LANES_PER_PARTITION = 4
@@ -55,7 +56,7 @@ def salted_join(
     keys = list(keys)
     sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
     total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     lane_rows = max((total or 0) // (LANES_PER_PARTITION * partitions), MIN_LANE_ROWS)
     if (largest or 0) <= lane_rows:
         return rows.join(table, keys, how)

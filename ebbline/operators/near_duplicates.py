@@ -1,35 +1,30 @@
 """Values that differ only by a few typing errors, found exactly and without comparing all pairs.
 
-Cut a text into e + 1 pieces. Any text at most e edits away contains one of the pieces unchanged,
-and near its place (the partition filter of Li, Deng, Wang and Feng, "Pass-Join", 2011). Texts are
-therefore compared only within blocks that share a piece. Two measures keep crowded blocks cheap:
-
-* If many texts share a common phrase, the phrase is removed and the rest is cut up again.
-* If many texts are truly alike, those that find their best matches one or two edits away are
-  settled first and take no part in the wider search.
+Texts are compared only within the blocks of `text_blocks`. No blocking helps where many texts are
+truly alike. There, the texts that find their best matches one or two edits away are settled first,
+and take no part in the wider search.
 """
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.text import normalize_text
-from ebbline.operators.joins import join_lookup
-from ebbline.operators.selection import distinct_pairs, require_columns
+from ebbline.operators.selection import distinct_pairs, require_columns, with_costly_columns
+from ebbline.operators.text_blocks import Blocks, form_blocks, thinned
+from ebbline.session import shuffle_partitions
 from ebbline.workspace import materialize
 
-# Shuffling a row costs about as much as this many comparisons.
-COMPARISONS_PER_ROW = 100
-COMPARISONS_PER_LANE = 1_000_000
-# Below this many comparisons, planning them any further costs more than it can save.
-CHEAP_COMPARISONS = 20_000_000
 NARROW_SEARCHES = (1, 2)
+# A comparison takes about (edits + 1) squared steps. A block with more is split into lanes.
+STEPS_PER_LANE = 10_000_000
 
 # One bit per character, set if it occurs an odd number of times. An edit flips at most two bits,
-# so most unrelated pairs are ruled out before their edit distance is worked out.
-_PARITIES = "aggregate(split(text, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c) % 59))"
+# so unless many edits are allowed, most unrelated pairs are ruled out without an edit distance.
+_PARITIES = """IF(
+    edits > 9, 0L, aggregate(split(text, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c) % 38)))
+"""
 
 
 def near_duplicates(df: DataFrame, column: str, cutoff: float = 0.9, picks: int = 4) -> DataFrame:
@@ -39,136 +34,59 @@ def near_duplicates(df: DataFrame, column: str, cutoff: float = 0.9, picks: int
     others that reach `cutoff`, ties by text; a pair comes once if either side picked it.
     """
     require_columns(df, [column])
-    if not 0.5 < cutoff <= 1:
-        raise ValueError("The similarity cutoff must be above 0.5 and at most 1.")
-    texts = materialize(
-        df.select(column)
-        .distinct()
-        .select(normalize_text(column).alias("text"))
-        .where("text != ''")
-        .distinct()
-    )
+    if not 0.6 <= cutoff <= 1:
+        raise ValueError("The similarity cutoff must be from 0.6 to 1.")
+    normalized = df.select(column).distinct().select(normalize_text(column).alias("text"))
+    texts = materialize(normalized.distinct())
     # The most edits are allowed against the longest text that can still match.
     most_edits = f"int(length(text) * (1 - {cutoff!r}BD) DIV {cutoff!r}BD)"
     pending = texts.selectExpr("text", f"{most_edits} AS edits").where("edits > 0")
 
     found = []
-    blocks = _blocks(pending, texts)
+    blocks = form_blocks(pending, texts)
     for edits in NARROW_SEARCHES:
         if blocks.is_cheap:
             break
         narrowed = pending.withColumn("edits", F.least("edits", F.lit(edits)))
-        matches = materialize(_best_matches(_thinned(_blocks(narrowed, texts)), cutoff, picks))
-        best_unseen = f"1 - {edits + 1} / (length(text) + {edits + 1})"
-        certain = matches.where(f"similarity > {best_unseen}").groupBy("text").count()
-        settled = certain.where(F.col("count") == picks)
-        found.append(matches.join(settled, "text", "left_semi"))
-        pending = materialize(pending.join(settled, "text", "left_anti"))
-        blocks = _blocks(pending, texts)
-    found.append(_best_matches(_thinned(blocks), cutoff, picks))
+        matches = _best_matches(form_blocks(narrowed, texts), cutoff, picks)
+        found.append(materialize(_unbeatable(matches, edits, picks)))
+        pending = materialize(pending.join(found[-1], "text", "left_anti"))
+        blocks = form_blocks(pending, texts)
+    found.append(_best_matches(blocks, cutoff, picks))
 
     picked = reduce(DataFrame.unionByName, found)
     pairs = picked.selectExpr("text AS a", "other AS b", "distance", "similarity")
     return distinct_pairs(pairs, "a", "b")
 
 
-@dataclass(frozen=True)
-class _Blocks:
-    """Texts grouped so that each `seeking` text shares a `block` with all its possible matches.
+def _unbeatable(matches: DataFrame, edits: int, picks: int) -> DataFrame:
+    """The matches of the texts whose picks are all better than any with more `edits` could be."""
+    better = matches.where(f"similarity > 1 - {edits + 1} / (length(text) + {edits + 1})")
+    counted = better.withColumn("picked", F.count("*").over(Window.partitionBy("text")))
+    return counted.where(F.col("picked") == picks).drop("picked")
 
-    `rest` is the text without the pieces that its block shares, and `sought_length` the length of
-    that rest for the block's seekers. `comparisons` and `members` are the size of the row's block.
-    """
 
-    rows: DataFrame
-    n_rows: int
-    n_comparisons: int
-
-    @classmethod
-    def measured(cls, rows: DataFrame) -> "_Blocks":
-        stored = materialize(rows)
-        n_rows, n_comparisons = stored.selectExpr("count(*)", "sum(comparisons / members)").first()
-        return cls(stored, n_rows, round(n_comparisons or 0))
-
-    @property
-    def is_cheap(self) -> bool:
-        return self.n_comparisons <= max(CHEAP_COMPARISONS, COMPARISONS_PER_ROW * self.n_rows)
-
-
-def _blocks(seekers: DataFrame, texts: DataFrame) -> _Blocks:
-    """Pair every text with the seekers' lengths that it could match, and cut both into pieces."""
-    sought = seekers.withColumn("sought_length", F.length("text"))
-    reachable = (
-        sought.select("sought_length", "edits")
-        .distinct()
-        .withColumn(
-            "length", F.expr("explode(sequence(sought_length - edits, sought_length + edits))")
-        )
-    )
-    offered = join_lookup(texts.withColumn("length", F.length("text")), reachable, ["length"])
-    both = sought.withColumn("seeking", F.lit(True)).unionByName(
-        offered.drop("length").withColumn("seeking", F.lit(False))
-    )
-    # Normalized text is ASCII, and bytes can be sliced without scanning them.
-    whole = both.selectExpr("*", "bigint(sought_length) AS block", "binary(text) AS rest")
-    return _Blocks.measured(_split(whole))
-
-
-def _split(rows: DataFrame) -> DataFrame:
-    """Divide blocks by a further shared piece, dropping those that pair no two texts."""
-    pieces = rows.selectExpr("*", "explode(sequence(0, edits)) AS piece").selectExpr(
-        "*",
-        "piece * bigint(sought_length) DIV (edits + 1) AS start",
-        "(piece + 1) * bigint(sought_length) DIV (edits + 1) - start AS width",
-        "length(rest) - sought_length AS surplus",
-    )
-    # Some unchanged piece has at most as many edits before it, and after it, as there are pieces.
-    after = "(edits - piece)"
-    shifts = f"sequence(greatest(-piece, surplus - {after}), least(piece, surplus + {after}))"
-    placed = (
-        pieces.selectExpr("*", f"explode(IF(seeking, array(0), {shifts})) AS shift")
-        .where("start + shift >= 0 AND start + shift + width <= length(rest)")
-        .selectExpr(
-            "text",
-            "edits",
-            "seeking",
-            "int(sought_length - width) AS sought_length",
-            "xxhash64(block, piece, substr(rest, start + shift + 1, width)) AS block",
-            "rest",
-            "start + shift AS cut",
-            "width",
-        )
-    )
-    sizes = placed.groupBy("block").agg(
-        F.expr("count_if(seeking) * count_if(NOT seeking) AS comparisons"),
-        F.expr("count(*) AS members"),
-    )
-    # A seeker always meets itself, so a single comparison is none.
-    live = materialize(sizes.where("comparisons > 1"))
-    shortened = F.expr("concat(substr(rest, 1, cut), substr(rest, cut + width + 1))")
-    return join_lookup(placed, live, ["block"]).withColumn("rest", shortened).drop("cut", "width")
-
-
-def _thinned(blocks: _Blocks) -> _Blocks:
-    """Split crowded blocks for as long as that is cheaper than the comparisons that it may save."""
-    crowded = F.expr(
-        f"sought_length > edits AND comparisons > {COMPARISONS_PER_ROW} * members * (edits + 1)"
+def _best_matches(blocks: Blocks, cutoff: float, picks: int) -> DataFrame:
+    """Compare within blocks. Only each seeker's best few matches ever leave a task."""
+    plausible = "bit_count(parities ^ other_parities) <= 2 * edits AND text != other"
+    measures = {
+        "distance": F.expr("levenshtein(text, other, edits)"),
+        "longer": F.expr("greatest(length(text), length(other))"),
+    }
+    matches = (
+        with_costly_columns(_meetings(thinned(blocks)).where(plausible), measures)
+        .where(f"distance BETWEEN 1 AND int(longer * (1 - {cutoff!r}BD))")
+        .selectExpr("text", "other", "distance", "1 - distance / longer AS similarity")
     )
-    best = current = blocks
-    effort = 0
-    while not best.is_cheap and effort < best.n_comparisons:
-        to_split = current.rows.where(crowded)
-        if to_split.isEmpty():
-            break
-        current = _Blocks.measured(current.rows.where(~crowded).unionByName(_split(to_split)))
-        effort += COMPARISONS_PER_ROW * current.n_rows
-        best = min(best, current, key=lambda candidate: candidate.n_comparisons)
-    return best
+    # Texts can meet in several blocks; the dense rank counts them once.
+    best_first = Window.partitionBy("text").orderBy(F.desc("similarity"), "other")
+    ranked = matches.withColumn("choice", F.dense_rank().over(best_first))
+    return ranked.where(F.col("choice") <= picks).drop("choice").distinct()
 
 
-def _best_matches(blocks: _Blocks, cutoff: float, picks: int) -> DataFrame:
-    """Compare within blocks. Only each seeker's best few matches ever leave a task."""
-    lanes = f"ceil(comparisons / {COMPARISONS_PER_LANE})"
+def _meetings(blocks: Blocks) -> DataFrame:
+    """Each seeker's `text` beside every `other` text of its blocks."""
+    lanes = f"ceil(comparisons * pow(edits + 1, 2) / {STEPS_PER_LANE})"
     rows = blocks.rows.withColumn("parities", F.expr(_PARITIES))
     seekers = rows.where("seeking").selectExpr(
         "block", f"pmod(xxhash64(text), {lanes}) AS lane", "text", "parities", "edits"
@@ -179,22 +97,6 @@ def _best_matches(blocks: _Blocks, cutoff: float, picks: int) -> DataFrame:
         "text AS other",
         "parities AS other_parities",
     )
-    # The work follows the comparisons, not the bytes that Spark would size the tasks by.
-    tasks = blocks.n_comparisons // COMPARISONS_PER_LANE + 1
-    tasks = min(tasks, 4 * blocks.rows.sparkSession.sparkContext.defaultParallelism)
-    pairs = seekers.repartition(tasks, "block", "lane").join(others, ["block", "lane"])
-    matches = (
-        pairs.where("bit_count(parities ^ other_parities) <= 2 * edits")
-        .selectExpr(
-            "text",
-            "other",
-            "levenshtein(text, other, edits) AS distance",
-            "greatest(length(text), length(other)) AS longer",
-        )
-        .where(f"distance BETWEEN 1 AND int(longer * (1 - {cutoff!r}BD))")
-        .selectExpr("text", "other", "distance", "1 - distance / longer AS similarity")
-    )
-    # Texts can meet in several blocks; the dense rank counts them once.
-    preference = Window.partitionBy("text").orderBy(F.desc("similarity"), "other")
-    ranked = matches.withColumn("choice", F.dense_rank().over(preference))
-    return ranked.where(F.col("choice") <= picks).drop("choice").distinct()
+    # The work follows the comparisons, not the few bytes that Spark would size the tasks by.
+    spread = seekers.repartition(shuffle_partitions(rows.sparkSession), "block", "lane")
+    return spread.join(others, ["block", "lane"])

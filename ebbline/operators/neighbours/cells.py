@@ -1,8 +1,18 @@
 """Boxes that divide space so that each holds equally many points."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 
+class _Cuts(NamedTuple):
+    """For each cell of one level: the axis that it is halved along, where, and where on a tie."""
+
+    axis: np.ndarray
+    value: np.ndarray
+    tie: np.ndarray
+
+
 class Cells:
     """Halves a set of points along its widest axis, again and again, down to `min_size` points.
 
@@ -12,33 +22,36 @@ class Cells:
 
     def __init__(self, points: np.ndarray, min_size: int):
         self._points = points
-        self._cuts: list[tuple[np.ndarray, np.ndarray]] = []
-        levels = max((len(points) // min_size).bit_length() - 1, 0)
-        slots = np.arange(len(points) + -len(points) % 2**levels)[None, :]
-        for _ in range(levels):
+        self._levels: list[_Cuts] = []
+        depth = max((len(points) // min_size).bit_length() - 1, 0)
+        # One row of point positions per cell. Positions past the end repeat points, as padding.
+        slots = np.arange(len(points) + -len(points) % 2**depth)[None, :]
+        for _ in range(depth):
             located = points[slots % len(points)]
+            cells, middle = np.arange(len(slots)), slots.shape[1] // 2
             axis = located.std(axis=1).argmax(axis=1)
-            along = np.take_along_axis(located, axis[:, None, None], axis=2)[:, :, 0]
-            middle = slots.shape[1] // 2
-            order = along.argpartition(middle, axis=1)
-            self._cuts.append((axis, np.take_along_axis(along, order, axis=1)[:, middle]))
+            order = np.lexsort((_tie_breaker(located), located[cells, :, axis]))
+            median = located[cells, order[:, middle]]
+            self._levels.append(_Cuts(axis, median[cells, axis], _tie_breaker(median)))
             slots = np.take_along_axis(slots, order, axis=1).reshape(-1, middle)
         self.members = np.where(slots < len(points), slots, -1)
 
     def home(self, vectors: np.ndarray) -> np.ndarray:
         """The cell that each vector lies in."""
-        rows = np.arange(len(vectors))
+        rows, ties = np.arange(len(vectors)), _tie_breaker(vectors)
         cell = np.zeros(len(vectors), dtype=np.int64)
-        for axis, cut in self._cuts:
-            cell = 2 * cell + (vectors[rows, axis[cell]] >= cut[cell])
+        for axis, cut, tie in self._levels:
+            along = vectors[rows, axis[cell]]
+            cell = 2 * cell + np.where(along == cut[cell], ties >= tie[cell], along > cut[cell])
         return cell
 
     def within(self, vectors: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a vector's position and a cell within its squared distance `reach`."""
         rows = np.arange(len(vectors))
         cell = np.zeros(len(vectors), dtype=np.int64)
+        # How far each vector is from the cell along every axis.
         gaps = np.zeros_like(vectors)
-        for axis, cut in self._cuts:
+        for axis, cut, _ in self._levels:
             offset = vectors[rows, axis[cell]] - cut[cell]
             near = 2 * cell + (offset >= 0)
             far_gaps = gaps.copy()
@@ -67,3 +80,8 @@ class Cells:
         at_home = self.distances(vectors, self.home(vectors), folds, skip)
         kth = np.partition(at_home, k - 1, axis=1)[:, k - 1]
         return np.where(np.isnan(kth), np.inf, kth)
+
+
+def _tie_breaker(vectors: np.ndarray) -> np.ndarray:
+    """Orders the points on a cut, so that a crowded line is divided like everything else."""
+    return vectors.sum(axis=-1)

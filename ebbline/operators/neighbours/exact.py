@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from ebbline.functions.draws import DEFAULT_SEED, uniform_draw
@@ -38,6 +38,7 @@ MAX_SAMPLE = 2_000_000
 # The sample points per cell, and the points compared at once inside one, for each neighbour.
 SAMPLE_PER_NEIGHBOUR = 8
 BLOCK_PER_NEIGHBOUR = 3
+MAX_POINTS_PER_TASK = 2_000_000
 QUERIES_PER_LANE = 50_000
 QUERIES_PER_STEP = 2_048
 
@@ -49,7 +50,6 @@ def nearest_neighbours(train: DataFrame, queries: DataFrame, k: int) -> DataFram
 
     If training points have a `fold`, a query with a `skip_fold` ignores the points of that fold.
     """
-    spark = train.sparkSession
     if "fold" not in train.columns:
         train = train.withColumn("fold", F.lit(0))
     if "skip_fold" not in queries.columns:
@@ -57,32 +57,17 @@ def nearest_neighbours(train: DataFrame, queries: DataFrame, k: int) -> DataFram
     # Of many points at one place, only the k lowest ids can be anyone's neighbours.
     contenders = head_per_group(train, ["vector", "fold"], ["id"], k)
     points = materialize(contenders.select("id", "vector", "label", "fold"))
-    sample = _sample(points, k)
-    if not sample.num_rows:
-        return small_table(spark, [], _RESULT_SCHEMA)
+    n_points = points.count()
+    if not n_points:
+        return small_table(train.sparkSession, [], _RESULT_SCHEMA)
 
+    sample = _sample(points, n_points, k)
     cells = Cells(as_matrix(sample["vector"]), SAMPLE_PER_NEIGHBOUR * k)
     visits = materialize(_visits(queries, cells, sample["fold"].to_numpy(), k))
     home = F.arrow_udf(lambda vectors: pa.array(cells.home(as_matrix(vectors))), "bigint")
-
-    # A cell with many queries is copied to several lanes. There is at most one row per cell.
-    lanes = F.broadcast(
-        visits.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_PER_LANE).alias("lanes"))
-    )
-    asking = visits.join(lanes, "cell").selectExpr(
-        "cell", "pmod(xxhash64(id), lanes) AS lane", "id", "vector", "skip_fold", "reach"
-    )
-    every_lane = "explode(sequence(0L, coalesce(lanes, 1) - 1)) AS lane"
-    answering = (
-        points.withColumn("cell", home("vector"))
-        .join(lanes, "cell", "left")
-        .selectExpr("cell", every_lane, "id", "vector", "label", "fold")
-    )
-    answers = (
-        asking.groupBy("cell", "lane")
-        .cogroup(answering.groupBy("cell", "lane"))
-        .applyInArrow(lambda asked, known: _answer(asked, known, k), _RESULT_SCHEMA)
-    )
+    shards = math.ceil(n_points / len(cells.members) / MAX_POINTS_PER_TASK)
+    tasks = _meet(visits, points.withColumn("cell", home("vector")), shards)
+    answers = tasks.applyInArrow(lambda asked, known: _answer(asked, known, k), _RESULT_SCHEMA)
     return merge_lists(answers, k).where(F.size("neighbours") > 0)
 
 
@@ -122,8 +107,7 @@ def knn_validation_curve(
     )
 
 
-def _sample(points: DataFrame, k: int) -> pa.Table:
-    n_points = points.count()
+def _sample(points: DataFrame, n_points: int, k: int) -> pa.Table:
     n_cells = max(math.ceil(n_points / POINTS_PER_CELL), MIN_CELLS)
     size = min(2 * n_cells * SAMPLE_PER_NEIGHBOUR * k, MAX_SAMPLE)
     drawn = points.where(uniform_draw(["id"], "cells") * n_points < size)
@@ -145,6 +129,29 @@ def _visits(queries: DataFrame, cells: Cells, sample_folds: np.ndarray, k: int)
     return queries.select("id", "vector", "skip_fold").mapInArrow(route, schema)
 
 
+def _meet(visits: DataFrame, points: DataFrame, shards: int) -> PandasCogroupedOps:
+    """Bring each cell's visits and points together in groups of bounded size.
+
+    A cell's visits are divided into lanes and its points into `shards`; every lane meets every
+    shard. The table of lanes has at most one row per cell, so it can be broadcast.
+    """
+    lanes = F.broadcast(
+        visits.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_PER_LANE).alias("lanes"))
+    )
+    asking = visits.join(lanes, "cell").selectExpr(
+        *visits.columns,
+        "pmod(xxhash64(id), lanes) AS lane",
+        f"explode(sequence(0L, {shards - 1})) AS shard",
+    )
+    answering = points.join(lanes, "cell", "left").selectExpr(
+        *points.columns,
+        "explode(sequence(0L, coalesce(lanes, 1) - 1)) AS lane",
+        f"pmod(xxhash64(id), {shards}) AS shard",
+    )
+    group = "cell", "lane", "shard"
+    return asking.groupBy(*group).cogroup(answering.groupBy(*group))
+
+
 def _answer(asked: pa.Table, known: pa.Table, k: int) -> pa.Table:
     """Search one cell, by dividing it further in the same way."""
     candidates = known.select(["id", "label"])

@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -66,6 +66,15 @@ def align_schema(df: DataFrame, schema: StructType | str, fill: float | None = 0
     )
 
 
+def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new `columns` so that a later filter on them does not compute them again.
+
+    The optimizer copies a projection into every filter that follows it, but never a generator.
+    """
+    record = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return df.select("*", F.inline(F.array(record)))
+
+
 def filter_rows(
     df: DataFrame,
     column: str,

@@ -9,8 +9,9 @@ from ebbline.functions.numeric import indicators, parse_number
 from ebbline.learning.linear import LeastSquares
 from ebbline.operators.missing import drop_incomplete
 from ebbline.operators.ranking import head_per_group
+from ebbline.operators.selection import with_costly_columns
 from ebbline.sources.tables import read_table, small_table
-from ebbline.sources.text_files import parse_once, split_on_white_space
+from ebbline.sources.text_files import split_on_white_space
 from ebbline.workspace import materialize
 
 MEASUREMENTS = ("cylinders", "displacement", "horsepower", "weight", "acceleration", "model_year")
@@ -35,7 +36,7 @@ def parse_cars(lines: DataFrame) -> DataFrame:
     """The complete cars in a table of lines, or in the `read_lines` of a file."""
     texts = [f"{name}_text" for name in NUMBER_FIELDS]
     fields = split_on_white_space(lines, [*texts, "car_name"])
-    numbers = parse_once(
+    numbers = with_costly_columns(
         fields, {name: parse_number(text) for name, text in zip(NUMBER_FIELDS, texts)}
     )
     cars = drop_incomplete(numbers.select("line_id", *NUMBER_FIELDS, "car_name"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ebbline.functions.dates import parse_date, parse_timestamp
 from ebbline.functions.numeric import INTEGER_PATTERN, parse_number
 from ebbline.operators.missing import drop_incomplete
-from ebbline.sources.text_files import parse_once, read_lines
+from ebbline.operators.selection import with_costly_columns
+from ebbline.sources.text_files import read_lines
 
 READING_TIME_LAYOUT = "d/M/yyyy H:mm:ss"
 HEADER_OR_BLANK_PATTERN = r"\A\s*(Date *;|\z)"
@@ -40,7 +41,7 @@ def parse_power_lines(lines: DataFrame, counter: Observation | None = None) -> D
         "global_active_power": parse_number(power),
     }
     data_lines = lines.where(~F.col("line").rlike(HEADER_OR_BLANK_PATTERN))
-    readings = drop_incomplete(parse_once(data_lines, parsed), list(parsed), counter)
+    readings = drop_incomplete(with_costly_columns(data_lines, parsed), list(parsed), counter)
     return readings.select("line_id", "meter_id", *parsed)
 
 
@@ -55,4 +56,4 @@ def parse_weather_lines(lines: DataFrame) -> DataFrame:
         "day": parse_date(F.trim(F.get(fields, 2)), WEATHER_DATE_LAYOUT),
         "temperature_c": F.nullif(tenths, F.lit(MISSING_TEMPERATURE)) / TENTHS_PER_DEGREE,
     }
-    return parse_once(lines, parsed).dropna(subset="day").select("line_id", *parsed)
+    return with_costly_columns(lines, parsed).dropna(subset="day").select("line_id", *parsed)

@@ -1,15 +1,15 @@
 """Delimited and free-form text files. Compressed files are read by their extension."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbline.functions.columns import quoted
 from ebbline.operators.missing import coerce_missing
 from ebbline.operators.ranking import number_rows
-from ebbline.operators.selection import require_columns
+from ebbline.operators.selection import require_columns, with_costly_columns
 
 
 def read_delimited(
@@ -61,7 +61,7 @@ def split_on_white_space(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     single spaces and without double quotes.
     """
     words = F.split(F.btrim("line", F.lit(" \t")), "[ \t]+", len(names))
-    split = parse_once(lines, {"words": words}).where(
+    split = with_costly_columns(lines, {"words": words}).where(
         (F.size("words") == len(names)) & (F.get("words", 0) != "")
     )
     fields = {name: F.get("words", position) for position, name in enumerate(names)}
@@ -72,12 +72,3 @@ def split_on_white_space(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 def read_whitespace_table(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """Read files without a header as `line_id` and the fields of `split_on_white_space`."""
     return split_on_white_space(read_lines(spark, path).drop("file_name"), names)
-
-
-def parse_once(lines: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
-    """Add costly parsed `fields` so that a later filter on them does not parse the line again.
-
-    The optimizer copies a projection into every filter that follows it, but never a generator.
-    """
-    record = F.struct(*(field.alias(name) for name, field in fields.items()))
-    return lines.select("*", F.inline(F.array(record)))

@@ -4,7 +4,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from ebbline.operators import near_duplicates as module
+from ebbline.operators import text_blocks
 from ebbline.operators.near_duplicates import near_duplicates
 from ebbline.plans.staff_sql import TITLE_NEAR_DUPLICATES
 from tests.support import assert_same_rows
@@ -23,10 +23,12 @@ def misspelt_titles():
             text = text[:at] + generator.choice(["", word(1), word(1) + text[at]]) + text[at + 1 :]
         return text
 
-    originals = [word(length) for length in (8, 9, 10, 11, 18, 19, 20, 29, 31, 300)] + ["a" * 21]
+    originals = [word(length) for length in (8, 9, 10, 11, 18, 19, 20, 29, 33, 64, 300)] + [
+        "a" * 21
+    ]
     return [
         *(misspell(text, generator.randrange(4)) for text in originals for _ in range(12)),
-        *(misspell(originals[9], 35) for _ in range(4)),
+        *(misspell(originals[-2], 35) for _ in range(4)),
         *(f"Deputy chief of {word(4)}" for _ in range(250)),
         *("", "?!", None, "Café Manager II", "CAFE  manager, II"),
     ]
@@ -35,8 +37,8 @@ def misspelt_titles():
 @pytest.mark.parametrize("crowded", [False, True])
 def test_pairs_equal_brute_force(spark, monkeypatch, crowded):
     if crowded:
-        monkeypatch.setattr(module, "CHEAP_COMPARISONS", 0)
-        monkeypatch.setattr(module, "COMPARISONS_PER_ROW", 8)
+        monkeypatch.setattr(text_blocks, "CHEAP_COMPARISONS", 0)
+        monkeypatch.setattr(text_blocks, "COMPARISONS_PER_ROW", 8)
     staff = pa.table({"employee_position_title": misspelt_titles()})
     with duckdb.connect() as database:
         expected = pa.table(database.register("staff", staff).sql(TITLE_NEAR_DUPLICATES))

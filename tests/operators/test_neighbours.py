@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from ebbline.operators.neighbours import approximate, exact
+from ebbline.operators.neighbours.cells import Cells
 from ebbline.operators.sampling import assign_folds
 from ebbline.sources.tables import small_table
 from tests.support import rows_of
@@ -40,6 +41,7 @@ def winner(labels):
 @pytest.mark.parametrize("width", [2, 5])
 def test_neighbours_equal_brute_force(spark, monkeypatch, width):
     monkeypatch.setattr(exact, "QUERIES_PER_LANE", 200)
+    monkeypatch.setattr(exact, "MAX_POINTS_PER_TASK", 100)
     vectors, labels = awkward_points(3_000, width)
     points = as_points(spark, vectors, labels)
     found = exact.nearest_neighbours(points, points, 4).selectExpr("id", "neighbours.id AS ids")
@@ -48,6 +50,14 @@ def test_neighbours_equal_brute_force(spark, monkeypatch, width):
     ]
 
 
+def test_points_on_one_line_are_shared_out_evenly():
+    random = np.random.default_rng(3)
+    points = random.normal(size=(64_000, 2))
+    points[:30_000, 0] = 0.1
+    cells = Cells(random.permutation(points)[:4_096], min_size=128)
+    assert np.bincount(cells.home(points)).max() < 1.5 * len(points) / len(cells.members)
+
+
 def test_a_tied_vote_among_fewer_than_k_points_goes_to_the_smallest_label(spark):
     train = as_points(spark, np.array([[0.0, 1.0], [3.0, 4.0]]), np.array([2, 1]))
     query = as_points(spark, np.zeros((1, 2)), np.array([0]))
