@@ -17,6 +17,14 @@ def is_finite_vector(vector: Column) -> Column:
     )
 
 
+def entries(vector: Column | str, position: str, value: str) -> Column:
+    """One row per entry of a costly, non-empty array.
+
+    For a plain explode Spark adds a filter against empty arrays, which computes the array again.
+    """
+    return F.posexplode_outer(vector).alias(position, value)
+
+
 def strided(vector: Column, start: int = 0, step: int = 1) -> Column:
     """Every `step`-th entry from position `start` on."""
     return F.filter(vector, lambda _, i: (i >= start) & ((i - start) % step == 0))

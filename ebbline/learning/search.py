@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.draws import DEFAULT_SEED
+from ebbline.functions.vectors import entries
 from ebbline.learning.learners import forest_regressor, tree_classifier, tree_regressor, with_scores
 from ebbline.learning.tree_cuts import TreeCuts
 from ebbline.learning.validation import (
@@ -128,7 +129,7 @@ def validation_curve(split: Split, family: Family, setting: str, values: Sequenc
     rows = split.train.selectExpr("features", "label", "'train' AS side").unionByName(
         split.held_out.selectExpr("features", "label", "'test' AS side")
     )
-    scored = with_scores(rows, models).selectExpr("side", "label", "posexplode(scores) (i, score)")
+    scored = with_scores(rows, models).select("side", "label", entries("scores", "i", "score"))
     return scored.withColumn(setting, F.get(F.lit(list(values)), "i")).drop("i")
 
 

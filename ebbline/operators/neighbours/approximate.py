@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.draws import DEFAULT_SEED
+from ebbline.functions.vectors import entries
 from ebbline.operators.batches import as_arrays, as_matrix
 from ebbline.operators.neighbours.lists import NEIGHBOUR_TYPE, merge_lists, neighbour_lists
 from ebbline.operators.ranking import head_per_group, running_aggregates
@@ -72,7 +73,7 @@ def _search_blocks(points: DataFrame, centre: np.ndarray, normals: np.ndarray, k
 
     # Only ids and keys are sorted; the vectors join them once all blocks are known.
     keyed = points.select("id", F.arrow_udf(sort_keys, "array<bigint>")("vector").alias("keys"))
-    keys = keyed.select("id", F.posexplode("keys").alias("ordering", "key"))
+    keys = keyed.select("id", entries("keys", "ordering", "key"))
     placed = running_aggregates(keys, ["key", "id"], {"place": ("sum", "1L")}, ["ordering"])
     size = f"greatest(least(place_overall DIV {MIN_BLOCKS}, {MAX_BLOCK}), {max(MIN_BLOCK, k + 1)})"
     # The remainder joins the last full block, so no block is too small to give k neighbours.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from ebbline.functions.draws import DEFAULT_SEED, uniform_draw
+from ebbline.functions.vectors import entries
 from ebbline.operators.batches import as_matrix
 from ebbline.operators.neighbours.cells import Cells
 from ebbline.operators.neighbours.lists import (
@@ -95,9 +96,8 @@ def knn_validation_curve(
     train = materialize(assign_folds(points, ["id"], folds, seed=seed))
     queries = train.selectExpr("id", "vector", f"explode(array({NO_FOLD}, fold)) AS skip_fold")
     answers = nearest_neighbours(train, queries, max_k).join(train.select("id", "label"), "id")
-    votes = answers.withColumn("winners", running_votes(F.col("neighbours.label"), max_k)).select(
-        "skip_fold", "label", F.posexplode("winners").alias("index", "prediction")
-    )
+    winners = running_votes(F.col("neighbours.label"), max_k)
+    votes = answers.select("skip_fold", "label", entries(winners, "index", "prediction"))
     accuracy = votes.groupBy("index", "skip_fold").agg(
         F.expr("avg(int(prediction = label)) AS share")
     )

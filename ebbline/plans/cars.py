@@ -61,13 +61,11 @@ def car_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of each standardized feature in the best linear fit of mpg."""
     cars = materialize(car_ingest(spark, data_dir).drop("car_name"))
     model = LeastSquares(FEATURES, "mpg").fit(cars)
-    [residual_norm] = (
-        model.transform(cars).selectExpr("sqrt(sum(pow(mpg - prediction, 2)))").first()
-    )
+    fitted = model.transform(cars)
+    [residual_norm] = fitted.selectExpr("sqrt(sum(pow(mpg - prediction, 2)))").first()
     terms = [("intercept", model.intercept, None)]
-    terms += [
-        (name, model.coefficients[name], rank) for rank, name in enumerate(model.by_size(), 1)
-    ]
+    for size_rank, name in enumerate(model.by_size(), 1):
+        terms.append((name, model.coefficients[name], size_rank))
     return small_table(
         spark,
         [(*term, model.rank, residual_norm) for term in terms],

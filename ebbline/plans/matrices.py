@@ -1,5 +1,7 @@
 """The embeddings as a tall matrix X, with one row for each complete and finite vector."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +53,11 @@ def singular_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def power_iteration_trace(spark: SparkSession, data_dir: str, steps: int = 100) -> DataFrame:
+def power_iteration_trace(
+    spark: SparkSession, data_dir: str, steps: int = 100, start: Sequence[float] | None = None
+) -> DataFrame:
     """The leading right singular vector and value after every step of the power method."""
-    trace = linalg.power_iteration(_gram(_matrix(spark, data_dir)), steps)
+    trace = linalg.power_iteration(_gram(_matrix(spark, data_dir)), steps, start)
     return small_table(
         spark,
         [(i, j, v, found.sigma) for i, found in enumerate(trace, 1) for j, v in enumerate(found.v)],
@@ -102,7 +106,7 @@ def row_vector_transform(spark: SparkSession, data_dir: str) -> DataFrame:
         vectors.vector_mean(F.col("clipped")).alias("row_mean"),
         vectors.dot(F.col("final"), F.col("embedding")).alias("dot_original"),
     )
-    entries = final.selectExpr("*", "posexplode(final) AS (j, value)")
+    entries = final.select("*", vectors.entries("final", "j", "value"))
     mirrored = "element_at(final, -j - 1) AS reversed_value"
     return entries.selectExpr("vec_id", "j", "value", mirrored, "row_mean", "dot_original")
 

@@ -6,6 +6,7 @@ import pytest
 from ebbline.learning import learners, search, validation
 from ebbline.learning.encoding import ColumnPipeline, Route, Standardize
 from ebbline.learning.ensembles import VotingEnsemble
+from ebbline.learning.knn import NearestNeighbours
 from ebbline.learning.rules import RuleTree
 from ebbline.learning.search import Range
 from ebbline.learning.tree_cuts import TreeCuts
@@ -69,6 +70,15 @@ def test_a_grid_search_marks_the_earliest_best_setting(rows):
     assert [trial.is_best for trial in trials] == [False, True, False]
 
 
+def test_the_neighbour_vote_is_validated_like_any_learner(rows, planted):
+    inputs, labels = planted
+    held_out = np.arange(600) % 3 == 0
+    nearest = np.square(inputs[held_out, None] - inputs[~held_out]).sum(axis=2).argmin(axis=1)
+    first_fold = validation.fold_splits(rows, 1)
+    [found] = validation.cross_validate(first_fold, [NearestNeighbours(1)], ["accuracy"])
+    assert found["accuracy"].values == [(labels[~held_out][nearest] == labels[held_out]).mean()]
+
+
 def test_random_settings_stay_in_range_and_begin_cheaply():
     space = {
         "rounds": Range(100, 1000, costly=True),
