@@ -20,6 +20,7 @@ from ebbline.learning.steps import FittedStep, Step
 from ebbline.operators.missing import nan_to_null
 from ebbline.operators.quantiles import group_stats
 from ebbline.operators.reshape import wide_to_long
+from ebbline.operators.selection import rewrite_columns
 from ebbline.session import map_concurrently
 
 # Categories become part of the model. More than this many call for topic or frequency encoding.
@@ -45,9 +46,8 @@ class SinglePrecision(ColumnEncoder):
     columns: Sequence[str]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns(
-            {name: F.expr(f"double(float({quoted(name)}))") for name in self.columns}
-        )
+        rounded = {name: f"double(float({quoted(name)}))" for name in self.columns}
+        return rewrite_columns(dataset, rounded)
 
 
 @dataclass(eq=False)
@@ -57,10 +57,17 @@ class ImputeModel(ColumnEncoder):
     fills: dict[str, Any]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        filled = {
-            name: F.coalesce(F.expr(quoted(name)), F.lit(fill)) for name, fill in self.fills.items()
+        doubles = {
+            name: f"coalesce(nanvl(double({quoted(name)}), NULL), double('{fill!r}'))"
+            for name, fill in self.fills.items()
+            if isinstance(fill, float)
+        }
+        others = {
+            name: F.coalesce(as_column(name), F.lit(fill))
+            for name, fill in self.fills.items()
+            if name not in doubles
         }
-        return nan_to_null(dataset, list(self.fills)).withColumns(filled)
+        return nan_to_null(rewrite_columns(dataset, doubles), list(others)).withColumns(others)
 
 
 @dataclass(eq=False)
@@ -94,12 +101,11 @@ class StandardizeModel(ColumnEncoder):
     scales: dict[str, float]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        def standardized(name: str) -> Column:
-            if not self.scales[name]:
-                return F.lit(0.0)
-            return F.expr(f"({quoted(name)} - {self.means[name]!r}D) / {self.scales[name]!r}D")
-
-        return dataset.withColumns({name: standardized(name) for name in self.scales})
+        scaled = {
+            name: f"({quoted(name)} - {self.means[name]!r}D) / {scale!r}D" if scale else "0D"
+            for name, scale in self.scales.items()
+        }
+        return rewrite_columns(dataset, scaled)
 
 
 @dataclass(eq=False)

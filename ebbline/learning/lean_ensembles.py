@@ -1,0 +1,51 @@
+"""MLlib's forests and boosters, without a Python object for each of their trees.
+
+PySpark reads every attribute of a new model that is not a plain property, to find its parameters.
+That includes the cached list `trees`, whose wrapping takes about 80 calls into the JVM per tree and
+holds up all other threads. These subclasses change nothing but to make it a plain property.
+"""
+
+from py4j.java_gateway import JavaObject
+from pyspark.ml import Model, classification, regression
+
+
+class _TreesOnDemand:
+    @property
+    def trees(self) -> list[Model]:
+        return super().trees
+
+
+class _ForestClassificationModel(_TreesOnDemand, classification.RandomForestClassificationModel):
+    pass
+
+
+class _ForestRegressionModel(_TreesOnDemand, regression.RandomForestRegressionModel):
+    pass
+
+
+class _GBTClassificationModel(_TreesOnDemand, classification.GBTClassificationModel):
+    pass
+
+
+class _GBTRegressionModel(_TreesOnDemand, regression.GBTRegressionModel):
+    pass
+
+
+class RandomForestClassifier(classification.RandomForestClassifier):
+    def _create_model(self, java_model: JavaObject) -> Model:
+        return _ForestClassificationModel(java_model)
+
+
+class RandomForestRegressor(regression.RandomForestRegressor):
+    def _create_model(self, java_model: JavaObject) -> Model:
+        return _ForestRegressionModel(java_model)
+
+
+class GBTClassifier(classification.GBTClassifier):
+    def _create_model(self, java_model: JavaObject) -> Model:
+        return _GBTClassificationModel(java_model)
+
+
+class GBTRegressor(regression.GBTRegressor):
+    def _create_model(self, java_model: JavaObject) -> Model:
+        return _GBTRegressionModel(java_model)

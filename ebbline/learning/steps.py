@@ -100,7 +100,11 @@ class _StepReader(MLReader):
 
 
 def _class_name(value: object) -> str:
-    return f"{type(value).__module__}.{type(value).__name__}"
+    """The class that loads a saved value: a step's own, or else the MLlib class behind it."""
+    kind = type(value)
+    if not isinstance(value, FittedStep):
+        kind = next(base for base in kind.__mro__ if base.__module__.startswith("pyspark.ml."))
+    return f"{kind.__module__}.{kind.__name__}"
 
 
 def _model_class(name: str) -> type:

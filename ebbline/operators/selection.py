@@ -66,6 +66,16 @@ def align_schema(df: DataFrame, schema: StructType | str, fill: float | None = 0
     )
 
 
+def rewrite_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Replace columns in place by SQL expressions.
+
+    For dozens of columns this takes a small part of the calls into the JVM that `withColumns` does.
+    """
+    return df.selectExpr(
+        *(f"{expressions.get(name, quoted(name))} AS {quoted(name)}" for name in df.columns)
+    )
+
+
 def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add new `columns` so that a later filter on them does not compute them again.
 

@@ -60,6 +60,12 @@ def test_a_cut_tree_predicts_like_one_grown_to_that_depth(rows, family, settings
     )
 
 
+def test_a_forest_wraps_its_trees_only_when_asked(rows):
+    forest = learners.forest_classifier(trees=3, depth=1).fit(rows)
+    assert "trees" not in vars(forest)
+    assert [tree.depth <= 1 for tree in forest.trees] == [True] * 3
+
+
 def test_a_grid_search_marks_the_earliest_best_setting(rows):
     trials = search.search(
         validation.fold_splits(rows, 3),
