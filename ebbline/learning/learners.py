@@ -12,7 +12,8 @@ from pyspark.ml.classification import (
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.util import HasTrainingSummary
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -124,7 +125,7 @@ def with_scores(rows: DataFrame, models: Sequence[Model], name: str = "scores")
     kept = rows.columns
     parts = [f"_{name}_{position}" for position in range(len(models))]
     for part, model in zip(parts, models):
-        rows = model.transform(rows)
+        rows = _without_summary(model, rows.sparkSession).transform(rows)
         output = "probability" if "probability" in rows.columns else "prediction"
         score, data_type = F.expr(output), rows.schema[output].dataType
         if isinstance(data_type, VectorUDT):
@@ -136,6 +137,19 @@ def with_scores(rows: DataFrame, models: Sequence[Model], name: str = "scores")
     return rows.select(*kept, F.concat(*parts).alias(name))
 
 
+def _without_summary(model: Model, spark: SparkSession) -> Model:
+    """The model, or a copy without its training summary.
+
+    A summary refers to the session and would travel to every task with the model. That fails in
+    Spark 4.1 once any code in the session has used an `Observation`.
+    """
+    if not (isinstance(model, HasTrainingSummary) and model.hasSummary):
+        return model
+    bare = model.copy()
+    bare._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    return bare
+
+
 def _forest(
     trees: int, depth: int, min_leaf: int, split_features: str, seed: int
 ) -> dict[str, object]:

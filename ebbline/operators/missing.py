@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -52,16 +52,7 @@ def coerce_missing(
     return df.withColumns({name: convert(name) for name in columns})
 
 
-def drop_incomplete(
-    df: DataFrame, subset: Sequence[str] | None = None, counter: Observation | None = None
-) -> DataFrame:
-    """Drop the rows with a null or NaN in `subset`, or in any column.
-
-    Once the result has been computed, `counter.get["dropped"]` says how many rows that were; the
-    count takes no pass of its own.
-    """
-    checked = nan_to_null(df, subset)
+def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
+    """Drop the rows with a null or NaN in `subset`, or in any column."""
     complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in subset or df.columns)
-    if counter is not None:
-        checked = checked.observe(counter, F.expr(f"count_if(NOT ({complete})) AS dropped"))
-    return checked.where(complete)
+    return nan_to_null(df, subset).where(complete)

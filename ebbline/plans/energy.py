@@ -3,12 +3,12 @@
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.dates import utc_date
 from ebbline.operators.series import align_series, resample_mean
-from ebbline.sources.meters import parse_power_lines, parse_weather_lines
+from ebbline.sources.meters import parse_power_lines, parse_weather_lines, power_data_lines
 from ebbline.sources.tables import read_table, write_table
 from ebbline.workspace import scratch_path
 
@@ -19,9 +19,8 @@ HEATING_SEASON = (dt.date(2007, 1, 1), dt.date(2007, 4, 30))
 
 def store_readings(lines: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Parse meter lines into the table at `path`; also gives the number of incomplete lines."""
-    counter = Observation()
-    readings = write_table(parse_power_lines(lines, counter), path)
-    return readings, counter.get["dropped"]
+    readings = write_table(parse_power_lines(lines), path)
+    return readings, power_data_lines(lines).count() - readings.count()
 
 
 def power_beside_temperature(

@@ -1,6 +1,6 @@
 """Household power meter files and weather station files."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.dates import parse_date, parse_timestamp
@@ -28,11 +28,15 @@ def read_power_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path).select("line_id", meter.alias("meter_id"), "line")
 
 
-def parse_power_lines(lines: DataFrame, counter: Observation | None = None) -> DataFrame:
+def power_data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that should each hold a reading: all but headers and blank ones."""
+    return lines.where(~F.col("line").rlike(HEADER_OR_BLANK_PATTERN))
+
+
+def parse_power_lines(lines: DataFrame) -> DataFrame:
     """The readings in 'date;time;kilowatts;...' lines, of a table or a stream.
 
-    Lines whose first three fields are not all valid give no row. `counter` receives their number
-    as `dropped`; headers and blank lines are no lost readings and are not counted.
+    Lines whose first three fields are not all valid give no row.
     """
     fields = F.split("line", ";", 4)
     date, time, power = (F.trim(F.get(fields, position)) for position in range(3))
@@ -40,8 +44,7 @@ def parse_power_lines(lines: DataFrame, counter: Observation | None = None) -> D
         "reading_ts": parse_timestamp([date, time], READING_TIME_LAYOUT),
         "global_active_power": parse_number(power),
     }
-    data_lines = lines.where(~F.col("line").rlike(HEADER_OR_BLANK_PATTERN))
-    readings = drop_incomplete(with_costly_columns(data_lines, parsed), list(parsed), counter)
+    readings = drop_incomplete(with_costly_columns(lines, parsed), list(parsed))
     return readings.select("line_id", "meter_id", *parsed)
 
 

@@ -2,6 +2,8 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from ebbline.learning import learners, search, validation
 from ebbline.learning.encoding import ColumnPipeline, Route, Standardize
@@ -66,6 +68,14 @@ def test_a_forest_wraps_its_trees_only_when_asked(rows):
     assert [tree.depth <= 1 for tree in forest.trees] == [True] * 3
 
 
+def test_models_still_score_after_the_session_has_used_an_observation(rows):
+    rows.observe(Observation(), F.count("*")).count()
+    kinds = learners.forest_classifier(2, 2), learners.Logistic(), learners.linear_regression()
+    models = [learner.fit(rows) for learner in kinds]
+    assert len(learners.with_scores(rows, models).first().scores) == 3
+    assert all(model.hasSummary for model in models)
+
+
 def test_a_grid_search_marks_the_earliest_best_setting(rows):
     trials = search.search(
         validation.fold_splits(rows, 3),

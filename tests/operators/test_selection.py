@@ -2,7 +2,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import Observation
 from pyspark.sql.types import NumericType
 
 from ebbline.operators import missing, selection
@@ -84,7 +83,6 @@ def test_masking_keeps_the_rows(table):
     assert rows_of(masked, "id", "size") == [(1, None), (2, None), (3, 3.5), (4, None)]
 
 
-def test_incomplete_rows_are_dropped_and_counted(table):
-    counter = Observation()
-    assert rows_of(missing.drop_incomplete(table, counter=counter), "id") == [(1,)]
-    assert counter.get["dropped"] == 3
+def test_rows_with_null_or_nan_are_dropped(table):
+    assert rows_of(missing.drop_incomplete(table), "id") == [(1,)]
+    assert rows_of(missing.drop_incomplete(table, ["size"]), "id") == [(1,), (3,)]
