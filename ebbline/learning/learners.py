@@ -6,34 +6,31 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
+    GBTClassifier,
     LogisticRegression,
     LogisticRegressionModel,
+    RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
+from pyspark.ml.regression import (
+    DecisionTreeRegressor,
+    GBTRegressor,
+    LinearRegression,
+    RandomForestRegressor,
+)
 from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ebbline.functions.draws import DEFAULT_SEED
-from ebbline.learning.lean_ensembles import (
-    GBTClassifier,
-    GBTRegressor,
-    RandomForestClassifier,
-    RandomForestRegressor,
-)
 from ebbline.learning.steps import Step
+from ebbline.workspace import scratch_path
 
 # A depth of 0 means unlimited, which for MLlib is this.
 MAX_DEPTH = 30
 
-# A model is sent to every task, so it must not grow with the data. A leaf therefore holds at
-# least one in so many training rows.
-MAX_TREE_LEAVES = 65_536
-MAX_FOREST_TREE_LEAVES = 256
-
 _MODEL_OUTPUTS = ("rawPrediction", "probability", "prediction")
 
 
@@ -58,12 +55,12 @@ def linear_regression() -> Estimator:
 
 def tree_classifier(depth: int = 0, criterion: str = "gini", seed: int = DEFAULT_SEED) -> Estimator:
     """A 'gini' or 'entropy' tree. Call `setLeafCol` on its model to get each row's leaf."""
-    return DecisionTreeClassifier(impurity=criterion, **_tree(depth, 1, MAX_TREE_LEAVES, seed))
+    return DecisionTreeClassifier(impurity=criterion, **_tree(depth, 1, seed))
 
 
 def tree_regressor(depth: int = 0, seed: int = DEFAULT_SEED) -> Estimator:
     """A tree that lowers the squared error."""
-    return DecisionTreeRegressor(**_tree(depth, 1, MAX_TREE_LEAVES, seed))
+    return DecisionTreeRegressor(**_tree(depth, 1, seed))
 
 
 def forest_classifier(
@@ -80,11 +77,11 @@ def forest_classifier(
 def forest_regressor(
     trees: int = 100,
     depth: int = 0,
-    min_leaf: int = 5,
-    split_features: str = "onethird",
+    min_leaf: int = 1,
+    split_features: str = "all",
     seed: int = DEFAULT_SEED,
 ) -> Estimator:
-    """A regression forest, by default with the leaf size and feature share that Breiman advises."""
+    """A regression forest, by default of fully grown trees whose splits try every feature."""
     return RandomForestRegressor(**_forest(trees, depth, min_leaf, split_features, seed))
 
 
@@ -113,7 +110,7 @@ def boosting(
         "stepSize": rate,
         "subsamplingRate": row_share,
         "featureSubsetStrategy": str(float(column_share)),
-        **_tree(depth, min_leaf, MAX_TREE_LEAVES, seed),
+        **_tree(depth, min_leaf, seed),
     }
 
 
@@ -138,16 +135,16 @@ def with_scores(rows: DataFrame, models: Sequence[Model], name: str = "scores")
 
 
 def _without_summary(model: Model, spark: SparkSession) -> Model:
-    """The model, or a copy without its training summary.
+    """The model, or a saved and reloaded copy if it has a training summary, which saving drops.
 
     A summary refers to the session and would travel to every task with the model. That fails in
     Spark 4.1 once any code in the session has used an `Observation`.
     """
     if not (isinstance(model, HasTrainingSummary) and model.hasSummary):
         return model
-    bare = model.copy()
-    bare._java_obj.setSummary(spark._jvm.scala.Option.empty())
-    return bare
+    path = scratch_path(spark, "model")
+    model.save(path)
+    return type(model).load(path)
 
 
 def _forest(
@@ -158,14 +155,13 @@ def _forest(
         "featureSubsetStrategy": split_features,
         # Otherwise every pass ships all trees grown so far and walks each row down them again.
         "cacheNodeIds": True,
-        **_tree(depth, min_leaf, MAX_FOREST_TREE_LEAVES, seed),
+        **_tree(depth, min_leaf, seed),
     }
 
 
-def _tree(depth: int, min_leaf: int, max_leaves: int, seed: int) -> dict[str, object]:
+def _tree(depth: int, min_leaf: int, seed: int) -> dict[str, object]:
     return {
         "maxDepth": min(depth or MAX_DEPTH, MAX_DEPTH),
         "minInstancesPerNode": min_leaf,
-        "minWeightFractionPerNode": 1 / max_leaves,
         "seed": seed,
     }

@@ -5,52 +5,42 @@ import math
 import random
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.draws import DEFAULT_SEED
 from ebbline.functions.vectors import entries
-from ebbline.learning.learners import forest_regressor, tree_classifier, tree_regressor, with_scores
-from ebbline.learning.tree_cuts import TreeCuts
+from ebbline.learning.learners import MAX_DEPTH, forest_regressor, with_scores
 from ebbline.learning.validation import (
     LOWER_IS_BETTER,
     FoldScores,
     Split,
     cross_validate,
     fit_on_splits,
+    fold_scores,
+    score_candidates,
 )
-from ebbline.session import run_concurrently
 
 Settings = dict[str, Any]
 Family = Callable[..., Estimator]
 
-# The trial from which a costly setting is drawn from its whole range.
-FULL_RANGE_TRIAL = 15
-
-_CUTTABLE_FAMILIES = (tree_classifier, tree_regressor, forest_regressor)
+# MLlib adds a partition's number to the seed, so seeds that must differ lie far apart.
+_SEED_STEP = 1_000_003
 
 
 @dataclass(frozen=True)
 class Range:
-    """Numbers from `low` to `high`, both included; whole numbers if both ends are.
-
-    A `costly` setting makes a fit slower as it grows. Early trials draw it from the low end only,
-    so that a small budget is spent on fits that finish soon.
-    """
+    """Numbers from `low` to `high`, both included; whole numbers if both ends are."""
 
     low: float
     high: float
     log: bool = False
-    costly: bool = False
 
-    def draw(self, generator: random.Random, trial: int) -> float:
+    def draw(self, generator: random.Random) -> float:
         share = generator.random()
-        if self.costly:
-            share *= min((trial + 1) / FULL_RANGE_TRIAL, 1) ** 2
         if self.log:
             return self.low * (self.high / self.low) ** share
         if isinstance(self.low, int) and isinstance(self.high, int):
@@ -78,24 +68,46 @@ def random_settings(space: Space, trials: int, seed: int | str = DEFAULT_SEED) -
     """`trials` repeatable draws from ranges and lists of choices."""
     generator = random.Random(seed)
 
-    def draw(values: Range | Sequence, trial: int) -> Any:
-        if isinstance(values, Range):
-            return values.draw(generator, trial)
-        return generator.choice(values)
+    def draw(values: Range | Sequence) -> Any:
+        return values.draw(generator) if isinstance(values, Range) else generator.choice(values)
 
-    return [{name: draw(space[name], trial) for name in space} for trial in range(trials)]
+    return [{name: draw(values) for name, values in space.items()} for _ in range(trials)]
 
 
 def search(
     splits: Sequence[Split], family: Family, candidates: Sequence[Settings], metric: str
 ) -> list[Trial]:
     """Try `family(**settings)` for each candidate of a `grid` or of `random_settings`."""
-    # A cut classification tree gives classes, not chances, so it cannot serve the ROC area.
-    learners = _learners(family, candidates, share_fits=metric != "auc")
-    scores = [found[metric] for found in cross_validate(splits, learners, [metric])]
-    means = [found.mean for found in scores]
-    best = means.index(min(means) if metric in LOWER_IS_BETTER else max(means))
-    return [Trial(settings, scores[i], i == best) for i, settings in enumerate(candidates)]
+    learners = [family(**settings) for settings in candidates]
+    return _trials(candidates, cross_validate(splits, learners, [metric]), metric)
+
+
+def search_forest_sizes(
+    splits: Sequence[Split], trees: Sequence[int], depths: Sequence[int], metric: str
+) -> list[Trial]:
+    """`search` over the `grid` of a regression forest's tree counts and depths, with shared fits.
+
+    A forest is the mean of independent trees. So each depth is fitted once, in equal parts with
+    different seeds, and a smaller forest is the mean of the first parts.
+    """
+    part_trees = math.gcd(*trees)
+    parts = max(trees) // part_trees
+    limits = sorted({min(depth or MAX_DEPTH, MAX_DEPTH) for depth in depths}, reverse=True)
+    learners = [
+        forest_regressor(part_trees, limit, seed=DEFAULT_SEED + part * _SEED_STEP)
+        for limit in limits
+        for part in range(parts)
+    ]
+
+    def mean_of_parts(trees: int, depth: int) -> Column:
+        first = parts * limits.index(min(depth or MAX_DEPTH, MAX_DEPTH))
+        belongs = F.col("candidate").between(first, first + trees // part_trees - 1)
+        return F.avg(F.when(belongs, F.col("score")))
+
+    sizes = grid(trees=trees, depth=depths)
+    by_row = score_candidates(splits, learners).groupBy("row_id", "fold", "label")
+    scored = by_row.agg(F.array(*(mean_of_parts(**size) for size in sizes)).alias("scores"))
+    return _trials(sizes, fold_scores(scored, [metric]), metric)
 
 
 def search_and_refit(
@@ -105,17 +117,9 @@ def search_and_refit(
     candidates: Sequence[Settings],
     metric: str,
 ) -> tuple[list[Trial], Model]:
-    """A `search`, and the model of its best settings on the encoded `rows`.
-
-    If all candidates are cuts of one model, that one is refitted while the search is running.
-    """
-    largest, *others = _learners(family, candidates, share_fits=metric != "auc")
-    run_search = partial(search, splits, family, candidates, metric)
-    if others or not isinstance(largest, TreeCuts):
-        trials = run_search()
-        return trials, family(**best_trial(trials).settings).fit(rows)
-    trials, refitted = run_concurrently(rows.sparkSession, run_search, partial(largest.fit, rows))
-    return trials, refitted.single(trials.index(best_trial(trials)))
+    """A `search`, and the model of its best settings on the encoded `rows`."""
+    trials = search(splits, family, candidates, metric)
+    return trials, family(**best_trial(trials).settings).fit(rows)
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
@@ -125,7 +129,7 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
 
 def validation_curve(split: Split, family: Family, setting: str, values: Sequence) -> DataFrame:
     """The `score` of every row of both sides under each value of one setting."""
-    [models] = fit_on_splits([split], _learners(family, grid(**{setting: values}), share_fits=True))
+    [models] = fit_on_splits([split], [family(**{setting: value}) for value in values])
     rows = split.train.selectExpr("features", "label", "'train' AS side").unionByName(
         split.held_out.selectExpr("features", "label", "'test' AS side")
     )
@@ -133,24 +137,9 @@ def validation_curve(split: Split, family: Family, setting: str, values: Sequenc
     return scored.withColumn(setting, F.get(F.lit(list(values)), "i")).drop("i")
 
 
-def _learners(family: Family, candidates: Sequence[Settings], share_fits: bool) -> list[Estimator]:
-    """Learners whose scores, laid end to end, are those of the candidates.
-
-    Neighbouring tree candidates that differ only in size share the fit of the largest.
-    """
-    if not (share_fits and family in _CUTTABLE_FAMILIES):
-        return [family(**settings) for settings in candidates]
-
-    def other_settings(settings: Settings) -> Settings:
-        return {name: value for name, value in settings.items() if name not in ("trees", "depth")}
-
-    learners: list[Estimator] = []
-    for shared, group in itertools.groupby(candidates, other_settings):
-        members = [family(**settings) for settings in group]
-        is_forest = members[0].hasParam("numTrees")
-        cuts = [(one.getNumTrees() if is_forest else 1, one.getMaxDepth()) for one in members]
-        size = {"depth": max(depth for _, depth in cuts)}
-        if is_forest:
-            size["trees"] = max(trees for trees, _ in cuts)
-        learners.append(TreeCuts(family(**shared, **size), cuts))
-    return learners
+def _trials(
+    candidates: Sequence[Settings], scores: Sequence[Mapping[str, FoldScores]], metric: str
+) -> list[Trial]:
+    means = [found[metric].mean for found in scores]
+    best = means.index(min(means) if metric in LOWER_IS_BETTER else max(means))
+    return [Trial(settings, scores[i][metric], i == best) for i, settings in enumerate(candidates)]

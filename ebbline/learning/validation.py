@@ -1,7 +1,7 @@
 """Cross-validation in which encoders, like models, never see the rows that they are tested on.
 
-A fold is encoded once and then serves every candidate. All candidates score its held-out rows in
-one pass, and one aggregation yields a metric for all folds and candidates.
+A fold is encoded once and then serves every candidate, and one aggregation yields a metric for all
+folds and candidates.
 """
 
 import itertools
@@ -14,14 +14,16 @@ from functools import partial, reduce
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ebbline.learning.learners import with_scores
 from ebbline.learning.metrics import classification_metrics, regression_metrics, roc_auc
 from ebbline.operators.sampling import in_fixed_layout
 from ebbline.session import map_concurrently, run_concurrently
-from ebbline.workspace import checkpoint, materialize
+from ebbline.workspace import checkpoint, materialize, scratch_path
 
-ROWS_PER_TASK = 50_000
+# A pass of a tree learner does hundreds of updates per row, so tasks of this size already pay.
+ROWS_PER_TASK = 12_000
 
 LOWER_IS_BETTER = frozenset({"mse", "rmse"})
 
@@ -127,9 +129,36 @@ def out_of_fold_predict(splits: Sequence[Split], learners: Sequence[Estimator])
     return score_held_out(splits, fit_on_splits(splits, learners))
 
 
+def score_candidates(splits: Sequence[Split], learners: Sequence[Estimator]) -> DataFrame:
+    """The `row_id`, `fold`, `label` and `score` of every held-out row under each `candidate`.
+
+    A model scores as soon as it is fitted and is then let go, so memory holds only the models that
+    are being fitted, however many there are in all.
+    """
+
+    def fit_and_score(split: Split, candidate: int) -> tuple[str, StructType]:
+        scored = with_scores(split.held_out, [learners[candidate].fit(split.train)])
+        narrow = scored.selectExpr(
+            "row_id", "fold", "label", f"{candidate} AS candidate", "scores[0] AS score"
+        )
+        path = scratch_path(spark, "scores")
+        narrow.write.parquet(path)
+        return path, narrow.schema
+
+    spark = _session(splits)
+    jobs = [partial(fit_and_score, split, n) for n in range(len(learners)) for split in splits]
+    paths, schemas = zip(*run_concurrently(spark, *jobs))
+    return spark.read.schema(schemas[0]).parquet(*paths)
+
+
 def fold_scores(scored: DataFrame, metrics: Sequence[str]) -> list[dict[str, FoldScores]]:
     """For each entry of the rows' `scores`, each metric by `fold`. Scores from 0.5 predict 1."""
     long = scored.select("fold", "label", F.posexplode("scores").alias("candidate", "score"))
+    return candidate_scores(long, metrics)
+
+
+def candidate_scores(long: DataFrame, metrics: Sequence[str]) -> list[dict[str, FoldScores]]:
+    """`fold_scores` of rows that each have one `score`, of a numbered `candidate`."""
     results = defaultdict(lambda: {metric: FoldScores([]) for metric in metrics})
     for measure, offered in _METRICS_OF.items():
         wanted = offered.intersection(metrics)
@@ -148,7 +177,7 @@ def cross_validate(
     unknown = set(metrics).difference(*_METRICS_OF.values())
     if unknown:
         raise ValueError(f"Unknown metric(s): {', '.join(sorted(unknown))}.")
-    return fold_scores(out_of_fold_predict(splits, learners), metrics)
+    return candidate_scores(score_candidates(splits, learners), metrics)
 
 
 def compare_models(

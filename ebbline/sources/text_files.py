@@ -21,6 +21,8 @@ def read_delimited(
     comment: str | None = None,
     index: str | None = None,
     limit: int | None = None,
+    multi_line: bool = False,
+    ragged: bool = False,
 ) -> DataFrame:
     """Read files with a header line.
 
@@ -28,8 +30,15 @@ def read_delimited(
     first column, whose header exports often leave empty. `schema` picks columns by name and gives
     their types; without it every column is text. Null markers and values that do not fit their
     type become null. `limit` reads only that many rows, for a first look at a large file.
+
+    Quoted fields may hold line breaks only with `multi_line`, which gives each file to one task. A
+    record with too few or too many fields, as a line break otherwise causes, fails the read. With
+    `ragged` it is padded with nulls or cut instead.
     """
-    table = spark.read.csv(path, sep=sep, header=True, comment=comment, escape='"')
+    # Spark counts a record's fields only if it parses them all.
+    checks = {} if ragged else {"mode": "FAILFAST", "columnPruning": "false"}
+    reader = spark.read.options(multiLine=multi_line, **checks)
+    table = reader.csv(path, sep=sep, header=True, comment=comment, escape='"')
     names = ["_".join(name.replace("-", " ").lower().split()) for name in table.columns]
     table = table.toDF(index or names[0], *names[1:])
     fields = table.schema if schema is None else StructType.fromDDL(schema)

@@ -2,6 +2,7 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -9,9 +10,9 @@ from ebbline.learning import learners, search, validation
 from ebbline.learning.encoding import ColumnPipeline, Route, Standardize
 from ebbline.learning.ensembles import VotingEnsemble
 from ebbline.learning.knn import NearestNeighbours
+from ebbline.learning.logistic import LogisticCV
 from ebbline.learning.rules import RuleTree
 from ebbline.learning.search import Range
-from ebbline.learning.tree_cuts import TreeCuts
 from ebbline.sources.tables import small_table
 from tests.support import rows_of
 
@@ -44,28 +45,30 @@ def test_the_baseline_ignores_its_own_fold_and_prefers_zero(spark):
     assert set(rows_of(validation.majority_baseline(table), "fold", "baseline")) == {(0, 0), (1, 1)}
 
 
-@pytest.mark.parametrize(
-    ("family", "settings"),
-    [
-        (learners.tree_classifier, {"criterion": "entropy"}),
-        (learners.tree_regressor, {}),
-        (learners.forest_regressor, {"trees": 4, "split_features": "all"}),
-    ],
-)
-def test_a_cut_tree_predicts_like_one_grown_to_that_depth(rows, family, settings):
-    trees = settings.get("trees", 1)
-    cut = TreeCuts(family(depth=6, **settings), [(trees, 2), (trees, 6)]).fit(rows).transform(rows)
-    grown = [family(depth=depth, **settings).fit(rows).transform(rows) for depth in (2, 6)]
-    expected = [[value for _, value in rows_of(one, "id", "prediction")] for one in grown]
-    np.testing.assert_allclose(
-        [values for _, values in rows_of(cut, "id", "prediction")], np.transpose(expected)
-    )
+def test_only_the_settings_bound_the_size_of_a_tree(spark):
+    inputs = array_to_vector(F.array(*(F.rand(seed) for seed in range(4))))
+    noise = spark.range(20_000).select(inputs.alias("features"), F.rand(9).alias("label"))
+    fine, coarse = (learners.forest_regressor(1, min_leaf=n).fit(noise) for n in (1, 10))
+    assert fine.totalNumNodes > 4 * coarse.totalNumNodes > 4 * 2 * 256
+
+
+def test_forests_from_shared_parts_score_like_forests_fitted_whole(rows):
+    splits = validation.fold_splits(rows, 2)
+    shared = search.search_forest_sizes(splits, [4, 12], [2, 0, 30], "rmse")
+    whole = search.search(splits, learners.forest_regressor, [t.settings for t in shared], "rmse")
+    errors, expected = ([trial.scores.mean for trial in trials] for trials in (shared, whole))
+    assert errors[:3] == pytest.approx(expected[:3])
+    assert errors[3:] == pytest.approx(expected[3:], rel=0.05)
+    assert errors[4] == errors[5] < errors[1]
 
 
-def test_a_forest_wraps_its_trees_only_when_asked(rows):
-    forest = learners.forest_classifier(trees=3, depth=1).fit(rows)
-    assert "trees" not in vars(forest)
-    assert [tree.depth <= 1 for tree in forest.trees] == [True] * 3
+def test_nested_validation_tunes_without_the_outer_fold(rows):
+    tuner = LogisticCV((1e-6, 1.0), folds=2)
+    [model], outer = validation.nested_cv(validation.fold_splits(rows, 1), tuner, "accuracy")
+    flipped = rows.withColumn("label", F.expr("IF(fold = 0, 1 - label, label)"))
+    [same], mirrored = validation.nested_cv(validation.fold_splits(flipped, 1), tuner, "accuracy")
+    assert (model.c, model.accuracies) == (1.0, same.accuracies)
+    assert 0.7 < outer.mean == pytest.approx(1 - mirrored.mean)
 
 
 def test_models_still_score_after_the_session_has_used_an_observation(rows):
@@ -95,16 +98,17 @@ def test_the_neighbour_vote_is_validated_like_any_learner(rows, planted):
     assert found["accuracy"].values == [(labels[~held_out][nearest] == labels[held_out]).mean()]
 
 
-def test_random_settings_stay_in_range_and_begin_cheaply():
+def test_random_settings_cover_their_ranges_from_the_first_trial():
     space = {
-        "rounds": Range(100, 1000, costly=True),
+        "rounds": Range(100, 1000),
         "c": Range(0.01, 10.0, log=True),
         "depth": Range(1, 3),
         "kind": "ab",
     }
-    drawn = search.random_settings(space, 300)
-    assert drawn == search.random_settings(space, 300)
-    assert drawn[0]["rounds"] < 110 < 950 < max(settings["rounds"] for settings in drawn) <= 1000
+    assert search.random_settings(space, 300) == search.random_settings(space, 300)
+    drawn = [search.random_settings(space, 1, seed)[0] for seed in range(300)]
+    low, middle, high = np.quantile([settings["rounds"] for settings in drawn], [0, 0.5, 1])
+    assert 100 <= low < 150 and 450 < middle < 650 and 950 < high <= 1000
     assert {(settings["depth"], settings["kind"]) for settings in drawn} == set(
         itertools.product([1, 2, 3], "ab")
     )

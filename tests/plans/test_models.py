@@ -1,5 +1,7 @@
 """The plans that SQL cannot state, against NumPy or by their accuracy on held-out rows."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -32,6 +34,11 @@ def people(data_dir):
     return table.assign(label=table.income_class.str.contains(">").astype(int))
 
 
+@pytest.fixture(scope="module")
+def majority(people):
+    return people.label.value_counts(normalize=True).max()
+
+
 @pytest.fixture(scope="module")
 def passenger_spread(data_dir):
     return pd.read_parquet(table_path(data_dir, "flights")).log_pax.std()
@@ -162,3 +169,48 @@ def test_bagged_profiles_tell_churners_apart(spark, data_dir):
     test = churn_models.churn_bagged_logistic(spark, data_dir).where("side = 'test'").toPandas()
     left, stayed = (test[test.target == label].probability.to_numpy() for label in (1, 0))
     assert (left[:, None] > stayed).mean() > 0.7
+
+
+def test_every_model_family_beats_the_majority_under_either_encoding(spark, data_dir, majority):
+    compared = census_models.census_encoding_comparison(spark, data_dir, trees=5, rounds=3)
+    means = compared.toPandas().mean_accuracy
+    assert len(means) == 6
+    assert means.min() > majority and means.max() > majority + 0.04
+
+
+def test_the_boosting_search_starts_from_the_default_rate(spark, data_dir, majority):
+    trials = census_models.census_boosting_search(spark, data_dir, trials=2, rounds=3).toPandas()
+    assert trials.learning_rate[0] == 0.1 and trials.learning_rate.between(0.01, 0.5).all()
+    assert trials[trials.is_best].mean_accuracy.item() == trials.mean_accuracy.max() > majority
+
+
+def test_only_the_winning_trees_are_tested(spark, data_dir, majority):
+    trials = census_models.census_tree_search(spark, data_dir).toPandas()
+    assert trials.groupby("search").is_best.sum().tolist() == [1, 1]
+    assert np.array_equal(trials.test_accuracy.notna(), trials.is_best)
+    assert trials[trials.search == "grid"].mean_accuracy.max() > majority + 0.03
+
+
+def test_each_outer_fold_tests_the_penalty_that_won_inside_it(spark, data_dir, majority):
+    tried = census_models.census_nested_validation(spark, data_dir).toPandas()
+    chosen = tried[tried.chosen].set_index("outer_fold")
+    assert chosen.inner_accuracy.equals(tried.groupby("outer_fold").inner_accuracy.max())
+    assert chosen.outer_accuracy.mean() > majority + 0.04
+
+
+def test_the_leaderboard_is_ordered_by_f1(spark, data_dir):
+    board = churn_models.churn_model_leaderboard(spark, data_dir, trees=10, rounds=5).toPandas()
+    assert board.sort_values("position").f1_mean.is_monotonic_decreasing
+    assert board.auc_mean.min() > 0.7
+
+
+def test_pruning_keeps_exactly_the_features_that_were_split_on(spark, data_dir):
+    found = churn_models.churn_feature_pruning(spark, data_dir, rounds=2, depth=2).toPandas()
+    assert len(found) == 40 and 0 < found.kept.sum() <= 6
+    assert found.importance[found.kept].sum() == pytest.approx(1)
+
+
+def test_the_parameter_search_reports_its_best_trial(spark, data_dir):
+    [found] = churn_models.churn_parameter_search(spark, data_dir, ["bagged_logistic"]).collect()
+    assert found.best_f1 == max(found.trial_f1) > 0
+    assert 10 <= json.loads(found.best_params)["bags"] <= 100

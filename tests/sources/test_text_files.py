@@ -4,6 +4,7 @@ import bz2
 import datetime as dt
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from ebbline.plans import cars, census, energy, flights, gdp, spending, staff
 from ebbline.sources import meters, text_files
@@ -147,3 +148,13 @@ def test_staff_files_join_on_their_unnamed_index(spark, write):
         (4, "Clerk", None),
         (5, "Chief", 90.5),
     ]
+
+
+def test_a_quoted_line_break_is_read_on_request_and_never_silently_split(spark, write):
+    path = write("t.csv", "a,b,c", '1,"two', 'lines",3')
+    assert rows_of(text_files.read_delimited(spark, path, multi_line=True)) == [
+        ("1", "two\nlines", "3")
+    ]
+    with pytest.raises(Py4JJavaError, match="MALFORMED"):
+        text_files.read_delimited(spark, path, "a int").collect()
+    assert text_files.read_delimited(spark, path, ragged=True).count() == 2
