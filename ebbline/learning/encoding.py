@@ -6,10 +6,13 @@ An encoder replaces its columns in place. `ColumnPipeline` then joins them into
 import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 from typing import Any, Literal
 
 from pyspark.ml import Pipeline
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -23,15 +26,12 @@ from ebbline.operators.reshape import wide_to_long
 from ebbline.operators.selection import rewrite_columns
 from ebbline.session import map_concurrently
 
-# Categories become part of the model. More than this many call for topic or frequency encoding.
-MAX_CATEGORIES = 20_000
-
 
 class ColumnEncoder(FittedStep):
     """A fitted step that rewrites some columns in place."""
 
     def output_names(self, column: str) -> list[str] | None:
-        """The names of the entries if the step turns `column` into an array, else None."""
+        """The names of the entries if the step turns `column` into several, else None."""
         return None
 
 
@@ -138,9 +138,29 @@ class OrdinalModel(ColumnEncoder):
     categories: dict[str, list[str]]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns(
-            {name: _code(name, known) for name, known in self.categories.items()}
-        )
+        indexed, index_of = self._indexed(dataset)
+        codes = {
+            name: f"int(IF({index} < {len(self.categories[name])}, {index}, -1))"
+            for name, index in index_of.items()
+        }
+        return rewrite_columns(indexed, codes).drop(*index_of.values())
+
+    def _indexed(self, dataset: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+        """The rows with a working column of positions for each input, and the names of those.
+
+        Positions come from a hash lookup. Null and unseen values get the one after the last.
+        """
+        for name, indexer in self._indexers.items():
+            dataset = indexer.transform(dataset.withColumn("_value", as_column(name).cast("string")))
+        index_of = {name: indexer.getOutputCol() for name, indexer in self._indexers.items()}
+        return dataset.drop("_value"), index_of
+
+    @cached_property
+    def _indexers(self) -> dict[str, StringIndexerModel]:
+        return {
+            name: StringIndexerModel.from_labels(known, "_value", f"_index_{number}", "keep")
+            for number, (name, known) in enumerate(self.categories.items())
+        }
 
 
 @dataclass(eq=False)
@@ -154,10 +174,8 @@ class OrdinalEncode(Step):
 
 
 @dataclass(eq=False)
-class OneHotModel(ColumnEncoder):
-    """Replaces a value by one 0/1 entry per category; null and unseen values switch none on."""
-
-    categories: dict[str, list[str]]
+class OneHotModel(OrdinalModel):
+    """Replaces a value by a sparse 0/1 vector over the categories; null and unseen ones by 0s."""
 
     def output_names(self, column: str) -> list[str] | None:
         if column not in self.categories:
@@ -165,24 +183,28 @@ class OneHotModel(ColumnEncoder):
         return [f"{column}={value}" for value in self.categories[column]]
 
     def with_hot_positions(self, dataset: DataFrame, first: int = 0) -> DataFrame:
-        """The sparse form: `hot_positions` lists the entries that are 1, numbered from `first`."""
+        """In place of the vectors, `hot_positions`: the entries that are 1, numbered from `first`."""
         starts = itertools.accumulate(map(len, self.categories.values()), initial=first)
         codes = map(quoted, self.categories)
         places = ", ".join(f"IF({code} < 0, -1, {code} + {at})" for code, at in zip(codes, starts))
-        coded = OrdinalModel(self.categories).transform(dataset)
+        coded = super()._transform(dataset)
         hot = F.expr(f"array_remove(array({places}), -1)")
         return coded.withColumn("hot_positions", hot).drop(*self.categories)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        def indicators(code: str, width: int) -> Column:
-            # A window onto a constant array whose only 1 is in the middle.
-            strip = f"concat(array_repeat(0D, {width}), array(1D), array_repeat(0D, {width}))"
-            return F.expr(f"slice({strip}, {width + 1} - {code}, {width})")
-
-        coded = OrdinalModel(self.categories).transform(dataset)
-        return coded.withColumns(
-            {name: indicators(quoted(name), len(known)) for name, known in self.categories.items()}
-        )
+        indexed, index_of = self._indexed(dataset)
+        hot_of = {name: f"{index_of[name]}_hot" for name, known in self.categories.items() if known}
+        if hot_of:
+            # The position that MLlib's encoder drops, the last, is that of null and unseen values.
+            inputs = [index_of[name] for name in hot_of]
+            for name in hot_of:
+                # Described by their number alone, since MLlib refuses the empty text as a name.
+                positions = {"type": "nominal", "num_vals": len(self.categories[name]) + 1}
+                indexed = indexed.withMetadata(index_of[name], {"ml_attr": positions})
+            encoder = OneHotEncoder(inputCols=inputs, outputCols=list(hot_of.values()))
+            indexed = encoder.fit(indexed).transform(indexed)
+        vectors = dict.fromkeys(self.categories, "array_repeat(0D, 0)") | hot_of
+        return rewrite_columns(indexed, vectors).drop(*index_of.values(), *hot_of.values())
 
 
 @dataclass(eq=False)
@@ -220,7 +242,7 @@ class ColumnPipelineModel(FittedStep):
         return next((names for names in named if names is not None), [column])
 
     def encode_columns(self, dataset: DataFrame) -> DataFrame:
-        """The rows with every input column encoded in place, as a number or an array."""
+        """The rows with every input column encoded in place, as a number, array or vector."""
         for step in self.steps:
             dataset = step.transform(dataset)
         return dataset
@@ -228,17 +250,29 @@ class ColumnPipelineModel(FittedStep):
     def to_array(self, dataset: DataFrame) -> DataFrame:
         """Like `transform`, with `features` as an array, which may hold nulls."""
         encoded = self.encode_columns(dataset)
-        arrays = {field.name for field in encoded.schema if isinstance(field.dataType, ArrayType)}
-        parts = (
-            quoted(name) if name in arrays else f"array(double({quoted(name)}))"
-            for name in self.columns
-        )
-        joined = F.expr(f"concat({', '.join(parts)})")
+        joined = _joined_array(encoded, self.columns)
         return encoded.withColumn("features", joined).drop(*self.columns)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        vectors = self.to_array(dataset).withColumn("features", array_to_vector("features"))
-        return vectors.withMetadata("features", {"ml_attr": {"num_attrs": len(self.slots())}})
+        """Each vector is sparse or dense, whichever is smaller."""
+        encoded = self.encode_columns(dataset)
+        parts = []
+        for is_vector, group in itertools.groupby(self.columns, partial(_is_vector, encoded)):
+            names = list(group)
+            if is_vector:
+                parts += [self._sized(as_column(name), [name]) for name in names]
+            else:
+                parts.append(self._sized(array_to_vector(_joined_array(encoded, names)), names))
+        inputs = {f"_part_{number}": part for number, part in enumerate(parts)}
+        assembler = VectorAssembler(inputCols=list(inputs), outputCol="_joined")
+        assembled = assembler.transform(encoded.withColumns(inputs).drop(*self.columns))
+        features = self._sized(F.col("_joined"), self.columns)
+        return assembled.withColumn("features", features).drop("_joined", *inputs)
+
+    def _sized(self, vector: Column, columns: Sequence[str]) -> Column:
+        """The vector of some columns, described by its size alone: trees take it as numbers."""
+        size = sum(len(self.output_names(column)) for column in columns)
+        return vector.alias("vector", metadata={"ml_attr": {"num_attrs": size}})
 
 
 @dataclass(eq=False)
@@ -268,15 +302,20 @@ def text_cells(dataset: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _categories(dataset: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    found = text_cells(dataset, columns).distinct().limit(MAX_CATEGORIES + 1).collect()
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(
-            f"{', '.join(columns)} have over {MAX_CATEGORIES} categories; encode them by topics."
-        )
+    """They are the model: a later learner has a coefficient or a split candidate for each."""
+    found = text_cells(dataset, columns).distinct().collect()
     return {name: sorted(value for column, value in found if column == name) for name in columns}
 
 
-def _code(column: str, categories: list[str]) -> Column:
-    known = F.lit(categories).cast("array<string>")
-    place = F.array_position(known, as_column(column).cast("string"))
-    return (F.coalesce(place, F.lit(0)) - 1).cast("int")
+def _is_vector(dataset: DataFrame, column: str) -> bool:
+    return isinstance(dataset.schema[column].dataType, VectorUDT)
+
+
+def _joined_array(dataset: DataFrame, columns: Sequence[str]) -> Column:
+    def as_array(name: str) -> Column:
+        if _is_vector(dataset, name):
+            return vector_to_array(as_column(name))
+        is_array = isinstance(dataset.schema[name].dataType, ArrayType)
+        return F.expr(quoted(name) if is_array else f"array(double({quoted(name)}))")
+
+    return F.concat(*map(as_array, columns))

@@ -2,7 +2,8 @@
 
 Bagging and cross-validation fit dozens of models that differ only in row weights, columns and
 penalty. Fitted one by one they would take thousands of passes. Here one pass sums the gradient and
-curvature of all of them, and Newton's method needs fewer than ten passes to converge.
+curvature of all of them, and Newton's method needs fewer than ten passes to converge. The curvature
+grows with the square of the inputs, so wide models reach the same optimum by MLlib's L-BFGS.
 """
 
 import math
@@ -11,17 +12,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.draws import DEFAULT_SEED
 from ebbline.learning.steps import FittedStep, Step
-from ebbline.operators.batches import as_matrix, sum_over_batches
+from ebbline.operators.batches import sum_over_batches
 from ebbline.operators.sampling import assign_folds
 from ebbline.workspace import checkpoint
 
 MAX_PASSES = 100
+MAX_NEWTON_INPUTS = 256
 # A model is done once a step promises to lower its loss by less than this share.
 TOLERANCE = 1e-9
 # The most numbers that one pass may collect; more models than that are fitted in turns.
@@ -43,9 +46,9 @@ class LogisticModel(FittedStep):
         matrix = np.array(self.coefficients)
 
         def probability(vectors: pa.Array) -> pa.Array:
-            return pa.array(_sigmoid(_design(vectors) @ matrix.T).mean(axis=1))
+            return pa.array(_sigmoid(_log_odds(vectors, matrix)).mean(axis=1))
 
-        scored = F.arrow_udf(probability, "double")(vector_to_array("features"))
+        scored = F.arrow_udf(probability, "double")(F.unwrap_udt("features"))
         return dataset.withColumn("probability", scored)
 
 
@@ -122,7 +125,7 @@ class LogisticCV(Step):
 
         def hits_and_rows(batch: pa.RecordBatch) -> np.ndarray:
             tested = batch["tag"].to_numpy()[:, None] == held_out
-            right = (_design(batch["x"]) @ fitted.T >= 0) == batch["y"].to_numpy()[:, None]
+            right = (_log_odds(batch["x"], fitted) >= 0) == batch["y"].to_numpy()[:, None]
             return np.stack([(right & tested).sum(axis=0), tested.sum(axis=0)])
 
         sums = sum_over_batches(_tagged(folded, F.col("fold")), hits_and_rows, (2, len(held_out)))
@@ -143,10 +146,14 @@ def fit_together(
     """
     width = _width(dataset)
     used = np.column_stack([columns, np.full(len(cs), width)])
-    per_turn = MAX_SUMS // (used.shape[1] + 1) ** 2
-    if not per_turn:
-        raise ValueError(f"{used.shape[1]} inputs are too many for Newton's method; use Logistic.")
     coefficients = np.zeros((len(cs), width + 1))
+    if width > MAX_NEWTON_INPUTS:
+        for m, c in enumerate(cs):
+            weighted = dataset.select("features", "label", _weight(tag, weigh, m).alias("weight"))
+            coefficients[m, used[m]] = _fit_wide(weighted, c, columns[m])
+        return coefficients
+
+    per_turn = MAX_SUMS // (used.shape[1] + 1) ** 2
     rows = _tagged(dataset, tag).persist()
     try:
         for start in range(0, len(cs), per_turn):
@@ -158,6 +165,30 @@ def fit_together(
     return coefficients
 
 
+def _weight(tag: Column, weigh: Weigher, model: int) -> Column:
+    def of_tags(tags: pa.Array) -> pa.Array:
+        return pa.array(weigh(tags.to_numpy())[:, model].astype(float))
+
+    return F.arrow_udf(of_tags, "double")(tag)
+
+
+def _fit_wide(weighted: DataFrame, c: float, columns: np.ndarray) -> np.ndarray:
+    """One model on vectors that stay sparse."""
+    if len(columns) < _width(weighted):
+        slicer = VectorSlicer(inputCol="all", outputCol="features", indices=columns.tolist())
+        weighted = slicer.transform(weighted.withColumnRenamed("features", "all"))
+    learner = LogisticRegression(
+        weightCol="weight",
+        regParam=1 / (c * weighted.agg(F.sum("weight")).first()[0]),
+        standardization=False,
+        maxIter=10 * MAX_PASSES,
+        tol=TOLERANCE,
+    )
+    model = learner.fit(weighted)
+    intercept = np.nan_to_num(model.intercept, posinf=CERTAIN_LOG_ODDS, neginf=-CERTAIN_LOG_ODDS)
+    return np.append(model.coefficients.toArray(), intercept)
+
+
 def _newton(
     rows: DataFrame, weigh: Weigher, models: np.ndarray, used: np.ndarray, cs: np.ndarray
 ) -> np.ndarray:
@@ -215,7 +246,7 @@ def _derivatives(
 
 
 def _tagged(dataset: DataFrame, tag: Column) -> DataFrame:
-    x, y = vector_to_array("features").alias("x"), F.expr("double(label) AS y")
+    x, y = F.unwrap_udt("features").alias("x"), F.expr("double(label) AS y")
     return dataset.select(x, y, tag.alias("tag"))
 
 
@@ -224,8 +255,30 @@ def _width(dataset: DataFrame) -> int:
     return declared or len(dataset.select("features").first()[0])
 
 
-def _design(vectors: pa.Array) -> np.ndarray:
-    return np.column_stack([as_matrix(vectors), np.ones(len(vectors))])
+def _entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, position and value of every stored entry of sparse or dense vectors."""
+    values, indices = vectors.field("values"), vectors.field("indices")
+    counts = values.value_lengths().to_numpy()
+    rows = np.repeat(np.arange(len(vectors)), counts)
+    positions = np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]
+    positions[np.asarray(indices.is_valid())[rows]] = indices.flatten()
+    return rows, positions, values.flatten().to_numpy()
+
+
+def _design(vectors: pa.StructArray) -> np.ndarray:
+    """Narrow vectors as a matrix, with a last column of ones."""
+    rows, positions, values = _entries(vectors)
+    width = vectors[0]["size"].as_py() or len(vectors[0]["values"])
+    design = np.zeros((len(vectors), width + 1))
+    design[rows, positions], design[:, -1] = values, 1
+    return design
+
+
+def _log_odds(vectors: pa.StructArray, models: np.ndarray) -> np.ndarray:
+    """One column for each row of coefficients, at the cost of the stored entries."""
+    rows, positions, values = _entries(vectors)
+    sums = [np.bincount(rows, values * model[positions], len(vectors)) for model in models]
+    return np.transpose(sums) + models[:, -1]
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

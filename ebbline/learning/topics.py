@@ -6,6 +6,7 @@ the weights of the right one. The idea is from Cerda and Varoquaux, "Encoding hi
 string categorical variables" (2020); the topic model here is MLlib's online LDA.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,7 @@ GRAM_LENGTH = 3
 # Sequences are hashed into this many slots, which bounds the model whatever the data.
 GRAM_SLOTS = 2_048
 VALUES_PER_TASK = 2_000
+# Up to this many values, every update of the topics sees them all.
 VALUES_PER_UPDATE = 20_000
 
 
@@ -58,13 +60,30 @@ class TopicModel(ColumnEncoder):
 
 @dataclass(eq=False)
 class TopicEncode(Step):
-    """Learns `topics` topics from the distinct values of each column."""
+    """Learns `topics` topics in `passes` passes over the distinct values of each column."""
 
     columns: Sequence[str]
     topics: int = 30
-    updates: int = 10
+    passes: int = 10
     seed: int = DEFAULT_SEED
 
+    def learner(self, values: int) -> LDA:
+        """The topic learner for so many distinct values.
+
+        Drawing a mini-batch scans all values, so batches grow in both number and size.
+        """
+        batches = math.ceil(math.sqrt(values / VALUES_PER_UPDATE))
+        return LDA(
+            k=self.topics,
+            maxIter=self.passes * batches,
+            subsamplingRate=1 / batches,
+            learningOffset=1.0,
+            # A flat prior lets a value mix topics, so that they become words and not whole titles.
+            docConcentration=[1.0],
+            optimizeDocConcentration=False,
+            seed=self.seed,
+        )
+
     def _fit(self, dataset: DataFrame) -> TopicModel:
         models = map_concurrently(
             dataset.sparkSession, lambda column: self._fit_column(dataset, column), self.columns
@@ -77,17 +96,7 @@ class TopicEncode(Step):
         if not count:
             return None
         ordered = in_fixed_layout(values, "_text", count, VALUES_PER_TASK)
-        learner = LDA(
-            k=self.topics,
-            maxIter=self.updates,
-            subsamplingRate=min(VALUES_PER_UPDATE / count, 1.0),
-            learningOffset=1.0,
-            # A flat prior lets a value mix topics, so that they become words and not whole titles.
-            docConcentration=[1.0],
-            optimizeDocConcentration=False,
-            seed=self.seed,
-        )
-        return learner.fit(checkpoint(_gram_counts(ordered)))
+        return self.learner(count).fit(checkpoint(_gram_counts(ordered)))
 
 
 def topic_words(model: TopicModel, dataset: DataFrame, column: str, count: int = 3) -> DataFrame:

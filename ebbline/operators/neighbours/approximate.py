@@ -2,11 +2,11 @@
 
 Vectors are ordered by the sides of random hyperplanes that they lie on, and compared only within
 consecutive blocks of that order (sorting LSH). Blocks have equal size whatever the data, so
-clusters and copies cannot overload one. More orders are added until the answers for some probe
-vectors come close enough to their exact neighbours.
+clusters and copies cannot overload one. Further attempts use larger blocks, and then more orders,
+until the answers for some probe vectors come close enough to their exact neighbours.
 """
 
-import logging
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,14 +23,13 @@ from ebbline.operators.sampling import sample_rows
 from ebbline.sources.tables import small_table
 from ebbline.workspace import materialize
 
-logger = logging.getLogger(__name__)
-
 PROBES = 256
 HYPERPLANES = 48
-MIN_BLOCK, MAX_BLOCK = 128, 2_048
-MIN_BLOCKS = 8
-# How many further orders each attempt adds.
-ORDERS_PER_ATTEMPT = (3, 3, 6, 12, 24, 48)
+# A task holds one block. Every order shuffles all vectors, so blocks grow before orders do.
+MIN_BLOCK, MAX_BLOCK = 128, 65_536
+FIRST_ORDERS = 3
+# Distances that a task holds at once.
+MAX_PAIRS = 1 << 22
 
 _RESULT_SCHEMA = f"id bigint, neighbours array<{NEIGHBOUR_TYPE}>"
 
@@ -41,7 +40,7 @@ def approximate_neighbours(
     """`k` other points close to each point, with their true distances.
 
     On the probes, the summed distances exceed those of the exact neighbours by at most the share
-    `slack`; a warning is logged if even the last attempt misses that.
+    `slack`. If several times the work of an exact search has not achieved that, the search fails.
     """
     points = materialize(points.select("id", "vector", "label"))
     probes = sample_rows(points, PROBES, ["id"], seed).toArrow()
@@ -53,18 +52,32 @@ def approximate_neighbours(
     random = np.random.default_rng(seed)
 
     best = None
-    for orders in ORDERS_PER_ATTEMPT:
+    for orders, block_rows in attempts(points.count()):
         normals = random.standard_normal((len(centre), orders * HYPERPLANES))
-        found = _search_blocks(points, centre, normals, k)
+        found = _search_blocks(points, centre, normals, max(block_rows, k + 1), k)
         offers = found if best is None else found.unionByName(best)
         best = materialize(merge_lists(offers, k, overlapping=True))
         if _distance_sum(best.where(is_probe).select(F.inline("neighbours"))) <= allowed:
             return best
-    logger.warning("The neighbours found are more than %.1f%% too far away.", 100 * slack)
-    return best
+    raise ArithmeticError(f"The neighbours found are more than {slack:.1%} too far away.")
+
 
+def attempts(points: int) -> Iterator[tuple[int, int]]:
+    """The orders and the block size of each attempt; each does twice the work of the one before."""
+    orders, block_rows = FIRST_ORDERS, min(max(8 * math.isqrt(points), MIN_BLOCK), MAX_BLOCK)
+    while True:
+        yield orders, block_rows
+        if orders * block_rows >= FIRST_ORDERS * points:
+            return
+        if 2 * block_rows <= MAX_BLOCK:
+            block_rows *= 2
+        else:
+            orders *= 2
 
-def _search_blocks(points: DataFrame, centre: np.ndarray, normals: np.ndarray, k: int) -> DataFrame:
+
+def _search_blocks(
+    points: DataFrame, centre: np.ndarray, normals: np.ndarray, size: int, k: int
+) -> DataFrame:
     """Each point's nearest fellows in its block, once for every order."""
 
     def sort_keys(vectors: pa.Array) -> pa.Array:
@@ -75,7 +88,6 @@ def _search_blocks(points: DataFrame, centre: np.ndarray, normals: np.ndarray, k
     keyed = points.select("id", F.arrow_udf(sort_keys, "array<bigint>")("vector").alias("keys"))
     keys = keyed.select("id", entries("keys", "ordering", "key"))
     placed = running_aggregates(keys, ["key", "id"], {"place": ("sum", "1L")}, ["ordering"])
-    size = f"greatest(least(place_overall DIV {MIN_BLOCKS}, {MAX_BLOCK}), {max(MIN_BLOCK, k + 1)})"
     # The remainder joins the last full block, so no block is too small to give k neighbours.
     block = f"least((place - 1) DIV {size}, greatest(place_overall DIV {size} - 1, 0))"
     blocks = placed.groupBy("id").agg(
@@ -101,16 +113,19 @@ def _distance_sum(neighbours: DataFrame) -> float:
 
 
 def _nearest_others(queries: pa.Table, points: pa.Table, k: int) -> pa.Table:
-    """Pick by one matrix product, then measure the picked pairs without its rounding error."""
+    """Pick by matrix products, then measure the picked pairs without their rounding error."""
     asked, known = as_matrix(queries["vector"]), as_matrix(points["vector"])
+    asked_ids, known_ids = queries["id"].to_numpy(), points["id"].to_numpy()
     centre = known.mean(axis=0)
-    remoteness = np.square(known - centre).sum(axis=1) - 2 * (asked - centre) @ (known - centre).T
-    is_self = queries["id"].to_numpy()[:, None] == points["id"].to_numpy()
-    remoteness[is_self] = np.inf
-    picks = min(k, len(known))
-    point = remoteness.argpartition(picks - 1, axis=1)[:, :picks].ravel()
-    query = np.arange(len(asked)).repeat(picks)
-    other = ~is_self[query, point]
+    centred = known - centre
+    masses = np.square(centred).sum(axis=1)
+    picks, step, picked = min(k, len(known)), max(MAX_PAIRS // len(known), 1), []
+    for start in range(0, len(asked), step):
+        remoteness = masses - 2 * (asked[start : start + step] - centre) @ centred.T
+        remoteness[asked_ids[start : start + step, None] == known_ids] = np.inf
+        picked.append(remoteness.argpartition(picks - 1, axis=1)[:, :picks].flatten())
+    query, point = np.arange(len(asked)).repeat(picks), np.concatenate(picked)
+    other = asked_ids[query] != known_ids[point]
     query, point = query[other], point[other]
     squared = np.square(asked[query] - known[point]).sum(axis=1)
     offered = points.select(["id", "label"]).take(point)

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import SparseVector
 
 from ebbline.learning import encoding
 from ebbline.learning.encoding import (
@@ -65,10 +66,20 @@ def test_centring_alone(train):
     assert rows_of(centred, "id") == [(-2,), (-1,), (0,), (1,), (2,)]
 
 
-def test_too_many_categories_are_refused(train, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 2)
-    with pytest.raises(ValueError, match="categories"):
-        OneHot(["word"]).fit(train)
+def test_a_hundred_thousand_categories_give_sparse_vectors(spark):
+    table = spark.range(100_000).selectExpr("id", "format_string('%06d', id) AS word", "2D AS x")
+    fitted = ColumnPipeline([Route(["x"]), Route(["word"], [OneHot(["word"])])]).fit(table)
+    [(vector,)] = rows_of(fitted.transform(table).where("id = 76543"), "features")
+    assert vector == SparseVector(100_001, {0: 2, 76_544: 1}) and len(vector.values) == 2
+
+
+def test_a_column_without_values_has_no_indicators_and_the_empty_text_has_one(spark):
+    table = small_table(spark, [(None, ""), (None, None)], "none string, `odd.name` string")
+    fitted = ColumnPipeline([Route(table.columns, [OneHot(table.columns)])]).fit(table)
+    assert sorted(row.features.toArray().tolist() for row in fitted.transform(table).collect()) == [
+        [0],
+        [1],
+    ]
 
 
 def test_saving_does_not_replace_unless_told_to(train, tmp_path):
@@ -92,6 +103,15 @@ def test_a_misspelt_value_lands_near_the_right_one(spark):
     assert (right.argmax(), "physics") in rows_of(words, "topic", "word")
 
 
+def test_topic_updates_grow_so_that_every_value_is_seen_in_every_pass():
+    learners = [TopicEncode(["text"], passes=3).learner(10**power) for power in (2, 6, 9)]
+    updates = [learner.getMaxIter() for learner in learners]
+    assert updates == sorted(set(updates))
+    assert [n * one.getSubsamplingRate() for n, one in zip(updates, learners)] == pytest.approx(
+        [3] * 3
+    )
+
+
 def test_encoders_are_chosen_from_the_values(spark, tmp_path):
     rows = [
         (1, 5, "01/02/1970", "01/02/1970", "ab"),

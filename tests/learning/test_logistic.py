@@ -35,6 +35,14 @@ def test_models_fitted_together_each_have_their_own_rows_columns_and_penalty(
         np.testing.assert_allclose(slopes[[*columns[m], 5]], 0, atol=1e-6)
 
 
+def test_wide_models_reach_the_same_minimum_without_curvature(rows, monkeypatch):
+    learners = ConvergedLogistic(), BaggedLogistic(bags=2)
+    narrow = [learner.fit(rows).coefficients for learner in learners]
+    monkeypatch.setattr(logistic, "MAX_NEWTON_INPUTS", 2)
+    for learner, expected in zip(learners, narrow):
+        np.testing.assert_allclose(learner.fit(rows).coefficients, expected, atol=1e-3)
+
+
 def test_one_label_gives_certainty(rows):
     model = ConvergedLogistic().fit(rows.where("label = 0"))
     assert model.transform(rows).first().probability == pytest.approx(0, abs=1e-12)

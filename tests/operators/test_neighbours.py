@@ -101,6 +101,18 @@ def test_approximate_neighbours_are_close_and_honestly_measured(spark):
     assert total <= 1.05 * exact_total
 
 
+def test_a_missed_distance_bound_is_an_error(spark):
+    vectors = np.random.default_rng(3).normal(size=(60, 4))
+    with pytest.raises(ArithmeticError, match="too far"):
+        approximate.approximate_neighbours(as_points(spark, vectors, np.zeros(60, int)), slack=-0.1)
+
+
+@pytest.mark.parametrize("points", [10**3, 10**6, 10**9])
+def test_the_search_does_not_give_up_before_the_work_of_an_exact_one(points):
+    *_, (orders, block_rows) = approximate.attempts(points)
+    assert orders * block_rows >= 3 * points and block_rows <= approximate.MAX_BLOCK
+
+
 def test_a_lone_vector_has_no_approximate_neighbours(spark):
     lone = as_points(spark, np.ones((1, 3)), np.array([1]))
     assert rows_of(approximate.approximate_neighbours(lone)) == [(0, [])]
