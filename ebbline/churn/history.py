@@ -9,8 +9,9 @@ third of the log is spread over as many tasks as hold the user's events.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.churn.activity import (
@@ -23,6 +24,7 @@ from ebbline.churn.activity import (
     to_activity,
 )
 from ebbline.churn.point_in_time import CUTOFF_KEYS, distinct_cutoffs
+from ebbline.churn.sketch_tree import sketched_variety
 from ebbline.churn.timeline import timeline_history
 from ebbline.functions.dates import MICROS_PER_DAY
 from ebbline.functions.sketches import distinct_estimate
@@ -30,27 +32,36 @@ from ebbline.operators.joins import Lookup, join_blocks, join_lookup
 
 WINDOWS = (7, 14, 30)
 
-# Joining copies each event once per cutoff of its user. Beyond this many, a timeline is cheaper.
+# Joining copies each session, and each recent event, once per cutoff of its user. Beyond this many
+# cutoffs a timeline is cheaper.
 MAX_JOINED_CUTOFFS = 32
 
+_FIRST_SEEN = {name: stamp for name, (pick, stamp) in TRAITS.items() if pick == "min"}
+
+# An event's time and then its position in its session, as one number. Unlike a struct, that can be
+# the state of a hash aggregation, so the events need no sorting.
+_MOMENT = "CAST(unix_micros(ts) AS decimal(19)) * 1e18BD + coalesce(item_in_session, -1e17BD)"
+
 
 def history_at(
     events: DataFrame, requests: DataFrame, windows: Sequence[int] = WINDOWS
 ) -> DataFrame:
     """The history at each requested (`user_id`, `cutoff_ts`), however many a user has."""
-
-    def summarize(past: DataFrame) -> DataFrame:
-        return _totals(past, past, CUTOFF_KEYS, windows)
-
-    return _serve_requests(events, requests, windows, summarize)
+    ways = (partial(way, windows=windows) for way in (_joined_history, timeline_history))
+    return _serve_requests(events, requests, *ways)
 
 
 def history_at_few(
     events: DataFrame, cutoffs: DataFrame, windows: Sequence[int] = WINDOWS
 ) -> DataFrame:
     """`history_at` for callers who know that every user has only a few cutoffs."""
-    past = _past(to_activity(events), distinct_cutoffs(cutoffs))
-    return _totals(past, past, CUTOFF_KEYS, windows)
+    return _joined_history(to_activity(events), distinct_cutoffs(cutoffs), windows)
+
+
+def last_session_events(events: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each requested `cutoff_ts` with the events so far of the session that was then the latest."""
+    latest = history_at(events, requests, ()).select(*CUTOFF_KEYS, "last_session.session_id")
+    return join_lookup(events, latest, ["user_id", "session_id"]).where("ts <= cutoff_ts")
 
 
 def history_at_last_event(
@@ -61,7 +72,7 @@ def history_at_last_event(
     `lifetime` is all activity, and may be condensed; `recent` need only cover the windows.
     """
     cutoffs = lifetime.groupBy("user_id").agg(F.max("ts").alias("cutoff_ts"))
-    totals = _totals(lifetime, _past(recent, cutoffs), ["user_id"], windows)
+    totals = _totals(lifetime, _stretches(lifetime), _past(recent, cutoffs), ["user_id"], windows)
     return totals.withColumn("cutoff_ts", F.col("last_session.ts"))
 
 
@@ -76,7 +87,8 @@ def history_at_end(
     end = lifetime.agg(F.unix_micros(F.max("ts"))).first()[0] or 0
     cutoff = F.timestamp_micros(F.lit(end))
     recent = since(end - max(windows) * MICROS_PER_DAY).withColumn("cutoff_ts", cutoff)
-    return _totals(lifetime, recent, ["user_id"], windows).withColumn("cutoff_ts", cutoff)
+    totals = _totals(lifetime, _stretches(lifetime), recent, ["user_id"], windows)
+    return totals.withColumn("cutoff_ts", cutoff)
 
 
 def approximate_variety(
@@ -93,60 +105,91 @@ def approximate_variety(
     }
     estimates = [distinct_estimate(F.expr(value)).alias(name) for name, value in counted.items()]
 
-    def estimate(past: DataFrame) -> DataFrame:
-        return past.groupBy(*CUTOFF_KEYS).agg(*sums(["n_events"]), *estimates)
+    def estimate(activity: DataFrame, cutoffs: DataFrame) -> DataFrame:
+        return _past(activity, cutoffs).groupBy(*CUTOFF_KEYS).agg(*sums(["n_events"]), *estimates)
 
-    return _serve_requests(events, requests, windows, estimate)
+    return _serve_requests(events, requests, estimate, partial(sketched_variety, windows=windows))
 
 
 def _serve_requests(
     events: DataFrame,
     requests: DataFrame,
-    windows: Sequence[int],
-    summarize: Callable[[DataFrame], DataFrame],
+    for_few: Callable[[DataFrame, DataFrame], DataFrame],
+    for_many: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """`summarize` the past of users with few cutoffs; take the others' from their timelines."""
+    """Summarize activity at cutoffs in one way for users with few, and in another for the rest."""
     activity = to_activity(events)
     cutoffs = distinct_cutoffs(requests)
     per_user = requests.groupBy("user_id").count()
     crowded = per_user.where(F.col("count") > MAX_JOINED_CUTOFFS).select("user_id")
     if crowded.isEmpty():
-        return summarize(_past(activity, cutoffs))
+        return for_few(activity, cutoffs)
     users = Lookup(crowded, ["user_id"])
-    joined = summarize(_past(activity, users.attach_to(cutoffs, "left_anti")))
-    walked = timeline_history(
-        users.attach_to(activity, "left_semi"), users.attach_to(cutoffs, "left_semi"), windows
-    )
-    return joined.unionByName(walked.select(*joined.columns))
+    few = for_few(activity, users.attach_to(cutoffs, "left_anti"))
+    many = for_many(users.attach_to(activity, "left_semi"), users.attach_to(cutoffs, "left_semi"))
+    return few.unionByName(many.select(*few.columns))
 
 
 def _past(activity: DataFrame, cutoffs: DataFrame) -> DataFrame:
     return join_lookup(activity, cutoffs, ["user_id"]).where("ts <= cutoff_ts")
 
 
+def _joined_history(activity: DataFrame, cutoffs: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """An event is summed once, with those between the same two cutoffs; only sums are copied."""
+    schedules = cutoffs.groupBy("user_id").agg(F.collect_list("cutoff_ts").alias("cutoffs"))
+    scheduled = join_lookup(activity, schedules, ["user_id"])
+    ahead = F.expr("sort_array(filter(cutoffs, cutoff -> cutoff >= ts)) AS cutoffs")
+
+    def under_each_cutoff(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("cutoff_ts", F.explode_outer("cutoffs")).where("ts <= cutoff_ts")
+
+    stretches = under_each_cutoff(_stretches(scheduled, ahead))
+    return _totals(activity, stretches, under_each_cutoff(scheduled), CUTOFF_KEYS, windows)
+
+
+def _stretches(activity: DataFrame, *further_keys: Column) -> DataFrame:
+    """The sums over a session's events under one plan, with the `ts` and `moment` of the last."""
+    return activity.groupBy("user_id", "session_id", "level", *further_keys).agg(
+        F.expr("max(ts) AS ts"), F.expr(f"max({_MOMENT}) AS moment"), *sums(MEASURES)
+    )
+
+
 def _totals(
-    lifetime: DataFrame, recent: DataFrame, keys: Sequence[str], windows: Sequence[int]
+    activity: DataFrame,
+    stretches: DataFrame,
+    recent: DataFrame,
+    keys: Sequence[str],
+    windows: Sequence[int],
 ) -> DataFrame:
-    """Both sides end partitioned by `keys`, so joining them takes no further shuffle."""
+    """Lifetime and window totals end partitioned by `keys`, so joining them takes no shuffle."""
     trailing = [_window_totals(recent, keys, windows)] if windows else []
-    return join_blocks(_lifetime_totals(lifetime, keys), trailing, keys, fill=0)
+    totals = join_blocks(_lifetime_totals(stretches, keys), trailing, keys, fill=0)
+    return _with_first_seen(totals, activity)
 
 
-def _lifetime_totals(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _lifetime_totals(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum by session first: counting those rows counts sessions, and the latest is the last one."""
-    sessions = activity.groupBy(*keys, "session_id").agg(
-        F.expr("max(ts) AS ts"),
-        *sums(MEASURES),
-        *(F.expr(f"{pick}({stamp}) AS {name}") for name, (pick, stamp) in TRAITS.items()),
+    level = "IF(level IS NULL, NULL, struct(ts, session_id, moment, level AS value))"
+    sessions = stretches.groupBy(*keys, "session_id").agg(
+        F.expr("max(ts) AS ts"), F.expr(f"max({level}) AS level"), *sums(MEASURES)
     )
     return sessions.groupBy(*keys).agg(
         F.expr("count(*) AS total_sessions"),
         F.expr(f"max(struct(ts, session_id, {', '.join(SESSION_MEASURES)})) AS last_session"),
+        F.expr("max(level).value AS level"),
         *sums(MEASURES),
-        *(F.expr(f"{pick}({name}).value AS {name}") for name, (pick, _) in TRAITS.items()),
     )
 
 
+def _with_first_seen(totals: DataFrame, activity: DataFrame) -> DataFrame:
+    """What was first seen of a user is found once, and holds at every cutoff from then on."""
+    firsts = activity.dropna(subset="ts").groupBy("user_id").agg(
+        *(F.expr(f"min({stamp}) AS {name}") for name, stamp in _FIRST_SEEN.items())
+    )
+    known = {n: F.expr(f"IF({n}.ts <= last_session.ts, {n}.value, NULL)") for n in _FIRST_SEEN}
+    return totals.join(firsts, "user_id", "left").withColumns(known)
+
+
 def _window_totals(past: DataFrame, keys: Sequence[str], windows: Sequence[int]) -> DataFrame:
     """All windows from one shuffle.
 

@@ -26,13 +26,3 @@ def attach_last_active(events: DataFrame) -> DataFrame:
     latest = events.groupBy("user_id").agg(F.max("ts").alias("last_active"))
     joined = join_lookup(events, latest, ["user_id"])
     return joined.withColumn("days_from_end", days_between("last_active", "ts"))
-
-
-def last_session_events(events: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each requested `cutoff_ts` with the events so far of the session that was then the latest."""
-    latest = (
-        point_in_time_join(events, requests)
-        .groupBy(*CUTOFF_KEYS)
-        .agg(F.expr("max(struct(ts, session_id)).session_id AS session_id"))
-    )
-    return join_lookup(events, latest, ["user_id", "session_id"]).where("ts <= cutoff_ts")

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 _REGISTER_BITS = 14
 
 
-def distinct_estimate(value: Column) -> Column:
-    """An aggregate that estimates the number of distinct non-null values with HyperLogLog."""
+def distinct_sketch(value: Column) -> Column:
+    """An aggregate that makes a HyperLogLog sketch of the non-null values."""
     # Hashing admits every type, and the empty string, which the sketch would ignore.
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _REGISTER_BITS))
+    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
+
+
+def distinct_estimate(value: Column) -> Column:
+    """An aggregate that estimates the number of distinct non-null values."""
+    return F.hll_sketch_estimate(distinct_sketch(value))

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.churn import features
 from ebbline.churn.activity import window_columns
-from ebbline.churn.events import load_events
 from ebbline.churn.history import WINDOWS, approximate_variety, history_at
 from ebbline.churn.jobs import DriftCheck
 from ebbline.churn.point_in_time import CUTOFF_KEYS
 from ebbline.functions.events import state_of
 from ebbline.operators.frequencies import frequency_encode
 from ebbline.plans.event_log import read_events
+from ebbline.sources.event_log import read_event_log
 from ebbline.sources.tables import read_table, table_path
 from ebbline.workspace import scratch_path
 
@@ -27,8 +27,8 @@ def churn_scoring_features(
     spark: SparkSession, data_dir: str, names: Sequence[str] | None = None
 ) -> DataFrame:
     """The features of every user to be scored, as of the end of the scoring log."""
-    events = load_events(spark, table_path(data_dir, "scoring_log"))
-    return features.scoring_features(events, names=names)
+    log = read_event_log(spark, table_path(data_dir, "scoring_log"))
+    return features.scoring_features(log, names=names)
 
 
 def user_profile_features(spark: SparkSession, data_dir: str) -> DataFrame:

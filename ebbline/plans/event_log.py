@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.churn import events, point_in_time, snapshots
+from ebbline.churn import events, history, point_in_time, snapshots
 from ebbline.functions.events import PAGE_FLAGS, STATUS_FLAGS
 from ebbline.operators import profiling
 from ebbline.operators.drift import drift_curves
@@ -59,7 +59,7 @@ def point_in_time_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested moment, the events so far of the session that was then the latest."""
     requests = read_table(spark, data_dir, "cutoff_requests")
-    latest = point_in_time.last_session_events(read_events(spark, data_dir), requests)
+    latest = history.last_session_events(read_events(spark, data_dir), requests)
     return latest.select("user_id", "cutoff_ts", *_EVENT_ID[1:], "page")
 
 
