@@ -42,6 +42,31 @@ def replace_output(df: DataFrame, path: str, file_format: str = "parquet", **opt
     df.write.save(path, file_format, "overwrite", **options)
 
 
+class Generations:
+    """Numbered Parquet folders of one writer, in which later ones supersede earlier ones.
+
+    A writer removes only folders that it created itself. So those that were still in use when an
+    earlier run ended stay behind, to be cleared by whoever owns the storage.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._created: dict[str, int] = {}
+
+    def write(self, df: DataFrame, path: str, number: int) -> None:
+        """Write a folder, or repeat a write that was stopped."""
+        if not files.exists(self._spark, path):
+            self._created[path] = number
+        replace_output(df, path)
+
+    def expire(self, before: int) -> None:
+        """Remove this writer's folders with a smaller number."""
+        for path in [path for path, number in self._created.items() if number < before]:
+            file_system, location = files.locate(self._spark, path)
+            file_system.delete(location, True)
+            del self._created[path]
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path`, and return it as stored."""
     replace_output(df, path)

@@ -1,4 +1,4 @@
-"""Running aggregates. Each works alike on a stream and on a table, with fixed state per key."""
+"""Running aggregates, with a fixed amount of state or storage per key."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,15 +33,19 @@ def user_totals(events: DataFrame) -> DataFrame:
 def trailing_activity(events: DataFrame, days: int = 7) -> DataFrame:
     """Each user's activity in the `days` up to every UTC midnight whose window holds any.
 
-    A window includes both its ends, so an event exactly at midnight is in one window more.
+    A window includes both its ends, so an event exactly at midnight is in one window more. The
+    results for parts of a log add up to that for the whole, which is what `keep_summed` needs.
     """
+    measures = sums(["n_events", "songs", "thumbs_down", "errors", "listen_time"])
     dated = to_activity(events).withColumn("day", period_number("ts", MICROS_PER_DAY))
-    first_midnight = f"day + int(unix_micros(ts) > day * {MICROS_PER_DAY})"
+    first_midnight = F.expr(f"day + int(unix_micros(ts) > day * {MICROS_PER_DAY}) AS first")
     return (
-        dated.withColumn("midnight", F.expr(f"explode(sequence({first_midnight}, day + {days}))"))
+        dated.groupBy("user_id", "day", first_midnight)
+        .agg(*measures)
+        .withColumn("midnight", F.expr(f"explode(sequence(first, day + {days}))"))
         .withColumn("cutoff_ts", F.expr(f"timestamp_micros(midnight * {MICROS_PER_DAY})"))
         .groupBy(*TRAILING_ACTIVITY_KEYS)
-        .agg(*sums(["n_events", "songs", "thumbs_down", "errors", "listen_time"]))
+        .agg(*measures)
     )
 
 

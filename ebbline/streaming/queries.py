@@ -3,7 +3,7 @@
 Without an `interval`, such as '5 minutes', a query works off what has arrived and then ends.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from ebbline.churn.model import ChurnModel
 from ebbline.churn.refresh import ActivityStore
 from ebbline.functions.dates import utc_date
 from ebbline.sources import schemas
-from ebbline.sources.keyed_table import KeyedTable
+from ebbline.sources.keyed_table import KeyedTable, TotalsTable
 from ebbline.sources.tables import read_parquet, small_table
 from ebbline.workspace import scratch_scope
 
@@ -60,6 +60,25 @@ def keep_current(
     return _start(writer, progress_path, interval)
 
 
+def keep_summed(
+    rows: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    table: TotalsTable,
+    progress_path: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Add the sums that `summarize` makes of each batch to a table.
+
+    For keys that include a time, and so never stop growing in number: the query holds no state,
+    and yet a row counts however late it is.
+    """
+
+    def add(new_rows: DataFrame, batch: int) -> None:
+        table.upsert(summarize(new_rows), batch)
+
+    return _start(rows.writeStream.foreachBatch(add), progress_path, interval)
+
+
 def keep_scored(
     events: DataFrame,
     model: ChurnModel,
@@ -73,10 +92,10 @@ def keep_scored(
     A later cutoff also changes the features of users who did nothing, so all rows are replaced.
     """
 
-    def score(batches: Sequence[int]) -> DataFrame:
+    def score(position: int) -> DataFrame:
         features = model.feature_set
-        since = partial(activity.since, batches)
-        history = history_at_end(activity.lifetime(batches), since, features.windows)
+        since = partial(activity.since, position)
+        history = history_at_end(activity.lifetime(position), since, features.windows)
         scored = model.transform(features.of(history, ["user_id", "cutoff_ts", "n_events"]))
         columns = "cutoff_ts", "n_events", "probability", "threshold"
         return scored.selectExpr("user_id AS id", *columns, "prediction AS target")
@@ -84,9 +103,9 @@ def keep_scored(
     def rescore(new_events: DataFrame, batch: int) -> None:
         earlier = predictions.batches()
         if batch not in earlier:
-            activity.add(batch, new_events)
             with scratch_scope(events.sparkSession):
-                predictions.replace(score([*earlier, batch]), batch)
+                activity.add(len(earlier), new_events)
+                predictions.replace(score(len(earlier)), batch)
 
     return _start(events.writeStream.foreachBatch(rescore), progress_path, interval)
 

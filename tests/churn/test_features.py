@@ -4,7 +4,7 @@ import math
 import pytest
 
 from ebbline.churn import features, history
-from ebbline.churn.refresh import ProfileStore
+from ebbline.churn.refresh import ActivityStore, ProfileStore
 from ebbline.churn.snapshots import scoring_snapshots
 from ebbline.plans import churn_features
 from ebbline.sources.keyed_table import KeyedTable
@@ -12,7 +12,15 @@ from ebbline.sources.schemas import CUTOFF_REQUESTS
 from ebbline.sources.tables import small_table
 from ebbline.workspace import materialize
 from tests.churn.logs import START, messy_log
-from tests.support import assert_same_rows, data_folder, event, events_of, plan_of, utc
+from tests.support import (
+    assert_same_rows,
+    data_folder,
+    event,
+    events_of,
+    plan_of,
+    session_setting,
+    utc,
+)
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +73,12 @@ def test_features_worked_out_by_hand(spark):
     assert row.level == "paid"
     assert len(row) == 2 + 40
 
+    [legacy] = features.features_at(events_of(spark, log), requests, features.LEGACY).collect()
+    assert (legacy.errors_per_song, legacy.activity_trend) == pytest.approx((1 / 4, 1 / 7 - 3 / 30))
+    earlier = requests_of(spark, [(1, utc("2018-11-04"))])
+    [legacy] = features.features_at(events_of(spark, log), earlier, features.LEGACY).collect()
+    assert legacy.boredom_ratio == pytest.approx(300 / 201)
+
 
 def test_the_first_generation_has_sixty_features(spark):
     assert len(features.LEGACY.formulas()) == 60
@@ -94,6 +108,28 @@ def test_the_timeline_gives_what_the_join_gives(spark, log, monkeypatch):
     assert_same_rows(mixed, features.features_at(log, requests, features.LEGACY))
 
 
+def test_crowded_users_are_sketched_like_the_others(spark, log, monkeypatch):
+    moments = [START + dt.timedelta(hours=30 * n, microseconds=n % 3 - 1) for n in range(-2, 100)]
+    requests = requests_of(spark, [(user, at) for user in (0, 1, 77) for at in moments])
+    crowded = history.approximate_variety(log, requests, (7, 30))
+    assert "hll_union_agg" in plan_of(crowded)
+    monkeypatch.setattr(history, "MAX_JOINED_CUTOFFS", 1_000)
+    assert_same_rows(crowded, history.approximate_variety(log, requests, (7, 30)))
+
+
+def test_events_are_summed_before_they_are_copied_to_their_cutoffs(spark):
+    plan = plan_of(churn_features.cutoff_last_session(spark, data_folder("sf0.001")))
+    _, below_the_copying = plan.split("Generate explode(cutoffs")
+    assert "HashAggregate" in below_the_copying and "Sort" not in below_the_copying
+
+
+def test_the_scoring_windows_push_their_start_into_the_scan(spark, monkeypatch):
+    monkeypatch.setattr(features, "encode_state", lambda unstored: unstored)
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        plan = plan_of(churn_features.churn_scoring_features(spark, data_folder("sf0.001")))
+    assert "GreaterThanOrEqual(ts," in plan
+
+
 def test_salted_joins_give_the_same_training_set(log, request):
     broadcast = features.training_set(log).toArrow()
     request.getfixturevalue("as_if_large")
@@ -112,11 +148,12 @@ def test_scoring_features_follow_a_training_list(log):
     assert aligned.first().retired == 0
 
 
-def test_merged_deliveries_equal_a_full_rebuild(spark, log, tmp_path, monkeypatch):
+@pytest.mark.parametrize("compact_every", [1, 16])
+def test_merged_deliveries_equal_a_full_rebuild(spark, log, tmp_path, monkeypatch, compact_every):
     """The deliveries interleave in time, and the second leaves out a user and is stopped once."""
     is_first = "item_in_session % 2 = 0 AND user_id != 4 OR user_id = 5"
     first, second = log.where(is_first), log.where(f"NOT ({is_first})")
-    store = ProfileStore(spark, str(tmp_path))
+    store = ProfileStore(spark, str(tmp_path), compact_every)
     assert store.merge(1, first)
     with monkeypatch.context() as stopped:
         stopped.setattr(KeyedTable, "upsert", lambda *_: None)
@@ -128,6 +165,17 @@ def test_merged_deliveries_equal_a_full_rebuild(spark, log, tmp_path, monkeypatc
     assert [row.user_id for row in profiles.where("last_delivery = 1").collect()] == [5]
 
 
+def test_fifty_deliveries_leave_few_folders_and_still_equal_a_full_rebuild(spark, log, tmp_path):
+    store = ActivityStore(spark, str(tmp_path), compact_every=8)
+    for position in range(50):
+        store.add(position, log.where(f"item_in_session % 50 = {position}"))
+        assert len(list(tmp_path.glob("*/*"))) <= 2 * 9
+    merged = history.history_at_last_event(store.lifetime(49), store.since(49, 0))
+    profiles = features.encode_state(features.as_profiles(merged))
+    assert_same_rows(profiles, features.user_profiles(log))
+    assert store.since(49, 0).count() < log.count() / 2
+
+
 def test_a_block_reads_only_its_columns_and_stays_in_the_jvm(spark):
     plan = plan_of(churn_features.cutoff_last_session(spark, data_folder("sf0.001")))
     assert not any(word in plan for word in ("user_agent", "artist", "Python", "Window"))

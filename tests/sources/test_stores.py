@@ -25,6 +25,14 @@ def test_upserts_apply_once_and_are_folded_into_a_full_copy(spark, tmp_path):
     assert all("full" in name for name in table.read().inputFiles())
 
 
+def test_a_writer_expires_only_its_own_superseded_copies(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["id"]).replace(pairs(spark, (1, 0)), batch=0)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for batch in range(1, 6):
+        table.replace(pairs(spark, (1, batch)), batch)
+    assert sorted(folder.name.split("_")[1] for folder in tmp_path.glob("0*")) == ["0", "4", "5"]
+
+
 def test_a_write_that_was_stopped_is_invisible_and_can_be_repeated(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(pairs(spark, (1, 1)), batch=0)

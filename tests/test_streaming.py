@@ -2,11 +2,17 @@ import pytest
 
 from ebbline.churn.events import clean_log, typed_events
 from ebbline.sources import schemas
-from ebbline.sources.keyed_table import KeyedTable
+from ebbline.sources.keyed_table import KeyedTable, TotalsTable
 from ebbline.sources.meters import parse_power_lines
 from ebbline.sources.tables import small_table
 from ebbline.streaming import aggregates
-from ebbline.streaming.queries import arriving_files, ingest_log, keep_current, read_ingested
+from ebbline.streaming.queries import (
+    arriving_files,
+    ingest_log,
+    keep_current,
+    keep_summed,
+    read_ingested,
+)
 from tests.churn.logs import messy_log
 from tests.support import assert_same_rows, event, events_of, raw_log, rows_of
 
@@ -43,22 +49,28 @@ def test_ingest_keeps_repeated_rows_and_adds_none(spark, tmp_path, replay):
     }
 
 
-@pytest.mark.parametrize(
-    ("aggregate", "keys"),
-    [
-        (aggregates.user_totals, aggregates.USER_TOTAL_KEYS),
-        (aggregates.trailing_activity, aggregates.TRAILING_ACTIVITY_KEYS),
-    ],
-)
-def test_a_streamed_aggregate_ends_as_the_batch_one(spark, tmp_path, replay, aggregate, keys):
+def test_streamed_user_totals_end_as_the_batch_ones(spark, tmp_path, replay):
     rows = messy_log(size=200)
-    table = KeyedTable(spark, str(tmp_path / "table"), keys)
+    table = KeyedTable(spark, str(tmp_path / "table"), aggregates.USER_TOTAL_KEYS)
     replay(
         [raw_log(spark, rows[30:]), raw_log(spark, rows[:30])],
         schemas.EVENT_LOG,
-        lambda log, progress: keep_current(aggregate(typed_events(log)), table, progress),
+        lambda log, path: keep_current(aggregates.user_totals(typed_events(log)), table, path),
+    )
+    assert_same_rows(table.read(), aggregates.user_totals(events_of(spark, rows)))
+
+
+def test_trailing_activity_is_summed_in_the_table_and_holds_no_state(spark, tmp_path, replay):
+    rows = messy_log(size=200)
+    summarize = aggregates.trailing_activity
+    table = TotalsTable(spark, str(tmp_path / "table"), aggregates.TRAILING_ACTIVITY_KEYS, 1)
+    replay(
+        [raw_log(spark, rows[start::4]) for start in range(4)],
+        schemas.EVENT_LOG,
+        lambda log, progress: keep_summed(typed_events(log), summarize, table, progress),
     )
-    assert_same_rows(table.read(), aggregate(events_of(spark, rows)))
+    assert_same_rows(table.read(), summarize(events_of(spark, rows)))
+    assert not (tmp_path / "progress" / "state").exists()
 
 
 def test_daily_power_is_no_mean_of_batch_means(spark, tmp_path, replay):
