@@ -1,6 +1,6 @@
 """Order-dependent operators that never sort a whole table or group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -76,6 +76,18 @@ def top_k(df: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
     return first_rows.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
+def bottom_k(
+    df: DataFrame, order: Sequence[str], k: int, descending: Collection[str] = ()
+) -> DataFrame:
+    """The last `k` rows by the columns `order`, with their `position` in the whole table.
+
+    They are the first in the reverse order, so it takes a top-k and a count, and no sort.
+    """
+    reverse = [F.asc(quoted(n)) if n in descending else F.desc(quoted(n)) for n in order]
+    rows = df.agg(F.count("*")).scalar()
+    return top_k(df, reverse, k).withColumn("position", rows + 1 - F.col("position"))
+
+
 def slice_rows(
     df: DataFrame, order: Sequence[ColumnOrName], start: int = 0, stop: int | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ebbline.operators import reshape
 from ebbline.operators.missing import coerce_missing, mask_cells
-from ebbline.operators.ranking import slice_rows
+from ebbline.operators.ranking import bottom_k
 from ebbline.operators.selection import filter_rows, select_columns
 from ebbline.sources.tables import read_table
 from ebbline.sources.text_files import read_delimited
@@ -81,7 +81,7 @@ def gdp_lowest_values(spark: SparkSession, data_dir: str, count: int = 20) -> Da
     """The tail of all known values from highest to lowest, with their positions in that order."""
     known = gdp_panel_reshape(spark, data_dir).dropna(subset="gdp_per_capita")
     values = known.select("country", "year", "gdp_per_capita")
-    return slice_rows(values, [F.desc("gdp_per_capita"), "country", "year"], start=-count)
+    return bottom_k(values, ["gdp_per_capita", "country", "year"], count, {"gdp_per_capita"})
 
 
 def _year_columns(panel: DataFrame) -> list[str]:

@@ -1,6 +1,7 @@
 """The embeddings as a tall matrix X, with one row for each complete and finite vector."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -111,6 +112,16 @@ def row_vector_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.selectExpr("vec_id", "j", "value", mirrored, "row_mean", "dot_original")
 
 
+def thinned_centred_vectors(spark: SparkSession, data_dir: str, step: int = 2) -> DataFrame:
+    """Every `step`-th column of X, counted as `j`, after taking its mean over all rows from it."""
+    thin = partial(vectors.strided, step=step)
+    thinned = vector_transform(_matrix(spark, data_dir), "embedding", [thin], "thinned")
+    means = thinned.select(vectors.entries("thinned", "j", "value")).groupBy("j").avg("value")
+    centre = partial(vectors.add_vector, offsets=[-mean for _, mean in sorted(means.collect())])
+    centred = vector_transform(thinned, "thinned", [centre], "centred")
+    return centred.select("vec_id", vectors.entries("centred", "j", "value"))
+
+
 def approx_nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Close neighbours of every labelled vector, and the label that they vote for."""
     labelled = _matrix(spark, data_dir).where("label IS NOT NULL")

@@ -14,6 +14,11 @@ GRAM_MATRIX = f"""
     FROM entries AS a JOIN entries AS b USING (vec_id) GROUP BY a.j, b.j
 """
 
+THINNED_CENTRED_VECTORS = f"""
+    SELECT vec_id, j // 2 AS j, entry - avg(entry) OVER (PARTITION BY j) AS value
+    FROM ({_ENTRIES}) WHERE width = 64 AND j % 2 = 0
+"""
+
 ROW_VECTOR_TRANSFORM = f"""
     WITH clipped AS (
         SELECT *, greatest(entry - IF(j % 2 = 0, 2 * lead(entry, 1, 0) OVER along, 0), 0) AS x

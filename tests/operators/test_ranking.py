@@ -43,6 +43,13 @@ def test_slices_follow_python(rows, start, stop):
     assert rows_of(sliced, "id", "position") == [(i, i + 1) for i in range(600)[start:stop]]
 
 
+def test_the_tail_is_numbered_without_sorting_the_table(spark):
+    values = small_table(spark, [(1, "b"), (None, "c"), (1, "a"), (3, "d")], "x int, y string")
+    tail = ranking.bottom_k(values, ["x", "y"], 2, descending={"x"})
+    assert rows_of(tail, "position", "y") == [(3, "b"), (4, "c")]
+    assert "rangepartitioning" not in plan_of(tail)
+
+
 def test_top_k_by_an_expression(spark):
     values = small_table(spark, [(1,), (None,), (-5,), (3,)], "x int")
     assert rows_of(ranking.top_k(values, [F.abs("x").desc()], 2), "position", "x") == [

@@ -122,3 +122,9 @@ def test_estimated_quantiles_keep_their_rank_error(spark):
 def test_drift_needs_every_training_feature(spark):
     with pytest.raises(ValueError, match="scoring side lacks.*x"):
         drift.covariate_shift(spark.range(1).toDF("x"), spark.range(1), ["x"])
+
+
+def test_pair_density_counts_complete_rows_and_closes_the_last_bin(spark):
+    rows = [(0.0, 0.0), (1.0, 10.0), (2.0, 10.0), (0.5, 4.0), (9.0, None)]
+    cells = distributions.pair_density(small_table(spark, rows, "x double, y double"), "xy", bins=2)
+    assert rows_of(cells) == [("x", "y", 0, 0, 2), ("x", "y", 1, 1, 2)]
