@@ -8,6 +8,7 @@ no longer reach the k-th best score drop out, and the survivors are compacted.
 
 import itertools
 import math
+from collections.abc import Iterable
 from typing import Literal
 
 import numpy as np
@@ -52,9 +53,9 @@ def top_k_search(
 
     Both tables have a `vec_id` and an integer `vector`, and a query never finds its own id. The
     score is the inner product or the negated squared distance, and ties go to the smaller `vec_id`.
-    Rows with a null id, vector or component take no part, nor do vectors so long (a norm of 2^30.5)
-    that a score could overflow. Shorter vectors are padded with zeros, and of rows with one id the
-    greatest vector counts. `block_rows` bounds a task's memory and has no effect on results.
+    Rows with a null id, vector or component take no part. Shorter vectors are padded with zeros,
+    and of rows with one id the greatest vector counts. A winning score that fits no long fails the
+    job. `block_rows` bounds a task's memory and has no effect on results.
     """
     if k < 1 or measure not in ("inner_product", "euclidean"):
         raise ValueError("k must be at least 1, and the measure 'inner_product' or 'euclidean'.")
@@ -80,8 +81,8 @@ def top_k_search(
 def _in_blocks(vectors: DataFrame, name: str, block_rows: int) -> tuple[DataFrame, int]:
     """The usable vectors with the number of their block, and how many blocks there are."""
     rows = vectors.select("vec_id", F.col("vector").cast("array<bigint>"))
-    mass = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    usable = materialize(unique_rows(rows, "vec_id", "vector").where(mass < 2.0**61))
+    complete = F.size(F.array_compact("vector")) == F.array_size("vector")
+    usable = materialize(unique_rows(rows, "vec_id", "vector").where(complete))
     blocks = max(math.ceil(usable.count() / block_rows), 1)
     return usable.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(blocks))), blocks
 
@@ -94,27 +95,39 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, measure: Measu
     matrix = _padded(pa.chunked_array([*queries["vector"].chunks, *candidates["vector"].chunks]))
     asked, offered = matrix[: len(queries)], matrix[len(queries) :]
     query_ids, candidate_ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
-    # The negated squared distance is twice the inner product, less either squared norm.
-    query_base, base = np.zeros(len(asked), np.int64), np.zeros(len(offered), np.int64)
-    if measure == "euclidean":
-        query_base, base = -np.square(asked).sum(axis=1), -np.square(offered).sum(axis=1)
-        asked = 2 * asked
+    # For one query, distances rank like the inner product less half the candidate's squared norm.
+    base = np.square(offered, dtype=float).sum(axis=1) * (-0.5 if measure == "euclidean" else 0)
 
     columns = VerticalBlock(offered, base)
     for start in range(0, len(asked), QUERIES_AT_ONCE):
         # One more than k is kept in reach, because one of the best may be the query itself.
         query, candidate = columns.contenders(asked[start : start + QUERIES_AT_ONCE], k + 1)
-        query += start
-        scores = query_base[query] + base[candidate]
-        for dimension in range(matrix.shape[1]):
-            scores += asked[query, dimension] * offered[candidate, dimension]
-        rows = np.stack([query_ids[query], candidate_ids[candidate], scores])
-        rows = rows[:, rows[0] != rows[1]]
+        others = query_ids[start + query] != candidate_ids[candidate]
+        query, candidate = start + query[others], candidate[others]
+        pairs = ((own[query], other[candidate]) for own, other in zip(asked.T, offered.T))
+        rows = np.stack([query_ids[query], candidate_ids[candidate], _exact_scores(pairs, measure)])
         rows = rows[:, np.lexsort((rows[1], -rows[2], rows[0]))]
         found.append(rows[:, np.arange(rows.shape[1]) - np.searchsorted(rows[0], rows[0]) < k])
     return np.hstack(found)
 
 
+def _exact_scores(pairs: Iterable[tuple[np.ndarray, np.ndarray]], measure: Measure) -> np.ndarray:
+    """From both sides' components, dimension by dimension.
+
+    Sums of longs wrap around, which leaves them exact if the total fits. Doubles show if it does.
+    """
+
+    def term(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return -np.square(a - b) if measure == "euclidean" else a * b
+
+    exact, rounded = 0, 0.0
+    for a, b in pairs:
+        exact, rounded = exact + term(a, b), rounded + term(a.astype(float), b)
+    if np.any(np.abs(rounded) >= 2.0**63):
+        raise OverflowError("A score does not fit a long; quantize with a smaller scale.")
+    return exact
+
+
 def _padded(vectors: pa.ChunkedArray) -> np.ndarray:
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(vectors), max(lengths.max(), 1)), np.int64)

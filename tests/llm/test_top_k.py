@@ -3,6 +3,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from ebbline.llm import queries, queries_sql
 from ebbline.llm.top_k import VerticalBlock, quantized, top_k_search
@@ -30,7 +31,7 @@ def test_blocks_with_ties_and_odd_rows_match_brute_force(spark, measure):
     drawn = np.random.default_rng(0).integers(-9, 10, (1_500, 19)).tolist()
     vectors = {key: drawn[0] if key % 3 == 0 else vector for key, vector in enumerate(drawn)}
     vectors |= {20: [0] * 19, 40: [], 80: [7, 7], 100: [2**29 + 1, 3], 101: [2**29 + 1, 4]}
-    unusable = [(None, [1]), (-20, None), (-40, [1, None]), (-60, [2**62]), (80, [1]), (80, [7, 7])]
+    unusable = [(None, [1]), (-20, None), (-40, [1, None]), (80, [1]), (80, [7, 7])]
     rows = cluttered(small_table(spark, [*vectors.items(), *unusable], VECTORS))
     found = top_k_search(rows.where("vec_id % 20 = 0"), rows, 4, measure, block_rows=700)
     assert rows_of(found) == brute_force(vectors, range(0, 1_500, 20), 4, measure)
@@ -45,6 +46,15 @@ def test_few_candidates_are_all_returned_and_none_give_nothing(spark):
     assert rows_of(top_k_search(rows.limit(0), rows)) == []
 
 
+def test_huge_vectors_score_exactly_unless_the_score_fits_no_long(spark):
+    vectors = {1: [2**55 + 1, 1], 2: [3, 4], 3: [3, 5], 4: [2**55, 0]}
+    rows = small_table(spark, vectors.items(), VECTORS)
+    found = top_k_search(rows.where("vec_id = 2"), rows)
+    assert rows_of(found) == brute_force(vectors, [2], 10, "inner_product")
+    with pytest.raises(PythonException, match="does not fit"):
+        top_k_search(rows, rows).collect()
+
+
 def test_the_bounds_prune_nearly_all_candidates_but_never_the_best():
     vectors = np.random.default_rng(1).integers(-99, 100, (4_000, 64))
     block = VerticalBlock(vectors, np.zeros(len(vectors)))
