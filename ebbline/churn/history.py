@@ -183,9 +183,8 @@ def _lifetime_totals(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _with_first_seen(totals: DataFrame, activity: DataFrame) -> DataFrame:
     """What was first seen of a user is found once, and holds at every cutoff from then on."""
-    firsts = activity.dropna(subset="ts").groupBy("user_id").agg(
-        *(F.expr(f"min({stamp}) AS {name}") for name, stamp in _FIRST_SEEN.items())
-    )
+    earliest = (F.expr(f"min({stamp}) AS {name}") for name, stamp in _FIRST_SEEN.items())
+    firsts = activity.dropna(subset="ts").groupBy("user_id").agg(*earliest)
     known = {n: F.expr(f"IF({n}.ts <= last_session.ts, {n}.value, NULL)") for n in _FIRST_SEEN}
     return totals.join(firsts, "user_id", "left").withColumns(known)
 

@@ -40,13 +40,12 @@ def sketched_variety(activity: DataFrame, cutoffs: DataFrame, windows: Sequence[
 
     spans = {"total_sessions": ("total_sessions", 0)}
     spans |= {f"{name}_last_{days}d": (name, days) for days in windows for name in VARIETIES}
-    return found.groupBy(*CUTOFF_KEYS).agg(
-        F.expr("sum(IF(days = 0, n_events, 0)) AS n_events"),
-        *(
-            F.expr(f"hll_sketch_estimate(hll_union_agg(IF(days = {days}, {sketch}, NULL))) AS {name}")
-            for name, (sketch, days) in spans.items()
-        ),
+    estimates = (
+        f"hll_sketch_estimate(hll_union_agg(IF(days = {days}, {sketch}, NULL))) AS {name}"
+        for name, (sketch, days) in spans.items()
     )
+    n_events = F.expr("sum(IF(days = 0, n_events, 0)) AS n_events")
+    return found.groupBy(*CUTOFF_KEYS).agg(n_events, *map(F.expr, estimates))
 
 
 def _tree(events: DataFrame) -> DataFrame:

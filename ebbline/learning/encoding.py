@@ -151,7 +151,8 @@ class OrdinalModel(ColumnEncoder):
         Positions come from a hash lookup. Null and unseen values get the one after the last.
         """
         for name, indexer in self._indexers.items():
-            dataset = indexer.transform(dataset.withColumn("_value", as_column(name).cast("string")))
+            text = as_column(name).cast("string")
+            dataset = indexer.transform(dataset.withColumn("_value", text))
         index_of = {name: indexer.getOutputCol() for name, indexer in self._indexers.items()}
         return dataset.drop("_value"), index_of
 
@@ -183,7 +184,7 @@ class OneHotModel(OrdinalModel):
         return [f"{column}={value}" for value in self.categories[column]]
 
     def with_hot_positions(self, dataset: DataFrame, first: int = 0) -> DataFrame:
-        """In place of the vectors, `hot_positions`: the entries that are 1, numbered from `first`."""
+        """In place of the vectors, `hot_positions`: the entries that are 1, from `first` on."""
         starts = itertools.accumulate(map(len, self.categories.values()), initial=first)
         codes = map(quoted, self.categories)
         places = ", ".join(f"IF({code} < 0, -1, {code} + {at})" for code, at in zip(codes, starts))
