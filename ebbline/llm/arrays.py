@@ -25,7 +25,7 @@ def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 
 def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of `flat_bytes`."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32, copy=False)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
@@ -138,7 +138,9 @@ def sums_by_item(items: np.ndarray, values: np.ndarray, count: int) -> np.ndarra
     return np.bincount(items, values, count).astype(np.int64)
 
 
-def cut_out(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+def cut_out(
+    data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.Array:
     """The items as a binary column, without some ordered, disjoint, non-empty spans of `data`."""
     bounds = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
     stays = np.repeat(np.arange(len(bounds) - 1) % 2 == 0, np.diff(bounds))

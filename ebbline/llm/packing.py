@@ -6,11 +6,14 @@ the n-th piece of each length goes, and the pieces take their places by joining
 """
 
 import bisect
+import itertools
+import os
 import struct
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +22,7 @@ from tokenizers import Tokenizer
 from ebbline.llm.corpus import text_bytes, unique_documents
 from ebbline.llm.tasks import PerWorker, bounded_slices
 from ebbline.llm.vocabularies import TOKEN_ID, WordCache, read_tokenizer_file
+from ebbline.llm.words import split_words
 from ebbline.operators.ranking import number_rows
 from ebbline.sources.tables import small_table
 from ebbline.workspace import materialize
@@ -70,7 +74,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches):
-            encoded = (ids + end for ids in encoder.get().encode(batch["bytes"].to_pylist()))
+            encoded = (ids + end for ids in encoder.get().encode(batch["bytes"]))
             pieces = [
                 (row, start, ids[start * width : (start + capacity) * width])
                 for row, ids in enumerate(encoded)
@@ -164,22 +168,36 @@ class _Encoder:
     """One worker's tokenizer. If it drops white space, texts are encoded through a `WordCache`."""
 
     _PROBE = b" It's one,  two\nand\t3 .\r\n\x0b\x0cend "
+    _MARK = b"~"
+    _WORDS_PER_CALL = 24
 
     def __init__(self, description: bytes):
+        # A task has one core, but the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(description)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_each)
-        by_words = self._cache.encode([self._PROBE.split()])
-        self._drops_white_space = by_words == self._encode_each([self._PROBE])
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if self._drops_white_space:
-            return self._cache.encode([text.split() for text in texts])
-        return self._encode_each(texts)
-
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        # One call per text, because the batch calls would start a thread for every core.
-        encode = self._tokenizer.encode
-        encoded = (encode(t.decode(errors="replace"), add_special_tokens=False).ids for t in texts)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]
+        self._mark = self._encode_text(self._MARK)
+        by_words = b"".join(map(self._encode_text, self._PROBE.split()))
+        drops_white_space = by_words == self._encode_text(self._PROBE)
+        self._cache = WordCache(self._encode_words) if drops_white_space and self._mark else None
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        if self._cache is None:
+            return [self._encode_text(text) for text in texts.to_pylist()]
+        words = split_words(texts)
+        return self._cache.encode(words.vocabulary, words.ids, words.offsets)
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """A call costs more than a word, so words share one, with a rare mark between them."""
+        encoded = []
+        for some in itertools.batched(words, self._WORDS_PER_CALL):
+            parts = self._encode_text((b" %b " % self._MARK).join(some)).split(self._mark)
+            mistaken = len(parts) != len(some) or any(len(p) % TOKEN_ID.itemsize for p in parts)
+            encoded += map(self._encode_text, some) if mistaken else parts
+        return encoded
+
+    def _encode_text(self, text: bytes) -> bytes:
+        texts = [text.decode(errors="replace")]
+        [encoding] = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_ID).tobytes()

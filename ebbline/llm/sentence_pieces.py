@@ -17,15 +17,13 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.arrays import flat_bytes
+from ebbline.llm.arrays import binary_column, flat_bytes
 from ebbline.llm.tasks import Columns, PerWorker, with_kernel_results, with_text_results
 from ebbline.llm.vocabularies import TOKEN_ID, WordCache, read_tokenizer_file
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 
-_WORD = re.compile(rb" *[^ ]+| +")
-_WHOLE_TEXT = re.compile(rb".+", re.DOTALL)
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -88,9 +86,8 @@ class PieceCodec:
         spaced = {number for piece, number in self._ids.items() if piece.startswith(" ")}
         self._has_added_space = spaced if library.normalize("a") != "a" else set()
         # Words can be encoded one by one unless some piece reaches from one into the next.
-        joins_words = any(" " in piece.lstrip(" ") for piece in self._ids)
-        self._unit = _WHOLE_TEXT if joins_words else _WORD
-        self._cache = WordCache(lambda words: map(self._encode_word, words))
+        self._by_words = not any(" " in piece.lstrip(" ") for piece in self._ids)
+        self._cache = WordCache(lambda words: list(map(self._encode_word, words)))
         self.begin, self.end = (
             struct.pack("<I", number) if number >= 0 else b""
             for number in (library.bos_id(), library.eos_id())
@@ -99,15 +96,22 @@ class PieceCodec:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, without begin and end."""
         mark = SPACE_MARK.encode()
-        normalized = (self._library.normalize(text).replace(mark, b" ") for text in texts)
-        return self._cache.encode([self._unit.findall(text) for text in normalized])
+        normalized = [self._library.normalize(text).replace(mark, b" ") for text in texts]
+        data, offsets = flat_bytes(pa.array(normalized, pa.binary()))
+        starts_word = np.zeros(len(data) + 1, bool)
+        starts_word[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" ")) & self._by_words
+        starts_word[offsets] = True
+        bounds = np.flatnonzero(starts_word)
+        words = binary_column(data, bounds).dictionary_encode()
+        numbers = words.indices.to_numpy()
+        return self._cache.encode(words.dictionary, numbers, np.searchsorted(bounds, offsets))
 
     def encode_checked(self, texts: list[bytes], share: float) -> list[bytes]:
         """`encode`, compared with the library on all new words and a share of the texts."""
         encoded = self.encode(texts)
         drawn = [text for text in texts if zlib.crc32(text) < share * 2**32]
         checked = [b"".join(self._cache.latest_words), *drawn]
-        for own, expected in zip(self.encode(checked), self._library.encode(checked, num_threads=1)):
+        for own, expected in zip(self.encode(checked), map(self._library.encode, checked)):
             same_ids = own == np.array(expected, TOKEN_ID).tobytes()
             if not same_ids or self.decode(own) != (self._library.decode(expected) or ""):
                 raise ValueError("Results differ from sentencepiece's; is it a plain BPE model?")

@@ -1,17 +1,23 @@
 """Tokenizer files, the stored form of token ids, and remembering the ids of words."""
 
-import itertools
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from ebbline.llm.arrays import binary_column, flat_bytes
+from ebbline.llm.words import hash_words
 
 # Token ids are stored as binary values of this type, which training code can map into memory.
 TOKEN_ID = np.dtype("<u4")
 
-# About 120 MB in each Python worker.
-CACHED_WORDS = 800_000
+# The room of a word cache, about 110 MB in each Python worker.
+CACHED_WORDS = 1 << 21
+CACHED_BYTES = 1 << 26
+_SLOTS_PER_WORD = 4
 
 
 def read_tokenizer_file(name: str) -> bytes:
@@ -23,20 +29,46 @@ def read_tokenizer_file(name: str) -> bytes:
 
 
 class WordCache:
-    """Encodes texts word by word. A few words make up most text, so each is encoded only once."""
+    """Encodes texts word by word. A few words make up most text, so each is encoded only once.
+
+    Words and their ids alternate in one buffer, which is emptied when it is full. A word's hash
+    picks a slot, which belongs to the first word that came to it: frequent words come early.
+    """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], Iterable[bytes]]):
+    def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]]):
         self._encode_words = encode_words
-        self._ids: dict[bytes, bytes] = {}
+        self._data = np.empty(CACHED_BYTES, np.uint8)
+        self._offsets = np.zeros(2 * CACHED_WORDS + 1, np.int32)
+        # A free slot names entry 0, the empty word without ids.
+        self._slots, self._entries = np.zeros(_SLOTS_PER_WORD * CACHED_WORDS, np.int32), 1
         self.latest_words: list[bytes] = []
 
-    def encode(self, texts: Sequence[Sequence[bytes]]) -> list[bytes]:
-        """The ids of each text; the words that were new are then in `latest_words`."""
-        ids = self._ids
-        if len(ids) > CACHED_WORDS:
-            # The newest entries go, since frequent words are among the first to be seen.
-            for _ in range(len(ids) - CACHED_WORDS * 7 // 8):
-                ids.popitem()
-        self.latest_words = list(set(itertools.chain.from_iterable(texts)).difference(ids))
-        ids.update(zip(self.latest_words, self._encode_words(self.latest_words), strict=True))
-        return [b"".join(map(ids.__getitem__, words)) for words in texts]
+    def encode(self, vocabulary: pa.Array, words: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+        """The ids of each text, which has the entries `words[offsets[t]:offsets[t + 1]]`.
+
+        The words that had to be encoded are then in `latest_words`.
+        """
+        slots = hash_words(vocabulary) % np.uint64(len(self._slots))
+        entries = self._slots[slots]
+        stored = binary_column(self._data, self._offsets[: 2 * self._entries + 1])
+        is_new = pc.not_equal(stored.take(2 * entries), vocabulary)
+        self.latest_words = vocabulary.filter(is_new).to_numpy(zero_copy_only=False).tolist()
+        new_ids = pa.array(self._encode_words(self.latest_words), pa.binary())
+        ids = pc.replace_with_mask(stored.take(2 * entries + 1), is_new, new_ids)
+
+        free = np.flatnonzero(entries == 0)
+        in_turn = np.column_stack([free, free + len(vocabulary)]).ravel()
+        self._remember(slots[free], pa.concat_arrays([vocabulary, ids]).take(in_turn))
+        data, word_offsets = flat_bytes(ids.take(words))
+        return binary_column(data, word_offsets[offsets]).to_pylist()
+
+    def _remember(self, slots: np.ndarray, words_and_ids: pa.Array) -> None:
+        data, offsets = flat_bytes(words_and_ids)
+        first, used = self._entries, int(self._offsets[2 * self._entries])
+        self._entries += len(slots)
+        if 2 * self._entries >= len(self._offsets) or used + len(data) > len(self._data):
+            self._slots[:], self._entries = 0, 1
+            return
+        self._data[used : used + len(data)] = data
+        self._offsets[2 * first : 2 * self._entries + 1] = used + offsets
+        self._slots[slots] = np.arange(first, self._entries)

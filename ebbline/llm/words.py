@@ -25,8 +25,13 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word which, unlike its id, is the same in every task."""
-        known = map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False))
-        return np.fromiter(known, np.uint64, len(self.vocabulary))[self.ids]
+        return hash_words(self.vocabulary)[self.ids]
+
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    """The 64-bit hash of each entry of a binary column."""
+    hashes = map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False))
+    return np.fromiter(hashes, np.uint64, len(words))
 
 
 def split_words(texts: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> Words:

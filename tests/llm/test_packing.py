@@ -67,7 +67,7 @@ def test_a_piece_that_fits_no_sequence_is_refused():
 
 @pytest.mark.parametrize("tokenizer_file", [DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_rows_can_be_read_back_from_their_sequences(spark, as_if_large, tokenizer_file):
-    tricky = ["a " * 63, "a " * 64, "e ́ ΑΣ İ's <|endoftext|>x\x1cy", *["tie"] * 200]
+    tricky = ["a " * 63, "a " * 64, "e ́ ΑΣ İ's <|endoftext|>x\x1cy ~ a~", *["tie"] * 200]
     documents = [*odd_documents(5_000), *enumerate(tricky)]
     placed = pack_documents(cluttered(table(spark, documents)), 64, tokenizer_file)
     pieces = rows_of(placed, "doc_id", "piece", "start", "length", "ids")

@@ -1,6 +1,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -46,12 +47,15 @@ def test_a_wrong_merge_is_caught_by_the_check(monkeypatch):
         PieceCodec(read_tokenizer_file(DEFAULT_MODEL)).encode_checked([b"some words"], share=0)
 
 
-def test_the_word_cache_stays_bounded_and_keeps_its_first_words(monkeypatch):
+def test_a_tiny_word_cache_is_right_despite_collisions_and_being_emptied(monkeypatch):
     monkeypatch.setattr(vocabularies, "CACHED_WORDS", 8)
-    cache = WordCache(lambda words: [word.upper() for word in words])
-    for number in [*range(50), 20]:
-        assert cache.encode([[b"the", b"w%d" % number]]) == [b"THEW%d" % number]
-    assert cache.latest_words == [b"w20"]
+    cache, encoded = WordCache(lambda words: [word.upper() for word in words]), []
+    for number in range(200):
+        vocabulary = pa.array([b"the", b"w%d" % number])
+        found = cache.encode(vocabulary, np.array([0, 1, 0]), np.array([0, 0, 3]))
+        assert found == [b"", b"THEW%dTHE" % number]
+        encoded += cache.latest_words
+    assert 1 < encoded.count(b"the") < 100
 
 
 def test_odd_rows_survive_a_round_trip_through_two_steps(spark, library):
