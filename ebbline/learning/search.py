@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.draws import DEFAULT_SEED
 from ebbline.functions.vectors import entries
+from ebbline.learning.ensembles import MeanEnsemble
 from ebbline.learning.learners import MAX_DEPTH, forest_regressor, with_scores
 from ebbline.learning.validation import (
     LOWER_IS_BETTER,
@@ -82,22 +83,24 @@ def search(
     return _trials(candidates, cross_validate(splits, learners, [metric]), metric)
 
 
+def forest_in_parts(trees: int, depth: int, part_trees: int) -> MeanEnsemble:
+    """A regression forest as equal parts with different seeds, since its trees are independent."""
+    seeds = (DEFAULT_SEED + part * _SEED_STEP for part in range(trees // part_trees))
+    return MeanEnsemble([forest_regressor(part_trees, depth, seed=seed) for seed in seeds])
+
+
 def search_forest_sizes(
     splits: Sequence[Split], trees: Sequence[int], depths: Sequence[int], metric: str
 ) -> list[Trial]:
     """`search` over the `grid` of a regression forest's tree counts and depths, with shared fits.
 
-    A forest is the mean of independent trees. So each depth is fitted once, in equal parts with
-    different seeds, and a smaller forest is the mean of the first parts.
+    Each depth is fitted once, as a `forest_in_parts`, whose first parts are the smaller forests.
     """
     part_trees = math.gcd(*trees)
     parts = max(trees) // part_trees
     limits = sorted({min(depth or MAX_DEPTH, MAX_DEPTH) for depth in depths}, reverse=True)
-    learners = [
-        forest_regressor(part_trees, limit, seed=DEFAULT_SEED + part * _SEED_STEP)
-        for limit in limits
-        for part in range(parts)
-    ]
+    largest = (forest_in_parts(max(trees), limit, part_trees) for limit in limits)
+    learners = [part for forest in largest for part in forest.members]
 
     def mean_of_parts(trees: int, depth: int) -> Column:
         first = parts * limits.index(min(depth or MAX_DEPTH, MAX_DEPTH))

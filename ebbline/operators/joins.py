@@ -41,8 +41,12 @@ def join_lookup(
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the optimizer puts `df` within `spark.sql.autoBroadcastJoinThreshold`."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of the size of `df`; for a stored table, that of its files."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def salted_join(
