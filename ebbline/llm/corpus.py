@@ -2,9 +2,24 @@
 
 import string
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ebbline.operators.joins import estimated_bytes
+from ebbline.sources.tables import read_table
+
+# Spark gives a task at least this much of a file.
+_LEAST_SPLIT_BYTES = 4 << 20
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `documents` of a data folder.
+
+    Text takes much work per byte, so a table too small to give every core a split is dealt out.
+    """
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if estimated_bytes(docs) < cores * _LEAST_SPLIT_BYTES else docs
+
 
 def text_or_empty() -> Column:
     """The column `text`, with null as the empty text."""

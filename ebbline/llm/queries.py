@@ -7,6 +7,7 @@ and to compare.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.llm.corpus import read_documents
 from ebbline.llm.exact_dedup import exact_duplicates
 from ebbline.llm.near_dedup import Similarity, near_duplicate_groups
 from ebbline.llm.packing import place_pieces, token_pieces
@@ -83,4 +84,4 @@ def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return read_documents(spark, data_dir).select("doc_id", "text")

@@ -93,9 +93,9 @@ def test_every_outcome_and_odd_rows(spark):
 
 def test_a_hot_url_matches_brute_force(spark, as_if_large):
     draw = random.Random(0)
+    urls = [draw.choice(["hot", f"cold{n % 90}"]) for n in range(5_000)]
     fetches = [
-        (f"{n:04}", draw.choice(["hot", f"cold{n % 90}"]), draw.randrange(99), n % 400 == 0 or n < 60)
-        for n in range(5_000)
+        (f"{n:04}", url, draw.randrange(99), n % 400 == 0 or n < 60) for n, url in enumerate(urls)
     ]
     responses = [fetch for fetch in fetches if fetch[-1]]
     expected = []
@@ -109,10 +109,11 @@ def test_a_hot_url_matches_brute_force(spark, as_if_large):
 
 def test_only_permitted_headers_are_merged_from_archive_files(spark, tmp_path):
     body = b"\xff\r\n\r\nWARC/1.1\r\n"
-    full = b'HTTP/1.1 200 OK\r\nETag: "1"\r\nVary: a\r\nVARY: b\r\nContent-Length: 15\r\n\r\n' + body
+    full = b'HTTP/1.1 200 OK\r\nETag: "1"\r\nVary: a\r\nVARY: b\r\nContent-Length: 15\r\n\r\n'
     update = b'HTTP/1.1 304\r\netag: "1"\r\nVary: c,\r\n d\r\nContent-Length: 0\r\nAge: 1\r\n\r\n'
     url = {"Target_URI": "http://example.org/"}
-    members = [record("warcinfo", b"note"), record("response", full, Date="2024-01-01T00:00:00Z", **url)]
+    response = record("response", full + body, Date="2024-01-01T00:00:00Z", **url)
+    members = [record("warcinfo", b"note"), response]
     (tmp_path / "first.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
     revisit = record("revisit", update, Date="2024-02-01T00:00:00Z", Profile=NOT_MODIFIED, **url)
     (tmp_path / "second.warc").write_bytes(revisit)
@@ -126,7 +127,8 @@ def test_damage_is_reported_after_the_sound_records(spark):
     sound = record("resource", b"data", Date="never")
     archives = [sound + sound[:-9], gzip.compress(sound)[:20], b"junk", b"", None]
     found = parse_warc(small_table(spark, [(one,) for one in archives], "content binary"))
-    assert rows_of(found, "warc_type", "warc_date") == [("resource", None), *[("unreadable", None)] * 3]
+    expected = [("resource", None), *[("unreadable", None)] * 3]
+    assert rows_of(found, "warc_type", "warc_date") == expected
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -49,7 +49,7 @@ def test_suffix_order_and_previous_factors_match_their_definitions(items, floor)
     order, lcp = sort_suffixes(data, offsets_of([*map(len, items)]), np.arange(len(data)))
     assert [suffixes[i] for i in order] == sorted(suffixes)
     for position, found in zip(order, longest_previous_factors(order, lcp, floor)):
-        shared = (os.path.commonprefix([suffixes[position], other]) for other in suffixes[:position])
+        shared = (os.path.commonprefix([suffixes[position], one]) for one in suffixes[:position])
         longest = max(map(len, shared), default=0)
         assert found == (longest if longest >= floor else 0)
 
@@ -90,7 +90,7 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_report_matches_brute_force(spark):
     documents = sample_documents()
     expected = [
-        (key, sum(end - start for start, end in spans), len(spans), hashlib.sha256(kept).hexdigest())
+        (key, sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())
         for key, (kept, spans) in brute_force(documents, 400, keep_first=False).items()
     ]
     report = queries.repeated_bytes(spark, data_folder("sf0.001"))

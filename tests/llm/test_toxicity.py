@@ -65,6 +65,7 @@ def test_the_report_is_accurate_on_labels_that_it_cannot_have_used(spark, tmp_pa
     (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
 
     scores = queries.toxicity_scores(spark, str(tmp_path)).where("held_out")
-    pairs = rows_of(scores.join(read_table(spark, folder, "labels"), "doc_id"), "toxic", "predicted")
+    judged = scores.join(read_table(spark, folder, "labels"), "doc_id")
+    pairs = rows_of(judged, "toxic", "predicted")
     assert pairs.count((1, 1)) > 4 * pairs.count((1, 0))
     assert pairs.count((0, 0)) > 99 * pairs.count((0, 1))
