@@ -2,17 +2,23 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where the folder holds the tables `documents` and
 `labels`. All stages but the last return the documents that stay, with the columns that they had.
+
+As a script it writes one row per sequence: `spark-submit corpus_pipeline.py DATA_DIR OUTPUT`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.llm.corpus import read_documents
 from ebbline.llm.exact_dedup import drop_exact_duplicates
 from ebbline.llm.near_dedup import Similarity, drop_near_duplicates
-from ebbline.llm.packing import pack_documents
+from ebbline.llm.packing import assemble_sequences, pack_documents
 from ebbline.llm.passage_dedup import remove_repeated_passages
 from ebbline.llm.shuffles import releasing_shuffles
 from ebbline.llm.toxicity import drop_toxic, train_toxicity
+from ebbline.session import build_session
 from ebbline.sources.tables import read_table
 from ebbline.workspace import scratch_path, scratch_scope
 
@@ -65,10 +71,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each is stored as Parquet, and reread by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         path = scratch_path(spark, name)
         with scratch_scope(spark), releasing_shuffles(spark):
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
+    parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    assemble_sequences(run(build_session(), options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
