@@ -12,7 +12,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +23,15 @@ from ebbline.llm import arrays
 from ebbline.llm.corpus import text_bytes
 from ebbline.llm.shuffles import releasing_shuffles
 from ebbline.llm.tasks import Columns, PerWorker, bounded_slices, with_text_results
-from ebbline.operators.batches import as_arrays, as_matrix
 from ebbline.workspace import materialize
 
 NGRAM_SIZES = range(3, 8)
 SLOT_BITS = 22
 # Chance alone gives an n-gram this G statistic once in 10,000 times.
 MIN_EVIDENCE = 15.1
+# In a large sample even slight leanings are significant, so a feature must also be this lopsided.
+MIN_RATIO = math.log(2)
+MAX_FEATURES = 1 << 16
 # The training sample is bounded, so a fixed number of tasks suits it.
 TRAINING_TASKS = 12
 
@@ -77,8 +78,8 @@ def train_toxicity(
     with releasing_shuffles(docs.sparkSession):
         drawn = F.broadcast(_draw_labels(labels, max_training_rows))
         labelled = docs.select("doc_id", text_bytes()).join(drawn, "doc_id")
-        sample = materialize(labelled.drop("doc_id")).repartition(TRAINING_TASKS)
-        slots, ratios = _telling_ngrams(*_count_ngrams(sample))
+        sample = materialize(labelled.repartition(TRAINING_TASKS).drop("doc_id"))
+        slots, ratios = _telling_ngrams(materialize(_count_ngrams(sample)))
         if not len(slots):
             toxic, clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
             return ToxicityModel([], [], math.log((toxic + 0.5) / (clean + 1)))
@@ -146,40 +147,47 @@ def _draw_labels(labels: DataFrame, most: int) -> DataFrame:
     return thinned.orderBy(draw).limit(most)
 
 
-def _count_ngrams(sample: DataFrame) -> np.ndarray:
-    """For either label, the number of texts that have each slot."""
+def _count_ngrams(sample: DataFrame) -> DataFrame:
+    """Each `slot` that occurs, with the numbers of `clean` and of `toxic` texts that have it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 << SLOT_BITS, np.int32)
         for batch in bounded_slices(batches, 2 * _PORTION):
             rows, slots = _ngrams(batch["bytes"])
-            np.add.at(counts, batch["label"].to_numpy()[rows] << SLOT_BITS | slots, np.int32(1))
-        for part, own in enumerate(counts.reshape(_COUNT_PARTS, 1, -1)):
-            yield pa.record_batch({"part": [part], "counts": as_arrays(own)})
+            np.add.at(counts, 2 * slots + batch["label"].to_numpy()[rows], np.int32(1))
+        for part, own in enumerate(counts.reshape(_COUNT_PARTS, -1)):
+            if own.any():
+                yield pa.record_batch({"part": [part], "counts": [own.tobytes()]})
 
     def add(parts: pa.Table) -> pa.Table:
-        total = as_matrix(parts["counts"]).sum(axis=0, dtype=np.int32, keepdims=True)
-        return pa.table({"part": parts["part"][:1], "counts": as_arrays(total)})
+        total = sum(np.frombuffer(own.as_buffer(), np.int32) for own in parts["counts"])
+        clean, toxic = total[0::2], total[1::2]
+        seen, first = np.flatnonzero(clean + toxic), parts["part"][0].as_py() * len(clean)
+        return pa.table({"slot": first + seen, "clean": clean[seen], "toxic": toxic[seen]})
 
-    schema = "part bigint, counts array<int>"
-    parts = sample.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).toArrow()
-    return pc.list_flatten(parts.sort_by("part")["counts"]).to_numpy().reshape(2, -1)
+    by_task = sample.mapInArrow(count, "part bigint, counts binary")
+    return by_task.groupBy("part").applyInArrow(add, "slot bigint, clean int, toxic int")
 
 
-def _telling_ngrams(clean: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _telling_ngrams(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The slots whose counts differ between the labels beyond chance, and their log-count ratios.
 
     A long text has thousands of rare n-grams, whose ratios are noise that would add up.
     """
-    if not (clean.any() and toxic.any()):
+    clean, toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
+    if not (clean and toxic):
         return np.zeros(0, np.int64), np.zeros(0)
-    share = toxic.sum() / (toxic.sum() + clean.sum())
-    evidence = np.zeros(len(clean))
-    for counts, expected in ((toxic, share), (clean, 1 - share)):
-        evidence += 2 * counts * np.log(counts.clip(1) / (clean + toxic).clip(1) / expected)
-    slots = np.flatnonzero(evidence > MIN_EVIDENCE)
+    shares = {"clean": clean / (clean + toxic), "toxic": toxic / (clean + toxic)}
+    evidence = sum(
+        F.expr(f"2 * {label} * ln(greatest({label}, 1) / (clean + toxic) / {share!r}D)")
+        for label, share in shares.items()
+    )
     # One pseudo-count, divided like the real ones, keeps rare n-grams from leaning either way.
-    return slots, np.log1p(toxic[slots] / share) - np.log1p(clean[slots] / (1 - share))
+    ratio = F.log1p(F.col("toxic") / shares["toxic"]) - F.log1p(F.col("clean") / shares["clean"])
+    rated = counts.select("slot", ratio.alias("ratio"), evidence.alias("evidence"))
+    telling = rated.where((F.col("evidence") > MIN_EVIDENCE) & (F.abs("ratio") > MIN_RATIO))
+    best = telling.orderBy(F.desc("evidence"), "slot").limit(MAX_FEATURES).toArrow().sort_by("slot")
+    return best["slot"].to_numpy(), best["ratio"].to_numpy()
 
 
 def _vectorize(
