@@ -45,7 +45,7 @@ _RESULT = f"kept binary, n_bytes bigint, n_removed bigint, removed_spans {arrays
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 400, keep_first: bool = True, lane_bytes: int = 1 << 18
+    docs: DataFrame, min_bytes: int = 400, keep_first: bool = True, lane_bytes: int = 1 << 15
 ) -> DataFrame:
     """Remove every string of `min_bytes` UTF-8 bytes that also starts earlier in the corpus.
 
