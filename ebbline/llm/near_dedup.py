@@ -12,7 +12,9 @@ returns only a spanning forest.
 1. A cell's guests are the least members of its hosts' buckets. For groups of true copies that
    connects everything, in linear work.
 2. In a bucket that is still divided, every document outside the largest component visits all cells
-   of the bucket. Any candidates that could join two components have then met.
+   of the bucket, in parties of bounded size. Any candidates that could join two components have
+   then met. Where that would take many visits, as among pages of one template, the documents with
+   too many shingles of their own to reach the threshold are first ruled out, exactly.
 """
 
 import itertools
@@ -24,12 +26,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.llm.arrays import binary_column
 from ebbline.llm.components import connected_components
 from ebbline.llm.corpus import text_bytes, unique_documents, without_documents
+from ebbline.llm.private_shingles import count_private_shingles
 from ebbline.llm.set_sketch import joint_estimate, sketch_sets
 from ebbline.llm.shingles import shingle_sets
 from ebbline.llm.shuffles import releasing_shuffles, with_group_values
@@ -39,6 +42,9 @@ from ebbline.workspace import materialize
 
 # A pair at the threshold shows this much evidence against it less than once in e^15 = 3 million.
 MAX_EVIDENCE = 15.0
+GUESTS_PER_PARTY = 256
+# Counting a document's private shingles costs about as much as this many visits.
+COST_OF_COUNTING = 2
 
 _SKETCHES = "doc_id bigint, n_shingles bigint, registers binary"
 
@@ -56,19 +62,23 @@ class Similarity:
     threshold: float = 0.8
     bands: int = 42
     band_registers: int = 6
-    cell_shingles: int = 1 << 17
+    cell_shingles: int = 1 << 16
 
     @property
     def registers(self) -> int:
         return self.bands * self.band_registers
 
+    def is_reached(self, shared: int | Column, union: int | Column) -> bool | Column:
+        """The test for a link, in whole numbers so that the threshold itself counts."""
+        threshold = Fraction(self.threshold).limit_denominator()
+        return threshold.denominator * shared >= threshold.numerator * union
+
 
 class _Member(NamedTuple):
     cell: int
     guest: bool
     component_id: int
     n_shingles: int
-    registers: bytes
     bytes: bytes
 
 
@@ -93,25 +103,27 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select("doc_id", text_bytes())
     with releasing_shuffles(docs.sparkSession):
         sketches = materialize(texts.mapInArrow(partial(_sketch, similarity=similarity), _SKETCHES))
+        buckets = materialize(_shared_buckets(sketches, similarity))
+        homes = materialize(_assign_cells(buckets, similarity))
+        # Only texts travel to the cells, where sketching them again is cheaper than a join.
+        candidates = materialize(texts.join(homes.drop("cell"), "doc_id"))
 
-        def verified_links(seats: DataFrame) -> DataFrame:
-            # Grouped by document, so that a guest of very many cells is not a hot key of the joins.
-            trips = seats.groupBy("doc_id", "component_id").agg(
-                F.collect_set(F.struct("cell", "guest")).alias("seats")
-            )
-            members = trips.join(sketches, "doc_id").join(texts, "doc_id")
-            seated = members.select("*", F.inline("seats")).select(*_Member._fields)
+        def verified_links(seats: DataFrame, hosts_have_met: bool) -> DataFrame:
+            seated = salted_join(materialize(seats), candidates, ["doc_id"]).drop("doc_id")
             cells = seated.repartition("cell").sortWithinPartitions("cell", "guest")
-            link = partial(_link_cells, similarity=similarity)
+            link = partial(_link_cells, similarity=similarity, hosts_have_met=hosts_have_met)
             return materialize(cells.mapInArrow(link, "node bigint, root bigint"))
 
-        buckets = materialize(_shared_buckets(sketches, similarity))
-        homes = materialize(_assign_cells(buckets, similarity))
-        roots = connected_components(verified_links(_first_seats(buckets, homes)))
-        members = buckets.where("doc_id != pivot").join(_with_component(homes, roots), "doc_id")
-        divided = materialize(_divided_buckets(materialize(members.drop("pivot", "n_shingles"))))
-        if not divided.isEmpty():
-            more = verified_links(_second_seats(divided))
+        links = verified_links(_first_seats(buckets, homes), hosts_have_met=False)
+        roots = connected_components(links)
+        members = buckets.where("doc_id != pivot").select("bucket", "doc_id")
+        divided = _divided_buckets(members.join(_with_component(homes, roots), "doc_id"))
+        seats = _second_seats(divided)
+        visits, hosts = seats.selectExpr("count_if(guest)", "count_if(NOT guest)").first()
+        if visits > COST_OF_COUNTING * hosts:
+            seats = _second_seats(_divided_buckets(_hopeful(divided, candidates, similarity)))
+        if not seats.isEmpty():
+            more = verified_links(_in_parties(seats), hosts_have_met=True)
             roots = roots if more.isEmpty() else connected_components(roots.union(more))
     groups = _with_component(sketches.drop("registers"), roots)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
@@ -129,32 +141,31 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         F.xxhash64(F.lit(band), F.substring("registers", band * width + 1, width))
         for band in range(similarity.bands)
     ]
-    banded = sketches.where("n_shingles > 0").select(
-        "doc_id", "n_shingles", F.explode(F.array(*keys)).alias("bucket")
-    )
+    bucket = F.explode(F.array(*keys)).alias("bucket")
+    banded = sketches.where("n_shingles > 0").select("doc_id", "n_shingles", bucket)
     return with_group_values(banded, "bucket", "members > 1", pivot=F.min("doc_id")).drop("members")
 
 
 def _assign_cells(buckets: DataFrame, similarity: Similarity) -> DataFrame:
     """The `cell` that each candidate is a host of."""
-    weight = F.first("n_shingles") + similarity.registers
-    families = buckets.groupBy("doc_id").agg(F.min("pivot").alias("family"), weight.alias("weight"))
-    cells = F.ceil(F.sum("weight") / similarity.cell_shingles)
+    families = buckets.groupBy("doc_id", "n_shingles").agg(F.min("pivot").alias("family"))
+    cells = F.ceil(F.sum(F.col("n_shingles") + similarity.registers) / similarity.cell_shingles)
     sized = with_group_values(materialize(families), "family", cells=cells)
     cell = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), "cells"))
-    return sized.select("doc_id", cell.alias("cell"))
+    return sized.select("doc_id", "n_shingles", cell.alias("cell"))
 
 
 def _first_seats(buckets: DataFrame, homes: DataFrame) -> DataFrame:
     """Every candidate in its own cell, and every pivot in the other cells of its bucket."""
     pivots = buckets.join(homes, "doc_id").selectExpr("pivot AS doc_id", "cell", "true AS guest")
-    seats = homes.withColumn("guest", F.lit(False)).unionByName(pivots)
+    seats = homes.selectExpr("doc_id", "cell", "false AS guest").union(pivots)
     once = seats.groupBy("doc_id", "cell").agg(F.min("guest").alias("guest"))
     return once.withColumn("component_id", F.col("doc_id"))
 
 
 def _divided_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets with several components and cells, and the `largest` component."""
+    members = materialize(members)
     parts = members.groupBy("bucket", "component_id").agg(
         F.count("*").alias("size"), F.min("cell").alias("low"), F.max("cell").alias("high")
     )
@@ -162,7 +173,18 @@ def _divided_buckets(members: DataFrame) -> DataFrame:
         F.expr("max(struct(size, component_id)).component_id AS largest"),
         F.expr("count(*) > 1 AND min(low) < max(high) AS divided"),
     )
-    return salted_join(members, materialize(buckets.where("divided").drop("divided")), ["bucket"])
+    divided = materialize(buckets.where("divided").drop("divided"))
+    return materialize(salted_join(members, divided, ["bucket"]))
+
+
+def _hopeful(divided: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that might link, were all their other shingles shared with the likeliest one."""
+    docs = candidates.join(divided.select("doc_id", "component_id").distinct(), "doc_id")
+    private = count_private_shingles(docs, similarity.shingle_words)
+    rated = materialize(divided.join(private, "doc_id", "left").fillna(0, "n_private"))
+    compared = with_group_values(rated, "bucket", fewest=F.min("n_private"))
+    best_case = F.expr("n_shingles - n_private"), F.expr("n_shingles + fewest")
+    return compared.where(similarity.is_reached(*best_case)).select(divided.drop("largest").columns)
 
 
 def _second_seats(divided: DataFrame) -> DataFrame:
@@ -171,7 +193,17 @@ def _second_seats(divided: DataFrame) -> DataFrame:
     cells = divided.select("bucket", "cell").distinct()
     visits = salted_join(outsiders, cells, ["bucket"]).where("cell != home")
     hosts = divided.selectExpr("doc_id", "component_id", "cell", "false AS guest")
-    return hosts.union(visits.selectExpr("doc_id", "component_id", "cell", "true AS guest"))
+    guests = visits.selectExpr("doc_id", "component_id", "cell", "true AS guest")
+    return materialize(hosts.union(guests).distinct())
+
+
+def _in_parties(seats: DataFrame) -> DataFrame:
+    """One copy of each cell's hosts for every party of its guests."""
+    parties = F.ceil(F.count_if("guest") / GUESTS_PER_PARTY)
+    visited = with_group_values(seats, "cell", "parties > 0", parties=parties)
+    joins = "IF(guest, array(pmod(xxhash64(doc_id), parties)), sequence(0L, parties - 1))"
+    dealt = visited.withColumn("party", F.expr(f"explode({joins})"))
+    return dealt.withColumn("cell", F.xxhash64("cell", "party")).select(*seats.columns)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -189,58 +221,53 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
 
 
 def _link_cells(
-    batches: Iterator[pa.RecordBatch], similarity: Similarity
+    batches: Iterator[pa.RecordBatch], similarity: Similarity, hosts_have_met: bool
 ) -> Iterator[pa.RecordBatch]:
     """Links between components, from cells whose hosts come before their guests."""
     members = (_Member(**row) for batch in bounded_slices(batches) for row in batch.to_pylist())
     links = (
         link
         for _, cell in itertools.groupby(members, lambda member: member.cell)
-        for present, settled in _sittings(cell, similarity)
-        for link in _spanning_links(present, settled, similarity)
+        for turn, present in enumerate(_sittings(cell, similarity))
+        for link in _spanning_links(present, hosts_have_met or turn > 0, similarity)
     )
     for some in itertools.batched(links, 10_000):
         yield pa.record_batch(list(np.array(some, np.int64).T), names=["node", "root"])
 
 
-def _sittings(
-    cell: Iterable[_Member], similarity: Similarity
-) -> Iterator[tuple[list[_Member], int]]:
-    """The hosts with a bounded number of guests at a time, and how many of them have met before."""
-    hosts, guests, weight, settled = [], [], 0, 0
+def _sittings(cell: Iterable[_Member], similarity: Similarity) -> Iterator[list[_Member]]:
+    """The hosts of a cell with some guests at a time, whose texts have a bounded size."""
+    hosts, guests, weight = [], [], 0
     for member in cell:
+        if weight >= similarity.cell_shingles:
+            yield hosts + guests
+            guests, weight = [], 0
         (guests if member.guest else hosts).append(member)
         weight += member.guest * (member.n_shingles + similarity.registers)
-        if weight >= similarity.cell_shingles:
-            yield hosts + guests, settled
-            guests, weight, settled = [], 0, len(hosts)
-    if guests or not settled:
-        yield hosts + guests, settled
+    yield hosts + guests
 
 
 def _spanning_links(
-    members: list[_Member], settled: int, similarity: Similarity
+    members: list[_Member], hosts_have_met: bool, similarity: Similarity
 ) -> set[tuple[int, int]]:
-    """Compare each member from position `settled` on with the hosts that come before it."""
+    """Compare each guest, and unless they have met each host, with the hosts before it."""
     given = np.array([member.component_id for member in members])
     if np.all(given == given[0]):
         return set()
-    sketches = np.stack([np.frombuffer(member.registers, np.uint16) for member in members])
     sets = shingle_sets(pa.array([member.bytes for member in members]), similarity.shingle_words)
+    sketches = sketch_sets(sets.hashes[sets.ids], sets.offsets, similarity.registers)
     sizes = np.diff(sets.offsets)
     hosts = sum(not member.guest for member in members)
-    threshold = Fraction(str(similarity.threshold))
 
     components, in_set = given.copy(), np.zeros(len(sets.hashes), bool)
-    for one in range(max(settled, 1), len(members)):
+    for one in range(hosts if hosts_have_met else 1, len(members)):
         apart = np.flatnonzero(components[: min(one, hosts)] != components[one])
         in_set[sets.of(one)] = True
         others = _plausible(one, apart, sketches, sizes, similarity)
         while len(others):
             other, others = others[0], others[1:]
             shared = np.count_nonzero(in_set[sets.of(other)])
-            union = int(sizes[one] + sizes[other]) - shared
-            if threshold.denominator * int(shared) >= threshold.numerator * int(union):
+            if similarity.is_reached(shared, sizes[one] + sizes[other] - shared):
                 low, high = sorted(components[[one, other]])
                 components[components == high] = low
                 others = others[components[others] != low]

@@ -4,10 +4,11 @@ import random
 import numpy as np
 import pytest
 
-from ebbline.llm import queries
+from ebbline.llm import near_dedup, private_shingles, queries
 from ebbline.llm.arrays import offsets_of
 from ebbline.llm.components import connected_components
 from ebbline.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
+from ebbline.llm.private_shingles import count_private_shingles
 from ebbline.llm.set_sketch import joint_estimate, merge_sketches, sketch_sets
 from ebbline.sources.tables import small_table
 from tests.llm.corpora import by_id, cluttered, odd_documents, prose, sample_documents, table
@@ -22,7 +23,8 @@ def brute_force(documents, width):
         sets[key] = {b" ".join(words[i : i + width]) for i in starts}
     root = {key: key for key in sets}
     for (a, one), (b, other) in itertools.combinations(sets.items(), 2):
-        if root[a] != root[b] and 5 * min(len(one), len(other)) >= 4 * max(len(one), len(other)) > 0:
+        smaller, larger = sorted([len(one), len(other)])
+        if root[a] != root[b] and 5 * smaller >= 4 * larger > 0:
             shared = len(one & other)
             if 5 * shared >= 4 * (len(one) + len(other) - shared):
                 low, high = sorted([root[a], root[b]])
@@ -69,7 +71,7 @@ def test_components_of_a_chain_and_a_star(spark):
 
 
 def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):
-    texts = ["a b c d e f", "A b\tc d e", "p q r s t", "p q r s", "word", "WORD", "word word", "É", "é"]
+    texts = ["a b c d e f", "A b\tc d e", "p q r s t", "p q r s", "one", "ONE", "one one", *"Éé"]
     documents = [*odd_documents(), *enumerate(texts)]
     found = near_duplicate_groups(cluttered(table(spark, documents)), Similarity(shingle_words=2))
     assert rows_of(found) == brute_force(documents, 2)
@@ -87,6 +89,23 @@ def test_a_family_over_many_cells_loses_no_link(spark, as_if_large):
     assert rows_of(found) == brute_force(documents, 2)
 
 
+def test_private_shingles_are_those_of_one_component(spark, monkeypatch):
+    monkeypatch.setattr(private_shingles, "PART_SHINGLES", 7)
+    rows = [(1, 1, "a b c all"), (2, 1, "a x all"), (3, 3, "c y z all")]
+    rows += [(key, key, "all") for key in range(4, 20)]
+    docs = small_table(spark, rows, "doc_id bigint, component_id bigint, text string")
+    sized = docs.selectExpr("doc_id", "component_id", "2 AS n_shingles", "binary(text) AS bytes")
+    assert rows_of(count_private_shingles(sized.coalesce(1), 1)) == [(1, 2), (2, 2), (3, 2)]
+
+
+def test_pages_of_one_template_need_no_visits(spark, monkeypatch):
+    monkeypatch.delattr(near_dedup, "_in_parties")
+    template = prose(-1, 100)
+    documents = [(key, f"{template} {prose(key // 2, 18)}") for key in range(300)]
+    found = near_duplicate_groups(table(spark, documents), Similarity(cell_shingles=4_000))
+    assert rows_of(found) == brute_force(documents, 5)
+
+
 def test_a_link_between_two_members_that_the_pivot_does_not_reach(spark):
     # With one short band all three share their only bucket, and each is alone in its cell.
     shared = prose(0, 1_000)
