@@ -118,12 +118,10 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         roots = connected_components(links)
         members = buckets.where("doc_id != pivot").select("bucket", "doc_id")
         divided = _divided_buckets(members.join(_with_component(homes, roots), "doc_id"))
-        seats = _second_seats(divided)
-        visits, hosts = seats.selectExpr("count_if(guest)", "count_if(NOT guest)").first()
-        if visits > COST_OF_COUNTING * hosts:
-            seats = _second_seats(_divided_buckets(_hopeful(divided, candidates, similarity)))
-        if not seats.isEmpty():
-            more = verified_links(_in_parties(seats), hosts_have_met=True)
+        if _visits_per_member(divided) > COST_OF_COUNTING:
+            divided = _divided_buckets(_hopeful(divided, candidates, similarity))
+        if not divided.isEmpty():
+            more = verified_links(_in_parties(_second_seats(divided)), hosts_have_met=True)
             roots = roots if more.isEmpty() else connected_components(roots.union(more))
     groups = _with_component(sketches.drop("registers"), roots)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
@@ -177,6 +175,13 @@ def _divided_buckets(members: DataFrame) -> DataFrame:
     return materialize(salted_join(members, divided, ["bucket"]))
 
 
+def _visits_per_member(divided: DataFrame) -> float:
+    """How many visits `_second_seats` would list for each row, without listing them."""
+    visits = F.expr("count_if(component_id != largest) * (count(DISTINCT cell) - 1D) AS visits")
+    buckets = divided.groupBy("bucket").agg(visits, F.count("*").alias("members"))
+    return buckets.agg(F.sum("visits") / F.sum("members")).first()[0] or 0.0
+
+
 def _hopeful(divided: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that might link, were all their other shingles shared with the likeliest one."""
     docs = candidates.join(divided.select("doc_id", "component_id").distinct(), "doc_id")
