@@ -5,6 +5,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ebbline.llm.shuffles import shuffled
 from ebbline.operators.joins import estimated_bytes
 from ebbline.sources.tables import read_table
 
@@ -59,7 +60,7 @@ def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of `docs` whose `doc_id` is not in `dropped`, with their columns in order."""
     name = unused_name(docs, "dropped_id")
     ids = dropped.select(F.col("doc_id").alias(name))
-    return docs.join(ids, F.col("doc_id") == F.col(name), "left_anti")
+    return docs.join(shuffled(ids), F.col("doc_id") == F.col(name), "left_anti")
 
 
 def unused_name(df: DataFrame, name: str) -> str:

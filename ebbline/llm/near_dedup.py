@@ -35,7 +35,7 @@ from ebbline.llm.corpus import text_bytes, unique_documents, without_documents
 from ebbline.llm.private_shingles import count_private_shingles
 from ebbline.llm.set_sketch import joint_estimate, sketch_sets
 from ebbline.llm.shingles import shingle_sets
-from ebbline.llm.shuffles import releasing_shuffles, with_group_values
+from ebbline.llm.shuffles import releasing_shuffles, shuffled, with_group_values
 from ebbline.llm.tasks import bounded_slices
 from ebbline.operators.joins import salted_join
 from ebbline.workspace import materialize
@@ -106,7 +106,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         buckets = materialize(_shared_buckets(sketches, similarity))
         homes = materialize(_assign_cells(buckets, similarity))
         # Only texts travel to the cells, where sketching them again is cheaper than a join.
-        candidates = materialize(texts.join(homes.drop("cell"), "doc_id"))
+        candidates = materialize(texts.join(shuffled(homes.drop("cell")), "doc_id"))
 
         def verified_links(seats: DataFrame, hosts_have_met: bool) -> DataFrame:
             seated = salted_join(materialize(seats), candidates, ["doc_id"]).drop("doc_id")

@@ -30,6 +30,14 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_CLEANUP_SETTING, before)
 
 
+def shuffled(narrow: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with texts.
+
+    It grows with the corpus, so it is never broadcast; and it is hashed, so no text is sorted.
+    """
+    return narrow.hint("shuffle_hash")
+
+
 def with_group_values(
     rows: DataFrame, key: str, having: str = "true", **values: Column
 ) -> DataFrame:
