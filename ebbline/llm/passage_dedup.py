@@ -47,7 +47,7 @@ _RESULT = f"kept_text string, n_words bigint, n_removed bigint, removed_spans {a
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 50, lane_hits: int = 2_048
+    docs: DataFrame, min_words: int = 50, lane_hits: int = 512
 ) -> DataFrame:
     """Remove every run of `min_words` words that a document with a smaller `doc_id` also holds.
 
