@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbline.llm.shuffles import shuffled
-from ebbline.operators.joins import estimated_bytes
+from ebbline.operators.joins import estimated_bytes, fits_broadcast
 from ebbline.sources.tables import read_table
+from ebbline.workspace import checkpoint, materialize
 
 # Spark gives a task at least this much of a file.
 _LEAST_SPLIT_BYTES = 4 << 20
@@ -45,15 +46,24 @@ def unique_documents(docs: DataFrame) -> DataFrame:
 def unique_rows(df: DataFrame, key: str, preference: str) -> DataFrame:
     """One row per non-null integer `key`: that with the greatest `preference`.
 
-    Keys are nearly always unique already. Seeing that takes only their column, and then the wide
-    rows need no shuffle.
+    A hash of the whole row breaks ties, so the choice does not depend on the order of the rows.
+
+    Keys are nearly always unique already, and seeing that takes only their column. While the
+    repeated keys fit a broadcast, only their own rows are shuffled.
     """
     rows = df.withColumn(key, F.col(key).cast("long")).where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where("count > 1").isEmpty():
+    name = unused_name(rows, "repeated_key")
+    repeated = rows.groupBy(key).count().where("count > 1").select(F.col(key).alias(name))
+    if repeated.isEmpty():
         return rows
-    place = unused_name(rows, "place")
-    order = Window.partitionBy(key).orderBy(F.desc_nulls_last(preference))
-    return rows.withColumn(place, F.row_number().over(order)).where(F.col(place) == 1).drop(place)
+    repeated = materialize(repeated)
+    if not fits_broadcast(repeated):
+        return _preferred_rows(rows, key, preference)
+    single, contested = (
+        rows.join(F.broadcast(repeated), F.col(key) == F.col(name), how)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.union(checkpoint(_preferred_rows(contested, key, preference)))
 
 
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -69,3 +79,11 @@ def unused_name(df: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def _preferred_rows(rows: DataFrame, key: str, preference: str) -> DataFrame:
+    """Spark picks each key's first row before the shuffle too, so a hot key is no single task's."""
+    place = unused_name(rows, "place")
+    hashed = rows.withColumn(place, F.xxhash64(F.struct("*").cast("string")))
+    order = Window.partitionBy(key).orderBy(F.desc_nulls_last(preference), place)
+    return hashed.withColumn(place, F.row_number().over(order)).where(F.col(place) == 1).drop(place)

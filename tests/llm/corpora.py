@@ -16,7 +16,8 @@ Document = tuple[int | None, str | None]
 CLASHING_NAMES = (
     "anchor bucket bytes cell component_id content count counts decoded dropped_id end ids KEPT"
     " kept_text key label lane length members n_bytes n_removed n_tokens n_words offset piece place"
-    " predicted removed_spans result row score sequence_id shard slot span_doc_id spans start toxic"
+    " predicted removed_spans repeated_key result row score sequence_id shard slot span_doc_id"
+    " spans start toxic"
 ).split()
 
 
