@@ -9,7 +9,7 @@ import bisect
 import itertools
 import os
 import struct
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -105,12 +105,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     # All impossible lengths count as 0, so that even then the histogram is bounded.
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     plan = plan_best_fit(dict(sizes.groupBy(length).count().collect()), capacity)
-    schema = ", ".join(f"{name} bigint" for name in Slots._fields)
-    slots = F.broadcast(small_table(pieces.sparkSession, plan, schema))
-
     ranked = number_rows(sizes, ["doc_id", "piece"], by=["length"])
-    turns = ranked.join(slots, "length").withColumn("turn", F.expr("position - 1 - first_rank"))
-    places = turns.where("turn >= 0 AND turn < count").selectExpr(
+    places = _with_slots(ranked.withColumn("rank", F.col("position") - 1), plan).selectExpr(
         "doc_id",
         "piece",
         "first_sequence + turn div per_sequence AS sequence_id",
@@ -164,6 +160,35 @@ def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
+def rank_bands(plan: list[Slots]) -> tuple[dict[int, int], list[tuple[int, Slots]]]:
+    """Cut each length's ranks into as many equal bands as it has slots.
+
+    Returns the width of the bands of each length, and each band with the slots that overlap it.
+    Short pieces fill the gaps of thousands of runs, yet within its band a piece meets about two.
+    """
+    pieces = {slots.length: slots.first_rank + slots.count for slots in plan}
+    bands = Counter(slots.length for slots in plan)
+    widths = {length: -(-pieces[length] // count) for length, count in bands.items()}
+
+    def overlapped(slots: Slots) -> range:
+        width = widths[slots.length]
+        return range(slots.first_rank // width, (slots.first_rank + slots.count - 1) // width + 1)
+
+    return widths, [(band, slots) for slots in plan for band in overlapped(slots)]
+
+
+def _with_slots(ranked: DataFrame, plan: list[Slots]) -> DataFrame:
+    """Each piece with the `Slots` of its `length` and `rank`, and its `turn` among them."""
+    spark = ranked.sparkSession
+    widths, bands = rank_bands(plan)
+    schema = ", ".join(f"{name} bigint" for name in ("band", *Slots._fields))
+    by_length = F.broadcast(small_table(spark, widths.items(), "length bigint, width bigint"))
+    by_band = F.broadcast(small_table(spark, [(band, *slots) for band, slots in bands], schema))
+    banded = ranked.join(by_length, "length").withColumn("band", F.expr("rank div width"))
+    turns = banded.join(by_band, ["length", "band"]).withColumn("turn", F.expr("rank - first_rank"))
+    return turns.where("turn >= 0 AND turn < count")
+
+
 class _Encoder:
     """One worker's tokenizer. If it drops white space, texts are encoded through a `WordCache`."""
 

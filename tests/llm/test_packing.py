@@ -9,7 +9,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ebbline.llm import queries
-from ebbline.llm.packing import DEFAULT_TOKENIZER, assemble_sequences, pack_documents, plan_best_fit
+from ebbline.llm.packing import (
+    DEFAULT_TOKENIZER,
+    assemble_sequences,
+    pack_documents,
+    plan_best_fit,
+    rank_bands,
+)
 from ebbline.llm.vocabularies import TOKEN_ID, read_tokenizer_file
 from tests.llm.corpora import by_id, cluttered, odd_documents, sample_documents, table
 from tests.support import data_folder, rows_of
@@ -42,6 +48,15 @@ def expected_pieces(documents, capacity, tokenizer_file=DEFAULT_TOKENIZER):
             yield key, number, number * capacity, len(piece), np.array(piece, TOKEN_ID).tobytes()
 
 
+def test_a_mass_of_short_pieces_meets_two_slots_each_and_not_thousands():
+    histogram = {length: 1_000 + length for length in range(1_025, 2_049)} | {1: 10**10}
+    plan = plan_best_fit(histogram, 2_048)
+    widths, bands = rank_bands(plan)
+    assert sum(slots.length == 1 for slots in plan) > 1_000
+    assert {slots for _, slots in bands} == set(plan)
+    assert sum(widths[slots.length] for _, slots in bands) <= 2 * sum(histogram.values())
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.integers(1, 20), max_size=80))
 def test_planning_on_counts_equals_best_fit_piece_by_piece(lengths):
