@@ -40,7 +40,8 @@ def canonical_url(url: Column) -> Column:
     """One spelling for the URLs that name the same resource; null for what is no URL.
 
     Scheme and host are lower-cased, and an empty path is '/'. Credentials, a default port, the
-    fragment and tracking parameters go, and the other parameters are sorted.
+    fragment and tracking parameters go, and the other parameters are sorted. Escapes and the path
+    segments '.' and '..' are normalized as in RFC 3986, 6.2.2.
     """
 
     def part(number: int) -> Column:
@@ -49,9 +50,10 @@ def canonical_url(url: Column) -> Column:
 
     origin = F.lower(F.concat(part(1), part(2)))
     origin = F.regexp_replace(origin, "^(?:(http://.*):80|(https://.*):443)$", "$1$2")
-    wanted = F.filter(F.split(part(4), "&"), lambda p: (p != "") & ~p.rlike(TRACKING_PARAMETER))
+    parameters = F.split(_with_normal_escapes(part(4)), "&")
+    wanted = F.filter(parameters, lambda p: (p != "") & ~p.rlike(TRACKING_PARAMETER))
     query = F.nullif(F.array_join(F.sort_array(wanted), "&"), F.lit(""))
-    path = F.regexp_replace(part(3), "^$", "/")
+    path = _without_dot_segments(_with_normal_escapes(part(3)))
     return F.concat(F.nullif(origin, F.lit("")), F.concat_ws("?", path, query))
 
 
@@ -97,6 +99,31 @@ def resolve_revisits(
     )
 
 
+def _with_normal_escapes(text: Column) -> Column:
+    """Characters that need no escape are written out, and the other escapes are in upper case."""
+
+    def normalized(piece: Column) -> Column:
+        character = F.decode(F.unhex(F.substring(piece, 2, 2)), "ISO-8859-1")
+        escape = F.upper(F.substring(piece, 1, 3))
+        spelled = F.when(character.rlike("[A-Za-z0-9._~-]"), character).otherwise(escape)
+        rest = F.substr(piece, F.lit(4))
+        return F.when(piece.rlike("^%[0-9A-Fa-f]{2}"), F.concat(spelled, rest)).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(text, "(?=%)"), normalized), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """A path that is empty or ends in such a segment names a folder. The root is its own parent."""
+
+    def walk(taken: Column, segment: Column) -> Column:
+        parent = F.slice(taken, 1, F.greatest(F.size(taken) - 1, F.lit(1)))
+        child = F.concat(taken, F.array(segment))
+        return F.when(segment == ".", taken).when(segment == "..", parent).otherwise(child)
+
+    segments = F.split(F.regexp_replace(path, r"(^|/\.\.?)$", "$1/"), "/")
+    return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), walk), "/")
+
+
 def _as_of_join(captures: DataFrame) -> DataFrame:
     """Each revisit with the date and id of its original.
 

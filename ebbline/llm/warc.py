@@ -1,9 +1,9 @@
 """Reading web archives (WARC, ISO 28500) into a table with one row per record."""
 
-import gzip
 import io
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -31,6 +31,13 @@ _FIELDS = (
 )
 _UNREADABLE = (None, "unreadable", None, None, None, None, None, [], b"")
 _RECORD_BYTES = 512
+_MAX_BLOCK_BYTES = 2**31 - 1
+
+# How a gzip member, a record and a chunk of an HTTP body begin.
+_GZIP_MARK = b"\x1f\x8b\x08"
+_RECORD_MARK = b"WARC/"
+_VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\s*")
+_CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -41,9 +48,10 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def parse_warc(archives: DataFrame) -> DataFrame:
     """The `RECORDS` in the binary column `content`, which may be compressed with gzip.
 
-    `status`, `headers` and `payload` are those of the HTTP response in a record, as transmitted;
-    any other record has its whole block as payload. A damaged archive gives the records before the
-    damage and one of the type 'unreadable'. Null and empty archives give none.
+    `status`, `headers` and `payload` are those of the HTTP response in a record; any other record
+    has its whole block as payload. Chunks are joined, but a Content-Encoding stays. Each damaged
+    stretch gives one record of the type 'unreadable', and reading goes on at the next record or
+    gzip member. Null and empty archives give none.
     """
     schema = StructType.fromDDL(RECORDS.replace("timestamp", "string"))
     record_type = to_arrow_type(schema)
@@ -63,30 +71,110 @@ def parse_warc(archives: DataFrame) -> DataFrame:
     return records.withColumn("warc_date", F.try_to_timestamp("warc_date"))
 
 
+class _GzipMember(io.RawIOBase):
+    """One member of a gzip file, inflated as it is read. The next one then starts at `end`."""
+
+    def __init__(self, content: bytes, start: int):
+        self._content, self.end = content, start
+        self._inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        inflater, data = self._inflater, b""
+        while not (data or inflater.eof):
+            fed = self._content[self.end : self.end + io.DEFAULT_BUFFER_SIZE]
+            data = inflater.decompress(fed, len(buffer))
+            if not (fed or data or inflater.eof):
+                raise ValueError("The member is cut short.")
+            unread = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+            self.end += len(fed) - len(unread)
+        buffer[: len(data)] = data
+        return len(data)
+
+
 def _records(content: bytes) -> Iterator[tuple]:
+    is_zipped = content.startswith(_GZIP_MARK)
+    read, mark = (_read_member, _GZIP_MARK) if is_zipped else (_read_plain, _RECORD_MARK)
+    start, in_damage = 0, False
+    while 0 <= start < len(content):
+        try:
+            start = yield from read(content, start)
+            in_damage = False
+        except (ValueError, zlib.error):
+            if not in_damage:
+                yield _UNREADABLE
+            start, in_damage = content.find(mark, start + 1), True
+
+
+def _read_member(content: bytes, start: int) -> Generator[tuple, None, int]:
+    """Yield the records of the gzip member at `start`, and return where it ends."""
+    member = _GzipMember(content, start)
+    stream = io.BufferedReader(member)
+    line = _next_line(stream)
+    while line:
+        record = _record(line, stream)
+        # Looking ahead reaches the member's checksum before its last record is given out.
+        line = _next_line(stream)
+        yield record
+    return member.end
+
+
+def _read_plain(content: bytes, start: int) -> Generator[tuple, None, int]:
+    """Yield the next record from `start`, if there is one, and return where it ends."""
     stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    try:
-        for line in stream:
-            if line.strip():
-                yield _record(line, stream)
-    except (ValueError, KeyError, OverflowError, EOFError, gzip.BadGzipFile, zlib.error):
-        yield _UNREADABLE
+    stream.seek(start)
+    if line := _next_line(stream):
+        yield _record(line, stream)
+    return stream.tell()
+
+
+def _next_line(stream: BinaryIO) -> bytes:
+    return next(filter(bytes.strip, stream), b"")
 
 
 def _record(first_line: bytes, stream: BinaryIO) -> tuple:
+    if not _VERSION_LINE.fullmatch(first_line):
+        raise ValueError("No record starts here.")
     fields = {name.lower(): value for name, value in _named_lines(stream, "utf-8")}
-    size = int(fields["content-length"])
+    size = int(fields.get("content-length", ""))
+    if not 0 <= size <= _MAX_BLOCK_BYTES:
+        raise ValueError("The record has an impossible length.")
     block = stream.read(size)
-    if not first_line.startswith(b"WARC/") or len(block) != size:
-        raise ValueError("The record is damaged.")
+    if len(block) != size or stream.read(2).strip(b"\r\n"):
+        raise ValueError("The record does not end where it should.")
     if not block.startswith(b"HTTP/"):
         return *map(fields.get, _FIELDS), None, [], block
     response = io.BytesIO(block)
     code = response.readline().partition(b" ")[2][:3]
     status = int(code) if code.isdigit() else None
-    return *map(fields.get, _FIELDS), status, _named_lines(response, "latin-1"), response.read()
+    headers, body = _named_lines(response, "latin-1"), response.read()
+    if _CHUNK_HEAD.match(body) and any(map(_announces_chunks, headers)):
+        body = _without_chunking(body)
+    return *map(fields.get, _FIELDS), status, headers, body
+
+
+def _announces_chunks(header: tuple[str, str]) -> bool:
+    name, value = header
+    return name.lower() == "transfer-encoding" and value.lower().endswith("chunked")
+
+
+def _without_chunking(body: bytes) -> bytes:
+    """The joined chunks (RFC 9112, 7.1), or the body as it is unless it is a whole series of them.
+
+    Some crawlers join the chunks themselves, yet keep the header that announces them.
+    """
+    chunks, start = [], 0
+    while head := _CHUNK_HEAD.match(body, start):
+        end = head.end() + int(head[1], 16)
+        if end == head.end():
+            return b"".join(chunks)
+        if body[end : end + 2] != b"\r\n":
+            break
+        chunks.append(body[head.end() : end])
+        start = end + 2
+    return body
 
 
 def _named_lines(stream: BinaryIO, encoding: str) -> list[tuple[str, str]]:

@@ -4,6 +4,7 @@ import datetime as dt
 import gzip
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ebbline.llm.revisits import canonical_url, resolve_revisits
@@ -48,6 +49,11 @@ def test_spellings_of_a_url(spark):
         "https://example.org:80/?b=2&utm_source=feed&a=1&": "https://example.org:80/?a=1&b=2",
         "http://example.org?gclid=1": "http://example.org/",
         "http://[::1]:8080/é@x": "http://[::1]:8080/é@x",
+        "http://example.org/%7eme/a%2fb%c3%a9%": "http://example.org/~me/a%2Fb%C3%A9%",
+        "http://example.org/?%75tm_term=1&q=%26%zz%2541": "http://example.org/?q=%26%zz%2541",
+        "http://example.org/a/./b/../c//d": "http://example.org/a/c//d",
+        "http://example.org/../a/b/%2E%2E": "http://example.org/a/",
+        "http://example.org/.hidden/.../.?up=/..": "http://example.org/.hidden/.../?up=/..",
         "no url": None,
         None: None,
     }
@@ -131,5 +137,44 @@ def test_damage_is_reported_after_the_sound_records(spark):
     assert rows_of(found, "warc_type", "warc_date") == expected
 
 
+def payloads(spark, archive):
+    """In the order of the archive, with None for what is unreadable."""
+    records = parse_warc(small_table(spark, [(archive,)], "content binary")).collect()
+    return [None if row.warc_type == "unreadable" else row.payload for row in records]
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_reading_goes_on_after_each_damaged_stretch(spark, pack):
+    # Records that are corrupted on purpose: cut short, no record at all, and of an absurd length.
+    large = random.Random(0).randbytes(100_000)
+    cut_short = pack(record("resource", large))[:60_000]
+    absurd = pack(record("resource", b"x").replace(b"Length: 1", b"Length: " + b"9" * 15))
+    first, second, third = (pack(record("resource", block)) for block in (b"1", large, b"3"))
+    archive = first + cut_short + second + b"junk WARC/1.1 junk\r\n" + absurd + third
+    assert payloads(spark, archive) == [b"1", None, large, None, b"3"]
+
+
+def test_a_member_with_a_wrong_checksum_gives_no_record(spark):
+    first, second, third = (gzip.compress(record("resource", b"%d" % n)) for n in (1, 2, 3))
+    # The checksum is corrupted on purpose.
+    archive = first + second[:-8] + bytes(4) + second[-4:] + third
+    assert payloads(spark, archive) == [b"1", None, b"3"]
+
+
+def test_a_member_may_hold_many_records(spark):
+    blocks = [b"%d" % number * (number * 97) for number in range(200)]
+    member = gzip.compress(b"".join(record("resource", block) for block in blocks))
+    assert payloads(spark, member * 2) == blocks * 2
+
+
+def test_chunks_are_joined_only_if_announced_and_whole(spark):
+    chunks = b"4;note=1\r\nab\r\n\r\nA\r\n0123456789\r\n0\r\nExpires: 0\r\n\r\n"
+    plain, announced = b"", b"transfer-encoding: Chunked\r\n"
+    cases = [(announced, chunks), (announced, chunks[:20]), (announced, b"<p>"), (plain, chunks)]
+    responses = (b"HTTP/1.1 200 OK\r\n%b\r\n%b" % case for case in cases)
+    archive = b"".join(record("response", response) for response in responses)
+    assert payloads(spark, archive) == [b"ab\r\n0123456789", chunks[:20], b"<p>", chunks]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(resolved(spark, [])) == []
