@@ -16,7 +16,7 @@ from ebbline.llm.exact_dedup import drop_exact_duplicates
 from ebbline.llm.near_dedup import Similarity, drop_near_duplicates
 from ebbline.llm.packing import assemble_sequences, pack_documents
 from ebbline.llm.passage_dedup import remove_repeated_passages
-from ebbline.llm.shuffles import releasing_shuffles
+from ebbline.llm.shuffles import lean_steps
 from ebbline.llm.toxicity import drop_toxic, train_toxicity
 from ebbline.session import build_session
 from ebbline.sources.tables import read_table
@@ -74,7 +74,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         path = scratch_path(spark, name)
-        with scratch_scope(spark), releasing_shuffles(spark):
+        with scratch_scope(spark), lean_steps(spark):
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbline.llm.corpus import fold_ascii_case, text_or_empty, unique_documents, without_documents
-from ebbline.llm.shuffles import releasing_shuffles
+from ebbline.llm.shuffles import lean_steps
 from ebbline.operators.joins import join_lookup
 from ebbline.session import shuffle_partitions
 from ebbline.workspace import materialize, scratch_path
@@ -53,7 +53,7 @@ class HashIndex:
         """
         spark = docs.sparkSession
         keyed = _keyed(docs, key_bits)
-        with releasing_shuffles(spark):
+        with lean_steps(spark):
             size = F.sum(F.length("content") + ENTRY_BYTES)
             loads = materialize(keyed.groupBy("key").agg(size.alias("bytes")))
             total = loads.agg(F.sum("bytes")).first()[0] or 0

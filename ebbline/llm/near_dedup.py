@@ -35,7 +35,7 @@ from ebbline.llm.corpus import text_bytes, unique_documents, without_documents
 from ebbline.llm.private_shingles import count_private_shingles
 from ebbline.llm.set_sketch import joint_estimate, sketch_sets
 from ebbline.llm.shingles import shingle_sets
-from ebbline.llm.shuffles import releasing_shuffles, shuffled, with_group_values
+from ebbline.llm.shuffles import lean_steps, shuffled, with_group_values
 from ebbline.llm.tasks import bounded_slices
 from ebbline.operators.joins import salted_join
 from ebbline.workspace import materialize
@@ -101,7 +101,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select("doc_id", text_bytes())
-    with releasing_shuffles(docs.sparkSession):
+    with lean_steps(docs.sparkSession):
         sketches = materialize(texts.mapInArrow(partial(_sketch, similarity=similarity), _SKETCHES))
         buckets = materialize(_shared_buckets(sketches, similarity))
         homes = materialize(_assign_cells(buckets, similarity))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ebbline.llm.corpus import text_bytes, unique_documents
+from ebbline.llm.shuffles import lean_steps
 from ebbline.llm.tasks import PerWorker, bounded_slices
 from ebbline.llm.vocabularies import TOKEN_ID, WordCache, read_tokenizer_file
 from ebbline.llm.words import split_words
@@ -100,7 +101,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     Sequences are numbered from 0 and filled without gaps. Pieces of equal length take their places
     in the order of `doc_id` and `piece`, so the result does not depend on the layout of the input.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"))
+    with lean_steps(pieces.sparkSession):
+        stored = materialize(pieces.drop("sequence_id", "offset"))
     sizes = stored.select("doc_id", "piece", "length")
     # All impossible lengths count as 0, so that even then the histogram is bounded.
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm import arrays
 from ebbline.llm.corpus import text_bytes, unique_documents
-from ebbline.llm.shuffles import releasing_shuffles, with_group_values
+from ebbline.llm.shuffles import lean_steps, with_group_values
 from ebbline.llm.spans import with_span_results
 from ebbline.llm.tasks import Columns, map_lanes
 from ebbline.llm.words import Words, split_words
@@ -63,7 +63,7 @@ def remove_repeated_passages(
     if min_words < 1 or lane_hits < 1:
         raise ValueError("min_words and lane_hits must be at least 1.")
     docs = unique_documents(docs)
-    with releasing_shuffles(docs.sparkSession):
+    with lean_steps(docs.sparkSession):
         hits = _find_hits(docs.select("doc_id", text_bytes()), min_words)
         spans = _repeated_spans(hits, min_words, lane_hits)
     return with_span_results(docs, spans, _cut_words, _RESULT)

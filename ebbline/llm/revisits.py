@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.shuffles import releasing_shuffles
+from ebbline.llm.shuffles import lean_steps
 from ebbline.operators.joins import salted_join
 from ebbline.operators.ranking import running_aggregates
 from ebbline.workspace import materialize
@@ -83,7 +83,7 @@ def resolve_revisits(
         F.coalesce("headers", F.array()).alias("headers"),
         "payload",
     ).where("is_revisit OR is_full AND canonical_url IS NOT NULL AND warc_date IS NOT NULL")
-    with releasing_shuffles(records.sparkSession):
+    with lean_steps(records.sparkSession):
         revisits = materialize(_as_of_join(materialize(captures.drop("payload"))))
 
     full = captures.where("is_full").drop("is_full", "is_revisit")

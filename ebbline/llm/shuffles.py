@@ -12,22 +12,25 @@ from ebbline.workspace import materialize
 HOT_GROUPS_PER_PARTITION = 4
 MIN_HOT_GROUP_ROWS = 200
 
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @contextlib.contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark frees a query's shuffle files as soon as the query has ended.
+def lean_steps(spark: SparkSession) -> Iterator[None]:
+    """Session settings for a block of steps that store their results.
 
-    For jobs whose steps store their results: they then need the disk of their largest step, not
-    that of all steps together.
+    Spark frees a step's shuffle files as soon as it has ended, so the job needs the disk of its
+    largest step, not that of all steps together. And texts go to Python in small batches, since the
+    JVM and the worker each hold copies of a batch outside the heap.
     """
-    before = spark.conf.get(_CLEANUP_SETTING)
-    spark.conf.set(_CLEANUP_SETTING, "true")
-    try:
+    with contextlib.ExitStack() as restore:
+        for name, value in _LEAN_SETTINGS.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         yield
-    finally:
-        spark.conf.set(_CLEANUP_SETTING, before)
 
 
 def shuffled(narrow: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm import arrays
 from ebbline.llm.corpus import text_bytes, unique_documents
-from ebbline.llm.shuffles import releasing_shuffles, with_group_values
+from ebbline.llm.shuffles import lean_steps, with_group_values
 from ebbline.llm.spans import collect_spans, with_span_results
 from ebbline.llm.suffix_arrays import longest_previous_factors, sort_suffixes
 from ebbline.llm.tasks import Columns, bounded_slices, map_lanes
@@ -60,7 +60,7 @@ def remove_repeated_bytes(
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1.")
     docs = unique_documents(docs)
-    with releasing_shuffles(docs.sparkSession):
+    with lean_steps(docs.sparkSession):
         texts = docs.select("doc_id", text_bytes())
         spans = _repeated_spans(texts, min_bytes, keep_first, max(lane_bytes, 4 * min_bytes))
     return with_span_results(docs, spans, _cut_bytes, _RESULT)

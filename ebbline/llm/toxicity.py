@@ -21,7 +21,7 @@ from ebbline.learning.learners import Logistic
 from ebbline.learning.steps import FittedStep
 from ebbline.llm import arrays
 from ebbline.llm.corpus import text_bytes
-from ebbline.llm.shuffles import releasing_shuffles
+from ebbline.llm.shuffles import lean_steps
 from ebbline.llm.tasks import Columns, PerWorker, bounded_slices, with_text_results
 from ebbline.workspace import materialize
 
@@ -75,7 +75,7 @@ def train_toxicity(
     n-gram tells the labels apart, as when one is absent, all texts get the same score; without any
     labels it is below 0.5. A smaller `c` penalizes the coefficients more.
     """
-    with releasing_shuffles(docs.sparkSession):
+    with lean_steps(docs.sparkSession):
         drawn = F.broadcast(_draw_labels(labels, max_training_rows))
         labelled = docs.select("doc_id", text_bytes()).join(drawn, "doc_id")
         sample = materialize(labelled.repartition(TRAINING_TASKS).drop("doc_id"))
