@@ -1,17 +1,19 @@
 """Reports of the corpus operators over the tables of a data folder.
 
-Each takes `(spark, data_dir)`. Texts and ids are reduced to digests, so two runs are cheap to store
-and to compare.
+Texts and ids are reduced to digests, so two runs are cheap to store and to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.llm.corpus import read_documents
 from ebbline.llm.exact_dedup import exact_duplicates
+from ebbline.llm.manifest import FIELDS, build_manifest, folded_root, leaf_digest, proof_digest
+from ebbline.llm.mentions import KINDS
 from ebbline.llm.near_dedup import Similarity, near_duplicate_groups
 from ebbline.llm.packing import place_pieces, token_pieces
 from ebbline.llm.passage_dedup import remove_repeated_passages
+from ebbline.llm.personal_data import find_personal_data
 from ebbline.llm.sentence_pieces import encode_texts
 from ebbline.llm.suffix_dedup import remove_repeated_bytes
 from ebbline.llm.token_counts import tokens_by_section
@@ -19,6 +21,8 @@ from ebbline.llm.top_k import quantized, top_k_search
 from ebbline.llm.toxicity import train_toxicity
 from ebbline.sources.tables import read_table
 
+_SPAN_FIELDS = "s.kind, string(s.start), string(s.end)"
+
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without any 400 bytes that occur twice in the corpus."""
@@ -83,5 +87,34 @@ def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(vectors.where("vec_id % 100 = 0"), vectors, k=10)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the rules find, and all spans."""
+
+    def listed(spans: str) -> Column:
+        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', {_SPAN_FIELDS})), ',')")
+
+    found = find_personal_data(_texts(spark, data_dir)).documents
+    counts = (f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS)
+    return found.withColumn("base", F.expr("filter(spans, s -> s.by_rule)")).select(
+        "doc_id",
+        *map(F.expr, counts),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        F.expr("bigint(size(spans)) AS n_spans"),
+    )
+
+
+def received_text_audit(docs: DataFrame) -> DataFrame:
+    """The manifest of some documents, and whether each one's `received_text` still gives its root."""
+    received = leaf_digest(["received_text" if name == "text" else name for name in FIELDS])
+    changed = F.when(~F.col("received_text").eqNullSafe(F.col("text")), received)
+    manifest = build_manifest(docs, carry=[changed.alias("changed_leaf")])
+    return manifest.select(
+        *("doc_id", "leaf", "subroot", "root"),
+        proof_digest(F.col("proof")).alias("proof_sha256"),
+        folded_root(F.coalesce("changed_leaf", "leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")
