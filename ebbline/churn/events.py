@@ -44,6 +44,14 @@ def events_since(log: DataFrame, start_micros: int) -> DataFrame:
     return typed_events(log).where(F.col("ts") >= start)
 
 
+def events_before(log: DataFrame, end_micros: int) -> DataFrame:
+    """The `typed_events` strictly before a moment; see `events_since`."""
+    end = F.timestamp_micros(F.lit(end_micros))
+    if isinstance(log.schema["ts"].dataType, IntegralType):
+        log = log.where(F.col("ts") <= F.unix_millis(end))
+    return typed_events(log).where(F.col("ts") < end)
+
+
 def load_events(spark: SparkSession, path: str) -> DataFrame:
     """The `typed_events` of a Parquet log."""
     return typed_events(read_event_log(spark, path))

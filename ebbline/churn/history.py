@@ -44,11 +44,17 @@ _MOMENT = "CAST(unix_micros(ts) AS decimal(19)) * 1e18BD + coalesce(item_in_sess
 
 
 def history_at(
-    events: DataFrame, requests: DataFrame, windows: Sequence[int] = WINDOWS
+    events: DataFrame,
+    requests: DataFrame,
+    windows: Sequence[int] = WINDOWS,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """The history at each requested (`user_id`, `cutoff_ts`), however many a user has."""
-    ways = (partial(way, windows=windows) for way in (_joined_history, timeline_history))
-    return _serve_requests(events, requests, *ways)
+    """The history at each requested (`user_id`, `cutoff_ts`), however many a user has.
+
+    Events that are stored in `buckets` by user are joined and summed where they lie.
+    """
+    joined = partial(_joined_history, windows=windows, buckets=buckets)
+    return _serve_requests(events, requests, joined, partial(timeline_history, windows=windows))
 
 
 def history_at_few(
@@ -134,10 +140,15 @@ def _past(activity: DataFrame, cutoffs: DataFrame) -> DataFrame:
     return join_lookup(activity, cutoffs, ["user_id"]).where("ts <= cutoff_ts")
 
 
-def _joined_history(activity: DataFrame, cutoffs: DataFrame, windows: Sequence[int]) -> DataFrame:
+def _joined_history(
+    activity: DataFrame, cutoffs: DataFrame, windows: Sequence[int], buckets: int | None = None
+) -> DataFrame:
     """An event is summed once, with those between the same two cutoffs; only sums are copied."""
     schedules = cutoffs.groupBy("user_id").agg(F.collect_list("cutoff_ts").alias("cutoffs"))
-    scheduled = join_lookup(activity, schedules, ["user_id"])
+    if buckets:
+        scheduled = activity.join(schedules.repartition(buckets, "user_id").hint("merge"), "user_id")
+    else:
+        scheduled = join_lookup(activity, schedules, ["user_id"])
     ahead = F.expr("sort_array(filter(cutoffs, cutoff -> cutoff >= ts)) AS cutoffs")
 
     def under_each_cutoff(rows: DataFrame) -> DataFrame:
@@ -198,9 +209,10 @@ def _window_totals(past: DataFrame, keys: Sequence[str], windows: Sequence[int])
     reaches = " ".join(f"WHEN {_within(days)} THEN {days}" for days in sorted(windows))
     recent = past.where(_within(max(windows))).withColumn("days", F.expr(f"CASE {reaches} END"))
     facets = ["days", *VARIETIES.values()]
-    parts = recent.groupingSets([[*keys, facet] for facet in facets], *keys, *facets).agg(
-        F.expr("min(days) AS shortest"), *sums(WINDOW_MEASURES)
-    )
+    # Grouping sets would say the same, but make Spark forget that rows are partitioned by user.
+    only = (F.expr(f"IF(facet = {n}, {name}, NULL) AS {name}") for n, name in enumerate(facets))
+    copies = recent.withColumn("facet", F.explode(F.lit(list(range(len(facets))))))
+    parts = copies.groupBy(*keys, *only).agg(F.expr("min(days) AS shortest"), *sums(WINDOW_MEASURES))
     totals = []
     for days in windows:
         for name in WINDOW_MEASURES:

@@ -25,6 +25,13 @@ def parse_number(column: ColumnOrName, pattern: str = DECIMAL_PATTERN) -> Column
     return F.when(text.rlike(pattern), finite_or_null(text.try_cast("double")))
 
 
+def parse_or_fail(name: str, dtype: str) -> Column:
+    """The text column as `dtype`. A value that does not fit fails the job, in any SQL mode."""
+    text = as_column(name)
+    failure = F.raise_error(F.concat(F.lit(f"Malformed {dtype} in the column {name}: "), text))
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast(dtype), failure)).alias(name)
+
+
 def indicators(column: ColumnOrName, values: Mapping[str, object]) -> dict[str, Column]:
     """For each name in `values`, 1 where the column has that value and 0 elsewhere."""
     source = as_column(column)

@@ -25,14 +25,30 @@ def entries(vector: Column | str, position: str, value: str) -> Column:
     return F.posexplode_outer(vector).alias(position, value)
 
 
-def strided(vector: Column, start: int = 0, step: int = 1) -> Column:
-    """Every `step`-th entry from position `start` on."""
-    return F.filter(vector, lambda _, i: (i >= start) & ((i - start) % step == 0))
+def strided(
+    vector: Column, start: int | None = None, step: int = 1, stop: int | None = None
+) -> Column:
+    """`vector[start:stop:step]` as in Python: negative bounds count from the end."""
+    if not step:
+        raise ValueError("The step of a slice cannot be 0.")
+    if step < 0:
+        start, stop = (None if bound is None else ~bound for bound in (start, stop))
+        return strided(F.reverse(vector), start, -step, stop)
+
+    def place(bound: int) -> Column:
+        return F.lit(bound) if bound >= 0 else F.greatest(F.size(vector) + bound, F.lit(0))
+
+    first, end = place(start or 0), F.size(vector) if stop is None else place(stop)
+    run = F.slice(vector, first + 1, F.greatest(end - first, F.lit(0)))
+    return F.filter(run, lambda _, i: i % step == 0)
 
 
 def add_vector(vector: Column, offsets: Sequence[float]) -> Column:
-    """The vector plus a fixed vector of the same length."""
-    return F.zip_with(vector, F.lit(list(offsets)), lambda entry, offset: entry + offset)
+    """The vector plus a fixed one. Another length fails the job, and null stays null."""
+    message = f"Cannot add a vector of length {len(offsets)} to one of length %d."
+    failure = F.raise_error(F.format_string(message, F.size(vector)))
+    added = F.zip_with(vector, F.lit(list(offsets)), lambda entry, offset: entry + offset)
+    return F.when(F.array_size(vector) != len(offsets), failure).otherwise(added)
 
 
 def subtract_next_from_even(vector: Column, factor: float = 2.0) -> Column:

@@ -10,22 +10,25 @@ from functools import cached_property, partial
 from typing import Any, Literal
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from ebbline.functions.columns import as_column, quoted
 from ebbline.functions.numeric import finite_or_null
 from ebbline.learning.steps import FittedStep, Step
+from ebbline.operators.dictionary import Dictionary, learn_dictionary, with_codes
 from ebbline.operators.missing import nan_to_null
 from ebbline.operators.quantiles import group_stats
 from ebbline.operators.reshape import wide_to_long
 from ebbline.operators.selection import rewrite_columns
 from ebbline.session import map_concurrently
 
+MAX_LISTED_NAMES = 100_000
+
 
 class ColumnEncoder(FittedStep):
     """A fitted step that rewrites some columns in place."""
@@ -34,6 +37,11 @@ class ColumnEncoder(FittedStep):
         """The names of the entries if the step turns `column` into several, else None."""
         return None
 
+    def output_width(self, column: str) -> int | None:
+        """The number of `output_names`."""
+        names = self.output_names(column)
+        return None if names is None else len(names)
+
 
 @dataclass(eq=False)
 class SinglePrecision(ColumnEncoder):
@@ -133,79 +141,66 @@ class Standardize(Step):
 
 @dataclass(eq=False)
 class OrdinalModel(ColumnEncoder):
-    """Replaces a value by its position in `categories`; null and unseen values by -1."""
+    """Replaces a value by its code in a `Dictionary`; null and unseen values by -1."""
 
-    categories: dict[str, list[str]]
+    entries: DataFrame
+    sizes: dict[str, int]
+    n_bytes: dict[str, int]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        indexed, index_of = self._indexed(dataset)
-        codes = {
-            name: f"int(IF({index} < {len(self.categories[name])}, {index}, -1))"
-            for name, index in index_of.items()
-        }
-        return rewrite_columns(indexed, codes).drop(*index_of.values())
-
-    def _indexed(self, dataset: DataFrame) -> tuple[DataFrame, dict[str, str]]:
-        """The rows with a working column of positions for each input, and the names of those.
-
-        Positions come from a hash lookup. Null and unseen values get the one after the last.
-        """
-        for name, indexer in self._indexers.items():
-            text = as_column(name).cast("string")
-            dataset = indexer.transform(dataset.withColumn("_value", text))
-        index_of = {name: indexer.getOutputCol() for name, indexer in self._indexers.items()}
-        return dataset.drop("_value"), index_of
-
-    @cached_property
-    def _indexers(self) -> dict[str, StringIndexerModel]:
-        return {
-            name: StringIndexerModel.from_labels(known, "_value", f"_index_{number}", "keep")
-            for number, (name, known) in enumerate(self.categories.items())
-        }
+        return with_codes(dataset, Dictionary(self.entries, self.sizes, self.n_bytes))
 
 
 @dataclass(eq=False)
 class OrdinalEncode(Step):
-    """Learns each column's distinct values, as text in code point order."""
+    """Learns each column's distinct values, as text in code point order. None is collected."""
 
     columns: Sequence[str]
 
     def _fit(self, dataset: DataFrame) -> OrdinalModel:
-        return OrdinalModel(_categories(dataset, self.columns))
+        return OrdinalModel(*learn_dictionary(dataset, self.columns))
 
 
 @dataclass(eq=False)
 class OneHotModel(OrdinalModel):
     """Replaces a value by a sparse 0/1 vector over the categories; null and unseen ones by 0s."""
 
+    def output_width(self, column: str) -> int | None:
+        return self.sizes.get(column)
+
     def output_names(self, column: str) -> list[str] | None:
-        if column not in self.categories:
-            return None
-        return [f"{column}={value}" for value in self.categories[column]]
+        """For reports on narrow vectors; `positions` says the same as a table."""
+        return self._names[column] if column in self.sizes else None
+
+    def positions(self, first: int = 0) -> DataFrame:
+        """The `position` of each `column_name` and `value` if the vectors follow `first` entries."""
+        starts = F.map_from_arrays(F.lit(list(self.sizes)), F.lit(self._starts(first)))
+        position = starts[F.col("column_name")] + F.col("code")
+        return self.entries.select("column_name", "value", position.alias("position"))
 
     def with_hot_positions(self, dataset: DataFrame, first: int = 0) -> DataFrame:
         """In place of the vectors, `hot_positions`: the entries that are 1, from `first` on."""
-        starts = itertools.accumulate(map(len, self.categories.values()), initial=first)
-        codes = map(quoted, self.categories)
-        places = ", ".join(f"IF({code} < 0, -1, {code} + {at})" for code, at in zip(codes, starts))
+        codes = zip(map(quoted, self.sizes), self._starts(first))
+        places = ", ".join(f"IF({code} < 0, -1, {code} + {at})" for code, at in codes)
         coded = super()._transform(dataset)
         hot = F.expr(f"array_remove(array({places}), -1)")
-        return coded.withColumn("hot_positions", hot).drop(*self.categories)
+        return coded.withColumn("hot_positions", hot).drop(*self.sizes)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        indexed, index_of = self._indexed(dataset)
-        hot_of = {name: f"{index_of[name]}_hot" for name, known in self.categories.items() if known}
-        if hot_of:
-            # The position that MLlib's encoder drops, the last, is that of null and unseen values.
-            inputs = [index_of[name] for name in hot_of]
-            for name in hot_of:
-                # Described by their number alone, since MLlib refuses the empty text as a name.
-                positions = {"type": "nominal", "num_vals": len(self.categories[name]) + 1}
-                indexed = indexed.withMetadata(index_of[name], {"ml_attr": positions})
-            encoder = OneHotEncoder(inputCols=inputs, outputCols=list(hot_of.values()))
-            indexed = encoder.fit(indexed).transform(indexed)
-        vectors = dict.fromkeys(self.categories, "array_repeat(0D, 0)") | hot_of
-        return rewrite_columns(indexed, vectors).drop(*index_of.values(), *hot_of.values())
+        vectors = {name: _unit_vector(as_column(name), size) for name, size in self.sizes.items()}
+        return super()._transform(dataset).withColumns(vectors)
+
+    def _starts(self, first: int) -> list[int]:
+        return list(itertools.accumulate(self.sizes.values(), initial=first))[:-1]
+
+    @cached_property
+    def _names(self) -> dict[str, list[str]]:
+        if sum(self.sizes.values()) > MAX_LISTED_NAMES:
+            raise ValueError("There are too many categories to list; use the table `positions()`.")
+        names = {column: [] for column in self.sizes}
+        for column, value, _ in sorted(self.entries.collect(), key=lambda entry: entry.code):
+            names[column].append(f"{column}={value}")
+        return names
 
 
 @dataclass(eq=False)
@@ -215,7 +210,7 @@ class OneHot(Step):
     columns: Sequence[str]
 
     def _fit(self, dataset: DataFrame) -> OneHotModel:
-        return OneHotModel(_categories(dataset, self.columns))
+        return OneHotModel(*learn_dictionary(dataset, self.columns))
 
 
 @dataclass(frozen=True)
@@ -242,6 +237,11 @@ class ColumnPipelineModel(FittedStep):
         named = (step.output_names(column) for step in reversed(self.steps))
         return next((names for names in named if names is not None), [column])
 
+    def output_width(self, column: str) -> int:
+        """The number of positions that one input column fills."""
+        widths = (step.output_width(column) for step in reversed(self.steps))
+        return next((width for width in widths if width is not None), 1)
+
     def encode_columns(self, dataset: DataFrame) -> DataFrame:
         """The rows with every input column encoded in place, as a number, array or vector."""
         for step in self.steps:
@@ -272,7 +272,7 @@ class ColumnPipelineModel(FittedStep):
 
     def _sized(self, vector: Column, columns: Sequence[str]) -> Column:
         """The vector of some columns, described by its size alone: trees take it as numbers."""
-        size = sum(len(self.output_names(column)) for column in columns)
+        size = sum(map(self.output_width, columns))
         return vector.alias("vector", metadata={"ml_attr": {"num_attrs": size}})
 
 
@@ -296,16 +296,18 @@ def scaled_numbers(columns: Sequence[str]) -> Route:
     return Route(columns, [Impute(columns), Standardize(columns)])
 
 
-def text_cells(dataset: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The non-null cells of any columns, as `column_name` and a text `value`."""
-    text = dataset.selectExpr(*(f"string({name}) AS {name}" for name in map(quoted, columns)))
-    return wide_to_long(text, [], columns).dropna()
+def _unit_vector(code: Column, size: int) -> Column:
+    """A sparse vector with a 1 at `code`, or nowhere if that is negative.
 
-
-def _categories(dataset: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """They are the model: a later learner has a coefficient or a split candidate for each."""
-    found = text_cells(dataset, columns).distinct().collect()
-    return {name: sorted(value for column, value in found if column == name) for name in columns}
+    It is parsed from its stored form, because MLlib's encoder puts a name for every position into
+    the schema.
+    """
+    if not size:
+        return F.array_repeat(F.lit(0.0), 0)
+    ones = F.concat(F.lit('"indices": ['), code.cast("string"), F.lit('], "values": [1]'))
+    stored = F.when(code >= 0, ones).otherwise('"indices": [], "values": []')
+    text = F.concat(F.lit(f'{{"hot": {{"type": 0, "size": {size}, '), stored, F.lit("}}"))
+    return F.from_json(text, StructType().add("hot", VectorUDT()))["hot"]
 
 
 def _is_vector(dataset: DataFrame, column: str) -> bool:

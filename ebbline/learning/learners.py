@@ -1,24 +1,19 @@
-"""MLlib's learners under one vocabulary of settings, and a uniform way to score with them."""
+"""The learners under one vocabulary of settings, and a uniform way to score with them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    GBTClassifier,
     LogisticRegression,
     LogisticRegressionModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import (
-    DecisionTreeRegressor,
-    GBTRegressor,
-    LinearRegression,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +21,7 @@ from pyspark.sql.types import ArrayType
 
 from ebbline.functions.draws import DEFAULT_SEED
 from ebbline.learning.steps import Step
+from ebbline.learning.trees.boosting import Booster
 from ebbline.workspace import scratch_path
 
 # A depth of 0 means unlimited, which for MLlib is this.
@@ -85,33 +81,28 @@ def forest_regressor(
     return RandomForestRegressor(**_forest(trees, depth, min_leaf, split_features, seed))
 
 
-def boosted_classifier(**settings: float) -> Estimator:
-    """Gradient-boosted trees for the logistic loss; see `boosting` for the settings."""
-    return GBTClassifier(**boosting(**settings))
+def boosted_classifier(**settings: float) -> Booster:
+    """Gradient-boosted trees for the logistic loss."""
+    return Booster("logistic", **settings)
 
 
-def boosted_regressor(**settings: float) -> Estimator:
-    """Gradient-boosted trees for the squared error; see `boosting` for the settings."""
-    return GBTRegressor(**boosting(**settings))
+def boosted_regressor(**settings: float) -> Booster:
+    """Gradient-boosted trees for the squared error."""
+    return Booster("squared", **settings)
 
 
-def boosting(
-    rounds: int = 100,
-    rate: float = 0.1,
-    depth: int = 3,
-    row_share: float = 1.0,
-    column_share: float = 1.0,
-    min_leaf: int = 1,
-    seed: int = DEFAULT_SEED,
-) -> dict[str, object]:
-    """MLlib's parameters for a booster. A fit makes `rounds` times `depth` passes over the rows."""
-    return {
-        "maxIter": rounds,
-        "stepSize": rate,
-        "subsamplingRate": row_share,
-        "featureSubsetStrategy": str(float(column_share)),
-        **_tree(depth, min_leaf, seed),
-    }
+def describe(learner: Estimator) -> str:
+    """The learner's class with all its settings, alike in every run."""
+    if isinstance(learner, Step):
+        return repr(learner)
+    settings = sorted(f"{param.name}={value!r}" for param, value in learner.extractParamMap().items())
+    return f"{type(learner).__name__}({', '.join(settings)})"
+
+
+def relative_cost(learner: Estimator) -> int:
+    """A rough measure of a fit's length, to start the longest first: its trees times their depth."""
+    sizes = (name for name in ("numTrees", "maxDepth") if learner.hasParam(name))
+    return math.prod(map(learner.getOrDefault, sizes))
 
 
 def with_scores(rows: DataFrame, models: Sequence[Model], name: str = "scores") -> DataFrame:

@@ -3,22 +3,22 @@
 Bagging and cross-validation fit dozens of models that differ only in row weights, columns and
 penalty. Fitted one by one they would take thousands of passes. Here one pass sums the gradient and
 curvature of all of them, and Newton's method needs fewer than ten passes to converge. The curvature
-grows with the square of the inputs, so wide models reach the same optimum by MLlib's L-BFGS.
+grows with the square of the inputs, so wide models reach the same optimum along `penalty_path`s.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.draws import DEFAULT_SEED
+from ebbline.learning.penalty_path import CERTAIN_LOG_ODDS, Weigher, fit_paths
 from ebbline.learning.steps import FittedStep, Step
+from ebbline.learning.vectors import dense_rows, sigmoid, stored_entries, vector_width
 from ebbline.operators.batches import sum_over_batches
 from ebbline.operators.sampling import assign_folds
 from ebbline.workspace import checkpoint
@@ -29,11 +29,6 @@ MAX_NEWTON_INPUTS = 256
 TOLERANCE = 1e-9
 # The most numbers that one pass may collect; more models than that are fitted in turns.
 MAX_SUMS = 2**24
-# The intercept of a model that sees only one label, and so has no finite optimum.
-CERTAIN_LOG_ODDS = 30.0
-
-# From the tags of a batch of rows to their weights, with one column per model.
-Weigher = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(eq=False)
@@ -46,7 +41,7 @@ class LogisticModel(FittedStep):
         matrix = np.array(self.coefficients)
 
         def probability(vectors: pa.Array) -> pa.Array:
-            return pa.array(_sigmoid(_log_odds(vectors, matrix)).mean(axis=1))
+            return pa.array(sigmoid(_log_odds(vectors, matrix)).mean(axis=1))
 
         scored = F.arrow_udf(probability, "double")(F.unwrap_udt("features"))
         return dataset.withColumn("probability", scored)
@@ -59,8 +54,8 @@ class ConvergedLogistic(Step):
     c: float = 1.0
 
     def _fit(self, dataset: DataFrame) -> LogisticModel:
-        columns = np.arange(_width(dataset))[None, :]
-        fitted = fit_together(dataset, F.lit(1.0), lambda ones: ones[:, None], [self.c], columns)
+        columns = np.arange(vector_width(dataset))[None, :]
+        fitted = fit_together(dataset, F.lit(1), lambda ones: ones[:, None], [self.c], columns)
         return LogisticModel(fitted.tolist())
 
 
@@ -78,7 +73,7 @@ class BaggedLogistic(Step):
     seed: int = DEFAULT_SEED
 
     def _fit(self, dataset: DataFrame) -> LogisticModel:
-        width = _width(dataset)
+        width = vector_width(dataset)
         random = np.random.default_rng(self.seed)
         drawn = max(int(round(self.column_share * width, 9)), 1)
         columns = np.sort([random.choice(width, drawn, replace=False) for _ in range(self.bags)])
@@ -97,10 +92,11 @@ class BaggedLogistic(Step):
 
 @dataclass(eq=False)
 class LogisticCVModel(LogisticModel):
-    """The model of the chosen `c`, and the mean inner accuracy of every candidate."""
+    """The model of the chosen `c`, and every candidate's mean inner accuracy and coefficients."""
 
     c: float
     accuracies: list[float]
+    path: np.ndarray
 
 
 @dataclass(eq=False)
@@ -120,7 +116,8 @@ class LogisticCV(Step):
             F.col("fold"),
             lambda fold: fold[:, None] != held_out,
             np.repeat(self.cs, self.folds + 1),
-            np.tile(np.arange(_width(dataset)), (len(held_out), 1)),
+            np.tile(np.arange(vector_width(dataset)), (len(held_out), 1)),
+            [np.flatnonzero(held_out == fold).tolist() for fold in range(self.folds + 1)],
         )
 
         def hits_and_rows(batch: pa.RecordBatch) -> np.ndarray:
@@ -133,25 +130,31 @@ class LogisticCV(Step):
         filled = rows[0] > 0
         accuracies = (hits[:, filled] / rows[:, filled]).mean(axis=1)
         best = int(accuracies.argmax())
-        refitted = fitted[held_out == self.folds][[best]]
-        return LogisticCVModel(refitted.tolist(), self.cs[best], accuracies.tolist())
+        path = fitted[held_out == self.folds]
+        return LogisticCVModel(path[[best]].tolist(), self.cs[best], accuracies.tolist(), path)
 
 
 def fit_together(
-    dataset: DataFrame, tag: Column, weigh: Weigher, cs: Sequence[float], columns: np.ndarray
+    dataset: DataFrame,
+    tag: Column,
+    weigh: Weigher,
+    cs: Sequence[float],
+    columns: np.ndarray,
+    paths: Sequence[Sequence[int]] | None = None,
 ) -> np.ndarray:
     """One row of coefficients, intercept last, for each penalty of `cs`.
 
-    Model m uses the vector positions `columns[m]` and the row weights `weigh(tag)[:, m]`.
+    Model m uses the vector positions `columns[m]` and the row weights `weigh(tag)[:, m]`, of an
+    integer tag. `paths` groups the models that differ in nothing but their penalty.
     """
-    width = _width(dataset)
+    width = vector_width(dataset)
     used = np.column_stack([columns, np.full(len(cs), width)])
     coefficients = np.zeros((len(cs), width + 1))
     if width > MAX_NEWTON_INPUTS:
-        for m, c in enumerate(cs):
-            weighted = dataset.select("features", "label", _weight(tag, weigh, m).alias("weight"))
-            coefficients[m, used[m]] = _fit_wide(weighted, c, columns[m])
-        return coefficients
+        is_used = np.zeros(coefficients.shape, bool)
+        np.put_along_axis(is_used, used, True, axis=1)
+        alone = [[model] for model in range(len(cs))]
+        return fit_paths(_tagged(dataset, tag), weigh, cs, is_used, paths or alone)[0]
 
     per_turn = MAX_SUMS // (used.shape[1] + 1) ** 2
     rows = _tagged(dataset, tag).persist()
@@ -165,30 +168,6 @@ def fit_together(
     return coefficients
 
 
-def _weight(tag: Column, weigh: Weigher, model: int) -> Column:
-    def of_tags(tags: pa.Array) -> pa.Array:
-        return pa.array(weigh(tags.to_numpy())[:, model].astype(float))
-
-    return F.arrow_udf(of_tags, "double")(tag)
-
-
-def _fit_wide(weighted: DataFrame, c: float, columns: np.ndarray) -> np.ndarray:
-    """One model on vectors that stay sparse."""
-    if len(columns) < _width(weighted):
-        slicer = VectorSlicer(inputCol="all", outputCol="features", indices=columns.tolist())
-        weighted = slicer.transform(weighted.withColumnRenamed("features", "all"))
-    learner = LogisticRegression(
-        weightCol="weight",
-        regParam=1 / (c * weighted.agg(F.sum("weight")).first()[0]),
-        standardization=False,
-        maxIter=10 * MAX_PASSES,
-        tol=TOLERANCE,
-    )
-    model = learner.fit(weighted)
-    intercept = np.nan_to_num(model.intercept, posinf=CERTAIN_LOG_ODDS, neginf=-CERTAIN_LOG_ODDS)
-    return np.append(model.coefficients.toArray(), intercept)
-
-
 def _newton(
     rows: DataFrame, weigh: Weigher, models: np.ndarray, used: np.ndarray, cs: np.ndarray
 ) -> np.ndarray:
@@ -235,7 +214,7 @@ def _derivatives(
             present = np.flatnonzero(weights)
             x, y, w = design[present][:, columns], labels[present], weights[present]
             log_odds = x @ theta
-            chance = _sigmoid(log_odds)
+            chance = sigmoid(log_odds)
             scaled = x * np.sqrt(w * chance * (1 - chance))[:, None]
             block[:size, :size] = scaled.T @ scaled
             block[:size, size] = (w * (chance - y)) @ x
@@ -250,36 +229,13 @@ def _tagged(dataset: DataFrame, tag: Column) -> DataFrame:
     return dataset.select(x, y, tag.alias("tag"))
 
 
-def _width(dataset: DataFrame) -> int:
-    declared = dataset.schema["features"].metadata.get("ml_attr", {}).get("num_attrs")
-    return declared or len(dataset.select("features").first()[0])
-
-
-def _entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, position and value of every stored entry of sparse or dense vectors."""
-    values, indices = vectors.field("values"), vectors.field("indices")
-    counts = values.value_lengths().to_numpy()
-    rows = np.repeat(np.arange(len(vectors)), counts)
-    positions = np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]
-    positions[np.asarray(indices.is_valid())[rows]] = indices.flatten()
-    return rows, positions, values.flatten().to_numpy()
-
-
 def _design(vectors: pa.StructArray) -> np.ndarray:
     """Narrow vectors as a matrix, with a last column of ones."""
-    rows, positions, values = _entries(vectors)
-    width = vectors[0]["size"].as_py() or len(vectors[0]["values"])
-    design = np.zeros((len(vectors), width + 1))
-    design[rows, positions], design[:, -1] = values, 1
-    return design
+    return np.column_stack([dense_rows(vectors), np.ones(len(vectors))])
 
 
 def _log_odds(vectors: pa.StructArray, models: np.ndarray) -> np.ndarray:
     """One column for each row of coefficients, at the cost of the stored entries."""
-    rows, positions, values = _entries(vectors)
+    rows, positions, values = stored_entries(vectors)
     sums = [np.bincount(rows, values * model[positions], len(vectors)) for model in models]
     return np.transpose(sums) + models[:, -1]
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))

@@ -5,16 +5,18 @@ import math
 import random
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.draws import DEFAULT_SEED
 from ebbline.functions.vectors import entries
-from ebbline.learning.ensembles import MeanEnsemble
-from ebbline.learning.learners import MAX_DEPTH, forest_regressor, with_scores
+from ebbline.learning.learners import with_scores
+from ebbline.learning.ledger import Ledger
+from ebbline.learning.trees.forest import Forest
 from ebbline.learning.validation import (
     LOWER_IS_BETTER,
     FoldScores,
@@ -22,15 +24,12 @@ from ebbline.learning.validation import (
     cross_validate,
     fit_on_splits,
     fold_scores,
-    score_candidates,
+    transform_held_out,
 )
 
 Settings = dict[str, Any]
 Family = Callable[..., Estimator]
 
-# MLlib adds a partition's number to the seed, so seeds that must differ lie far apart.
-_SEED_STEP = 1_000_003
-
 
 @dataclass(frozen=True)
 class Range:
@@ -66,7 +65,7 @@ def grid(**choices: Sequence) -> list[Settings]:
 
 
 def random_settings(space: Space, trials: int, seed: int | str = DEFAULT_SEED) -> list[Settings]:
-    """`trials` repeatable draws from ranges and lists of choices."""
+    """`trials` repeatable draws from ranges and lists of choices; more trials only add draws."""
     generator = random.Random(seed)
 
     def draw(values: Range | Sequence) -> Any:
@@ -76,41 +75,44 @@ def random_settings(space: Space, trials: int, seed: int | str = DEFAULT_SEED) -
 
 
 def search(
-    splits: Sequence[Split], family: Family, candidates: Sequence[Settings], metric: str
+    splits: Sequence[Split],
+    family: Family,
+    candidates: Sequence[Settings],
+    metric: str,
+    ledger: Ledger | None = None,
 ) -> list[Trial]:
     """Try `family(**settings)` for each candidate of a `grid` or of `random_settings`."""
-    learners = [family(**settings) for settings in candidates]
-    return _trials(candidates, cross_validate(splits, learners, [metric]), metric)
+    [trials] = search_families(splits, [(family, candidates)], metric, ledger)
+    return trials
 
 
-def forest_in_parts(trees: int, depth: int, part_trees: int) -> MeanEnsemble:
-    """A regression forest as equal parts with different seeds, since its trees are independent."""
-    seeds = (DEFAULT_SEED + part * _SEED_STEP for part in range(trees // part_trees))
-    return MeanEnsemble([forest_regressor(part_trees, depth, seed=seed) for seed in seeds])
+def search_families(
+    splits: Sequence[Split],
+    searches: Sequence[tuple[Family, Sequence[Settings]]],
+    metric: str,
+    ledger: Ledger | None = None,
+) -> list[list[Trial]]:
+    """A `search` for each family with its candidates, all at once so that they share passes."""
+    learners = [family(**settings) for family, candidates in searches for settings in candidates]
+    scores = iter(cross_validate(splits, learners, [metric], ledger))
+    return [
+        _trials(candidates, list(itertools.islice(scores, len(candidates))), metric)
+        for _, candidates in searches
+    ]
 
 
 def search_forest_sizes(
     splits: Sequence[Split], trees: Sequence[int], depths: Sequence[int], metric: str
 ) -> list[Trial]:
-    """`search` over the `grid` of a regression forest's tree counts and depths, with shared fits.
-
-    Each depth is fitted once, as a `forest_in_parts`, whose first parts are the smaller forests.
-    """
-    part_trees = math.gcd(*trees)
-    parts = max(trees) // part_trees
-    limits = sorted({min(depth or MAX_DEPTH, MAX_DEPTH) for depth in depths}, reverse=True)
-    largest = (forest_in_parts(max(trees), limit, part_trees) for limit in limits)
-    learners = [part for forest in largest for part in forest.members]
-
-    def mean_of_parts(trees: int, depth: int) -> Column:
-        first = parts * limits.index(min(depth or MAX_DEPTH, MAX_DEPTH))
-        belongs = F.col("candidate").between(first, first + trees // part_trees - 1)
-        return F.avg(F.when(belongs, F.col("score")))
-
-    sizes = grid(trees=trees, depth=depths)
-    by_row = score_candidates(splits, learners).groupBy("row_id", "fold", "label")
-    scored = by_row.agg(F.array(*(mean_of_parts(**size) for size in sizes)).alias("scores"))
-    return _trials(sizes, fold_scores(scored, [metric]), metric)
+    """`search` over the `grid` of a `Forest`'s tree counts and depths, from one fit per split."""
+    largest = Forest(max(trees), max(depths) if all(depths) else 0)
+    sizes = list(itertools.product(trees, depths))
+
+    def score(train: DataFrame, held_out: DataFrame) -> DataFrame:
+        return largest.planned(train).with_scores(held_out, sizes)
+
+    scored = transform_held_out(splits, [partial(score, split.train) for split in splits])
+    return _trials(grid(trees=trees, depth=depths), fold_scores(scored, [metric]), metric)
 
 
 def search_and_refit(

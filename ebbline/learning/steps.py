@@ -2,18 +2,22 @@
 
 import dataclasses
 import importlib
+import io
 import json
 from typing import Any
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ebbline.session import map_concurrently
 from ebbline.sources import files
 
 # Where `pyspark.ml` looks for the class of a saved stage, so that a step can be part of a Pipeline.
 _METADATA_FILE = "metadata/part-00000"
+_ARRAYS_FILE = "arrays.npz"
 
 
 class Step(Estimator):
@@ -24,7 +28,7 @@ class Step(Estimator):
 
 
 class FittedStep(Model, MLReadable, MLWritable):
-    """A model whose dataclass fields are JSON values, other fitted steps or MLlib models."""
+    """A model whose dataclass fields are JSON values, arrays, tables, steps or MLlib models."""
 
     def __post_init__(self) -> None:
         super().__init__()
@@ -43,7 +47,7 @@ def is_saved(spark: SparkSession, path: str) -> bool:
 
 
 class _StepWriter(MLWriter):
-    """Saves the MLlib models first and the description last, so a stopped save leaves no model."""
+    """Saves the description last, so a stopped save leaves no model."""
 
     def __init__(self, step: FittedStep):
         super().__init__()
@@ -54,8 +58,16 @@ class _StepWriter(MLWriter):
         if files.exists(spark, path):
             raise FileExistsError(f"{path} exists; use write().overwrite() to replace it.")
         parts: list[MLWritable] = []
-
-        def describe(value: MLWritable) -> dict[str, Any]:
+        arrays: list[np.ndarray] = []
+        tables: list[DataFrame] = []
+
+        def describe(value: MLWritable | np.ndarray | DataFrame) -> dict[str, Any]:
+            if isinstance(value, np.ndarray):
+                arrays.append(value)
+                return {"__array__": len(arrays) - 1}
+            if isinstance(value, DataFrame):
+                tables.append(value)
+                return {"__table__": len(tables) - 1, "schema": value.schema.jsonValue()}
             if isinstance(value, FittedStep):
                 fields = {
                     field.name: getattr(value, field.name) for field in dataclasses.fields(value)
@@ -66,6 +78,11 @@ class _StepWriter(MLWriter):
 
         step = json.dumps(self._step, default=describe)
         map_concurrently(spark, lambda i: parts[i].save(f"{path}/parts/{i}"), range(len(parts)))
+        for number, table in enumerate(tables):
+            table.write.parquet(f"{path}/tables/{number}")
+        if arrays:
+            np.savez_compressed(archive := io.BytesIO(), *arrays)
+            files.write_bytes(spark, f"{path}/{_ARRAYS_FILE}", archive.getvalue())
         metadata = {
             "class": _class_name(self._step),
             "parts": [*map(_class_name, parts)],
@@ -91,7 +108,16 @@ class _StepReader(MLReader):
             spark, lambda i: classes[i].load(f"{path}/parts/{i}"), range(len(classes))
         )
 
+        arrays = {}
+        if files.exists(spark, f"{path}/{_ARRAYS_FILE}"):
+            arrays = np.load(io.BytesIO(files.read_bytes(spark, f"{path}/{_ARRAYS_FILE}")))
+
         def restore(value: dict[str, Any]) -> Any:
+            if "__array__" in value:
+                return arrays[f"arr_{value['__array__']}"]
+            if "__table__" in value:
+                reader = spark.read.schema(StructType.fromJson(value["schema"]))
+                return reader.parquet(f"{path}/tables/{value['__table__']}")
             if "__step__" in value:
                 return _model_class(value["__step__"])(**value["fields"])
             return parts[value["__part__"]] if "__part__" in value else value

@@ -1,30 +1,33 @@
 """Cross-validation in which encoders, like models, never see the rows that they are tested on.
 
-A fold is encoded once and then serves every candidate, and one aggregation yields a metric for all
-folds and candidates.
+A fold is encoded once and then serves every candidate.
 """
 
 import itertools
 import statistics
 from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ebbline.learning.learners import with_scores
+from ebbline.functions.vectors import entries
+from ebbline.learning.learners import describe, relative_cost, with_scores
+from ebbline.learning.ledger import Ledger
 from ebbline.learning.metrics import classification_metrics, regression_metrics, roc_auc
+from ebbline.learning.trees.boosting import Booster, boost_together
 from ebbline.operators.sampling import in_fixed_layout
 from ebbline.session import map_concurrently, run_concurrently
-from ebbline.workspace import checkpoint, materialize, scratch_path
+from ebbline.workspace import checkpoint, materialize
 
 # A pass of a tree learner does hundreds of updates per row, so tasks of this size already pay.
 ROWS_PER_TASK = 12_000
 
+SHARED_PASSES_POOL = "shared-passes"
+
 LOWER_IS_BETTER = frozenset({"mse", "rmse"})
 
 _METRICS_OF = {
@@ -97,11 +100,40 @@ def encode_splits(splits: Sequence[Split], encoder: Estimator) -> list[Split]:
     return map_concurrently(_session(splits), partial(encode_split, encoder=encoder), splits)
 
 
+def fit_each(
+    splits: Sequence[Split],
+    learners: Sequence[Estimator],
+    use: Callable[[int, dict[int, Model]], None],
+    skip: Container[tuple[int, int]] = (),
+) -> None:
+    """Fit every learner on every split, but for the pairs of a split and a learner in `skip`.
+
+    `use` gets a split's number and some models by their learner's number as soon as they are
+    fitted. All boosters are one chain of shared passes. As that is the longest job and its tasks
+    are short, it starts first and has a scheduler pool to itself. The others follow, longest first.
+    """
+    spark = _session(splits)
+    pairs = itertools.product(range(len(splits)), range(len(learners)))
+    wanted = {pair: learners[pair[1]] for pair in pairs if pair not in skip}
+    boosters = {pair: one for pair, one in wanted.items() if isinstance(one, Booster)}
+    alone = sorted(wanted.keys() - boosters, key=lambda pair: (-relative_cost(wanted[pair]), pair))
+
+    def boost() -> None:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", SHARED_PASSES_POOL)
+        finished = boost_together([split.train for split in splits], boosters)
+        map_concurrently(spark, lambda found: use(*found), finished)
+
+    def fit(split: int, number: int) -> None:
+        use(split, {number: learners[number].fit(splits[split].train)})
+
+    run_concurrently(spark, *[boost] * bool(boosters), *(partial(fit, *pair) for pair in alone))
+
+
 def fit_on_splits(splits: Sequence[Split], learners: Sequence[Estimator]) -> list[list[Model]]:
     """For each split, the model of each learner."""
-    fits = [partial(learner.fit, split.train) for split in splits for learner in learners]
-    models = run_concurrently(_session(splits), *fits)
-    return [list(of_split) for of_split in itertools.batched(models, len(learners))]
+    fitted = [{} for _ in splits]
+    fit_each(splits, learners, lambda split, models: fitted[split].update(models))
+    return [[models[number] for number in range(len(learners))] for models in fitted]
 
 
 def transform_held_out(
@@ -129,36 +161,9 @@ def out_of_fold_predict(splits: Sequence[Split], learners: Sequence[Estimator])
     return score_held_out(splits, fit_on_splits(splits, learners))
 
 
-def score_candidates(splits: Sequence[Split], learners: Sequence[Estimator]) -> DataFrame:
-    """The `row_id`, `fold`, `label` and `score` of every held-out row under each `candidate`.
-
-    A model scores as soon as it is fitted and is then let go, so memory holds only the models that
-    are being fitted, however many there are in all.
-    """
-
-    def fit_and_score(split: Split, candidate: int) -> tuple[str, StructType]:
-        scored = with_scores(split.held_out, [learners[candidate].fit(split.train)])
-        narrow = scored.selectExpr(
-            "row_id", "fold", "label", f"{candidate} AS candidate", "scores[0] AS score"
-        )
-        path = scratch_path(spark, "scores")
-        narrow.write.parquet(path)
-        return path, narrow.schema
-
-    spark = _session(splits)
-    jobs = [partial(fit_and_score, split, n) for n in range(len(learners)) for split in splits]
-    paths, schemas = zip(*run_concurrently(spark, *jobs))
-    return spark.read.schema(schemas[0]).parquet(*paths)
-
-
 def fold_scores(scored: DataFrame, metrics: Sequence[str]) -> list[dict[str, FoldScores]]:
     """For each entry of the rows' `scores`, each metric by `fold`. Scores from 0.5 predict 1."""
-    long = scored.select("fold", "label", F.posexplode("scores").alias("candidate", "score"))
-    return candidate_scores(long, metrics)
-
-
-def candidate_scores(long: DataFrame, metrics: Sequence[str]) -> list[dict[str, FoldScores]]:
-    """`fold_scores` of rows that each have one `score`, of a numbered `candidate`."""
+    long = scored.select("fold", "label", entries("scores", "candidate", "score"))
     results = defaultdict(lambda: {metric: FoldScores([]) for metric in metrics})
     for measure, offered in _METRICS_OF.items():
         wanted = offered.intersection(metrics)
@@ -171,13 +176,42 @@ def candidate_scores(long: DataFrame, metrics: Sequence[str]) -> list[dict[str,
 
 
 def cross_validate(
-    splits: Sequence[Split], learners: Sequence[Estimator], metrics: Sequence[str]
+    splits: Sequence[Split],
+    learners: Sequence[Estimator],
+    metrics: Sequence[str],
+    ledger: Ledger | None = None,
 ) -> list[dict[str, FoldScores]]:
-    """The held-out `fold_scores` of each learner."""
+    """The held-out `fold_scores` of each learner.
+
+    A model is scored as soon as it is fitted, entered in the `ledger` and let go. Fits that the
+    ledger already holds are not made again.
+    """
     unknown = set(metrics).difference(*_METRICS_OF.values())
     if unknown:
         raise ValueError(f"Unknown metric(s): {', '.join(sorted(unknown))}.")
-    return candidate_scores(score_candidates(splits, learners), metrics)
+    names, known = [describe(learner) for learner in learners], {}
+    if ledger is not None:
+        ledger = ledger.within(folds=len(splits), metrics=sorted(metrics))
+        known = {(fold, name): scores for name, fold, scores in ledger.entries().collect()}
+
+    def judge(fold: int, models: dict[int, Model]) -> None:
+        scored = with_scores(splits[fold].held_out, list(models.values()))
+        found = fold_scores(materialize(scored.select("fold", "label", "scores")), metrics)
+        scores = {
+            names[number]: {metric: own[metric].mean if own else None for metric in metrics}
+            for number, own in itertools.zip_longest(models, found)
+        }
+        if ledger is not None:
+            ledger.record(fold, scores)
+        known.update({(fold, name): own for name, own in scores.items()})
+
+    def over_folds(name: str, metric: str) -> FoldScores:
+        values = (known[fold, name].get(metric) for fold in range(len(splits)))
+        return FoldScores([value for value in values if value is not None])
+
+    pairs = itertools.product(range(len(splits)), range(len(learners)))
+    fit_each(splits, learners, judge, {(fold, n) for fold, n in pairs if (fold, names[n]) in known})
+    return [{metric: over_folds(name, metric) for metric in metrics} for name in names]
 
 
 def compare_models(

@@ -16,10 +16,10 @@ from ebbline.learning.encoding import (
     ImputeModel,
     OneHot,
     Route,
-    text_cells,
 )
 from ebbline.learning.steps import Step
 from ebbline.learning.topics import TopicEncode
+from ebbline.operators.dictionary import text_cells
 
 DATE_PARTS = ("year", "month", "day", "epoch_seconds")
 _SECONDS_PER_DAY = 86_400.0

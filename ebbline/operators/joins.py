@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.columns import quoted
@@ -40,8 +40,13 @@ def join_lookup(
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the optimizer puts `df` within `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the optimizer puts `df` within the `broadcast_limit`."""
+    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes."""
+    return spark._jconf.autoBroadcastJoinThreshold()
 
 
 def estimated_bytes(df: DataFrame) -> int:

@@ -67,7 +67,7 @@ def nearest_neighbours(train: DataFrame, queries: DataFrame, k: int) -> DataFram
     visits = materialize(_visits(queries, cells, sample["fold"].to_numpy(), k))
     home = F.arrow_udf(lambda vectors: pa.array(cells.home(as_matrix(vectors))), "bigint")
     shards = math.ceil(n_points / len(cells.members) / MAX_POINTS_PER_TASK)
-    tasks = _meet(visits, points.withColumn("cell", home("vector")), shards)
+    tasks = meet_in_cells(visits, points.withColumn("cell", home("vector")), shards)
     answers = tasks.applyInArrow(lambda asked, known: _answer(asked, known, k), _RESULT_SCHEMA)
     return merge_lists(answers, k).where(F.size("neighbours") > 0)
 
@@ -129,7 +129,7 @@ def _visits(queries: DataFrame, cells: Cells, sample_folds: np.ndarray, k: int)
     return queries.select("id", "vector", "skip_fold").mapInArrow(route, schema)
 
 
-def _meet(visits: DataFrame, points: DataFrame, shards: int) -> PandasCogroupedOps:
+def meet_in_cells(visits: DataFrame, points: DataFrame, shards: int) -> PandasCogroupedOps:
     """Bring each cell's visits and points together in groups of bounded size.
 
     A cell's visits are divided into lanes and its points into `shards`; every lane meets every

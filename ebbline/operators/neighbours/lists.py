@@ -19,12 +19,8 @@ def neighbour_lists(
     place = np.arange(len(order)) - np.repeat(counts.cumsum() - counts, counts)
     best = order[place < k]
     chosen = points.take(best)
-    fields = [
-        squared_distance[best],
-        chosen["id"].combine_chunks(),
-        chosen["label"].combine_chunks(),
-    ]
-    entries = pa.StructArray.from_arrays(fields, ["squared_distance", "id", "label"])
+    fields = [squared_distance[best], *(column.combine_chunks() for column in chosen.columns)]
+    entries = pa.StructArray.from_arrays(fields, ["squared_distance", *chosen.column_names])
     offsets = np.append(0, counts.clip(max=k).cumsum()).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, entries)
 

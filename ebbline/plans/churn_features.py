@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.churn import features
 from ebbline.churn.activity import window_columns
+from ebbline.churn.drift import DriftCheck
 from ebbline.churn.history import WINDOWS, approximate_variety, history_at
-from ebbline.churn.jobs import DriftCheck
 from ebbline.churn.point_in_time import CUTOFF_KEYS
+from ebbline.churn.user_log import UserLog
 from ebbline.functions.events import state_of
 from ebbline.operators.frequencies import frequency_encode
 from ebbline.plans.event_log import read_events
@@ -41,6 +42,16 @@ def cutoff_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.features_at(*_events_and_requests(spark, data_dir))
 
 
+def bucketed_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`cutoff_feature_table` from a copy of the log that is first stored by user."""
+    return _user_log(spark, data_dir).features_at(read_table(spark, data_dir, "cutoff_requests"))
+
+
+def bucketed_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`churn_training_set` from a copy of the log that is first stored by user."""
+    return _user_log(spark, data_dir).training_set()
+
+
 def legacy_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 60 first-generation features at each requested moment."""
     return features.features_at(*_events_and_requests(spark, data_dir), features.LEGACY)
@@ -108,6 +119,10 @@ def _events_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_events(spark, data_dir), read_table(spark, data_dir, "cutoff_requests")
 
 
+def _user_log(spark: SparkSession, data_dir: str) -> UserLog:
+    return UserLog.write(read_events(spark, data_dir), scratch_path(spark, "log-by-user"))
+
+
 def _block(
     spark: SparkSession,
     data_dir: str,

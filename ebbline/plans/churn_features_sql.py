@@ -198,3 +198,7 @@ FEATURE_DRIFT_REPORT = f"""
     SELECT *, row_number() OVER (ORDER BY round(abs_diff_pct, 10) DESC, feature)::INT AS drift_rank
     FROM moments
 """
+
+# How the log is stored has no bearing on its features.
+BUCKETED_FEATURE_TABLE = CUTOFF_FEATURE_TABLE
+BUCKETED_TRAINING_SET = CHURN_TRAINING_SET

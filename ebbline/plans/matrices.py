@@ -1,4 +1,4 @@
-"""The embeddings as a tall matrix X, with one row for each complete and finite vector."""
+"""The complete and finite embeddings as a tall matrix X, and the song plays as a wide one."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions import vectors
+from ebbline.functions.events import SONG_PAGE
 from ebbline.operators import linalg
 from ebbline.operators.neighbours.approximate import approximate_neighbours
 from ebbline.operators.neighbours.lists import majority_vote
 from ebbline.operators.reshape import vector_transform
+from ebbline.operators.sparse_spectrum import sparse_components
+from ebbline.plans.event_log import read_events
 from ebbline.sources.tables import read_table, small_table
 
 WIDTH = 64
+# Entries of a unit vector below this size are rounding noise.
+NEGLIGIBLE = 1e-9
 
 
 def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,14 +117,57 @@ def row_vector_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.selectExpr("vec_id", "j", "value", mirrored, "row_mean", "dot_original")
 
 
+def strided_column_centring(
+    spark: SparkSession,
+    data_dir: str,
+    start: int | None = None,
+    stop: int | None = None,
+    step: int = 3,
+    shift: Sequence[float] | None = None,
+) -> DataFrame:
+    """The columns `[start:stop:step]` of X, counted as `j`, before and after adding one vector.
+
+    By default that `shift` is minus the columns' means, which centres them.
+    """
+    width = len(range(WIDTH)[start:stop:step])
+    if shift is not None and len(shift) != width:
+        raise ValueError(f"The slice keeps {width} columns, but the vector has {len(shift)}.")
+    cut = partial(vectors.strided, start=start, stop=stop, step=step)
+    sliced = vector_transform(_matrix(spark, data_dir), "embedding", [cut], "sliced")
+    if shift is None:
+        means = dict(sliced.select(F.posexplode("sliced")).groupBy("pos").avg("col").collect())
+        shift = [-means.get(j, 0.0) for j in range(width)]
+    shift = [float(entry) for entry in shift]
+    moved = vector_transform(sliced, "sliced", [partial(vectors.add_vector, offsets=shift)], "moved")
+    return moved.select("*", F.posexplode("sliced").alias("j", "sliced_value")).select(
+        *("vec_id", "j", "sliced_value"),
+        F.get(F.lit(shift).cast("array<double>"), "j").alias("shift"),
+        F.get("moved", "j").alias("value"),
+    )
+
+
 def thinned_centred_vectors(spark: SparkSession, data_dir: str, step: int = 2) -> DataFrame:
     """Every `step`-th column of X, counted as `j`, after taking its mean over all rows from it."""
-    thin = partial(vectors.strided, step=step)
-    thinned = vector_transform(_matrix(spark, data_dir), "embedding", [thin], "thinned")
-    means = thinned.select(vectors.entries("thinned", "j", "value")).groupBy("j").avg("value")
-    centre = partial(vectors.add_vector, offsets=[-mean for _, mean in sorted(means.collect())])
-    centred = vector_transform(thinned, "thinned", [centre], "centred")
-    return centred.select("vec_id", vectors.entries("centred", "j", "value"))
+    return strided_column_centring(spark, data_dir, step=step).select("vec_id", "j", "value")
+
+
+def play_matrix_components(
+    spark: SparkSession, data_dir: str, steps: int = 200, start: DataFrame | None = None
+) -> DataFrame:
+    """The two leading singular triplets of the plays by user and song: `u` and `v` by `entry`.
+
+    `start` gives the first `value` of some songs, as `column`; by default all have 1.
+    """
+    plays = read_events(spark, data_dir).where(F.col("page") == SONG_PAGE)
+    cells = plays.selectExpr("string(user_id) AS row", "song AS column", "1 AS value")
+    found = small_table(
+        spark, [], "component int, side string, entry string, value double, sigma double"
+    )
+    value = F.expr(f"IF(abs(value) < {NEGLIGIBLE}, 0D, value)")
+    for number, (sigma, u, v) in enumerate(sparse_components(cells, (steps, steps), start), 1):
+        for side, vector, key in (("u", u, "row"), ("v", v, "column")):
+            found = found.union(vector.select(F.lit(number), F.lit(side), key, value, F.lit(sigma)))
+    return found
 
 
 def approx_nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -19,6 +19,12 @@ THINNED_CENTRED_VECTORS = f"""
     FROM ({_ENTRIES}) WHERE width = 64 AND j % 2 = 0
 """
 
+STRIDED_COLUMN_CENTRING = f"""
+    SELECT vec_id, j // 3 AS j, entry AS sliced_value, -avg(entry) OVER (PARTITION BY j) AS shift,
+           entry + shift AS value
+    FROM ({_ENTRIES}) WHERE width = 64 AND j % 3 = 0
+"""
+
 ROW_VECTOR_TRANSFORM = f"""
     WITH clipped AS (
         SELECT *, greatest(entry - IF(j % 2 = 0, 2 * lead(entry, 1, 0) OVER along, 0), 0) AS x

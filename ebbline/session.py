@@ -16,8 +16,12 @@ CONCURRENT_JOBS = 8
 # Results never depend on these settings; the library also runs in a session made elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Short passes of a long chain then need not wait for the other fits' queues.
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Without it Spark sorts buckets again that were stored in order.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Folds and batches repeat the same plans, whose generated code overflows the default cache.

@@ -1,6 +1,7 @@
 """Markers and other small files beside the tables, through Hadoop's file system API."""
 
 import hashlib
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -20,26 +21,45 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace a small file, and its folders."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """`write_bytes` for text."""
+    write_bytes(spark, path, text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """`read_bytes` for text."""
+    return read_bytes(spark, path).decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that is never seen in part: until complete, it has a name Spark skips."""
+    draft = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    file_system, location = locate(spark, path)
+    if not (file_system.rename(locate(spark, draft)[1], location) or file_system.exists(location)):
+        raise OSError(f"{path} could not be written.")
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest that changes when a file at or under `path` is added, removed or rewritten."""
     file_system, location = locate(spark, path)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbline.functions.columns import quoted
+from ebbline.functions.numeric import parse_or_fail
 from ebbline.operators.missing import coerce_missing
 from ebbline.operators.ranking import number_rows
 from ebbline.operators.selection import require_columns, with_costly_columns
+from ebbline.sources.quoted_csv import read_quoted
 
 
 def read_delimited(
@@ -23,30 +25,39 @@ def read_delimited(
     limit: int | None = None,
     multi_line: bool = False,
     ragged: bool = False,
+    strict_types: bool = False,
 ) -> DataFrame:
     """Read files with a header line.
 
     Header names are trimmed and lower-cased, with '_' for spaces and hyphens; `index` names the
     first column, whose header exports often leave empty. `schema` picks columns by name and gives
-    their types; without it every column is text. Null markers and values that do not fit their
-    type become null. `limit` reads only that many rows, for a first look at a large file.
+    their types; without it every column is text. Null markers become null, and so do values that
+    do not fit their type, unless `strict_types` makes those fail the read. `limit` reads only that
+    many rows, for a first look at a large file.
 
-    Quoted fields may hold line breaks only with `multi_line`, which gives each file to one task. A
-    record with too few or too many fields, as a line break otherwise causes, fails the read. With
-    `ragged` it is padded with nulls or cut instead.
+    Quoted fields may hold line breaks only with `multi_line`; see `quoted_csv`. A record with too
+    few or too many fields, as a line break otherwise causes, fails the read. With `ragged` it is
+    padded with nulls or cut instead.
     """
-    # Spark counts a record's fields only if it parses them all.
-    checks = {} if ragged else {"mode": "FAILFAST", "columnPruning": "false"}
-    reader = spark.read.options(multiLine=multi_line, **checks)
-    table = reader.csv(path, sep=sep, header=True, comment=comment, escape='"')
+    if multi_line and (comment or ragged):
+        raise ValueError("With comments or ragged records, quotes cannot tell where a record ends.")
+    if multi_line:
+        table = read_quoted(spark, path, sep)
+    else:
+        # Spark counts a record's fields only if it parses them all.
+        checks = {} if ragged else {"mode": "FAILFAST", "columnPruning": "false"}
+        reader = spark.read.options(**checks)
+        table = reader.csv(path, sep=sep, header=True, comment=comment, escape='"')
     names = ["_".join(name.replace("-", " ").lower().split()) for name in table.columns]
     table = table.toDF(index or names[0], *names[1:])
     fields = table.schema if schema is None else StructType.fromDDL(schema)
     require_columns(table, fields.names, f"The file at {path}")
     table = table.select(*map(quoted, fields.names))
-    for data_type in {field.dataType for field in fields}:
-        columns = [field.name for field in fields if field.dataType == data_type]
-        table = coerce_missing(table, columns, null_markers, data_type.simpleString())
+    for dtype in {field.dataType.simpleString() for field in fields}:
+        columns = [field.name for field in fields if field.dataType.simpleString() == dtype]
+        table = coerce_missing(table, columns, null_markers, "string" if strict_types else dtype)
+        if strict_types:
+            table = table.withColumns({name: parse_or_fail(name, dtype) for name in columns})
     return table if limit is None else table.limit(limit)
 
 
