@@ -126,13 +126,15 @@ def with_scores(rows: DataFrame, models: Sequence[Model], name: str = "scores")
 
 
 def _without_summary(model: Model, spark: SparkSession) -> Model:
-    """The model, or a saved and reloaded copy if it has a training summary, which saving drops.
+    """The model without its training summary, which some drop when copied and all when saved.
 
     A summary refers to the session and would travel to every task with the model. That fails in
     Spark 4.1 once any code in the session has used an `Observation`.
     """
     if not (isinstance(model, HasTrainingSummary) and model.hasSummary):
         return model
+    if not (copy := model.copy()).hasSummary:
+        return copy
     path = scratch_path(spark, "model")
     model.save(path)
     return type(model).load(path)

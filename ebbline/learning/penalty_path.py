@@ -7,7 +7,6 @@ its first gradient. All paths, such as those of the folds, advance by the same p
 
 from collections import deque
 from collections.abc import Callable, Generator, Iterator, Sequence
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -53,8 +52,7 @@ def fit_paths(
     `rows` have an unwrapped vector `x`, a label `y` and an integer `tag`. Model m has the penalty
     `cs[m]`, the row weights `weigh(tag)[:, m]`, and the coefficients marked in `used[m]`.
     """
-    types = {"rows": "i4", "positions": "i4", "values": "f8", "labels": "f8", "tags": "i8"}
-    blocks = Blocks.of([rows], _to_block, types)
+    blocks = Blocks.of([rows], _to_block)
     affordable = MAX_REMEMBERED // (2 * len(paths) * used.shape[1])
     memory = min(max(affordable, MEMORY[0]), MEMORY[-1])
     ordered = [sorted(path, key=lambda model: cs[model]) for path in paths]
@@ -63,7 +61,7 @@ def fit_paths(
 
     coefficients, passes = np.zeros(used.shape), 0
     while points:
-        found, passes = blocks.aggregate(partial(_sum_losses, points, weigh)), passes + 1
+        found, passes = blocks.aggregate((points, weigh), _sum_losses), passes + 1
         for first in list(points):
             path, walk = walks[first]
             try:
@@ -71,6 +69,7 @@ def fit_paths(
             except StopIteration as finished:
                 coefficients[path] = finished.value
                 del points[first]
+    blocks.release()
     return coefficients, passes
 
 
@@ -127,17 +126,18 @@ def _direction(
 
 
 def _to_block(table: int, batch: pa.RecordBatch) -> Iterator[Block]:
-    entries = dict(zip(("rows", "positions", "values"), stored_entries(batch["x"])))
-    yield entries | {"labels": batch["y"].to_numpy(), "tags": batch["tag"].to_numpy()}
+    labels, tags = batch["y"].to_numpy(), batch["tag"].to_numpy()
+    yield {"entries": stored_entries(batch["x"]), "labels": labels, "tags": tags}
 
 
 def _sum_losses(
-    points: dict[int, np.ndarray], weigh: Weigher, blocks: Iterator[Block]
+    state: tuple[dict[int, np.ndarray], Weigher], blocks: Iterator[Block]
 ) -> Iterator[tuple[int, np.ndarray]]:
+    points, weigh = state
     sums = {model: np.zeros(1 + 2 * len(point)) for model, point in points.items()}
     for block in blocks:
-        rows, positions = block["rows"].astype(np.intp), block["positions"].astype(np.intp)
-        values, labels, all_weights = block["values"], block["labels"], weigh(block["tags"])
+        rows, positions, values = block["entries"]
+        labels, all_weights = block["labels"], weigh(block["tags"])
         for model, point in points.items():
             log_odds = np.bincount(rows, values * point[positions], len(labels)) + point[-1]
             chance, weights = sigmoid(log_odds), all_weights[:, model]

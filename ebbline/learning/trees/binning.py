@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.vectors import entries
+from ebbline.learning.trees.nodes import Histograms
 from ebbline.learning.vectors import dense_rows
 from ebbline.operators.blocks import Block, Blocks
 
@@ -43,23 +44,30 @@ class Profile(NamedTuple):
 
 
 def binned(tables: Sequence[DataFrame]) -> tuple[list[Profile], Blocks]:
-    """Each table's profile, and blocks of `codes`, `labels`, `ids` and as yet empty `margins`."""
-    narrow = [rows.select("features", F.expr("double(label) AS label"), _id(rows)) for rows in tables]
-    profiles = _profiles(narrow)
+    """Each table's profile, and the `binned_blocks` of all with their histograms' `cells`."""
+    profiles = _profiles(tables)
 
     def convert(table: int, batch: pa.RecordBatch) -> Iterator[Block]:
-        thresholds = profiles[table].thresholds
-        for rows in block_slices(batch, len(thresholds)):
-            yield {
-                "codes": to_codes(rows["features"], thresholds),
-                "labels": rows["label"].to_numpy(),
-                "ids": rows["id"].to_numpy().view(np.uint64),
-                "margins": [],
-            }
+        histograms = Histograms(profiles[table].cuts)
+        for block in binned_blocks(batch, profiles[table]):
+            yield block | {"cells": histograms.cells(block["codes"])}
 
-    unwrapped = [rows.withColumn("features", F.unwrap_udt("features")) for rows in narrow]
-    types = {"codes": "u1", "labels": "f8", "ids": "u8", "margins": "f8"}
-    return profiles, Blocks.of(unwrapped, convert, types)
+    return profiles, Blocks.of([tree_inputs(rows) for rows in tables], convert)
+
+
+def tree_inputs(rows: DataFrame) -> DataFrame:
+    """What `binned_blocks` needs. A row's draws follow its `row_id`, or else its content."""
+    return rows.select(F.unwrap_udt("features").alias("features"), *_label_and_id(rows))
+
+
+def binned_blocks(batch: pa.RecordBatch, profile: Profile) -> Iterator[Block]:
+    """The `codes`, `labels` and `ids` of a batch of `tree_inputs`."""
+    for rows in block_slices(batch, len(profile.thresholds)):
+        yield {
+            "codes": to_codes(rows["features"], profile.thresholds),
+            "labels": rows["label"].to_numpy(),
+            "ids": rows["id"].to_numpy().view(np.uint64),
+        }
 
 
 def block_slices(rows: pa.RecordBatch | pa.Array, width: int) -> Iterator[pa.RecordBatch | pa.Array]:
@@ -92,13 +100,16 @@ def row_draws(ids: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     return (multipliers[:, None] * ids >> np.uint64(40)).view(np.int64) / 2.0**24
 
 
-def _id(rows: DataFrame) -> Column:
+def _label_and_id(rows: DataFrame) -> tuple[Column, Column]:
     identity = ["row_id"] if "row_id" in rows.columns else ["features", "label"]
-    return F.xxhash64(*identity).alias("id")
+    return F.expr("double(label) AS label"), F.xxhash64(*identity).alias("id")
 
 
 def _profiles(tables: Sequence[DataFrame]) -> list[Profile]:
-    numbered = (rows.withColumn("table", F.lit(n)) for n, rows in enumerate(tables))
+    numbered = (
+        rows.select(F.lit(number).alias("table"), "features", *_label_and_id(rows))
+        for number, rows in enumerate(tables)
+    )
     rows = reduce(DataFrame.union, numbered)
     spread = F.max("label") - F.min("label")
     facts = sorted(rows.groupBy("table").agg(F.count("*"), F.avg("label"), spread).collect())

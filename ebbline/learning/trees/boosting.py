@@ -16,7 +16,6 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -47,7 +46,7 @@ from ebbline.learning.trees.nodes import (
     leaves_of,
 )
 from ebbline.learning.vectors import sigmoid
-from ebbline.operators.blocks import Block, Blocks
+from ebbline.operators.blocks import Block
 
 PASSES_PER_CHECKPOINT = 24
 # So many trees score a block at once.
@@ -129,18 +128,18 @@ def boost_together(
     for passes in itertools.count(1):
         admitted = _admit(fits)
         levels = [fit.level() for fit in admitted]
-        found = blocks.aggregate(partial(_sum_gradients, levels), partial(_choose, levels))
+        found = blocks.aggregate(levels, _sum_gradients, _choose)
         finished = defaultdict(dict)
         for key, fit in enumerate(admitted):
-            fit.advance(found[key])
+            fit.advance(*found[key])
             if not fit.passes_left:
                 finished[used[fit.table]][fit.number] = fit.model()
                 fits.remove(fit)
         yield from finished.items()
         if not fits:
-            return
+            return blocks.release()
         if passes % PASSES_PER_CHECKPOINT == 0:
-            blocks = blocks.rewritten(partial(_store_margins, [fit.level() for fit in fits]))
+            blocks = blocks.rewritten([fit.level() for fit in fits], _store_margins)
             rows = defaultdict(itertools.count)
             for fit in fits:
                 fit.margins_stored(next(rows[fit.table]))
@@ -218,12 +217,12 @@ class _Fit:
             allowed=None if booster.column_share >= 1 else allowed,
         )
 
-    def advance(self, found: np.ndarray) -> None:
+    def advance(self, steps: np.ndarray, best_splits: np.ndarray) -> None:
         """Take the leaf values and splits of a pass, and start a tree if one is due."""
         nodes = self._nodes.array[self._roots[self._stored] :]
         growing = nodes["tree"] >= self._complete
-        nodes["value"][growing] = self._shrunk(found[: len(nodes)][growing])
-        splits = Splits.of(self._open, found[len(nodes) :])
+        nodes["value"][growing] = self._shrunk(steps[growing])
+        splits = Splits.of(self._open, best_splits)
         children = self._nodes.split(splits._replace(values=self._shrunk(splits.values)))
         np.add.at(self._gains, splits.feature, splits.gain)
         has_room = self._nodes.array["depth"][children] < self._booster.depth
@@ -261,14 +260,13 @@ def _summed_values(nodes: np.ndarray, roots: np.ndarray, codes: np.ndarray) -> n
 
 
 def _stored_margins(level: _Level, block: Block) -> np.ndarray:
-    n_rows = len(block["labels"])
     if level.margin_row is None:
-        return np.full(n_rows, level.base)
-    return block["margins"].reshape(-1, n_rows)[level.margin_row]
+        return np.full(len(block["labels"]), level.base)
+    return block["margins"][level.margin_row]
 
 
 def _store_margins(levels: Sequence[_Level], block: Block) -> Iterator[Block]:
-    codes = block["codes"].reshape(len(block["labels"]), -1)
+    codes = block["codes"]
     margins = [
         _stored_margins(level, block) + _summed_values(level.nodes, level.complete_roots, codes)
         for level in levels
@@ -285,16 +283,13 @@ def _sum_gradients(
         own = {key: level for key, level in enumerate(levels) if level.table == block["table"]}
         if own:
             histograms = Histograms(next(iter(own.values())).cuts)
-            codes = block["codes"].reshape(len(block["labels"]), -1)
-            cells = histograms.cells(codes)
             for key, level in own.items():
-                yield key, _level_sums(level, block, codes, cells, histograms)
+                yield key, _level_sums(level, block, histograms)
 
 
-def _level_sums(
-    level: _Level, block: Block, codes: np.ndarray, cells: np.ndarray, histograms: Histograms
-) -> np.ndarray:
+def _level_sums(level: _Level, block: Block, histograms: Histograms) -> np.ndarray:
     """The gradient and curvature of every growing leaf, and then the open ones' histograms."""
+    codes = block["codes"]
     at = leaves_of(level.nodes, np.append(level.complete_roots, level.growing_roots), codes)
     added, complete = level.nodes["value"].astype(float).take(at), len(level.complete_roots)
     start = _stored_margins(level, block) + added[:complete].sum(axis=0)
@@ -303,7 +298,8 @@ def _level_sums(
     drawn = np.arange(margins.size)
     if level.row_share < 1:
         drawn = np.flatnonzero(row_draws(block["ids"], level.multipliers) < level.row_share)
-    at, rows, predicted = at[complete:].take(drawn), drawn % len(codes), margins.take(drawn)
+    rows = np.tile(np.arange(len(codes)), len(margins)).take(drawn)
+    at, predicted = at[complete:].take(drawn), margins.take(drawn)
     ones = curvature = np.ones(len(drawn))
     if level.loss == "logistic":
         predicted = 0.5 + 0.5 * np.tanh(predicted / 2)
@@ -316,17 +312,18 @@ def _level_sums(
     slots = slot_of.take(at)
     wanted = np.flatnonzero(slots >= 0)
     stats = [values.take(wanted) for values in stats + [ones] * (level.limits.min_rows > 1)]
-    sums = histograms.sums(cells[rows[wanted]], slots[wanted], stats, len(level.open_nodes))
+    cells = block["cells"].take(rows.take(wanted), axis=0)
+    sums = histograms.sums(cells, slots.take(wanted), stats, len(level.open_nodes))
     return np.concatenate([*totals, sums.ravel()])
 
 
-def _choose(levels: Sequence[_Level], key: int, sums: np.ndarray) -> np.ndarray:
-    """The Newton step of every leaf, and then the best splits of the open ones."""
+def _choose(levels: Sequence[_Level], key: int, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The Newton step of every leaf, and the best splits of the open ones."""
     level = levels[key]
     gradient, curvature, rest = np.split(sums, [len(level.nodes), 2 * len(level.nodes)])
     steps = -gradient / np.maximum(curvature + level.limits.l2, level.unit)
     if not len(level.open_nodes):
-        return steps
+        return steps, np.zeros(0)
     histograms = Histograms(level.cuts)
     by_cell = rest.reshape(-1, histograms.n_cells + 1, len(level.open_nodes))
-    return np.append(steps, histograms.best_splits(by_cell, level.limits, level.allowed))
+    return steps, histograms.best_splits(by_cell, level.limits, level.allowed)

@@ -1,5 +1,6 @@
 """Trees as one flat array of nodes, and the choice of splits from summed gradients."""
 
+import itertools
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -88,8 +89,14 @@ def descend(
 
 def leaves_of(nodes: np.ndarray, roots: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """For each root and each row of `codes`, the leaf that the row falls in."""
-    levels = max(int(nodes["depth"].max(initial=0)), 1)
-    return descend(nodes, codes, roots[:, None], np.arange(len(codes)), levels)
+    tops, heights = nodes.take(roots), np.zeros(int(nodes["tree"].max()) + 1, np.uint8)
+    np.maximum.at(heights, nodes["tree"], nodes["depth"])
+    heights, rows = heights[tops["tree"]], np.arange(len(codes))
+    at = tops["left"].astype(np.intp)[:, None] + (codes.T[tops["feature"]] > tops["cut"][:, None])
+    for reached, height in itertools.pairwise(sorted({1, *heights[heights > 1].tolist()})):
+        taller = heights > reached
+        at[taller] = descend(nodes, codes, at[taller], rows, height - reached)
+    return at
 
 
 class Histograms:
@@ -116,13 +123,14 @@ class Histograms:
     def cells(self, codes: np.ndarray) -> np.ndarray:
         """The cells of each row, padded to the most that any row has."""
         cells = np.sort(self._cell.take(codes + self._lowest), axis=1)
-        return cells[:, : np.count_nonzero(cells.min(axis=0) < self.n_cells)].astype(np.intp)
+        filled = np.count_nonzero(cells.min(axis=0) < self.n_cells)
+        return cells[:, :filled].astype(np.min_scalar_type(self.n_cells))
 
     def sums(
         self, cells: np.ndarray, slots: np.ndarray, stats: Sequence[np.ndarray], n_slots: int
     ) -> np.ndarray:
         """Sums by statistic, cell and slot. `stats` are gradient, curvature and perhaps ones."""
-        keys = cells * n_slots
+        keys = np.multiply(cells, n_slots, dtype=np.intp)
         keys += slots[:, None]
         sums = np.zeros((len(stats), self.n_cells + 1, n_slots))
         for own, values in zip(sums, stats):

@@ -1,148 +1,128 @@
 """Tables that an iterative method passes over hundreds of times, stored as blocks of arrays.
 
-A pass over ordinary rows would spend most of its time converting them. Here they are converted once.
-A pass is one aggregation, a pure function of the stored blocks, so a lost task is simply run again.
+A pass over ordinary rows would spend most of its time converting them, so they are converted once.
+As in MLlib the blocks are an RDD: there is nothing to optimize in a pass, and planning it as a query
+doubles its fixed cost. A pass depends only on the checkpointed blocks, so a lost task is run again.
 """
 
-import itertools
+import gc
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial, reduce
-from operator import itemgetter
+import operator
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cache, partial, reduce
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ebbline.workspace import checkpoint
+from ebbline.workspace import shared_folder
 
 # A task adds up the sums of at most this many others.
 FAN_IN = 64
 
-# Flat arrays by name, and the number of their `table`.
-Block = dict[str, np.ndarray | int]
-Sums = Iterable[tuple[int, np.ndarray]]
-
-_SUMS = StructType().add("key", "long").add("lane", "long").add("sums", "binary")
+# Arrays by name, and the number of their `table`.
+Block = dict[str, Any]
+Summands = Callable[[Any, Iterator[Block]], Iterable[tuple[int, np.ndarray]]]
+Finish = Callable[[Any, int, np.ndarray], Any]
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """The blocks of some tables, the type of each array, and the most partitions of one table."""
+    """The blocks of some tables, and the most partitions that one of the tables has."""
 
-    stored: DataFrame
-    types: Mapping[str, str]
+    stored: RDD
     partitions: int
+    superseded: RDD | None = None
 
     @classmethod
     def of(
-        cls,
-        tables: Sequence[DataFrame],
-        convert: Callable[[int, pa.RecordBatch], Iterable[Block]],
-        types: Mapping[str, str],
+        cls, tables: Sequence[DataFrame], convert: Callable[[int, pa.RecordBatch], Iterable[Block]]
     ) -> "Blocks":
         """Store what `convert` makes of each table's number and batches."""
 
         def pack(table: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
                 for block in convert(table, batch):
-                    yield _packed(block | {"table": table}, types)
-
-        schema = ", ".join(["table bigint", *(f"{name} binary" for name in types)])
-        parts = (rows.mapInArrow(partial(pack, n), schema) for n, rows in enumerate(tables))
-        stored = checkpoint(reduce(DataFrame.union, parts))
-        places = stored.select("table", F.spark_partition_id()).distinct()
-        most = places.groupBy("table").count().agg(F.max("count")).first()[0]
-        return cls(stored, types, most or 1)
-
-    def as_rows(
-        self, expand: Callable[[Block], Iterable[pa.RecordBatch]], schema: StructType | str
-    ) -> DataFrame:
-        """The rows that `expand` makes of each block."""
-        types = self.types
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return itertools.chain.from_iterable(map(expand, _unpacked(batches, types)))
-
-        return self.stored.mapInArrow(run, schema)
-
-    def rewritten(self, update: Callable[[Block], Iterable[Block]]) -> "Blocks":
-        """Store what `update` makes of each block."""
-        pack = partial(_packed, types=self.types)
-        changed = self.as_rows(lambda block: map(pack, update(block)), self.stored.schema)
-        return replace(self, stored=checkpoint(changed))
+                    yield pa.record_batch({"block": [pickle.dumps(block | {"table": table})]})
+
+        shared_folder(tables[0].sparkSession)
+        parts = [
+            rows.mapInArrow(partial(pack, number), "block binary").rdd
+            for number, rows in enumerate(tables)
+        ]
+        blocks = reduce(RDD.union, parts).map(lambda row: pickle.loads(row.block))
+        return cls(_stored(blocks), max(part.getNumPartitions() for part in parts))
+
+    def rewritten(self, state: object, update: Callable[[Any, Block], Iterable[Block]]) -> "Blocks":
+        """What `update(state, block)` makes of each block. The next pass stores it."""
+        if self.superseded is not None:
+            self.superseded.unpersist()
+        code = _pickled(update)
+        changed = self.stored.flatMap(lambda block: code[0](state, block))
+        return Blocks(_stored(changed), self.partitions, superseded=self.stored)
+
+    def release(self) -> None:
+        """Free the executors' copies."""
+        for blocks in filter(None, [self.stored, self.superseded]):
+            blocks.unpersist()
 
     def aggregate(
-        self,
-        summands: Callable[[Iterator[Block]], Sums],
-        finish: Callable[[int, np.ndarray], np.ndarray] = lambda key, total: total,
-    ) -> dict[int, np.ndarray]:
-        """One pass: for each key, `finish` of the sum of its flat arrays of doubles.
-
-        `summands` gets the blocks of a task, and a key must come from a single table. The tasks'
-        sums are added in a tree and finished there, so only what `finish` returns is collected.
+        self, state: object, summands: Summands, finish: Finish | None = None
+    ) -> dict[int, Any]:
+        """One pass: for each key the sum of its arrays, or `finish(state, key, sum)`.
+
+        `summands(state, blocks)` gets the blocks of a task, and a key must come from one table.
+        The tasks' sums are added in a tree and finished there, so that large sums need not be
+        collected. Both functions must be top-level ones.
         """
-        rows, lanes = self.stored, self.partitions
-        add = partial(_add_blocks, summands=summands, types=self.types)
+        code, lanes = _pickled(summands, finish), self.partitions
+        sums = self.stored.mapPartitionsWithIndex(partial(_task_sums, code, state))
         while lanes > 1:
-            sums = rows.mapInArrow(partial(_pass_on, add=add), _SUMS)
-            origin = F.spark_partition_id() if rows is self.stored else F.col("lane")
             lanes = math.ceil(lanes / FAN_IN)
-            dealt = sums.withColumn("origin", origin).withColumn("lane", F.col("origin") % lanes)
-            rows = dealt.repartition("key", "lane").sortWithinPartitions("key", "lane", "origin")
-            add = _add_sorted
-        found = rows.mapInArrow(partial(_conclude, add=add, finish=finish), _SUMS).toArrow()
-        return {key: values for (key, _), values in _keyed_sums(found.to_batches())}
-
+            tasks = min(self.stored.getNumPartitions(), self.stored.context.defaultParallelism)
+            sums = sums.map(partial(_into_lane, lanes)).reduceByKey(operator.add, tasks)
+        return dict(sums.mapPartitions(partial(_finished, code, state)).collect())
 
-def _packed(block: Block, types: Mapping[str, str]) -> pa.RecordBatch:
-    arrays = {name: [np.asarray(block[name], kind).tobytes()] for name, kind in types.items()}
-    return pa.record_batch({"table": [block["table"]]} | arrays)
 
+class _Code:
+    """Functions that were serialized once, since that takes as long as a third of a pass."""
 
-def _unpacked(batches: Iterator[pa.RecordBatch], types: Mapping[str, str]) -> Iterator[Block]:
-    for batch in batches:
-        for row, table in enumerate(batch["table"].to_pylist()):
-            yield {"table": table} | {
-                name: np.frombuffer(batch[name][row].as_py(), kind) for name, kind in types.items()
-            }
+    def __init__(self, *functions: Callable | None):
+        self._serialized = cloudpickle.dumps(functions)
 
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._serialized,)
 
-def _add_blocks(
-    batches: Iterator[pa.RecordBatch], summands: Callable, types: Mapping[str, str]
-) -> Iterator[tuple[int, int, np.ndarray]]:
-    totals = {}
-    for key, values in summands(_unpacked(batches, types)):
-        totals[key] = totals[key] + values if key in totals else values
-    return ((key, 0, total) for key, total in totals.items())
 
+_pickled = cache(_Code)
 
-def _add_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
-    for group, members in itertools.groupby(_keyed_sums(batches), itemgetter(0)):
-        yield *group, sum(values for _, values in members)
 
+def _stored(blocks: RDD) -> RDD:
+    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    return blocks
 
-def _keyed_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
-    for batch in batches:
-        for key, lane, sums in zip(batch["key"], batch["lane"], batch["sums"]):
-            yield (key.as_py(), lane.as_py()), np.frombuffer(sums.as_py())
 
-
-def _as_batch(totals: Sequence[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
-    keys, lanes, arrays = zip(*totals)
-    sums = [np.asarray(values, float).tobytes() for values in arrays]
-    return pa.record_batch({"key": keys, "lane": lanes, "sums": sums})
+def _task_sums(
+    code: tuple[Summands, Finish], state: object, lane: int, blocks: Iterator[Block]
+) -> Iterable[tuple[tuple[int, int], np.ndarray]]:
+    # A worker collects garbage after each task, which is slow until its modules are set aside.
+    if not gc.get_freeze_count():
+        gc.freeze()
+    totals = {}
+    for key, values in code[0](state, blocks):
+        totals[key, lane] = totals[key, lane] + values if (key, lane) in totals else values
+    return totals.items()
 
 
-def _pass_on(batches: Iterator[pa.RecordBatch], add: Callable) -> Iterator[pa.RecordBatch]:
-    return (_as_batch([total]) for total in add(batches))
+def _into_lane(lanes: int, entry: tuple) -> tuple:
+    (key, lane), total = entry
+    return (key, lane % lanes), total
 
 
-def _conclude(
-    batches: Iterator[pa.RecordBatch], add: Callable, finish: Callable
-) -> Iterator[pa.RecordBatch]:
-    if finished := [(key, lane, finish(key, total)) for key, lane, total in add(batches)]:
-        yield _as_batch(finished)
+def _finished(code: tuple[Summands, Finish], state: object, totals: Iterable[tuple]) -> Iterator:
+    for (key, _), total in totals:
+        yield key, code[1](state, key, total) if code[1] else total

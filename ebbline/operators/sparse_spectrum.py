@@ -7,7 +7,6 @@ which is applied to v instead. So X stays sparse, and u is computed once, at the
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -107,8 +106,7 @@ class _ArraySpace:
         self._columns, self._width = materialize(numbered), width
         placed = join_lookup(matrix, self._columns, ["column"])
         rows = placed.groupBy("row").agg(F.collect_list(F.struct("position", "x")).alias("entries"))
-        types = {"rows": "i4", "positions": "i4", "values": "f8"}
-        self._blocks = Blocks.of([rows.select("entries")], _to_block, types)
+        self._blocks = Blocks.of([rows.select("entries")], _to_block)
 
     def vector(self, entries: DataFrame) -> np.ndarray:
         known = _by_column(entries).join(self._columns, "column").drop("column").toArrow()
@@ -120,7 +118,7 @@ class _ArraySpace:
         return self._columns.join(values, "position").drop("position")
 
     def gram_times(self, vector: np.ndarray) -> np.ndarray:
-        return self._blocks.aggregate(partial(_sum_rows, vector))[0]
+        return self._blocks.aggregate(vector, _sum_rows)[0]
 
 
 class _TableSpace:

@@ -105,7 +105,8 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     pieces = lines.mapInArrow(partial(_join_lines, flips_before), _PIECES)
     pieces = pieces.withColumn("is_header", F.expr("split = 0 AND number = 0"))
     records = pieces.where("seam IS NULL").select("record", "is_header")
-    if any(flips % 2 for flips in flips_before.values()):
+    # The rest of a file after an unclosed quote is a piece too, which then fails as a record.
+    if any(flips % 2 for _, _, flips in splits):
         in_order = F.sort_array(F.collect_list(F.struct("split", "record")))["record"]
         mended = pieces.where("seam IS NOT NULL").groupBy("file", "seam")
         records = records.union(

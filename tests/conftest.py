@@ -3,6 +3,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from ebbline.operators.blocks import Blocks
 from ebbline.session import build_session
 from tests.support import session_setting
 
@@ -13,6 +14,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -32,3 +34,16 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
     ):
         yield
+
+
+@pytest.fixture
+def passes(monkeypatch: pytest.MonkeyPatch) -> list[object]:
+    """The state of every pass over stored blocks that the test makes."""
+    states, aggregate = [], Blocks.aggregate
+
+    def noting(blocks: Blocks, state: object, *functions: object) -> dict:
+        states.append(state)
+        return aggregate(blocks, state, *functions)
+
+    monkeypatch.setattr(Blocks, "aggregate", noting)
+    return states

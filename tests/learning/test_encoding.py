@@ -73,6 +73,33 @@ def test_a_hundred_thousand_categories_give_sparse_vectors(spark):
     assert vector == SparseVector(100_001, {0: 2, 76_544: 1}) and len(vector.values) == 2
 
 
+def test_a_million_categories_are_encoded_saved_and_reloaded_without_being_collected(
+    spark, tmp_path, monkeypatch
+):
+    word = "IF(id < 1000000, format_string('%06d', id), '000007') AS word"
+    table = spark.range(1_500_000).selectExpr("id", word, "string(id % 2) AS parity")
+    collect, collected = type(table).collect, []
+
+    def noting(df):
+        collected.extend(rows := collect(df))
+        return rows
+
+    monkeypatch.setattr(type(table), "collect", noting)
+    for name in ("toArrow", "toPandas", "toLocalIterator"):
+        monkeypatch.setattr(type(table), name, None)
+    columns = ["word", "parity"]
+    ColumnPipeline([Route(columns, [OneHot(columns)])]).fit(table).save(str(tmp_path / "model"))
+    fitted = encoding.ColumnPipelineModel.load(str(tmp_path / "model"))
+    expected = "array(int(IF(id < 1000000, id, 7)), int(1000000 + id % 2))"
+    placed = fitted.steps[0].with_hot_positions(table)
+    assert placed.where(f"hot_positions = {expected}").count() == 1_500_000
+    [(vector,)] = rows_of(fitted.transform(table.where("id = 876543")), "features")
+    assert vector == SparseVector(1_000_002, {876_543: 1, 1_000_001: 1})
+    assert len(collected) < 10
+    with pytest.raises(ValueError, match="too many categories"):
+        fitted.slots()
+
+
 def test_a_column_without_values_has_no_indicators_and_the_empty_text_has_one(spark):
     table = small_table(spark, [(None, ""), (None, None)], "none string, `odd.name` string")
     fitted = ColumnPipeline([Route(table.columns, [OneHot(table.columns)])]).fit(table)

@@ -6,6 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from ebbline import session
 from ebbline.learning import learners, search, validation
 from ebbline.learning.encoding import ColumnPipeline, Route, Standardize
 from ebbline.learning.ensembles import VotingEnsemble
@@ -52,14 +53,19 @@ def test_only_the_settings_bound_the_size_of_a_tree(spark):
     assert fine.totalNumNodes > 4 * coarse.totalNumNodes > 4 * 2 * 256
 
 
-def test_forests_from_shared_parts_score_like_forests_fitted_whole(rows):
-    splits = validation.fold_splits(rows, 2)
-    shared = search.search_forest_sizes(splits, [4, 12], [2, 0, 30], "rmse")
-    whole = search.search(splits, learners.forest_regressor, [t.settings for t in shared], "rmse")
-    errors, expected = ([trial.scores.mean for trial in trials] for trials in (shared, whole))
-    assert errors[:3] == pytest.approx(expected[:3])
-    assert errors[3:] == pytest.approx(expected[3:], rel=0.05)
-    assert errors[4] == errors[5] < errors[1]
+def test_the_longest_fits_start_first(rows, monkeypatch):
+    monkeypatch.setattr(session, "CONCURRENT_JOBS", 1)
+    candidates = [
+        learners.tree_classifier(2),
+        learners.forest_classifier(3, 2),
+        learners.boosted_classifier(rounds=2),
+        learners.tree_classifier(4),
+    ]
+    finished = []
+    validation.fit_each(
+        validation.fold_splits(rows, 1), candidates, lambda _, models: finished.extend(models)
+    )
+    assert finished == [2, 1, 3, 0]
 
 
 def test_nested_validation_tunes_without_the_outer_fold(rows):

@@ -20,6 +20,7 @@ from ebbline.plans import (
     staff,
 )
 from ebbline.sources.tables import table_path
+from tests.operators.test_sparse_spectrum import plain_components
 from tests.support import data_folder, rows_of, run_sql
 
 
@@ -214,3 +215,61 @@ def test_the_parameter_search_reports_its_best_trial(spark, data_dir):
     [found] = churn_models.churn_parameter_search(spark, data_dir, ["bagged_logistic"]).collect()
     assert found.best_f1 == max(found.trial_f1) > 0
     assert 10 <= json.loads(found.best_params)["bags"] <= 100
+
+
+def test_play_components_equal_the_power_method_on_the_dense_matrix(spark, data_dir):
+    log = pd.read_parquet(table_path(data_dir, "listen_log")).query("page == 'NextSong'")
+    counts = log.groupby([log.user_id.astype(str), "song"]).size().unstack(fill_value=0)
+    found = matrices.play_matrix_components(spark, data_dir).toPandas().set_index("entry")
+    expected = plain_components(counts.to_numpy(float), (200, 200), np.ones(counts.shape[1]))
+    assert len(found) == 2 * sum(counts.shape)
+    for component, (sigma, u, v) in enumerate(expected, 1):
+        for side, entries, vector in (("u", counts.index, u), ("v", counts.columns, v)):
+            rows = found[(found.component == component) & (found.side == side)]
+            np.testing.assert_allclose(rows.value[entries], vector, atol=1e-9)
+            np.testing.assert_allclose(rows.sigma, sigma)
+
+
+def test_the_neighbour_vote_equals_comparing_all_pairs(spark, data_dir, people):
+    design = census.census_design_matrix(spark, data_dir).orderBy("person_id").toPandas()
+    vectors = np.zeros((len(design), design.width[0]))
+    vectors[:, :5] = design[list(census.NUMBERS)]
+    for vector, positions in zip(vectors, design.hot_positions):
+        vector[positions] = 1
+    known, labels = design.person_id.isin(people.person_id), people.set_index("person_id").label
+    found = rows_of(census_models.census_neighbour_vote(spark, data_dir))
+    for vector, (_, ids, distances, prediction, votes) in zip(vectors[~known], found, strict=True):
+        squared = np.square(vectors[known] - vector).sum(axis=1)
+        nearest = np.argsort(squared.round(9), kind="stable")[:5]
+        assert ids == design.person_id[known].iloc[nearest].tolist()
+        np.testing.assert_allclose(distances, np.sqrt(squared[nearest]))
+        assert votes == (labels[ids] == prediction).sum() >= 3
+
+
+def test_wide_coefficients_are_at_the_minimum_for_every_penalty(spark, data_dir):
+    paid = pd.read_parquet(table_path(data_dir, "staff")).query("abs(salary) < inf")
+    labels = paid.salary > paid.salary.median()
+    found = staff.staff_wide_logistic_cv(spark, data_dir).toPandas()
+    assert found[found.chosen].cv_accuracy.min() == found.cv_accuracy.max() > 0.7
+    for c, terms in found.groupby("c"):
+        slopes = {name: own.set_index("value").coefficient for name, own in terms.groupby("column_name")}
+        log_odds = slopes.pop("intercept")[""] + sum(paid[n].map(slopes[n]).fillna(0) for n in slopes)
+        errors = 1 / (1 + np.exp(-log_odds)) - labels
+        gradient = pd.concat(errors.groupby(paid[name]).sum() + slopes[name] / c for name in slopes)
+        loss = (np.logaddexp(0, log_odds) - labels * log_odds).sum()
+        # The penalty alone bends the objective by 1 / c, which bounds what could still be gained.
+        assert len(slopes) == 7 and gradient.notna().all()
+        assert c * (np.square(gradient).sum() + errors.sum() ** 2) / 2 < 1e-5 * loss
+
+
+def test_too_few_salaries_give_no_wide_model(spark, data_dir):
+    assert staff.fit_high_pay(spark.read.parquet(table_path(data_dir, "staff")).limit(9)) is None
+
+
+def test_a_given_shift_must_fit_the_slice(spark, data_dir):
+    moved = matrices.strided_column_centring(spark, data_dir, 60, 0, -30, shift=[1, 2]).toPandas()
+    vectors = pd.read_parquet(table_path(data_dir, "embeddings")).set_index("vec_id").embedding
+    expected = [float(vectors[key][60 - 30 * j]) + j + 1 for key, j in zip(moved.vec_id, moved.j)]
+    assert len(moved) == 2 * len(vectors) and moved.value.tolist() == expected
+    with pytest.raises(ValueError, match="keeps 22 columns"):
+        matrices.strided_column_centring(spark, data_dir, shift=[1, 2])

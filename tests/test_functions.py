@@ -1,9 +1,11 @@
 import datetime as dt
 import hashlib
+import itertools
 import math
 from fractions import Fraction
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 
@@ -181,6 +183,22 @@ def test_vector_arithmetic(check, function, expected):
     check(function, [([1.0, -2.0, 3.0, 4.0, 9.0], expected)], "array<double>")
 
 
+def test_slices_follow_python(spark):
+    bounds = [None, -9, -2, 0, 1, 4, 9]
+    slices = list(itertools.product(bounds, bounds, [2, -1, -3]))
+    cuts = [vectors.strided(F.col("x"), start, step, stop) for start, stop, step in slices]
+    row = small_table(spark, [([0, 1, 2, 3, 4],)], "x array<int>").select(F.array(*cuts)).first()
+    assert row[0] == [list(range(5))[slice(*one)] for one in slices]
+
+
+def test_adding_a_vector_of_another_length_fails(spark):
+    table = small_table(spark, [(None,), ([1.0, 2.0, 3.0],)], "x array<double>")
+    added = vectors.add_vector(F.col("x"), [1.0, 1.0])
+    assert table.where("x IS NULL").select(added).first()[0] is None
+    with pytest.raises(PySparkException, match="length 2 to one of length 3"):
+        table.select(added).collect()
+
+
 def test_finite_vectors(check):
     odd = [[], [1.0, None], [math.nan], [1.0, math.inf], [-math.inf], None]
     check(
