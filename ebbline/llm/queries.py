@@ -15,7 +15,7 @@ from ebbline.llm.packing import place_pieces, token_pieces
 from ebbline.llm.passage_dedup import remove_repeated_passages
 from ebbline.llm.personal_data import find_personal_data
 from ebbline.llm.sentence_pieces import encode_texts
-from ebbline.llm.suffix_dedup import remove_repeated_bytes
+from ebbline.llm.suffix_dedup import count_later_copies, remove_repeated_bytes
 from ebbline.llm.token_counts import tokens_by_section
 from ebbline.llm.top_k import quantized, top_k_search
 from ebbline.llm.toxicity import train_toxicity
@@ -25,13 +25,19 @@ _SPAN_FIELDS = "s.kind, string(s.start), string(s.end)"
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What remains of each document without any 400 bytes that occur twice in the corpus."""
-    cut = remove_repeated_bytes(_texts(spark, data_dir), min_bytes=400, keep_first=False)
-    return cut.selectExpr(
+    """What remains of each document without any 400 bytes that occur twice in the corpus.
+
+    That also cuts the originals, and misses most passages of fifty words. So `n_copied` adds the
+    bytes that are later copies of 256 or more, which is what deduplicating for training removes.
+    """
+    docs = _texts(spark, data_dir)
+    copied = count_later_copies(docs, min_bytes=256).toDF("doc_id", "n_copied")
+    report = remove_repeated_bytes(docs, min_bytes=400, keep_first=False).selectExpr(
         *("doc_id", "n_bytes", "n_removed"),
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+    return report.join(copied.hint("merge"), "doc_id", "left").fillna(0, "n_copied")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +111,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def received_text_audit(docs: DataFrame) -> DataFrame:
-    """The manifest of some documents, and whether each one's `received_text` still gives its root."""
+    """The manifest of some documents, and whether each `received_text` still gives its root."""
     received = leaf_digest(["received_text" if name == "text" else name for name in FIELDS])
     changed = F.when(~F.col("received_text").eqNullSafe(F.col("text")), received)
     manifest = build_manifest(docs, carry=[changed.alias("changed_leaf")])

@@ -6,9 +6,9 @@ in their first `min_bytes` bytes also agree in the least-hashing substring of th
 
 1. Texts are cut into *segments*: runs of consecutive suffixes with one anchor. Only their places
    are stored. A segment whose anchor occurs once cannot repeat, which settles most of a corpus.
-2. The other segments get their bytes and go to *lanes* of bounded size, one per anchor. A task
-   builds the suffix and LCP arrays of its lanes, and from them each suffix's longest previous
-   factor. A factor of `min_bytes` or more is a later copy.
+2. The other segments get their bytes and go to *lanes* of bounded size, one per anchor. The first
+   of equal segments stands for all. A task builds the suffix and LCP arrays of its lanes, and from
+   them each suffix's longest previous factor. A factor of `min_bytes` or more is a later copy.
 3. A crowded anchor takes several lanes, so each lane's first occurrences may still be copies of
    one another. They get longer anchors, which tell them apart better, and go round again.
 
@@ -20,6 +20,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,17 +36,22 @@ from ebbline.workspace import materialize
 FIRST_ANCHOR_BYTES = 64
 # Each round leaves a suffix this many times fewer places to choose its anchor from.
 NARROWING = 6
+# The least length of the substrings whose hashes choose an anchor.
+SELECTOR_BYTES = 8
 # Texts are hashed, and lanes sorted, in portions that suit the processor's cache.
 HASHED_BYTES = 1 << 15
 SORTED_BYTES = 1 << 17
+LANE_BYTES = 1 << 15
 
 _SEGMENTS = "doc_id bigint, start bigint, end bigint, anchor bigint, recurs boolean"
-_EXCERPTS = "doc_id bigint, start bigint, bytes binary, lane bigint, crowded boolean"
+_EXCERPTS = """
+    doc_id bigint, start bigint, bytes binary, lane bigint, crowded boolean, recurs boolean
+"""
 _RESULT = f"kept binary, n_bytes bigint, n_removed bigint, removed_spans {arrays.SPANS}"
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 400, keep_first: bool = True, lane_bytes: int = 1 << 15
+    docs: DataFrame, min_bytes: int = 400, keep_first: bool = True, lane_bytes: int = LANE_BYTES
 ) -> DataFrame:
     """Remove every string of `min_bytes` UTF-8 bytes that also starts earlier in the corpus.
 
@@ -57,22 +63,37 @@ def remove_repeated_bytes(
     `n_removed` and the maximal `removed_spans`. Null, empty and short texts lose nothing. Rows
     without a `doc_id` are left out, and rows that share one are one document, not copies.
     """
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be at least 1.")
     docs = unique_documents(docs)
     with lean_steps(docs.sparkSession):
-        texts = docs.select("doc_id", text_bytes())
-        spans = _repeated_spans(texts, min_bytes, keep_first, max(lane_bytes, 4 * min_bytes))
+        spans = _repeated_spans(docs, min_bytes, keep_first, lane_bytes)
     return with_span_results(docs, spans, _cut_bytes, _RESULT)
 
 
+def count_later_copies(docs: DataFrame, min_bytes: int, lane_bytes: int = LANE_BYTES) -> DataFrame:
+    """The `doc_id` and `n_removed` of the documents that `remove_repeated_bytes` would shorten.
+
+    The spans are not brought back to the texts, which saves a shuffle of those.
+    """
+
+    def covered(spans: pa.Array) -> pa.Array:
+        rows, starts, ends = arrays.merged_span_lists(spans)
+        return pa.array(arrays.sums_by_item(rows, ends - starts, len(spans)))
+
+    with lean_steps(docs.sparkSession):
+        spans = collect_spans(_repeated_spans(unique_documents(docs), min_bytes, True, lane_bytes))
+    return spans.select("doc_id", F.arrow_udf(covered, "bigint")("spans").alias("n_removed"))
+
+
 def _repeated_spans(
-    texts: DataFrame, min_bytes: int, keep_first: bool, lane_bytes: int
+    docs: DataFrame, min_bytes: int, keep_first: bool, lane_bytes: int
 ) -> DataFrame:
+    if min_bytes < 1:
+        raise ValueError("min_bytes must be at least 1.")
+    texts, lane_bytes = docs.select("doc_id", text_bytes()), max(lane_bytes, 4 * min_bytes)
     choices = min_bytes - min(FIRST_ANCHOR_BYTES, (min_bytes + 1) // 2) + 1
     segment = partial(_segment_texts, min_bytes=min_bytes, choices=choices)
     wanted = _deal_to_lanes(materialize(texts.mapInArrow(segment, _SEGMENTS)), lane_bytes)
-    requests = materialize(collect_spans(wanted, "lane", "crowded"))
+    requests = materialize(collect_spans(wanted, "lane", "crowded", "recurs"))
     segments = texts.join(requests, "doc_id").mapInArrow(_fetch_bytes, _EXCERPTS)
 
     rounds = []
@@ -98,7 +119,7 @@ def _deal_to_lanes(segments: DataFrame, lane_bytes: int) -> DataFrame:
     )
     lane = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", "start"), "lanes"))
     dealt = shared.withColumns({"lane": lane, "crowded": F.col("lanes") > 1})
-    return dealt.drop("anchor", "recurs", "members", "periodic", "lanes")
+    return dealt.drop("anchor", "members", "periodic", "lanes")
 
 
 def _segment_texts(
@@ -123,11 +144,19 @@ def _segments(
 ) -> tuple[np.ndarray, Columns]:
     """Group the suffixes at `starts` into segments; returns the row of each, and its columns.
 
-    A suffix chooses its anchor among `choices` overlapping substrings of its first `min_bytes`. A
+    A suffix chooses its anchor among `choices` overlapping substrings of its first `min_bytes`:
+    that at the place of its least-hashing *selector*, modulo `choices`. For long anchors this gives
+    about half the segments that the least-hashing anchor would (Groot Koerkamp and Pibiri, 2024). A
     segment `recurs` if its anchor stands in it more than once, so that it may match itself.
     """
-    hashes = arrays.window_hashes(data, min_bytes - choices + 1)
-    chosen = arrays.window_argmin(hashes, choices)[starts]
+    width = min_bytes - choices + 1
+    selector = min(SELECTOR_BYTES + (width - SELECTOR_BYTES) % choices, width)
+    hashes = arrays.window_hashes(data, width)
+    if selector == width:
+        chosen = arrays.window_argmin(hashes, choices)[starts]
+    else:
+        least = arrays.window_argmin(arrays.window_hashes(data, selector), min_bytes - selector + 1)
+        chosen = starts + (least[starts] - starts) % choices
     anchors = hashes[chosen]
     first, last = arrays.runs(anchors, rows, starts - np.arange(len(starts)))
     return rows[first], {
@@ -151,6 +180,7 @@ def _fetch_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "bytes": arrays.excerpts(data, starts, ends),
                 "lane": wanted["lane"],
                 "crowded": wanted["crowded"],
+                "recurs": wanted["recurs"],
             }
         )
 
@@ -160,17 +190,33 @@ def _match_lanes(
 ) -> Iterator[Columns]:
     """The repeated spans of some lanes, and then the segments that must go round again."""
     lanes = lanes.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    kinds = lanes["bytes"].dictionary_encode().indices.to_numpy()
+    _, firsts, copies = np.unique(kinds, return_index=True, return_counts=True)
+    is_removed = copies[kinds] > 1
+    is_removed[firsts] &= not keep_first
+    whole = lanes.filter(is_removed)
+    ends = pc.add(whole["start"], pc.binary_length(whole["bytes"]))
+    yield {"doc_id": whole["doc_id"], "start": whole["start"], "end": ends}
+
+    # A segment that is left alone with its anchor has nothing more to match.
+    distinct = lanes.take(firsts)
+    _, lane, sizes = np.unique(distinct["lane"], return_inverse=True, return_counts=True)
+    may_match = np.logical_or(distinct["crowded"], distinct["recurs"]) | (sizes[lane] > 1)
+    wanted = distinct.filter(may_match)
+    if len(wanted):
+        yield from _match_suffixes(wanted, min_bytes, keep_first, choices)
+
+
+def _match_suffixes(
+    lanes: pa.RecordBatch, min_bytes: int, keep_first: bool, choices: int
+) -> Iterator[Columns]:
     doc_ids, origins = lanes["doc_id"].to_numpy(), lanes["start"].to_numpy()
     data, offsets = arrays.flat_bytes(lanes["bytes"])
     rows, starts = arrays.window_starts(offsets, min_bytes)
     within = starts - offsets[rows]
 
-    # Equal segments share their bytes while sorting. Suffixes are numbered in corpus order, so the
-    # entries of the suffix array serve as positions.
-    coded = lanes["bytes"].dictionary_encode()
-    shared, shared_offsets = arrays.flat_bytes(coded.dictionary)
-    shared_starts = shared_offsets[coded.indices.to_numpy()][rows] + within
-    order, lcp = sort_suffixes(shared, shared_offsets, shared_starts)
+    # Suffixes are numbered in corpus order, so the entries of the suffix array serve as positions.
+    order, lcp = sort_suffixes(data, offsets, starts)
     factor = np.empty(len(order), np.int64)
     factor[order] = previous = longest_previous_factors(order, lcp, min_bytes)
     unsettled = (factor == 0) & lanes["crowded"].to_numpy(zero_copy_only=False)[rows]

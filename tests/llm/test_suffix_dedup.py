@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ebbline.llm import queries
+from ebbline.llm import queries, suffix_dedup
 from ebbline.llm.arrays import offsets_of
 from ebbline.llm.suffix_arrays import longest_previous_factors, sort_suffixes
 from ebbline.llm.suffix_dedup import remove_repeated_bytes
@@ -87,10 +87,30 @@ def test_an_empty_table_stays_empty(spark):
     assert outcome(remove_repeated_bytes(table(spark, []))) == {}
 
 
+def test_the_segments_of_near_copies_stay_in_proportion_to_their_number(spark, monkeypatch):
+    draw, words, deal = random.Random(2), prose(7, 200).split(), suffix_dedup._deal_to_lanes
+
+    def near_copy(key):
+        changed = draw.randrange(len(words))
+        return key, " ".join([*words[:changed], f"x{key}", *words[changed + 1 :]])
+
+    def counting(segments, lane_bytes):
+        rounds.append(segments.count())
+        return deal(segments, lane_bytes)
+
+    monkeypatch.setattr(suffix_dedup, "_deal_to_lanes", counting)
+    for size in (1_000, 4_000):
+        rounds = []
+        remove_repeated_bytes(table(spark, map(near_copy, range(size))))
+        assert len(rounds) > 1 and max(rounds) < 2 * rounds[0] and sum(rounds) < 25 * size
+
+
 def test_the_report_matches_brute_force(spark):
     documents = sample_documents()
+    copied = brute_force(documents, 256, keep_first=True)
     expected = [
         (key, sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())
+        + (sum(b - a for a, b in copied[key][1]),)
         for key, (kept, spans) in brute_force(documents, 400, keep_first=False).items()
     ]
     report = queries.repeated_bytes(spark, data_folder("sf0.001"))
