@@ -1,8 +1,8 @@
 """Tables that an iterative method passes over hundreds of times, stored as blocks of arrays.
 
 A pass over ordinary rows would spend most of its time converting them, so they are converted once.
-As in MLlib the blocks are an RDD: there is nothing to optimize in a pass, and planning it as a query
-doubles its fixed cost. A pass depends only on the checkpointed blocks, so a lost task is run again.
+As in MLlib the blocks are an RDD: a pass has nothing to optimize, and planning it as a query
+doubles its fixed cost. It depends only on the checkpointed blocks, so a lost task is run again.
 """
 
 import gc

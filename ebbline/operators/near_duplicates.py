@@ -1,8 +1,8 @@
 """Values that differ only by a few typing errors, found exactly and without comparing all pairs.
 
-Texts are compared only within the blocks of `text_blocks`. No blocking helps where many texts are
-truly alike. There, the texts that find their best matches one or two edits away are settled first,
-and take no part in the wider search.
+Short texts are compared only within the blocks of `text_blocks`, and long ones with the candidates
+of `text_prefixes`. No filter helps where many texts are truly alike. There, the texts that find
+their best matches one or two edits away are settled first, and take no part in the wider search.
 """
 
 from functools import reduce
@@ -13,18 +13,21 @@ from pyspark.sql import functions as F
 from ebbline.functions.text import normalize_text
 from ebbline.operators.selection import distinct_pairs, require_columns, with_costly_columns
 from ebbline.operators.text_blocks import Blocks, form_blocks, thinned
-from ebbline.session import shuffle_partitions
+from ebbline.operators.text_prefixes import Prefixes, form_prefixes
+from ebbline.session import run_concurrently, shuffle_partitions
 from ebbline.workspace import materialize
 
+# A text that allows more edits than this is long.
+MAX_BLOCKED_EDITS = 9
 NARROW_SEARCHES = (1, 2)
+# Below this many probes of the long texts, a narrow search costs more than it can save.
+CHEAP_PROBES = 100_000_000
 # A comparison takes about (edits + 1) squared steps. A block with more is split into lanes.
 STEPS_PER_LANE = 10_000_000
 
 # One bit per character, set if it occurs an odd number of times. An edit flips at most two bits,
-# so unless many edits are allowed, most unrelated pairs are ruled out without an edit distance.
-_PARITIES = """IF(
-    edits > 9, 0L, aggregate(split(text, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c) % 38)))
-"""
+# so most unrelated pairs of a block are ruled out without an edit distance.
+_PARITIES = "aggregate(split(text, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c) % 38))"
 
 
 def near_duplicates(df: DataFrame, column: str, cutoff: float = 0.9, picks: int = 4) -> DataFrame:
@@ -43,22 +46,34 @@ def near_duplicates(df: DataFrame, column: str, cutoff: float = 0.9, picks: int
     pending = texts.selectExpr("text", f"{most_edits} AS edits").where("edits > 0")
 
     found = []
-    blocks = form_blocks(pending, texts)
+    blocks, prefixes = _plan(pending, texts)
     for edits in NARROW_SEARCHES:
-        if blocks.is_cheap:
+        if blocks.is_cheap and (prefixes is None or prefixes.n_probes <= CHEAP_PROBES):
             break
         narrowed = pending.withColumn("edits", F.least("edits", F.lit(edits)))
-        matches = _best_matches(form_blocks(narrowed, texts), cutoff, picks)
+        matches = _best_matches(_meetings(form_blocks(narrowed, texts)), cutoff, picks)
         found.append(materialize(_unbeatable(matches, edits, picks)))
         pending = materialize(pending.join(found[-1], "text", "left_anti"))
-        blocks = form_blocks(pending, texts)
-    found.append(_best_matches(blocks, cutoff, picks))
+        blocks, prefixes = _plan(pending, texts)
+    found.append(_best_matches(_meetings(blocks), cutoff, picks))
+    if prefixes is not None:
+        found.append(_best_matches(prefixes.candidates(), cutoff, picks))
 
     picked = reduce(DataFrame.unionByName, found)
     pairs = picked.selectExpr("text AS a", "other AS b", "distance", "similarity")
     return distinct_pairs(pairs, "a", "b")
 
 
+def _plan(seekers: DataFrame, texts: DataFrame) -> list[Blocks | Prefixes | None]:
+    """The blocks of the short seekers, and the prefixes of the long ones."""
+    is_short = F.col("edits") <= MAX_BLOCKED_EDITS
+    return run_concurrently(
+        texts.sparkSession,
+        lambda: form_blocks(seekers.where(is_short), texts),
+        lambda: form_prefixes(seekers.where(~is_short), texts),
+    )
+
+
 def _unbeatable(matches: DataFrame, edits: int, picks: int) -> DataFrame:
     """The matches of the texts whose picks are all better than any with more `edits` could be."""
     better = matches.where(f"similarity > 1 - {edits + 1} / (length(text) + {edits + 1})")
@@ -66,15 +81,14 @@ def _unbeatable(matches: DataFrame, edits: int, picks: int) -> DataFrame:
     return counted.where(F.col("picked") == picks).drop("picked")
 
 
-def _best_matches(blocks: Blocks, cutoff: float, picks: int) -> DataFrame:
-    """Compare within blocks. Only each seeker's best few matches ever leave a task."""
-    plausible = "bit_count(parities ^ other_parities) <= 2 * edits AND text != other"
+def _best_matches(candidates: DataFrame, cutoff: float, picks: int) -> DataFrame:
+    """Compare `text` and `other`. Only each seeker's best few matches ever leave a task."""
     measures = {
         "distance": F.expr("levenshtein(text, other, edits)"),
         "longer": F.expr("greatest(length(text), length(other))"),
     }
     matches = (
-        with_costly_columns(_meetings(thinned(blocks)).where(plausible), measures)
+        with_costly_columns(candidates, measures)
         .where(f"distance BETWEEN 1 AND int(longer * (1 - {cutoff!r}BD))")
         .selectExpr("text", "other", "distance", "1 - distance / longer AS similarity")
     )
@@ -85,9 +99,9 @@ def _best_matches(blocks: Blocks, cutoff: float, picks: int) -> DataFrame:
 
 
 def _meetings(blocks: Blocks) -> DataFrame:
-    """Each seeker's `text` beside every `other` text of its blocks."""
+    """Each seeker's `text` beside every plausible `other` text of its blocks."""
     lanes = f"ceil(comparisons * pow(edits + 1, 2) / {STEPS_PER_LANE})"
-    rows = blocks.rows.withColumn("parities", F.expr(_PARITIES))
+    rows = thinned(blocks).rows.withColumn("parities", F.expr(_PARITIES))
     seekers = rows.where("seeking").selectExpr(
         "block", f"pmod(xxhash64(text), {lanes}) AS lane", "text", "parities", "edits"
     )
@@ -99,4 +113,5 @@ def _meetings(blocks: Blocks) -> DataFrame:
     )
     # The work follows the comparisons, not the few bytes that Spark would size the tasks by.
     spread = seekers.repartition(shuffle_partitions(rows.sparkSession), "block", "lane")
-    return spread.join(others, ["block", "lane"])
+    plausible = "bit_count(parities ^ other_parities) <= 2 * edits AND text != other"
+    return spread.join(others, ["block", "lane"]).where(plausible)

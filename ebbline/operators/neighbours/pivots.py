@@ -37,6 +37,7 @@ _ROUNDING = 1e-12
 
 _NEIGHBOURS = "array<struct<squared_distance: double, id: bigint, label: int, distance: double>>"
 _ANSWERS = f"id bigint, neighbours {_NEIGHBOURS}, compared bigint"
+_HOME = "cell bigint, gap double"
 _VISITS = "id bigint, vector array<double>, reach double, cell bigint"
 
 
@@ -48,21 +49,23 @@ def pivot_neighbours(train: DataFrame, queries: DataFrame, k: int, decimals: int
     """
     spark = train.sparkSession
     # Of many points at one place, only the k lowest ids can be anyone's neighbours.
-    points = materialize(head_per_group(train, ["vector"], ["id"], k).select("id", "vector", "label"))
+    contenders = head_per_group(train, ["vector"], ["id"], k)
+    points = materialize(contenders.select("id", "vector", "label"))
     n_points = points.count()
     if not n_points:
         return small_table(spark, [], _ANSWERS)
     pivots = spark.sparkContext.broadcast(_draw_pivots(points, n_points))
-    locate = F.arrow_udf(lambda vectors: _nearest_pivot(vectors, pivots.value), "cell bigint, gap double")
+    locate = F.arrow_udf(lambda vectors: _nearest_pivot(vectors, pivots.value), _HOME)
 
     def at_home(rows: DataFrame) -> DataFrame:
-        return materialize(rows.withColumn("home", locate("vector")).select(*rows.columns, "home.*"))
+        located = rows.withColumn("home", locate("vector"))
+        return materialize(located.select(*rows.columns, "home.*"))
 
     points, asking = at_home(points), at_home(queries.select("id", "vector"))
-    cells = points.groupBy("cell").agg(F.max("gap").alias("radius"), F.count("*").alias("n")).toArrow()
+    cells, gaps, sizes = zip(*points.groupBy("cell").agg(F.max("gap"), F.count("*")).collect())
     radii = np.full(len(pivots.value), -np.inf)
-    radii[cells["cell"].to_numpy()] = cells["radius"].to_numpy()
-    shards = math.ceil(cells["n"].to_numpy().max() * pivots.value.shape[1] / MAX_TASK_ENTRIES)
+    radii[list(cells)] = gaps
+    shards = math.ceil(max(sizes) * pivots.value.shape[1] / MAX_TASK_ENTRIES)
 
     def answered(visits: DataFrame) -> DataFrame:
         return meet_in_cells(visits, points, shards).applyInArrow(
@@ -70,8 +73,9 @@ def pivot_neighbours(train: DataFrame, queries: DataFrame, k: int, decimals: int
         )
 
     first = materialize(_merged(answered(asking.withColumn("reach", F.lit(math.inf))), k))
-    reach = f"coalesce(sqrt(get(neighbours, {k - 1}).squared_distance + 1e-{decimals}), double('inf'))"
-    bounded = asking.join(first.selectExpr("id", f"{reach} AS reach"), "id")
+    last = F.expr(f"sqrt(get(neighbours, {k - 1}).squared_distance + 1e-{decimals})")
+    reach = F.coalesce(last, F.lit(math.inf)).alias("reach")
+    bounded = asking.join(first.select("id", reach), "id")
     further = materialize(bounded.mapInArrow(partial(_route, pivots, radii), _VISITS))
     return _merged(first.unionByName(answered(further)), k)
 
@@ -102,7 +106,8 @@ def _squared_distances(
 def _nearest_pivot(vectors: pa.Array, pivots: np.ndarray) -> pa.StructArray:
     points = as_matrix(vectors)
     steps = np.array_split(points, math.ceil(len(points) / ROUTED_PER_STEP))
-    cells = np.concatenate([_squared_distances(s, pivots, pivots[0])[0].argmin(axis=1) for s in steps])
+    squared = (_squared_distances(step, pivots, pivots[0])[0] for step in steps)
+    cells = np.concatenate([distances.argmin(axis=1) for distances in squared])
     gaps = np.linalg.norm(points - pivots[cells], axis=1)
     return pa.StructArray.from_arrays([cells, gaps], ["cell", "gap"])
 
@@ -133,8 +138,10 @@ def _route(
                 yield visits.append_column("cell", pa.array(cells[some]))
 
 
-def _answer(asked: pa.Table, known: pa.Table, pivots: np.ndarray, k: int, decimals: int) -> pa.Table:
-    """Search one cell. In the order of their distance to the pivot, the possible points are a run."""
+def _answer(
+    asked: pa.Table, known: pa.Table, pivots: np.ndarray, k: int, decimals: int
+) -> pa.Table:
+    """Search one cell. Ordered by their distance to the pivot, the possible points are a run."""
     nothing = np.zeros(0, np.int64)
     found, compared = [(nothing, nothing, np.zeros(0))], np.zeros(len(asked), np.int64)
     if len(asked) and len(known):

@@ -1,7 +1,7 @@
 """Leading singular triplets of a matrix that is too wide for its Gram matrix.
 
-A step of the power method needs only X'Xv, and that is one aggregate over the rows: each adds itself
-times its own product with v. Removing a triplet multiplies X by a matrix of low rank on the right,
+A step of the power method needs only X'Xv, and that is one aggregate over the rows: each adds
+itself times its own product with v. Removing a triplet multiplies X by a matrix on the right,
 which is applied to v instead. So X stays sparse, and u is computed once, at the end.
 """
 
@@ -64,10 +64,8 @@ def sparse_components(
         if component is None:
             break
         found.append(component)
-    return [
-        SparseTriplet(sigma, _product(matrix, space.table(u_weights), "column", "row"), space.table(v))
-        for sigma, v, u_weights in found
-    ]
+    lefts = (_product(matrix, space.table(one.u_weights), "column", "row") for one in found)
+    return [SparseTriplet(one.sigma, u, space.table(one.v)) for one, u in zip(found, lefts)]
 
 
 @dataclass(frozen=True)

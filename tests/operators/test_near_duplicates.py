@@ -6,6 +6,7 @@ import pytest
 
 from ebbline.operators import text_blocks
 from ebbline.operators.near_duplicates import near_duplicates
+from ebbline.operators.text_prefixes import form_prefixes
 from ebbline.plans.staff_sql import TITLE_NEAR_DUPLICATES
 from tests.support import assert_same_rows
 
@@ -46,6 +47,44 @@ def test_pairs_equal_brute_force(spark, monkeypatch, crowded):
     assert_same_rows(found.toDF(*expected.column_names), expected)
 
 
+def long_titles(count):
+    """Made-up titles of a dozen posts from a small stock, each with a misspelt copy."""
+    generator = random.Random(count)
+    stock = [
+        "senior junior principal deputy trainee acting".split(),
+        [f"{a} {b}" for a in "map seed clock ferry wind".split() for b in "room yard mill".split()],
+        "keeper planner analyst helper mechanic warden surveyor clerk".split(),
+    ]
+    for _ in range(count // 2):
+        title = " and ".join(" ".join(map(generator.choice, stock)) for _ in range(12))
+        letters, kinds = list(title), generator.choice([["", "x", "xy"], [""], ["{}x"]])
+        for at in generator.sample(range(len(title)), len(title) // generator.choice([10, 10, 30])):
+            letters[at] = generator.choice(kinds).format(letters[at])
+        yield from (title, "".join(letters))
+
+
+@pytest.mark.parametrize("cutoff", [0.9, 0.6])
+def test_long_titles_of_shared_phrases_equal_brute_force(spark, as_if_large, cutoff):
+    titles = pa.table({"title": [*long_titles(60), "a" * 500, "a" * 450, "ab" * 60, "ba" * 60]})
+    similar = f"""
+        WITH texts AS (SELECT DISTINCT trim(regexp_replace(title, ' +', ' ', 'g')) AS t FROM titles)
+        SELECT x.t AS a, y.t AS b FROM texts AS x JOIN texts AS y ON x.t < y.t
+        WHERE levenshtein(x.t, y.t) <= (1 - {cutoff}) * greatest(length(x.t), length(y.t))
+    """
+    with duckdb.connect() as database:
+        expected = pa.table(database.register("titles", titles).sql(similar))
+    found = near_duplicates(spark.createDataFrame(titles), "title", cutoff, picks=100)
+    assert len(expected) > 15
+    assert_same_rows(found.select("a", "b"), expected)
+
+
+def test_the_candidates_among_long_titles_grow_with_their_number_not_its_square(spark):
+    for count in (400, 1_600):
+        texts = spark.createDataFrame(pa.table({"text": list(long_titles(count))}))
+        seekers = texts.selectExpr("text", "int(length(text) DIV 9) AS edits")
+        assert count / 2 < form_prefixes(seekers, texts).candidates().count() < 1.5 * count
+
+
 def test_an_absent_column_is_named(spark):
     with pytest.raises(ValueError, match="title"):
         near_duplicates(spark.range(1), "title")
