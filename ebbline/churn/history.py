@@ -146,7 +146,8 @@ def _joined_history(
     """An event is summed once, with those between the same two cutoffs; only sums are copied."""
     schedules = cutoffs.groupBy("user_id").agg(F.collect_list("cutoff_ts").alias("cutoffs"))
     if buckets:
-        scheduled = activity.join(schedules.repartition(buckets, "user_id").hint("merge"), "user_id")
+        beside_buckets = schedules.repartition(buckets, "user_id").hint("merge")
+        scheduled = activity.join(beside_buckets, "user_id")
     else:
         scheduled = join_lookup(activity, schedules, ["user_id"])
     ahead = F.expr("sort_array(filter(cutoffs, cutoff -> cutoff >= ts)) AS cutoffs")
@@ -212,7 +213,9 @@ def _window_totals(past: DataFrame, keys: Sequence[str], windows: Sequence[int])
     # Grouping sets would say the same, but make Spark forget that rows are partitioned by user.
     only = (F.expr(f"IF(facet = {n}, {name}, NULL) AS {name}") for n, name in enumerate(facets))
     copies = recent.withColumn("facet", F.explode(F.lit(list(range(len(facets))))))
-    parts = copies.groupBy(*keys, *only).agg(F.expr("min(days) AS shortest"), *sums(WINDOW_MEASURES))
+    parts = copies.groupBy(*keys, *only).agg(
+        F.expr("min(days) AS shortest"), *sums(WINDOW_MEASURES)
+    )
     totals = []
     for days in windows:
         for name in WINDOW_MEASURES:

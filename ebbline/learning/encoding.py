@@ -173,7 +173,7 @@ class OneHotModel(OrdinalModel):
         return self._names[column] if column in self.sizes else None
 
     def positions(self, first: int = 0) -> DataFrame:
-        """The `position` of each `column_name` and `value` if the vectors follow `first` entries."""
+        """The `position` of each `column_name` and `value` in the vectors, from `first` on."""
         starts = F.map_from_arrays(F.lit(list(self.sizes)), F.lit(self._starts(first)))
         position = starts[F.col("column_name")] + F.col("code")
         return self.entries.select("column_name", "value", position.alias("position"))

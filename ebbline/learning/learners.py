@@ -95,12 +95,13 @@ def describe(learner: Estimator) -> str:
     """The learner's class with all its settings, alike in every run."""
     if isinstance(learner, Step):
         return repr(learner)
-    settings = sorted(f"{param.name}={value!r}" for param, value in learner.extractParamMap().items())
+    chosen = learner.extractParamMap()
+    settings = sorted(f"{param.name}={value!r}" for param, value in chosen.items())
     return f"{type(learner).__name__}({', '.join(settings)})"
 
 
 def relative_cost(learner: Estimator) -> int:
-    """A rough measure of a fit's length, to start the longest first: its trees times their depth."""
+    """A rough measure of a fit's length, to start the longest first: trees times depth."""
     sizes = (name for name in ("numTrees", "maxDepth") if learner.hasParam(name))
     return math.prod(map(learner.getOrDefault, sizes))
 

@@ -56,7 +56,9 @@ def fit_paths(
     affordable = MAX_REMEMBERED // (2 * len(paths) * used.shape[1])
     memory = min(max(affordable, MEMORY[0]), MEMORY[-1])
     ordered = [sorted(path, key=lambda model: cs[model]) for path in paths]
-    walks = {path[0]: (path, _walk([cs[m] for m in path], used[path[0]], memory)) for path in ordered}
+    walks = {
+        path[0]: (path, _walk([cs[m] for m in path], used[path[0]], memory)) for path in ordered
+    }
     points = {first: next(walk) for first, (_, walk) in walks.items()}
 
     coefficients, passes = np.zeros(used.shape), 0

@@ -22,8 +22,8 @@ THRESHOLD_SAMPLE_ROWS = 10_000
 # The rows of a block, and the most codes that it may hold if they are wide.
 BLOCK_ROWS = 4_096
 BLOCK_CODES = 1 << 22
-# Labels and gradients are rounded to this many bits of the label's range. Their sums are then exact,
-# so a model does not depend on the order or partitioning of the rows.
+# Labels and gradients are rounded to this many bits of the label's range. Their sums are then
+# exact, so a model does not depend on the order or partitioning of the rows.
 PRECISION_BITS = 24
 
 Thresholds = list[list[float]]
@@ -70,7 +70,9 @@ def binned_blocks(batch: pa.RecordBatch, profile: Profile) -> Iterator[Block]:
         }
 
 
-def block_slices(rows: pa.RecordBatch | pa.Array, width: int) -> Iterator[pa.RecordBatch | pa.Array]:
+def block_slices(
+    rows: pa.RecordBatch | pa.Array, width: int
+) -> Iterator[pa.RecordBatch | pa.Array]:
     """Slices of bounded size, also once their vectors are dense."""
     size = max(min(BLOCK_ROWS, BLOCK_CODES // width), 1)
     return (rows.slice(start, size) for start in range(0, len(rows), size))

@@ -57,7 +57,7 @@ Loss = Literal["logistic", "squared"]
 
 @dataclass(eq=False)
 class BoostedModel(FittedStep):
-    """Adds `probability` for the logistic loss, else `prediction`. `gains` are summed by feature."""
+    """Adds `probability` for the logistic loss, else `prediction`. `gains` are by feature."""
 
     loss: Loss
     base: float
@@ -69,13 +69,13 @@ class BoostedModel(FittedStep):
         base, thresholds, nodes = self.base, self.thresholds, self.nodes
         is_logistic = self.loss == "logistic"
 
-        def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def predict(vectors: pa.Array) -> pa.Array:
             roots = np.flatnonzero(nodes["depth"] == 0)
             groups = np.array_split(roots, math.ceil(len(roots) / TREES_AT_ONCE))
-            for vectors in (part for one in batches for part in block_slices(one, len(thresholds))):
-                codes = to_codes(vectors, thresholds)
-                margins = base + sum(_summed_values(nodes, some, codes) for some in groups)
-                yield pa.array(sigmoid(margins) if is_logistic else margins)
+            blocks = (to_codes(some, thresholds) for some in block_slices(vectors, len(thresholds)))
+            sums = [sum(_summed_values(nodes, some, codes) for some in groups) for codes in blocks]
+            margins = base + np.concatenate(sums)
+            return pa.array(sigmoid(margins) if is_logistic else margins)
 
         scored = F.arrow_udf(predict, "double")(F.unwrap_udt("features"))
         return dataset.withColumn("probability" if is_logistic else "prediction", scored)

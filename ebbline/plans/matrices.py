@@ -138,7 +138,7 @@ def strided_column_centring(
         means = dict(sliced.select(F.posexplode("sliced")).groupBy("pos").avg("col").collect())
         shift = [-means.get(j, 0.0) for j in range(width)]
     shift = [float(entry) for entry in shift]
-    moved = vector_transform(sliced, "sliced", [partial(vectors.add_vector, offsets=shift)], "moved")
+    moved = sliced.withColumn("moved", vectors.add_vector(F.col("sliced"), shift))
     return moved.select("*", F.posexplode("sliced").alias("j", "sliced_value")).select(
         *("vec_id", "j", "sliced_value"),
         F.get(F.lit(shift).cast("array<double>"), "j").alias("shift"),

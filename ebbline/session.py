@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     # Without it Spark sorts buckets again that were stored in order.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM and the Python worker each hold copies of a batch outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Folds and batches repeat the same plans, whose generated code overflows the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",

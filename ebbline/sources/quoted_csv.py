@@ -25,7 +25,7 @@ from ebbline.operators.selection import with_costly_columns
 MAX_RECORD_BYTES = 1 << 26
 
 _QUOTED_FIELD = '"(?:[^"]++|"")*+"'
-_PIECES = "file bigint, split bigint, number bigint, seam bigint, record string"
+_PIECES = "file bigint, split bigint, seam bigint, number bigint, record string"
 _SHOWN_CHARACTERS = 200
 
 Split = tuple[int, int]
@@ -124,16 +124,17 @@ def _join_lines(
             raise RuntimeError("The files or their splits have changed; read them again.")
         number = 0
         for seam, records in _split_pieces(flips_before[file, split], map(itemgetter(1), parts)):
-            place = {"file": file, "split": split, "number": None, "seam": seam}
-            columns = {n: pa.repeat(pa.scalar(v, pa.int64()), len(records)) for n, v in place.items()}
+            place = pa.array([file, split, seam], pa.int64())
+            columns = [pa.repeat(value, len(records)) for value in place]
             numbers, number = np.arange(number, number + len(records)), number + len(records)
-            yield pa.record_batch(columns | {"number": numbers, "record": records})
+            names = "file", "split", "seam", "number", "record"
+            yield pa.record_batch([*columns, numbers, records], names)
 
 
 def _split_pieces(
     flips: int, parts: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[int | None, pa.Array]]:
-    """A split's records in order. The pieces of a cut one have a *seam*: the flips before the cut."""
+    """A split's records in order. Pieces of a cut one have a *seam*: the flips before it."""
     seam, pending = flips if flips % 2 else None, pa.array([], pa.string())
     for part in parts:
         running = flips + np.cumsum(part["flips"].to_numpy())

@@ -3,6 +3,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from ebbline.learning import validation
 from ebbline.learning.learners import with_scores
@@ -31,8 +32,11 @@ def plain_boosting(inputs, labels, thresholds, booster):
             chance = 1 / (1 + np.exp(-base - added[:tree].sum(axis=0)))
             slope, bend = chance - labels, chance * (1 - chance)
 
+            def newton_step(part):
+                return slope[part].sum() / (bend[part].sum() + booster.l2)
+
             def worth(parts):
-                return sum(slope[part].sum() ** 2 / (bend[part].sum() + booster.l2) for part in parts)
+                return sum(slope[part].sum() * newton_step(part) for part in parts)
 
             def is_allowed(part):
                 return part.sum() >= booster.min_leaf and bend[part].sum() >= booster.min_weight
@@ -40,11 +44,12 @@ def plain_boosting(inputs, labels, thresholds, booster):
             grown = []
             for leaf, is_open in trees[tree]:
                 halves = ([leaf & test, leaf & ~test] for test in tests if is_open)
-                best = max([[leaf], *(two for two in halves if all(map(is_allowed, two)))], key=worth)
+                allowed = (two for two in halves if all(map(is_allowed, two)))
+                best = max([[leaf], *allowed], key=worth)
                 grown += [(part, len(best) > 1) for part in best]
             trees[tree] = grown
             for leaf, _ in grown:
-                added[tree, leaf] = -booster.rate * slope[leaf].sum() / (bend[leaf].sum() + booster.l2)
+                added[tree, leaf] = -booster.rate * newton_step(leaf)
     return 1 / (1 + np.exp(-base - added.sum(axis=0)))
 
 
@@ -110,13 +115,15 @@ def test_all_settings_and_folds_take_the_passes_of_the_longest(rows, passes):
 def test_a_saved_model_scores_alike(rows, tmp_path):
     model = Booster(rounds=3).fit(rows)
     model.save(str(tmp_path / "model"))
-    np.testing.assert_array_equal(*scores_of(rows, [model, BoostedModel.load(f"{tmp_path}/model")]).T)
+    loaded = BoostedModel.load(str(tmp_path / "model"))
+    np.testing.assert_array_equal(*scores_of(rows, [model, loaded]).T)
 
 
 def test_one_label_or_constant_inputs_give_the_prior_and_no_rows_are_refused(rows, planted):
     zeros = rows.where("label = 0")
     assert scores_of(zeros, [Booster(rounds=2).fit(zeros)]).max() < 1e-6
-    flat = rows.selectExpr("id", "label", "array(1D) AS x").withColumn("features", array_to_vector("x"))
-    np.testing.assert_allclose(scores_of(flat, [Booster(rounds=2).fit(flat)]), planted[1].mean(), 1e-5)
+    flat = rows.withColumn("features", array_to_vector(F.lit([1.0])))
+    chances = scores_of(flat, [Booster(rounds=2).fit(flat)])
+    np.testing.assert_allclose(chances, planted[1].mean(), rtol=1e-5)
     with pytest.raises(ValueError, match="without rows"):
         Booster().fit(rows.limit(0))

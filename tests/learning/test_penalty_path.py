@@ -1,7 +1,6 @@
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import functions as F
 
 from ebbline.learning import logistic
 from ebbline.learning.encoding import ColumnPipeline, OneHot, Route
@@ -19,11 +18,12 @@ def wide(spark):
     a, c = random.zipf(1.3, 1_500) % 400, random.integers(90, size=1_500)
     labels = random.normal(size=400)[a] + random.logistic(size=1_500) > 0
     columns = zip(range(1_500), a, a % 7, c, labels.astype(int))
-    rows = model_rows(small_table(spark, columns, "id int, a int, b int, c int, y int"), ["id"], "y")
+    table = small_table(spark, columns, "id int, a int, b int, c int, y int")
+    rows = model_rows(table, ["id"], "y")
     return ColumnPipeline([Route("abc", [OneHot("abc")])]).fit(rows).transform(rows).checkpoint()
 
 
-def test_the_path_gives_the_coefficients_of_cold_fits_in_far_fewer_passes(wide, passes, monkeypatch):
+def test_the_path_equals_cold_fits_in_far_fewer_passes(wide, passes, monkeypatch):
     model = LogisticCV(CS).fit(wide)
     assert model.path.shape[1] > logistic.MAX_NEWTON_INPUTS
     cold_passes = 0

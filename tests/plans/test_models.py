@@ -252,8 +252,9 @@ def test_wide_coefficients_are_at_the_minimum_for_every_penalty(spark, data_dir)
     found = staff.staff_wide_logistic_cv(spark, data_dir).toPandas()
     assert found[found.chosen].cv_accuracy.min() == found.cv_accuracy.max() > 0.7
     for c, terms in found.groupby("c"):
-        slopes = {name: own.set_index("value").coefficient for name, own in terms.groupby("column_name")}
-        log_odds = slopes.pop("intercept")[""] + sum(paid[n].map(slopes[n]).fillna(0) for n in slopes)
+        slopes = dict(list(terms.set_index("value").groupby("column_name").coefficient))
+        intercept = slopes.pop("intercept")[""]
+        log_odds = intercept + sum(paid[name].map(slopes[name]).fillna(0) for name in slopes)
         errors = 1 / (1 + np.exp(-log_odds)) - labels
         gradient = pd.concat(errors.groupby(paid[name]).sum() + slopes[name] / c for name in slopes)
         loss = (np.logaddexp(0, log_odds) - labels * log_odds).sum()

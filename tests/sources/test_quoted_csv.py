@@ -22,7 +22,8 @@ def awkward_rows():
     def field():
         return "".join(draw.choices(pieces, k=draw.randrange(7))) or None
 
-    return sorted([*((str(key), field(), field()) for key in range(600)), ("x", "line\n" * 900, "z")])
+    rows = [(str(key), field(), field()) for key in range(600)]
+    return sorted([*rows, ("x", "line\n" * 900, "z")])
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
