@@ -1,8 +1,8 @@
 """A Merkle manifest: one root for a data set, and a proof for each document that it belongs.
 
 Documents are the leaves of one tree per group, and the tops of those, the *subroots*, are the
-leaves of one more. A node is labelled with the interval `[lo, hi)` of the leaf ranks under it, so no
-pointers are stored. Its parent is the node one level up whose interval contains its own, and its
+leaves of one more. A node is labelled with the interval `[lo, hi)` of the leaf ranks under it, so
+no pointers are stored. Its parent is the node one level up whose interval contains its own, and its
 siblings fill the difference of the two. An interval of level n lies within one *bucket* of
 `fan_out`^n ranks, which makes containment an equi-join.
 
@@ -165,7 +165,7 @@ class _Trees:
         return runs.withColumn("digest", digest).drop("bucket")
 
     def _attach(self, level: int, parents: DataFrame) -> DataFrame:
-        """The nodes of a level with their `roots` and `proof`, from the parents that contain them."""
+        """A level's nodes with their `roots` and `proof`, from the parents that contain them."""
         nodes, bucket = self.levels[level], self._bucket(level + 1)
         offered = parents.select("tree", bucket, F.struct("*").alias("parent")).hint("merge")
         contained = (

@@ -1,4 +1,4 @@
-"""The places in texts that hold an identifier, or look as if they might, with the words beside them.
+"""The places in texts that hold an identifier, or might do so, with the words beside them.
 
 Only built-in functions are used. They return matches but not their positions, so a position is the
 running length of the matches and of the gaps between them.
@@ -14,7 +14,7 @@ CONTEXT_CHARACTERS = 48
 
 
 class Rule(NamedTuple):
-    """What a kind of identifier looks like, and SQL that a match's `value` and `digits` must pass."""
+    """A kind of identifier's pattern, and SQL that a match's `value` and `digits` must pass."""
 
     kind: str | None
     pattern: str
@@ -61,7 +61,7 @@ def words_of(text: Column) -> Column:
 
 
 def rule_matches(text: Column) -> Column:
-    """Each rule's leftmost matches without overlap, as input for `placed_mentions`; null for none."""
+    """Each rule's leftmost matches without overlap, for `placed_mentions`; may be null."""
     found = (_matches(text, number, rule.pattern) for number, rule in enumerate(RULES))
     return F.when(text.rlike(_CLUES), F.concat(*found))
 

@@ -1,10 +1,10 @@
 """Finding personal data by rules, and more of it by the contexts in which the rules found some.
 
-The method is the bootstrapping of Brin (1998) and of Agichtein and Gravano (2000). What the rules of
-`mentions` recognise are the *seeds*. The words beside a mention are its *patterns*, and patterns and
-distinct values form a bipartite graph. A pattern is as trustworthy as the values that it has, and a
-value as its best pattern. Both scores are joins and aggregates over the edges, repeated until no
-new value is found. So "tel: _" learns from international numbers to find local ones too.
+The method is the bootstrapping of Brin (1998) and of Agichtein and Gravano (2000). What the rules
+of `mentions` recognise are the *seeds*. The words beside a mention are its *patterns*, and patterns
+and distinct values form a bipartite graph. A pattern is as trustworthy as the values that it has,
+and a value as its best pattern. Both scores are joins and aggregates over the edges, repeated until
+they settle. So "tel: _" learns from international numbers to find local ones too.
 
 Only built-in functions are used. Texts are read twice and never shuffled.
 """
@@ -19,7 +19,7 @@ from ebbline.llm.mentions import KINDS, placed_mentions, rule_matches, words_of
 from ebbline.operators.joins import fits_broadcast, join_lookup
 from ebbline.workspace import materialize
 
-# The words of each kind of pattern, around the place of the value. `before` lists the nearest first.
+# The words of each kind of pattern, around the value. `before` lists the nearest first.
 _TEMPLATES = (
     "get(before, 0), '_'",
     "get(before, 1), get(before, 0), '_'",
@@ -27,6 +27,9 @@ _TEMPLATES = (
     "'_', get(after, 0), get(after, 1)",
 )
 
+# Scores never fall, and have settled once a round adds less than this to their sum.
+_SETTLED = 1e-3
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -60,7 +63,7 @@ class Findings:
 def find_personal_data(
     docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()
 ) -> Findings:
-    """Find e-mail and IP addresses, card and phone numbers, and whatever is written about like them.
+    """Find e-mail and IP addresses, card and phone numbers, and what stands in like contexts.
 
     `seeds` may list further known identifiers as `kind` and `value`, such as some customer numbers,
     from which the others of their kind are then found. A value that is found is marked everywhere.
@@ -107,11 +110,12 @@ def redact(docs: DataFrame, findings: Findings) -> DataFrame:
     lookup = affected.select(F.struct("doc_id", "text_hash"), "spans").toDF(key, spans).distinct()
     keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_hash")))
     joined = join_lookup(keyed, lookup, [key], "left")
-    return joined.withColumn("text", F.coalesce(_marked_text(F.col(spans)), "text")).drop(key, spans)
+    text = F.coalesce(_marked_text(F.col(spans)), "text")
+    return joined.withColumn("text", text).drop(key, spans)
 
 
 def _pattern_graph(mentions: DataFrame, texts: DataFrame, settings: Bootstrap) -> DataFrame:
-    """The edges from `pattern` to `value`, with `n_values`, of the patterns that might be trusted."""
+    """The edges from `pattern` to `value`, with `n_values`, of patterns that might be trusted."""
     offered = ", ".join(f"array({words})" for words in _TEMPLATES)
     edges = materialize(
         mentions.selectExpr("value", f"explode(array({offered})) AS words")
@@ -148,7 +152,7 @@ def _propagate(
     """The `kind` and `score` of every known or found `value`, and the trusted patterns."""
     one_kind = known.groupBy("value").agg(F.min("kind").alias("kind"))
     values = seeds = materialize(one_kind.withColumn("score", F.lit(1.0)))
-    n_values = values.count()
+    total = values.count()
     for _ in range(settings.rounds):
         # Rounded, because the last digits of a distributed sum depend on the order of its terms.
         scored = (
@@ -167,8 +171,8 @@ def _propagate(
         offers = join_lookup(edges, patterns, ["pattern"]).select("value", "kind", "confidence")
         best = seeds.union(offers).groupBy("value").agg(F.expr("max(struct(score, kind)) AS best"))
         values = materialize(best.select("value", "best.kind", "best.score"))
-        n_before, n_values = n_values, values.count()
-        if n_values == n_before:
+        before, total = total, values.agg(F.sum("score")).first()[0] or 0
+        if total - before < _SETTLED:
             break
     return values, patterns
 

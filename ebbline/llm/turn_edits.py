@@ -86,7 +86,7 @@ def edit_script(symbols: str, source: int, target: int) -> tuple[int, str, list[
 
 
 def _forward(steps: Sequence[Step], source: int) -> dict[int, tuple[int, int]]:
-    """For each state that can be reached: the least cost, and the rank of the audit that gets there.
+    """For each state that can be reached, the least cost and the rank of its least audit.
 
     Audits of equally many turns are never prefixes of each other, so their order can be carried
     along without the audits themselves.

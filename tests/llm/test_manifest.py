@@ -70,7 +70,8 @@ def test_a_lone_row_is_its_own_root_and_no_rows_have_none(spark):
     row = (1, "web", "en", 0, "")
     manifest = build_manifest(small_table(spark, [row], SCHEMA))
     derived = folded_root(F.col("leaf"), F.col("proof")), proof_digest(F.col("proof"))
-    assert rows_of(manifest.select("subroot", "root", *derived)) == [(*[leaf_of(row)] * 3, digest())]
+    leaf = leaf_of(row)
+    assert rows_of(manifest.select("subroot", "root", *derived)) == [(leaf, leaf, leaf, digest())]
     assert rows_of(build_manifest(small_table(spark, [], SCHEMA))) == []
 
 

@@ -53,8 +53,8 @@ def discovered(findings, texts):
 def test_the_rules_match_plain_patterns_on_odd_rows(spark, as_if_large):
     draw = random.Random(2)
     pieces = [
-        *("a@b.c", "x_y", "@", ".", "-", " ", " ", "+", "(", ")", "😀", "é", "\n", "0", "256", "007"),
-        *("1.2.3.4", "4111 1111 1111 1111", "+1 (555) 010-9999", "30569309025904", "İ"),
+        *("a@b.c", "x_y", "@", ".", "-", " ", " ", "+", "(", ")", "😀", "é", "İ", "\n", "0"),
+        *("256", "007", "1.2.3.4", "4111 1111 1111 1111", "+1 (555) 010-9999", "30569309025904"),
     ]
     documents = [
         *odd_documents(),
@@ -98,7 +98,8 @@ def test_trust_spreads_from_seeds_over_patterns_to_values_round_by_round(spark):
     findings = find_personal_data(docs)
     assert discovered(findings, texts) == first | {("phone", "(020) 7946 0000")}
     assert dict(spans_of(findings, by_rule=False))[phrases.index(f"also {local[0]}")]
-    assert rows_of(findings.patterns, "pattern", "kind") == [("ring _", "phone"), ("tel _", "phone")]
+    trusted = rows_of(findings.patterns, "pattern", "kind")
+    assert trusted == [("ring _", "phone"), ("tel _", "phone")]
 
 
 def test_given_seeds_teach_a_new_kind_and_findings_are_redacted(spark):
