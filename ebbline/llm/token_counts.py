@@ -24,10 +24,11 @@ from ebbline.llm.vocabularies import read_tokenizer_file
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
-# The usual split of byte-level vocabularies. A run of white space is taken 65,536 characters at a
-# time, because a million at once overflow the stack of the pattern matcher.
+# The usual split of byte-level vocabularies. Most of a long run of white space is matched
+# possessively, because a million characters to go back over would overflow the matcher's stack.
 SPLIT_PATTERN = (
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"""
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
+    r"|(?:\s{128}(?=\s\s))*+\s+(?!\S)|\s+"
 )
 
 # The opening sentence with the spaces after it, and then every line or rest of a line.

@@ -84,7 +84,7 @@ def test_impossible_bounds_are_clipped(spark):
 
 
 def test_odd_rows_keep_all_their_tokens(spark, offsets_of):
-    documents = [*odd_documents(), (1, " " * 1_100_000 + "x")]
+    documents = [*odd_documents(), (1, " " * 1_100_000 + "x"), (2, "a " + "\n" * 70_001 + "x")]
     found = tokens_by_section(cluttered(table(spark, documents)))
     assert rows_of(found.agg(F.count_if(F.col("section") == -1), F.sum("n_tokens"))) == [
         (len(documents), sum(len(offsets_of(text)) for _, text in documents))
@@ -92,6 +92,15 @@ def test_odd_rows_keep_all_their_tokens(spark, offsets_of):
     assert rows_of(tokens_by_section(table(spark, []))) == []
 
 
+def test_the_default_sections_are_the_opening_sentence_and_the_lines(spark, offsets_of):
+    text = "Is it short?  Yes. Quite\n\nunbelievably so."
+    sections = [("lead", 0, 14), ("paragraph", 14, 24), ("paragraph", 26, 42)]
+    counts = brute_force(offsets_of(text), [span for _, *span in sections], len(text), "largest")
+    found = rows_of(tokens_by_section(table(spark, [(1, text)])))
+    assert [row[2:5] for row in found[1:]] == sections
+    assert [row[5:] for row in found] == counts
+
+
 def test_the_report_adds_up_to_whole_documents(spark, offsets_of):
     report = queries.section_token_counts(spark, data_folder("sf0.001"))
     expected = sorted((key, len(offsets_of(text))) for key, text in sample_documents())
