@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from ebbline.learning.learners import Logistic
 from ebbline.learning.steps import FittedStep
 from ebbline.llm import arrays
-from ebbline.llm.corpus import text_bytes
+from ebbline.llm.corpus import text_bytes, unique_documents
 from ebbline.llm.shuffles import lean_steps
 from ebbline.llm.tasks import Columns, PerWorker, bounded_slices, with_text_results
 from ebbline.workspace import materialize
@@ -31,7 +31,6 @@ SLOT_BITS = 22
 MIN_EVIDENCE = 15.1
 # In a large sample even slight leanings are significant, so a feature must also be this lopsided.
 MIN_RATIO = math.log(2)
-MAX_FEATURES = 1 << 16
 # The training sample is bounded, so a fixed number of tasks suits it.
 TRAINING_TASKS = 12
 
@@ -66,26 +65,34 @@ class ToxicityModel(FittedStep):
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_training_rows: int = 100_000, c: float = 1.0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_training_rows: int = 100_000,
+    c: float = 1.0,
+    min_evidence: float = MIN_EVIDENCE,
+    min_ratio: float = MIN_RATIO,
 ) -> ToxicityModel:
     """Learn from the texts of `docs` whose `doc_id` has a 0 or 1 in `labels.toxic`.
 
     At most `max_training_rows` labels are used, drawn by a hash of their id, each with its whole
-    text. Null labels are ignored, and a document that is labelled both ways counts as toxic. If no
-    n-gram tells the labels apart, as when one is absent, all texts get the same score; without any
-    labels it is below 0.5. A smaller `c` penalizes the coefficients more.
+    text. Null labels are ignored, a document that is labelled both ways counts as toxic, and rows
+    that share a `doc_id` are one document.
+
+    The features are all n-grams whose G statistic exceeds `min_evidence` and whose log-count ratio
+    exceeds `min_ratio` either way. If there are none, as when a label is absent, all texts get the
+    same score; without any labels it is below 0.5. A smaller `c` penalizes the coefficients more.
     """
     with lean_steps(docs.sparkSession):
         drawn = F.broadcast(_draw_labels(labels, max_training_rows))
-        labelled = docs.select("doc_id", text_bytes()).join(drawn, "doc_id")
+        labelled = unique_documents(docs).select("doc_id", text_bytes()).join(drawn, "doc_id")
         sample = materialize(labelled.repartition(TRAINING_TASKS).drop("doc_id"))
-        slots, ratios = _telling_ngrams(materialize(_count_ngrams(sample)))
+        slots, ratios = _telling_ngrams(materialize(_count_ngrams(sample)), min_evidence, min_ratio)
         if not len(slots):
             toxic, clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
             return ToxicityModel([], [], math.log((toxic + 0.5) / (clean + 1)))
         schema = StructType().add("label", "integer").add("features", VectorUDT())
         vectors = materialize(sample.mapInArrow(partial(_vectorize, (slots, ratios)), schema))
-    fitted = Logistic(c, max_iter=60).fit(vectors)
+    fitted = Logistic(c).fit(vectors)
     weights = fitted.coefficients.toArray() * ratios
     return ToxicityModel(slots.tolist(), weights.tolist(), fitted.intercept)
 
@@ -169,7 +176,9 @@ def _count_ngrams(sample: DataFrame) -> DataFrame:
     return by_task.groupBy("part").applyInArrow(add, "slot bigint, clean int, toxic int")
 
 
-def _telling_ngrams(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _telling_ngrams(
+    counts: DataFrame, min_evidence: float, min_ratio: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The slots whose counts differ between the labels beyond chance, and their log-count ratios.
 
     A long text has thousands of rare n-grams, whose ratios are noise that would add up.
@@ -185,9 +194,10 @@ def _telling_ngrams(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     # One pseudo-count, divided like the real ones, keeps rare n-grams from leaning either way.
     ratio = F.log1p(F.col("toxic") / shares["toxic"]) - F.log1p(F.col("clean") / shares["clean"])
     rated = counts.select("slot", ratio.alias("ratio"), evidence.alias("evidence"))
-    telling = rated.where((F.col("evidence") > MIN_EVIDENCE) & (F.abs("ratio") > MIN_RATIO))
-    best = telling.orderBy(F.desc("evidence"), "slot").limit(MAX_FEATURES).toArrow().sort_by("slot")
-    return best["slot"].to_numpy(), best["ratio"].to_numpy()
+    telling = rated.where((F.col("evidence") > min_evidence) & (F.abs("ratio") > min_ratio))
+    # There are no more than the hash space has slots.
+    chosen = telling.drop("evidence").toArrow().sort_by("slot")
+    return chosen["slot"].to_numpy(), chosen["ratio"].to_numpy()
 
 
 def _vectorize(

@@ -1,5 +1,6 @@
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -33,6 +34,32 @@ def test_an_insult_is_found_anywhere_in_a_text_of_any_length(spark, model):
     assert rows_of(scored, "doc_id", "predicted") == [(0, 0), (1, 1), (2, 1), (3, 1), (4, 0)]
 
 
+def test_scores_equal_a_plain_version_and_repeated_rows_count_once(spark):
+    labels = np.arange(60) % 3 == 0
+    endings = np.where(labels != (np.arange(60) % 11 == 0), "Bad", "ok")
+    texts = [f"{prose(i, 4, 9)}\t{ending}" for i, ending in enumerate(endings)]
+    spaced = [f" {' '.join(text.lower().split())} " for text in texts]
+    grams = {one[i : i + n] for one in spaced for n in range(3, 8) for i in range(len(one) - n + 1)}
+    present = np.array([[gram in text for gram in sorted(grams)] for text in spaced])
+    counts = np.array([present[~labels].sum(axis=0), present[labels].sum(axis=0)])
+    shares = counts.sum(axis=1, keepdims=True) / counts.sum()
+    [ratios] = np.diff(np.log1p(counts / shares), axis=0)
+    evidence = 2 * (counts * np.log(counts.clip(1) / counts.sum(axis=0) / shares)).sum(axis=0)
+    design = np.insert((present * ratios)[:, (evidence > 3) & (abs(ratios) > 0.5)], 0, 1, axis=1)
+    theta, penalty = np.zeros(design.shape[1]), np.diag(np.arange(design.shape[1]) > 0)
+    for _ in range(20):
+        chances = 1 / (1 + np.exp(-design @ theta))
+        curvature = design.T * (chances * (1 - chances)) @ design + penalty
+        theta -= np.linalg.solve(curvature, (chances - labels) @ design + penalty @ theta)
+
+    docs, known = table(spark, enumerate(texts)), labels_of(spark, enumerate(labels.astype(int)))
+    repeated = docs.union(docs.where("doc_id < 9"))
+    fitted = train_toxicity(repeated, known, min_evidence=3, min_ratio=0.5)
+    assert len(fitted.slots) == len(theta) - 1
+    scores = [score for _, score in rows_of(fitted.transform(docs), "doc_id", "score")]
+    np.testing.assert_allclose(scores, chances, atol=2e-3)
+
+
 def test_odd_rows_are_scored_one_by_one_and_stay(spark, model):
     docs = cluttered(table(spark, odd_documents()))
     assert all(0 < score < 0.5 for (score,) in rows_of(model.transform(docs), "score"))
