@@ -1,13 +1,14 @@
 """Reading web archives (WARC, ISO 28500) into a table with one row per record."""
 
 import io
+import math
 import re
 import zlib
-from collections.abc import Generator, Iterator
+from collections.abc import Callable, Generator, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -40,11 +41,6 @@ _VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\s*")
 _CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The `RECORDS` of the archive files at `path`. A task holds one file, of up to 2 GB."""
-    return parse_warc(spark.read.format("binaryFile").load(path))
-
-
 def parse_warc(archives: DataFrame) -> DataFrame:
     """The `RECORDS` in the binary column `content`, which may be compressed with gzip.
 
@@ -53,30 +49,80 @@ def parse_warc(archives: DataFrame) -> DataFrame:
     stretch gives one record of the type 'unreadable', and reading goes on at the next record or
     gzip member. Null and empty archives give none.
     """
+
+    def walks(batch: pa.RecordBatch) -> Iterator[Walk]:
+        return (Walk(io.BytesIO(content.as_py() or b"")) for content in batch["content"])
+
+    return records_table(archives.select("content"), walks)
+
+
+def records_table(
+    sources: DataFrame, walks: Callable[[pa.RecordBatch], Iterator["Walk"]]
+) -> DataFrame:
+    """The `RECORDS` of the `walks` that each batch of `sources` calls for."""
     schema = StructType.fromDDL(RECORDS.replace("timestamp", "string"))
     record_type = to_arrow_type(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
-        for content in (content for batch in batches for content in batch["content"]):
-            for record in _records(content.as_py() or b""):
-                pending.append(record)
-                size += len(record[-1]) + _RECORD_BYTES
-                if size >= SLICE_BYTES:
-                    yield pa.RecordBatch.from_struct_array(pa.array(pending, record_type))
-                    pending, size = [], 0
+        for record in (record for batch in batches for walk in walks(batch) for record in walk):
+            pending.append(record)
+            size += len(record[-1]) + _RECORD_BYTES
+            if size >= SLICE_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(pending, record_type))
+                pending, size = [], 0
         yield pa.RecordBatch.from_struct_array(pa.array(pending, record_type))
 
-    records = archives.select("content").mapInArrow(parse, schema)
+    records = sources.mapInArrow(parse, schema)
     return records.withColumn("warc_date", F.try_to_timestamp("warc_date"))
 
 
+class Walk:
+    """The records and gzip members of a file that begin from `start` and before `stop`.
+
+    `start` follows the walk, and `in_damage` says whether the last attempt to read failed.
+    """
+
+    def __init__(
+        self, file: BinaryIO, start: int = 0, stop: float = math.inf, in_damage: bool = False
+    ):
+        self._file, self._is_zipped = file, file.read(len(_GZIP_MARK)) == _GZIP_MARK
+        self.start, self.in_damage = start, in_damage
+        self.stop = min(stop, file.seek(0, io.SEEK_END))
+
+    def __iter__(self) -> Iterator[tuple]:
+        read, mark = (_read_member, _GZIP_MARK) if self._is_zipped else (_read_plain, _RECORD_MARK)
+        while True:
+            if self.in_damage:
+                self.start = self._next(mark)
+            if self.start >= self.stop:
+                return
+            try:
+                self._file.seek(self.start)
+                self.start, self.in_damage = (yield from read(self._file)), False
+            except (ValueError, zlib.error):
+                if not self.in_damage:
+                    yield _UNREADABLE
+                self.start, self.in_damage = self.start + 1, True
+
+    def _next(self, mark: bytes) -> int:
+        for start in range(self.start, self.stop, io.DEFAULT_BUFFER_SIZE):
+            self._file.seek(start)
+            found = self._file.read(io.DEFAULT_BUFFER_SIZE + len(mark)).find(mark)
+            if found >= 0:
+                return start + found
+        return self.stop
+
+
 class _GzipMember(io.RawIOBase):
     """One member of a gzip file, inflated as it is read. The next one then starts at `end`."""
 
-    def __init__(self, content: bytes, start: int):
-        self._content, self.end = content, start
-        self._inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+    def __init__(self, file: BinaryIO):
+        self._file, self._inflater = file, zlib.decompressobj(zlib.MAX_WBITS | 16)
+
+    @property
+    def end(self) -> int:
+        return self._file.tell() - len(self._inflater.unused_data)
 
     def readable(self) -> bool:
         return True
@@ -84,33 +130,17 @@ class _GzipMember(io.RawIOBase):
     def readinto(self, buffer: memoryview) -> int:
         inflater, data = self._inflater, b""
         while not (data or inflater.eof):
-            fed = self._content[self.end : self.end + io.DEFAULT_BUFFER_SIZE]
+            fed = inflater.unconsumed_tail or self._file.read(io.DEFAULT_BUFFER_SIZE)
             data = inflater.decompress(fed, len(buffer))
             if not (fed or data or inflater.eof):
                 raise ValueError("The member is cut short.")
-            unread = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
-            self.end += len(fed) - len(unread)
         buffer[: len(data)] = data
         return len(data)
 
 
-def _records(content: bytes) -> Iterator[tuple]:
-    is_zipped = content.startswith(_GZIP_MARK)
-    read, mark = (_read_member, _GZIP_MARK) if is_zipped else (_read_plain, _RECORD_MARK)
-    start, in_damage = 0, False
-    while 0 <= start < len(content):
-        try:
-            start = yield from read(content, start)
-            in_damage = False
-        except (ValueError, zlib.error):
-            if not in_damage:
-                yield _UNREADABLE
-            start, in_damage = content.find(mark, start + 1), True
-
-
-def _read_member(content: bytes, start: int) -> Generator[tuple, None, int]:
-    """Yield the records of the gzip member at `start`, and return where it ends."""
-    member = _GzipMember(content, start)
+def _read_member(file: BinaryIO) -> Generator[tuple, None, int]:
+    """Yield the records of the next gzip member, and return where it ends."""
+    member = _GzipMember(file)
     stream = io.BufferedReader(member)
     line = _next_line(stream)
     while line:
@@ -121,13 +151,12 @@ def _read_member(content: bytes, start: int) -> Generator[tuple, None, int]:
     return member.end
 
 
-def _read_plain(content: bytes, start: int) -> Generator[tuple, None, int]:
-    """Yield the next record from `start`, if there is one, and return where it ends."""
-    stream = io.BytesIO(content)
-    stream.seek(start)
-    if line := _next_line(stream):
-        yield _record(line, stream)
-    return stream.tell()
+def _read_plain(file: BinaryIO) -> Generator[tuple, None, int]:
+    """Yield the next record, if there is one, and return where the blank lines after it end."""
+    if line := _next_line(file):
+        yield _record(line, file)
+    following = _next_line(file)
+    return file.tell() - len(following)
 
 
 def _next_line(stream: BinaryIO) -> bytes:

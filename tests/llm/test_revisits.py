@@ -3,12 +3,14 @@
 import datetime as dt
 import gzip
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from ebbline.llm.revisits import canonical_url, resolve_revisits
-from ebbline.llm.warc import RECORDS, parse_warc, read_warc
+from ebbline.llm.warc import RECORDS, parse_warc
+from ebbline.llm.warc_files import read_warc
 from ebbline.sources.tables import small_table
 from tests.llm.corpora import cluttered
 from tests.support import rows_of, utc
@@ -154,6 +156,20 @@ def test_reading_goes_on_after_each_damaged_stretch(spark, pack):
     assert payloads(spark, archive) == [b"1", None, large, None, b"3"]
 
 
+@pytest.mark.parametrize("pack", [bytes, partial(gzip.compress, compresslevel=0), gzip.compress])
+def test_many_tasks_read_one_file_as_a_single_reader_does(spark, tmp_path, pack):
+    # Some payloads are archives themselves, and some records are corrupted on purpose.
+    plain = [pack(record("resource", b"%d " % number * number)) for number in range(30)]
+    nested = pack(record("resource", b"\r\n\r\n" + b"".join(plain[:20])))
+    damage = b"junk" * 400 + plain[3][:40]
+    archive = b"".join([*plain[:9], nested, *plain[9:20], damage, *plain[20:]])
+    (tmp_path / "one archive").write_bytes(archive)
+    found = read_warc(spark, str(tmp_path), split_bytes=701)
+    whole = parse_warc(small_table(spark, [(archive,)], "content binary"))
+    assert rows_of(found, "warc_type", "payload") == rows_of(whole, "warc_type", "payload")
+    assert found.selectExpr("spark_partition_id()").distinct().count() > 3
+
+
 def test_a_member_with_a_wrong_checksum_gives_no_record(spark):
     first, second, third = (gzip.compress(record("resource", b"%d" % n)) for n in (1, 2, 3))
     # The checksum is corrupted on purpose.
