@@ -118,9 +118,14 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per `sequence_id` with its `ids`, and the `doc_ids` and `offsets` of its pieces."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    sequences = placed.groupBy("sequence_id").agg(pieces.alias("pieces"))
+    """One row per `sequence_id` with its `ids`, and the `doc_ids` and `offsets` of its pieces.
+
+    A repeated piece counts once, one without a place or without ids is left out, and no pieces give
+    no sequences.
+    """
+    pieces = F.sort_array(F.array_distinct(F.collect_list(F.struct("offset", "doc_id", "ids"))))
+    usable = placed.dropna(subset=["sequence_id", "offset", "ids"])
+    sequences = usable.groupBy("sequence_id").agg(pieces.alias("pieces"))
     return sequences.select(
         "sequence_id",
         F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),

@@ -36,7 +36,10 @@ _SLACK = 1e-9
 
 
 def quantized(vector: ColumnOrName, scale: float = 1_024) -> Column:
-    """Each component as the long floor(`scale` x); null unless all are present and finite."""
+    """Each component as the long floor(`scale` x); null unless all are present and finite.
+
+    A value beyond the range of a long becomes the nearest end of that range.
+    """
     doubles = F.transform(vector, lambda x: x.cast("double"))
     finite = F.forall(doubles, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     return F.when(finite, F.transform(doubles, lambda x: F.floor(x * scale)))

@@ -103,3 +103,10 @@ def test_the_report_has_all_pieces_packed_by_best_fit(spark):
     assert rows_of(report.drop("sequence_id", "offset")) == expected
     loads = gapless_loads(rows_of(report, "sequence_id", "offset", "length"))
     assert loads == best_fit_loads([piece[3] for piece in pieces], 2_048)
+
+
+def test_repeated_and_incomplete_pieces_change_no_sequence(spark):
+    pieces = [(0, 1, 8, b"bb"), *[(0, 0, 7, b"a")] * 2, (0, 3, 9, None), (None, 0, 9, b"c")]
+    placed = spark.createDataFrame(pieces, "sequence_id int, offset int, doc_id int, ids binary")
+    assert rows_of(assemble_sequences(placed)) == [(0, b"abb", [7, 8], [0, 1])]
+    assert rows_of(assemble_sequences(placed.limit(0))) == []

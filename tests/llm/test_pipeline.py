@@ -67,3 +67,11 @@ def test_only_later_copies_of_a_passage_are_rewritten(stages):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], []))
     assert rows_of(packed, "doc_id", "sequence_id", "offset") == []
+
+
+def test_the_script_writes_whole_sequences(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    folder = write_folder(spark, tmp_path, [(1, "One text."), (2, "one text."), (3, "More.")], [])
+    corpus_pipeline.main([folder, f"{folder}/sequences"])
+    [sequence] = spark.read.parquet(f"{folder}/sequences").collect()
+    assert sorted(sequence.doc_ids) == [2, 3] and sequence.offsets[0] == 0

@@ -75,3 +75,8 @@ def test_the_report_matches_its_sql(spark):
     folder = data_folder("sf0.1")
     expected = run_sql(queries_sql.BEST_INNER_PRODUCTS, folder)
     assert_same_rows(queries.best_inner_products(spark, folder), expected)
+
+
+def test_components_that_fit_no_long_saturate(spark):
+    table = spark.createDataFrame([([1e20, -1e20, -0.001],)], "x array<double>")
+    assert table.select(quantized("x")).first()[0] == [2**63 - 1, -(2**63), -2]
