@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes `(spark, docs, sf_dir)`, where the folder holds the tables `documents` and
-`labels`. All stages but the last return the documents that stay, with the columns that they had.
+`labels`. All stages but the last return the documents that stay, with the columns that they had,
+whatever those are called. Texts of any length are taken whole, and no rows give no rows.
 
 As a script it writes one row per sequence: `spark-submit corpus_pipeline.py DATA_DIR OUTPUT`.
 """
@@ -24,18 +25,27 @@ from ebbline.workspace import scratch_path, scratch_scope
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the folder's labelled documents, finds toxic."""
+    """Drop what a classifier, trained on the folder's labelled documents, finds toxic.
+
+    Every row is judged alone, also a repeated one. Null and empty texts get the classifier's prior.
+    """
     labelled, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     return drop_toxic(docs, train_toxicity(labelled, labels))
 
 
 def filter_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the newest of the documents with the same text."""
+    """Keep the newest of the documents with the same text.
+
+    Null and empty texts are the same. Rows without an id go, and of rows that share one, one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def filter_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
+    """Keep one document of each group that shares four fifths of its five-word shingles.
+
+    Texts without words, null included, all stay. Ids are treated as for exact copies.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
@@ -43,6 +53,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages of 50 words or more from all but their first document.
 
     A document that loses all its words goes, and `n_chars` follows the text of one that loses some.
+    Null and empty texts stay as they are. Ids are treated as for exact copies.
     """
     whole_rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     cut = remove_repeated_passages(whole_rows, min_words=50)
@@ -56,7 +67,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of all documents, in pieces that have their places in 2,048-token sequences."""
+    """The token ids of all documents, in pieces that have their places in 2,048-token sequences.
+
+    A null or empty text is just the end token. Ids are treated as for exact copies.
+    """
     return pack_documents(docs)
 
 
