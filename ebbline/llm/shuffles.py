@@ -46,7 +46,7 @@ def with_group_values(
 ) -> DataFrame:
     """The rows of the groups that satisfy `having`, with their group's `members` and `values`.
 
-    This is a window over `key`, a non-null integer, except that no task gets a hot group. A
+    This is a window over `key`, which must not be null, except that no task gets a hot group. A
     group is hot if it holds a fixed share of all rows, so the number of hot groups is bounded by
     that of shuffle partitions. Their values are broadcast, and only the other rows are shuffled.
     `rows` is read more than once and should be a stored table.
@@ -60,6 +60,6 @@ def with_group_values(
     if (largest or 0) <= limit:
         return rows.join(groups, key)
     hot = groups.where(F.col("members") > limit)
-    hot_keys = ", ".join(f"{value}L" for (value,) in hot.select(key).collect())
-    others = rows.where(f"{key} NOT IN ({hot_keys})").join(groups, key)
+    hot_keys = [value for (value,) in hot.select(key).collect()]
+    others = rows.where(~F.col(key).isin(hot_keys)).join(groups, key)
     return others.unionByName(rows.join(F.broadcast(hot), key))
