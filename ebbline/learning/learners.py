@@ -36,11 +36,14 @@ class Logistic(Step):
 
     c: float = 1.0
     max_iter: int = 1_000
+    tolerance: float = 1e-6
 
     def _fit(self, dataset: DataFrame) -> LogisticRegressionModel:
         # MLlib penalizes the mean loss, and by default the coefficients of rescaled inputs.
         penalty = 1 / (self.c * dataset.count())
-        learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=self.max_iter)
+        learner = LogisticRegression(
+            regParam=penalty, standardization=False, maxIter=self.max_iter, tol=self.tolerance
+        )
         return learner.fit(dataset)
 
 

@@ -43,12 +43,16 @@ from ebbline.learning.trees.nodes import (
     Histograms,
     Limits,
     Splits,
+    gather,
     leaves_of,
 )
 from ebbline.learning.vectors import sigmoid
 from ebbline.operators.blocks import Block
 
-PASSES_PER_CHECKPOINT = 24
+# Storing the margins costs about three empty passes. It is done four times as often where a task
+# routes more rows than this, as applying the trees since then costs more.
+PASSES_PER_CHECKPOINT = 32
+MANY_ROUTED_ROWS = 20_000
 # So many trees score a block at once.
 TREES_AT_ONCE = 64
 
@@ -125,6 +129,8 @@ def boost_together(
         _Fit(used.index(table), number, booster, profiles[used.index(table)])
         for (table, number), booster in boosters.items()
     ]
+    routed = sum(profiles[fit.table].n_rows for fit in fits) / len(used) / blocks.partitions
+    interval = math.ceil(PASSES_PER_CHECKPOINT / (4 if routed > MANY_ROUTED_ROWS else 1))
     for passes in itertools.count(1):
         admitted = _admit(fits)
         levels = [fit.level() for fit in admitted]
@@ -138,7 +144,7 @@ def boost_together(
         yield from finished.items()
         if not fits:
             return blocks.release()
-        if passes % PASSES_PER_CHECKPOINT == 0:
+        if passes % interval == 0:
             blocks = blocks.rewritten([fit.level() for fit in fits], _store_margins)
             rows = defaultdict(itertools.count)
             for fit in fits:
@@ -256,7 +262,7 @@ def _admit(fits: Sequence[_Fit]) -> list[_Fit]:
 
 
 def _summed_values(nodes: np.ndarray, roots: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    return nodes["value"][leaves_of(nodes, roots, codes)].sum(axis=0, dtype=float)
+    return gather(nodes["value"].astype(float), leaves_of(nodes, roots, codes)).sum(axis=0)
 
 
 def _stored_margins(level: _Level, block: Block) -> np.ndarray:
@@ -291,29 +297,29 @@ def _level_sums(level: _Level, block: Block, histograms: Histograms) -> np.ndarr
     """The gradient and curvature of every growing leaf, and then the open ones' histograms."""
     codes = block["codes"]
     at = leaves_of(level.nodes, np.append(level.complete_roots, level.growing_roots), codes)
-    added, complete = level.nodes["value"].astype(float).take(at), len(level.complete_roots)
+    added, complete = gather(level.nodes["value"].astype(float), at), len(level.complete_roots)
     start = _stored_margins(level, block) + added[:complete].sum(axis=0)
     margins = np.array(list(itertools.accumulate(added[complete:-1], initial=start)))
 
-    drawn = np.arange(margins.size)
+    rows = np.tile(np.arange(len(codes)), len(margins))
+    at, predicted = at[complete:].ravel(), margins.ravel()
     if level.row_share < 1:
         drawn = np.flatnonzero(row_draws(block["ids"], level.multipliers) < level.row_share)
-    rows = np.tile(np.arange(len(codes)), len(margins)).take(drawn)
-    at, predicted = at[complete:].take(drawn), margins.take(drawn)
-    ones = curvature = np.ones(len(drawn))
+        rows, at, predicted = (gather(values, drawn) for values in (rows, at, predicted))
+    ones = curvature = np.ones(len(rows))
     if level.loss == "logistic":
         predicted = 0.5 + 0.5 * np.tanh(predicted / 2)
         curvature = on_grid(predicted * (1 - predicted), level.unit)
-    stats = [on_grid(predicted - block["labels"].take(rows), level.unit), curvature]
+    stats = [on_grid(predicted - gather(block["labels"], rows), level.unit), curvature]
     totals = [np.bincount(at, values, len(level.nodes)) for values in stats]
 
     slot_of = np.full(len(level.nodes), -1)
     slot_of[level.open_nodes] = np.arange(len(level.open_nodes))
-    slots = slot_of.take(at)
+    slots = gather(slot_of, at)
     wanted = np.flatnonzero(slots >= 0)
-    stats = [values.take(wanted) for values in stats + [ones] * (level.limits.min_rows > 1)]
-    cells = block["cells"].take(rows.take(wanted), axis=0)
-    sums = histograms.sums(cells, slots.take(wanted), stats, len(level.open_nodes))
+    stats = [gather(values, wanted) for values in stats + [ones] * (level.limits.min_rows > 1)]
+    cells = block["cells"].take(gather(rows, wanted), axis=0)
+    sums = histograms.sums(cells, gather(slots, wanted), stats, len(level.open_nodes))
     return np.concatenate([*totals, sums.ravel()])
 
 

@@ -76,14 +76,19 @@ class GrowingNodes:
         return children
 
 
+def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The entries at valid flat places. Wrapping them is twice as fast as checking them."""
+    return values.take(places, mode="wrap")
+
+
 def descend(
     nodes: np.ndarray, codes: np.ndarray, at: np.ndarray, rows: np.ndarray, levels: int
 ) -> np.ndarray:
     """Where the `rows` of `codes` get from the nodes `at` within so many levels."""
     left, feature = nodes["left"].astype(np.intp), nodes["feature"].astype(np.intp)
-    cut, flat, starts = nodes["cut"].copy(), codes.ravel(), rows * codes.shape[1]
+    cut, starts = nodes["cut"].copy(), rows * codes.shape[1]
     for _ in range(levels):
-        at = left.take(at) + (flat.take(starts + feature.take(at)) > cut.take(at))
+        at = gather(left, at) + (gather(codes, starts + gather(feature, at)) > gather(cut, at))
     return at
 
 
@@ -132,9 +137,9 @@ class Histograms:
         """Sums by statistic, cell and slot. `stats` are gradient, curvature and perhaps ones."""
         keys = np.multiply(cells, n_slots, dtype=np.intp)
         keys += slots[:, None]
-        sums = np.zeros((len(stats), self.n_cells + 1, n_slots))
+        sums = np.empty((len(stats), self.n_cells + 1, n_slots))
         for own, values in zip(sums, stats):
-            np.add.at(own.ravel(), keys.ravel(), values.repeat(cells.shape[1]))
+            own.ravel()[:] = np.bincount(keys.ravel(), values.repeat(cells.shape[1]), own.size)
             own[-1] = np.bincount(slots, values, n_slots)
         return sums
 
@@ -145,22 +150,32 @@ class Histograms:
 
         `allowed` marks the features that each slot may use. `sums` is overwritten.
         """
-        for before, start, end in zip(self._tiers, self._tiers[1:], self._tiers[2:]):
-            sums[:, start:end] += sums[:, before : before + end - start]
-        right, left = sums, sums[:, -1:] - sums
-        l2 = max(limits.l2, 1e-100)
+        for own in sums:
+            for before, start, end in zip(self._tiers, self._tiers[1:], self._tiers[2:]):
+                own[start:end] += own[before : before + end - start]
+        right, l2 = sums, max(limits.l2, 1e-100)
         least = np.array([limits.min_weight, limits.min_rows])[: len(sums) - 1, None, None]
-        score = np.square(left[0]) / (left[1] + l2) + np.square(right[0]) / (right[1] + l2)
+        score = _worth(right[0, -1] - right[0], right[1, -1] - right[1], l2)
+        score += _worth(right[0].copy(), right[1].copy(), l2)
         unsplit = score[-1].copy()
-        score *= (np.minimum(left[1:], right[1:]) >= least).all(axis=0)
+        for amounts, needed in zip(right[1:], least):
+            score *= (amounts >= needed) & (amounts <= amounts[-1] - needed)
         if allowed is not None:
             score *= allowed.T[self._feature]
 
         best, slots = score.argmax(axis=0), np.arange(score.shape[1])
         # Rounding must not pass for a gain in a node whose rows all agree.
         gain = np.where(score[best, slots] > unsplit * (1 + 1e-12), score[best, slots] - unsplit, 0)
-        sides = np.stack([left[:, best, slots], right[:, best, slots]], axis=2)
+        sides = np.stack([right[:, -1] - right[:, best, slots], right[:, best, slots]], axis=2)
         values, divisible = -sides[0] / (sides[1] + l2), (sides[1:] >= 2 * least).all(axis=0)
         return np.column_stack(
             [self._feature[best], self._cut[best], gain, values, sides[1], divisible]
         )
+
+
+def _worth(gradients: np.ndarray, weights: np.ndarray, l2: float) -> np.ndarray:
+    """What leaves of these sums take off the loss, computed in the space of both arguments."""
+    gradients *= gradients
+    weights += l2
+    gradients /= weights
+    return gradients

@@ -24,6 +24,8 @@ from ebbline.workspace import shared_folder
 # A task adds up the sums of at most this many others.
 FAN_IN = 64
 
+_KEPT_BYTES = 16 << 20
+
 # Arrays by name, and the number of their `table`.
 Block = dict[str, Any]
 Summands = Callable[[Any, Iterator[Block]], Iterable[tuple[int, np.ndarray]]]
@@ -55,7 +57,12 @@ class Blocks:
             for number, rows in enumerate(tables)
         ]
         blocks = reduce(RDD.union, parts).map(lambda row: pickle.loads(row.block))
-        return cls(_stored(blocks), max(part.getNumPartitions() for part in parts))
+        partitions = max(part.getNumPartitions() for part in parts)
+        # Tiny tables would spend a further wave of tasks mostly on starting them.
+        waves = math.ceil(len(parts) / blocks.context.defaultParallelism)
+        if partitions == 1 and waves > 1:
+            blocks = blocks.coalesce(math.ceil(len(parts) / waves))
+        return cls(_stored(blocks), partitions)
 
     def rewritten(self, state: object, update: Callable[[Any, Block], Iterable[Block]]) -> "Blocks":
         """What `update(state, block)` makes of each block. The next pass stores it."""
@@ -106,12 +113,21 @@ def _stored(blocks: RDD) -> RDD:
     return blocks
 
 
+def _settle_worker() -> None:
+    """Spare a Python worker two costs that it would otherwise pay in each of many short tasks.
+
+    It collects garbage after a task, which is slow until its modules are set aside. And the C
+    library returns freed memory to the system at once, until it has seen a large array come and go.
+    """
+    gc.freeze()
+    np.empty(_KEPT_BYTES, np.uint8)
+
+
 def _task_sums(
     code: tuple[Summands, Finish], state: object, lane: int, blocks: Iterator[Block]
 ) -> Iterable[tuple[tuple[int, int], np.ndarray]]:
-    # A worker collects garbage after each task, which is slow until its modules are set aside.
     if not gc.get_freeze_count():
-        gc.freeze()
+        _settle_worker()
     totals = {}
     for key, values in code[0](state, blocks):
         totals[key, lane] = totals[key, lane] + values if (key, lane) in totals else values
