@@ -71,6 +71,7 @@ def train_toxicity(
     c: float = 1.0,
     min_evidence: float = MIN_EVIDENCE,
     min_ratio: float = MIN_RATIO,
+    tolerance: float = 1e-3,
 ) -> ToxicityModel:
     """Learn from the texts of `docs` whose `doc_id` has a 0 or 1 in `labels.toxic`.
 
@@ -81,6 +82,7 @@ def train_toxicity(
     The features are all n-grams whose G statistic exceeds `min_evidence` and whose log-count ratio
     exceeds `min_ratio` either way. If there are none, as when a label is absent, all texts get the
     same score; without any labels it is below 0.5. A smaller `c` penalizes the coefficients more.
+    Training ends once twenty steps gain less than the share `tolerance` of the first loss.
     """
     with lean_steps(docs.sparkSession):
         drawn = F.broadcast(_draw_labels(labels, max_training_rows))
@@ -92,7 +94,7 @@ def train_toxicity(
             return ToxicityModel([], [], math.log((toxic + 0.5) / (clean + 1)))
         schema = StructType().add("label", "integer").add("features", VectorUDT())
         vectors = materialize(sample.mapInArrow(partial(_vectorize, (slots, ratios)), schema))
-    fitted = Logistic(c).fit(vectors)
+    fitted = Logistic(c, tolerance=tolerance).fit(vectors)
     weights = fitted.coefficients.toArray() * ratios
     return ToxicityModel(slots.tolist(), weights.tolist(), fitted.intercept)
 

@@ -54,7 +54,7 @@ def test_scores_equal_a_plain_version_and_repeated_rows_count_once(spark):
 
     docs, known = table(spark, enumerate(texts)), labels_of(spark, enumerate(labels.astype(int)))
     repeated = docs.union(docs.where("doc_id < 9"))
-    fitted = train_toxicity(repeated, known, min_evidence=3, min_ratio=0.5)
+    fitted = train_toxicity(repeated, known, min_evidence=3, min_ratio=0.5, tolerance=1e-9)
     assert len(fitted.slots) == len(theta) - 1
     scores = [score for _, score in rows_of(fitted.transform(docs), "doc_id", "score")]
     np.testing.assert_allclose(scores, chances, atol=2e-3)
