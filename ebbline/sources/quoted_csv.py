@@ -6,6 +6,7 @@ whether it starts inside a field. Tasks join their lines into records where they
 pieces of a record that crosses the edge of a split are shuffled.
 """
 
+import csv
 import itertools
 import re
 from collections.abc import Iterator, Mapping, Sequence
@@ -23,6 +24,7 @@ from ebbline.operators.selection import with_costly_columns
 
 # A stray quote would otherwise make one record of the rest of its file.
 MAX_RECORD_BYTES = 1 << 26
+MAX_HEADER_LINES = 1_000
 
 _QUOTED_FIELD = '"(?:[^"]++|"")*+"'
 _PIECES = "file bigint, split bigint, seam bigint, number bigint, record string"
@@ -41,18 +43,19 @@ def read_quoted(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     field, between = f'(?:{_QUOTED_FIELD}|[^{re.escape(sep)}"]*+)', re.escape(sep)
     ended = F.concat("record", F.lit(sep))
     fields = F.regexp_extract_all(ended, F.lit(rf"\G({field}){between}"), 1)
-    records = _records(spark, path)
-    header = records.where("is_header").select("record", F.transform(fields, _unquoted)).first()
-    if header is None:
-        raise ValueError(f"No file at {path} has a header.")
-    names = [name or f"_c{position}" for position, name in enumerate(header[1])]
-
-    is_sound = F.when(F.col("is_header"), F.col("record") == header[0]).otherwise(
-        F.col("record").rlike(rf"\A{field}(?:{between}{field}){{{max(len(names) - 1, 0)}}}+\z")
+    lines = _lines(spark, path)
+    header = _header(lines)
+    if not header:
+        raise ValueError(f"The files at {path} do not begin with a header.")
+    [names] = csv.reader([header], delimiter=sep)
+    names = [name or f"_c{position}" for position, name in enumerate(names)]
+
+    is_sound = F.when(F.col("is_header"), F.col("record") == header).otherwise(
+        F.col("record").rlike(rf"\A{field}(?:{between}{field}){{{len(names) - 1}}}+\z")
     )
     shown = F.left("record", F.lit(_SHOWN_CHARACTERS))
     failure = F.raise_error(F.concat(F.lit(f"Malformed record at {path}: "), shown))
-    rows = records.where(F.when(is_sound, ~F.col("is_header")).otherwise(failure))
+    rows = _records(lines).where(F.when(is_sound, ~F.col("is_header")).otherwise(failure))
     values = (_unquoted(F.get("fields", position)) for position in range(len(names)))
     return with_costly_columns(rows, {"fields": fields}).select(*values).toDF(*names)
 
@@ -86,14 +89,25 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    """Each `record` that is not blank, and whether it `is_header`."""
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` with its `file` and `split`. It `flips` if it has an odd number of quotes."""
+    return spark.read.text(path, lineSep="\n").selectExpr(
         "xxhash64(_metadata.file_path) AS file",
         "_metadata.file_block_start AS split",
         """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
         "value AS line",
     )
+
+
+def _header(lines: DataFrame) -> str | None:
+    """The first record of one of the files."""
+    opening = (row.line for row in lines.where("split = 0").take(MAX_HEADER_LINES))
+    so_far = itertools.accumulate(opening, "{}\n{}".format)
+    return next((text.removesuffix("\r") for text in so_far if text.count('"') % 2 == 0), None)
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Each `record` that is not blank, and whether it `is_header`."""
     # One row per split, of which Spark has just made a list itself to plan this scan.
     splits = sorted(lines.groupBy("file", "split").sum("flips").collect())
     flips_before = {}
