@@ -28,6 +28,11 @@ class Limits(NamedTuple):
     min_weight: float
     min_rows: int = 1
 
+    @property
+    def penalty(self) -> float:
+        """`l2`, but above 0 so that an empty leaf has a value."""
+        return max(self.l2, 1e-100)
+
 
 class Splits(NamedTuple):
     """The best split of some nodes. `values` and `weights` are those of both children in turn."""
@@ -143,6 +148,13 @@ class Histograms:
             own[-1] = np.bincount(slots, values, n_slots)
         return sums
 
+    def right_of_cuts(self, sums: np.ndarray) -> np.ndarray:
+        """Turn `sums` into those right of each cell's cut, in place."""
+        for own in sums:
+            for before, start, end in zip(self._tiers, self._tiers[1:], self._tiers[2:]):
+                own[start:end] += own[before : before + end - start]
+        return sums
+
     def best_splits(
         self, sums: np.ndarray, limits: Limits, allowed: np.ndarray | None = None
     ) -> np.ndarray:
@@ -150,29 +162,80 @@ class Histograms:
 
         `allowed` marks the features that each slot may use. `sums` is overwritten.
         """
-        for own in sums:
-            for before, start, end in zip(self._tiers, self._tiers[1:], self._tiers[2:]):
-                own[start:end] += own[before : before + end - start]
-        right, l2 = sums, max(limits.l2, 1e-100)
-        least = np.array([limits.min_weight, limits.min_rows])[: len(sums) - 1, None, None]
-        score = _worth(right[0, -1] - right[0], right[1, -1] - right[1], l2)
-        score += _worth(right[0].copy(), right[1].copy(), l2)
-        unsplit = score[-1].copy()
-        for amounts, needed in zip(right[1:], least):
-            score *= (amounts >= needed) & (amounts <= amounts[-1] - needed)
+        return self.best_cuts(self.right_of_cuts(sums), limits, allowed)
+
+    def best_cuts(
+        self, right: np.ndarray, limits: Limits, allowed: np.ndarray | None = None
+    ) -> np.ndarray:
+        """`best_splits` from the sums `right_of_cuts`, which stay as they are."""
+        total = right[:, -1]
+        score = _scores(right, total, limits)
         if allowed is not None:
             score *= allowed.T[self._feature]
-
         best, slots = score.argmax(axis=0), np.arange(score.shape[1])
+        return self._described(best, score[best, slots], right[:, best, slots], total, limits)
+
+    def passed_cuts(self, codes: np.ndarray) -> np.ndarray:
+        """By 64-bit word and row, a bit for each cell: whether the row is right of its cut."""
+        padding = 0, -len(self._cut) % 64
+        feature, cut = np.pad(self._feature, padding), np.pad(self._cut, padding, "edge")
+        is_right = codes.take(feature, axis=1, mode="wrap") > cut.astype(np.uint8)
+        return np.packbits(is_right, axis=1, bitorder="little").view("<i8").T.copy()
+
+    def best_divisions(self, passed: np.ndarray, stats: np.ndarray, limits: Limits) -> np.ndarray:
+        """`best_splits` for nodes of a few rows, by scoring every subset that some cut sets apart.
+
+        `passed` are the `passed_cuts` by word, row and slot, and `stats` are laid out likewise.
+        """
+        words, n_rows, n_slots = passed.shape
+        # Subset s has the rows of its bits, and never the last one.
+        cuts = np.empty((words, 1 << n_rows - 1, n_slots), passed.dtype)
+        sums = np.empty((len(stats), *cuts.shape[1:]))
+        cuts[:, 0], sums[:, 0] = -1, 0
+        for row in range(n_rows - 1):
+            without, including = slice(1 << row), slice(1 << row, 2 << row)
+            apart = cuts[:, without] & (passed[:, row] ^ passed[:, -1])[:, None]
+            cuts[:, including] = apart
+            cuts[:, without] ^= apart
+            sums[:, including] = sums[:, without] + stats[:, row, None]
+
+        total = stats.sum(axis=1)
+        score = _scores(sums, total, limits) * (np.bitwise_or.reduce(cuts) != 0)
+        highest = score.max(axis=0)
+        tied = np.bitwise_or.reduce(cuts * (score == highest), axis=1).T.copy()
+        best = np.unpackbits(tied.view(np.uint8), axis=1, bitorder="little").argmax(axis=1)
+        is_right = passed[best // 64, :, np.arange(n_slots)].T >> best % 64 & 1
+        return self._described(best, highest, (stats * is_right).sum(axis=1), total, limits)
+
+    def _described(
+        self,
+        cells: np.ndarray,
+        score: np.ndarray,
+        right: np.ndarray,
+        total: np.ndarray,
+        limits: Limits,
+    ) -> np.ndarray:
+        unsplit = _worth(total[0].copy(), total[1].copy(), limits.penalty)
         # Rounding must not pass for a gain in a node whose rows all agree.
-        gain = np.where(score[best, slots] > unsplit * (1 + 1e-12), score[best, slots] - unsplit, 0)
-        sides = np.stack([right[:, -1] - right[:, best, slots], right[:, best, slots]], axis=2)
-        values, divisible = -sides[0] / (sides[1] + l2), (sides[1:] >= 2 * least).all(axis=0)
+        gain = np.where(score > unsplit * (1 + 1e-12), score - unsplit, 0)
+        sides = np.stack([total - right, right], axis=2)
+        least = np.array([limits.min_weight, limits.min_rows])[: len(sides) - 1, None, None]
+        values = -sides[0] / (sides[1] + limits.penalty)
+        divisible = (sides[1:] >= 2 * least).all(axis=0)
         return np.column_stack(
-            [self._feature[best], self._cut[best], gain, values, sides[1], divisible]
+            [self._feature[cells], self._cut[cells], gain, values, sides[1], divisible]
         )
 
 
+def _scores(side: np.ndarray, total: np.ndarray, limits: Limits) -> np.ndarray:
+    """The worth of dividing `total` into `side` and the rest; 0 if either is too small."""
+    score = _worth(total[0] - side[0], total[1] - side[1], limits.penalty)
+    score += _worth(side[0].copy(), side[1].copy(), limits.penalty)
+    for amounts, whole, needed in zip(side[1:], total[1:], (limits.min_weight, limits.min_rows)):
+        score *= (amounts >= needed) & (amounts <= whole - needed)
+    return score
+
+
 def _worth(gradients: np.ndarray, weights: np.ndarray, l2: float) -> np.ndarray:
     """What leaves of these sums take off the loss, computed in the space of both arguments."""
     gradients *= gradients
