@@ -28,6 +28,7 @@ from ebbline.operators.selection import rewrite_columns
 from ebbline.session import map_concurrently
 
 MAX_LISTED_NAMES = 100_000
+MAX_CONSTANT_VECTORS = 256
 
 
 class ColumnEncoder(FittedStep):
@@ -300,14 +301,23 @@ def _unit_vector(code: Column, size: int) -> Column:
     """A sparse vector with a 1 at `code`, or nowhere if that is negative.
 
     It is parsed from its stored form, because MLlib's encoder puts a name for every position into
-    the schema.
+    the schema. A few vectors are parsed once, as a constant of the plan, and rows pick from them.
     """
     if not size:
         return F.array_repeat(F.lit(0.0), 0)
-    ones = F.concat(F.lit('"indices": ['), code.cast("string"), F.lit('], "values": [1]'))
-    stored = F.when(code >= 0, ones).otherwise('"indices": [], "values": []')
-    text = F.concat(F.lit(f'{{"hot": {{"type": 0, "size": {size}, '), stored, F.lit("}}"))
-    return F.from_json(text, StructType().add("hot", VectorUDT()))["hot"]
+    stored = f'{{"type": 0, "size": {size}, "indices": [%s], "values": [%s]}}'
+    zeros = stored % ("", "")
+
+    def parsed(listed: Column) -> Column:
+        text = F.concat(F.lit('{"hot": ['), listed, F.lit("]}"))
+        return F.from_json(text, StructType().add("hot", ArrayType(VectorUDT())))["hot"]
+
+    if size <= MAX_CONSTANT_VECTORS:
+        vectors = [zeros, *(stored % (position, 1) for position in range(size))]
+        return F.get(parsed(F.lit(", ".join(vectors))), code + 1)
+    before, after = map(F.lit, (stored % ("|", 1)).split("|"))
+    own = F.when(code >= 0, F.concat(before, code.cast("string"), after)).otherwise(zeros)
+    return F.get(parsed(own), 0)
 
 
 def _is_vector(dataset: DataFrame, column: str) -> bool:

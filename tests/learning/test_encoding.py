@@ -66,6 +66,17 @@ def test_centring_alone(train):
     assert rows_of(centred, "id") == [(-2,), (-1,), (0,), (1,), (2,)]
 
 
+@pytest.mark.parametrize("most_constants", [0, encoding.MAX_CONSTANT_VECTORS])
+def test_few_indicator_vectors_are_constants_of_the_plan(spark, monkeypatch, most_constants):
+    monkeypatch.setattr(encoding, "MAX_CONSTANT_VECTORS", most_constants)
+    table = spark.range(4).selectExpr("id", "string(nullif(id, 3)) AS word")
+    encoded = OneHot(["word"]).fit(table.where("id < 2")).transform(table)
+    hot = [vector.indices.tolist() for _, vector in rows_of(encoded, "id", "word")]
+    assert hot == [[0], [1], [], []]
+    plan = encoded._jdf.queryExecution().optimizedPlan().toString()
+    assert ("from_json" in plan) == (most_constants == 0)
+
+
 def test_a_hundred_thousand_categories_give_sparse_vectors(spark):
     table = spark.range(100_000).selectExpr("id", "format_string('%06d', id) AS word", "2D AS x")
     fitted = ColumnPipeline([Route(["x"]), Route(["word"], [OneHot(["word"])])]).fit(table)
