@@ -60,6 +60,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def rule_matches(text: Column) -> Column:
     """Each rule's leftmost matches without overlap, for `placed_mentions`; may be null."""
     found = (_matches(text, number, rule.pattern) for number, rule in enumerate(RULES))
@@ -110,14 +115,9 @@ def _matches(text: Column, rule: int, pattern: str) -> Column:
 
     def with_gaps(values: Column) -> Column:
         gaps = F.when(F.size(values) > 0, F.split(text, pattern))
-        return _once(gaps, lambda known: described(values, known))
+        return computed_once(gaps, lambda known: described(values, known))
 
-    return _once(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
+    return computed_once(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
 
 def _so_far(window: Window) -> Window:

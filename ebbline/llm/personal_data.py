@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.llm.corpus import text_or_empty, unused_name
-from ebbline.llm.mentions import KINDS, placed_mentions, rule_matches, words_of
+from ebbline.llm.mentions import KINDS, computed_once, placed_mentions, rule_matches, words_of
 from ebbline.operators.joins import fits_broadcast, join_lookup
 from ebbline.workspace import materialize
 
@@ -103,14 +103,14 @@ def redact(docs: DataFrame, findings: Findings) -> DataFrame:
     """The rows that `findings` come from, with `[kind]` in place of each span of their `text`.
 
     Spans that overlap become one mark. Texts without spans, null ones too, and all other columns
-    stay as they are.
+    stay as they are. The work is linear in the length of a text, however many spans it has.
     """
     key, spans = unused_name(docs, "key"), unused_name(docs, "spans")
     affected = findings.documents.where("size(spans) > 0")
     lookup = affected.select(F.struct("doc_id", "text_hash"), "spans").toDF(key, spans).distinct()
     keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_hash")))
     joined = join_lookup(keyed, lookup, [key], "left")
-    text = F.coalesce(_marked_text(F.col(spans)), "text")
+    text = F.when(F.isnull(spans), F.col("text")).otherwise(_marked_text(F.col(spans)))
     return joined.withColumn("text", text).drop(key, spans)
 
 
@@ -188,18 +188,23 @@ def _spans_by_row(scanned: DataFrame, marked: DataFrame) -> DataFrame:
 
 
 def _marked_text(spans: Column) -> Column:
-    text = F.col("text")
+    """Span n overlaps no earlier one exactly if n spans have ended by its start."""
 
-    def state(written: Column, position: Column) -> Column:
-        return F.struct(written.alias("written"), position.cast("int").alias("position"))
+    def joined(known: Column) -> Column:
+        characters, ends = known["characters"], known["ends"]
 
-    def advance(done: Column, span: Column) -> Column:
-        plain = F.substr(text, done["position"] + 1, (span["start"] - done["position"]).cast("int"))
-        mark = F.concat(plain, F.lit("["), span["kind"], F.lit("]"))
-        added = F.when(span["start"] >= done["position"], mark).otherwise("")
-        return state(F.concat(done["written"], added), F.greatest(done["position"], span["end"]))
+        def plain(start: Column, end: Column) -> Column:
+            run = F.slice(characters, (start + 1).cast("int"), (end - start).cast("int"))
+            return F.array_join(run, "")
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["written"], F.substr(text, done["position"] + 1))
+        def piece(span: Column, n: Column) -> Column:
+            mark = F.concat(plain(ends[n], span["start"]), F.lit("["), span["kind"], F.lit("]"))
+            return F.when(span["start"] >= ends[n], mark)
 
-    return F.aggregate(spans, state(F.lit(""), F.lit(0)), advance, finish)
+        rest = plain(F.array_max(ends), F.size(characters))
+        return F.concat_ws("", F.transform(spans, piece), rest)
+
+    # Unlike text, an array can be sliced without scanning it from the start.
+    characters = F.split("text", "").alias("characters")
+    ends = F.sort_array(F.array_prepend(spans["end"], 0)).alias("ends")
+    return computed_once(F.struct(characters, ends), joined)

@@ -118,6 +118,15 @@ def test_given_seeds_teach_a_new_kind_and_findings_are_redacted(spark):
     ]
 
 
+def test_a_long_text_full_of_spans_is_redacted_whole(spark):
+    line = "😀é 1.1.1.1, x10.0.0.1y@b.c;+30569309025904\n"
+    docs = table(spark, [(1, line * 30_000), (2, "a@b.c")])
+    assert rows_of(redact(docs, find_personal_data(docs)), "doc_id", "text") == [
+        (1, "😀é [ip], [email];[phone]\n" * 30_000),
+        (2, "[email]"),
+    ]
+
+
 def test_an_empty_table_stays_empty(spark):
     findings = find_personal_data(table(spark, []))
     assert rows_of(findings.documents) == rows_of(findings.patterns) == []
