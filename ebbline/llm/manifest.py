@@ -106,6 +106,28 @@ def verify_documents(
     return judged.withColumn("verified", F.col(found).isNotNull()).drop(leaf, found)
 
 
+def changes_since(
+    docs: DataFrame, manifest: DataFrame, fields: Sequence[str] = FIELDS
+) -> DataFrame:
+    """What keeps a whole data set from having the root of a trusted `manifest`.
+
+    Proofs cannot show that a row was lost or came twice; this does. Each `doc_id` that differs gets
+    its numbers of `added` and of `removed` rows, and a `change`: 'added', 'removed' or, with both,
+    'altered'. Repeated rows count as often as they occur, the rows without an id are reported
+    together, and other columns are ignored. Either table may be empty.
+    """
+    present = docs.select("doc_id", leaf_digest(fields).alias("leaf"), F.lit(1).alias("surplus"))
+    both = present.union(manifest.select("doc_id", "leaf", F.lit(-1)))
+    by_leaf = both.groupBy("doc_id", "leaf").agg(F.sum("surplus").alias("surplus"))
+    changed = by_leaf.where("surplus != 0").groupBy("doc_id")
+    counted = changed.agg(
+        F.expr("sum(greatest(surplus, 0)) AS added"),
+        F.expr("sum(greatest(-surplus, 0)) AS removed"),
+    )
+    change = "CASE WHEN removed = 0 THEN 'added' WHEN added = 0 THEN 'removed' ELSE 'altered' END"
+    return counted.withColumn("change", F.expr(change))
+
+
 @dataclass(frozen=True)
 class _Trees:
     """The nodes of any number of trees, as one stored table per level, from the leaves up."""

@@ -5,7 +5,13 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline.llm.manifest import build_manifest, folded_root, proof_digest, verify_documents
+from ebbline.llm.manifest import (
+    build_manifest,
+    changes_since,
+    folded_root,
+    proof_digest,
+    verify_documents,
+)
 from ebbline.sources.tables import small_table
 from tests.llm.corpora import CLASHING_NAMES, odd_documents
 from tests.support import plan_of, rows_of
@@ -92,3 +98,19 @@ def test_only_unchanged_rows_verify_even_against_a_forged_manifest(spark):
         (4, False),
         (5, False),
     ]
+
+
+def test_lost_doubled_and_altered_rows_are_listed(spark):
+    rows = [(key, "web", None, 1, "x") for key in (1, 2, 3, 3, None)] + [(4, None, "a", 0, None)]
+    docs = small_table(spark, rows, SCHEMA).withColumn("leaf", F.lit("mine"))
+    manifest = build_manifest(docs).select("doc_id", "leaf").cache()
+    received = [rows[0], *rows[:3], (4, None, "a", 0, ""), (5, "web", "a", 1, "y")]
+    assert rows_of(changes_since(small_table(spark, received, SCHEMA), manifest)) == [
+        (None, 0, 1, "removed"),
+        (1, 1, 0, "added"),
+        (3, 0, 1, "removed"),
+        (4, 1, 1, "altered"),
+        (5, 1, 0, "added"),
+    ]
+    assert rows_of(changes_since(docs, manifest)) == []
+    assert set(rows_of(changes_since(docs.limit(0), manifest), "change")) == {("removed",)}
