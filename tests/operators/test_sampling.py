@@ -47,3 +47,9 @@ def test_stratified_folds_are_even_within_each_class(rows):
     for label in (0, 1):
         by_fold = [sizes[label, fold] for fold in range(5)]
         assert max(by_fold) - min(by_fold) <= 1
+
+
+def test_a_large_table_gets_large_partitions_rather_than_many(rows):
+    sizes = 40_000, 400_000, 4_000_000
+    layouts = (sampling.in_fixed_layout(rows, "id", size, 12_000) for size in sizes)
+    assert [layout.rdd.getNumPartitions() for layout in layouts] == [4, 8, 12]
