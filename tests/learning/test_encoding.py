@@ -168,3 +168,15 @@ def test_encoders_are_chosen_from_the_values(spark, tmp_path):
     assert {len(values) for _, values in vectors} == {len(model.slots())} == {9}
     model.save(str(tmp_path / "model"))
     assert rows_of(AutoVectorizeModel.load(str(tmp_path / "model")).to_array(table)) == vectors
+
+
+def test_a_long_columns_median_is_exact_although_few_values_are_ranked(spark):
+    table = spark.range(30_001, numPartitions=3).selectExpr(
+        "CASE id % 7 WHEN 0 THEN NULL WHEN 1 THEN double('NaN') ELSE exp(sin(id)) END AS smooth",
+        "IF(id = 0, NULL, id % 2) AS halves",
+        "IF(id < 4, id * id, NULL) AS short",
+        "IF(id < 15000, double('inf'), -id) AS endless",
+    )
+    medians = np.nanmedian(np.array(table.collect(), float), axis=0)
+    assert list(Impute(table.columns).fit(table).fills.values()) == pytest.approx(medians, 1e-15)
+    assert encoding._clamped_to_middle(table, ["smooth"]).select("smooth").distinct().count() < 600
