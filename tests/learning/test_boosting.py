@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbline.learning import validation
 from ebbline.learning.learners import with_scores
-from ebbline.learning.trees import boosting
+from ebbline.learning.trees import binning, boosting
 from ebbline.learning.trees.boosting import BoostedModel, Booster, boost_together
 from ebbline.operators import blocks
 from ebbline.sources.tables import small_table
@@ -127,3 +127,20 @@ def test_one_label_or_constant_inputs_give_the_prior_and_no_rows_are_refused(row
     np.testing.assert_allclose(chances, planted[1].mean(), rtol=1e-5)
     with pytest.raises(ValueError, match="without rows"):
         Booster().fit(rows.limit(0))
+
+
+def test_long_blocks_are_summed_by_column_and_give_the_same_trees(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 4)
+    coarse = F.expr("array(id % 2, id % 3, 7, id % 5 + label, sin(id) + label, cos(id))")
+    split = validation.refit_split(rows.withColumn("features", array_to_vector(coarse)))
+    boosters = [
+        Booster(rounds=7, depth=3),
+        Booster(rounds=6, depth=4, row_share=0.6, column_share=0.6, min_leaf=9),
+        Booster("squared", rounds=2, depth=9, row_share=0.9, min_leaf=2),
+    ]
+    [by_row] = validation.fit_on_splits([split], boosters)
+    monkeypatch.setattr(binning, "COLUMN_ROWS", range(2, 40_001))
+    [block] = binning.binned([split.train], by_column=True)[1].stored.collect()
+    assert np.isfortran(block["codes"]) and "cells" not in block
+    [by_column] = validation.fit_on_splits([split], boosters)
+    assert [one.nodes.tobytes() for one in by_column] == [one.nodes.tobytes() for one in by_row]
