@@ -36,3 +36,10 @@ def test_passes_leave_neither_old_checkpoints_nor_shuffle_files(spark):
     deadline = time.monotonic() + 10
     while shuffle_files(spark) - earlier:
         assert time.monotonic() < deadline
+
+
+def test_many_partitions_share_few_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    blocks = Blocks.of([spark.range(size, numPartitions=2 * cores) for size in (90, 99)], to_blocks)
+    assert blocks.stored.getNumPartitions() == 2 * cores
+    assert blocks.aggregate(None, sums) == {0: sum(range(90)), 1: sum(range(99))}
