@@ -1,4 +1,5 @@
 import itertools
+import time
 
 import numpy as np
 import pytest
@@ -136,3 +137,20 @@ def test_rules_break_ties_by_column_then_value_and_stop_when_nothing_helps(spark
     model = RuleTree(["b", "a"], leaves=5).fit(mirrored)
     assert (model.splits, model.shares) == ([(1, "b", 0), (2, "b", 1)], [0, 1, 0])
     assert rows_of(model.transform(mirrored), "b", "leaf") == [(0, 1), (1, 2), (2, 3)]
+
+
+def test_large_fits_take_turns_and_free_their_shuffles(spark, monkeypatch):
+    running, crowds, freed = set(), [], []
+
+    class Slow(learners.Logistic):
+        def _fit(self, dataset):
+            running.add(self.c)
+            time.sleep(0.3)
+            crowds.append(len(running))
+            running.remove(self.c)
+            return self.c
+
+    monkeypatch.setattr(validation, "free_shuffles", freed.append)
+    large = spark.range(9, numPartitions=5 * spark.sparkContext.defaultParallelism)
+    fitted = validation.fit_on_splits([validation.refit_split(large)], [*map(Slow, range(5))])
+    assert fitted == [[0, 1, 2, 3, 4]] and max(crowds) <= 2 and len(freed) == 5
