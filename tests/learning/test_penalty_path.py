@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
-from ebbline.learning import logistic
+from ebbline.learning import logistic, penalty_path
 from ebbline.learning.encoding import ColumnPipeline, OneHot, Route
 from ebbline.learning.logistic import LogisticCV
 from ebbline.learning.validation import model_rows
@@ -40,3 +40,23 @@ def test_the_path_equals_cold_fits_in_far_fewer_passes(wide, passes, monkeypatch
     exact = LogisticCV(CS).fit(wide)
     np.testing.assert_allclose(model.path, exact.path, atol=3e-3)
     assert model.c == exact.c and model.accuracies == pytest.approx(exact.accuracies, abs=1e-3)
+
+
+def test_the_passes_do_not_grow_with_the_weight_of_the_rows(wide, passes, monkeypatch):
+    monkeypatch.setattr(penalty_path, "CORE_INPUTS", 300)
+    columns = np.arange(logistic.vector_width(wide))[None]
+    heavy = wide, wide.label * 0 + 1_000, lambda copies: copies[:, None], [1.0], columns
+    found = logistic.fit_together(*heavy)
+    assert 0 < len(passes) < 150
+    monkeypatch.setattr(logistic, "MAX_NEWTON_INPUTS", 1_000)
+    np.testing.assert_allclose(found, logistic.fit_together(*heavy), atol=0.05)
+
+
+@pytest.mark.parametrize("filled", [0.03, 0.8])
+def test_the_cores_curvature_equals_the_matrix_product(filled):
+    random = np.random.default_rng(0)
+    inputs = random.normal(size=(200, 90)) * (random.random((200, 90)) < filled)
+    weights, core = random.random(200), np.append(random.permutation(90)[:60], 90)
+    design = np.column_stack([inputs, np.ones(200)])[:, core]
+    found = penalty_path._core_curvature((*inputs.nonzero(), inputs[inputs != 0]), weights, core)
+    np.testing.assert_allclose(found, design.T * weights @ design, atol=1e-12)
