@@ -32,3 +32,10 @@ def test_a_search_grows_one_tree_per_fold_and_criterion(rows, fitted_depths):
     settings = search.grid(criterion=["gini", "entropy"], depth=[1, 3, 2])
     search.search(validation.fold_splits(rows, 1), learners.tree_classifier, settings, "accuracy")
     assert fitted_depths == [3, 3]
+
+
+def test_a_depth_curve_grows_one_tree(rows, fitted_depths):
+    [split] = validation.fold_splits(rows, 1)
+    curve = search.validation_curve(split, learners.tree_regressor, "depth", [1, 2, 3])
+    assert fitted_depths == [3]
+    assert rows_of(curve.groupBy("depth").count()) == [(1, 600), (2, 600), (3, 600)]
