@@ -1,10 +1,11 @@
 """Exact nearest neighbours of wide, clustered vectors (after Lu, Shen, Chen and Ooi, 2012).
 
-Boxes bound nothing in a hundred dimensions, but distances to *pivots* do. A bounded sample of the
-training points are the pivots, and a point's *cell* is that of its nearest one. A query first asks
-its own cell, which bounds its *reach*, the distance of its last neighbour. The triangle inequality
-then rules out the cells that lie further away, and in the others the points whose distance to the
-pivot differs too much from the query's. The pivots decide the work, never the result.
+A bounded sample of the training points are the *pivots*, and a point's *cell* is that of its
+nearest one. Cells that lie close together form a *region*, which one task searches. A query first
+asks its own region, which bounds its *reach*, the distance of its last neighbour. The triangle
+inequality then rules out the cells that lie further away, and the query is sent once to each region
+that has any other. There, nested bounding boxes rule out most points, above all those that differ
+in several indicators. Pivots and boxes decide the work, never the result.
 """
 
 import math
@@ -28,8 +29,9 @@ POINTS_PER_CELL = 256
 MAX_PIVOTS = 4_096
 # The most entries of training vectors that one task holds.
 MAX_TASK_ENTRIES = 1 << 24
-# Distances are computed for so many queries at once, whose distances to the pivot are alike.
-QUERIES_PER_STEP = 16
+# There are about so many regions, or more if one would fill over a quarter of a task.
+MIN_REGIONS = 32
+POINTS_PER_BOX = 128
 ROUTED_PER_STEP = 512
 
 # A squared distance from a matrix product errs by less than this share of both squared lengths.
@@ -65,18 +67,22 @@ def pivot_neighbours(train: DataFrame, queries: DataFrame, k: int, decimals: int
     cells, gaps, sizes = zip(*points.groupBy("cell").agg(F.max("gap"), F.count("*")).collect())
     radii = np.full(len(pivots.value), -np.inf)
     radii[list(cells)] = gaps
-    shards = math.ceil(max(sizes) * pivots.value.shape[1] / MAX_TASK_ENTRIES)
+    sizes = np.bincount(cells, sizes, len(radii))
+    regions = _regions(pivots.value, sizes)
+    shards = math.ceil(np.bincount(regions, sizes).max() * pivots.value.shape[1] / MAX_TASK_ENTRIES)
+    region = F.expr(f"bigint(array({', '.join(map(str, regions))})[cell])")
 
     def answered(visits: DataFrame) -> DataFrame:
-        return meet_in_cells(visits, points, shards).applyInArrow(
-            lambda asked, known: _answer(asked, known, pivots.value, k, decimals), _ANSWERS
+        return meet_in_cells(visits, points.withColumn("cell", region), shards).applyInArrow(
+            lambda asked, known: _answer(asked, known, k, decimals), _ANSWERS
         )
 
-    first = materialize(_merged(answered(asking.withColumn("reach", F.lit(math.inf))), k))
+    unbounded = asking.withColumns({"reach": F.lit(math.inf), "cell": region})
+    first = materialize(_merged(answered(unbounded), k))
     last = F.expr(f"sqrt(get(neighbours, {k - 1}).squared_distance + 1e-{decimals})")
     reach = F.coalesce(last, F.lit(math.inf)).alias("reach")
     bounded = asking.join(first.select("id", reach), "id")
-    further = materialize(bounded.mapInArrow(partial(_route, pivots, radii), _VISITS))
+    further = materialize(bounded.mapInArrow(partial(_route, pivots, radii, regions), _VISITS))
     return _merged(first.unionByName(answered(further)), k)
 
 
@@ -88,6 +94,15 @@ def _draw_pivots(points: DataFrame, n_points: int) -> np.ndarray:
     return np.unique(as_matrix(drawn.toArrow()["vector"]), axis=0)
 
 
+def _regions(pivots: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The region of each cell: runs of equal size, in an order that keeps near pivots together."""
+    most = min(sizes.sum() / MIN_REGIONS, MAX_TASK_ENTRIES / (4 * pivots.shape[1]))
+    landmark = _squared_distances(pivots, pivots[::16], pivots[0])[0].argmin(axis=1)
+    order, regions = np.argsort(landmark, kind="stable"), np.empty(len(pivots), np.int64)
+    regions[order] = (np.cumsum(sizes[order]) - sizes[order]) // most
+    return regions
+
+
 def _merged(answers: DataFrame, k: int) -> DataFrame:
     best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
     return answers.groupBy("id").agg(best.alias("neighbours"), F.sum("compared").alias("compared"))
@@ -113,9 +128,9 @@ def _nearest_pivot(vectors: pa.Array, pivots: np.ndarray) -> pa.StructArray:
 
 
 def _route(
-    pivots: Broadcast, radii: np.ndarray, batches: Iterator[pa.RecordBatch]
+    pivots: Broadcast, radii: np.ndarray, regions: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row per query and further cell that may hold one of its neighbours."""
+    """One row per query and further region, as `cell`, that may hold one of its neighbours."""
     centres = pivots.value
     for batch in batches:
         for start in range(0, len(batch), ROUTED_PER_STEP):
@@ -129,8 +144,10 @@ def _route(
             touches_ball = np.sqrt(squared) - radii <= reach + np.sqrt(slack)
             lead = squared - squared[rows, home][:, None]
             crosses_border = lead <= 2 * reach * np.sqrt(between + slack) + slack
-            possible = touches_ball & crosses_border
-            possible[rows, home] = False
+            visitors, cells = np.nonzero(touches_ball & crosses_border)
+            possible = np.zeros((len(step), regions.max() + 1), bool)
+            possible[visitors, regions[cells]] = True
+            possible[rows, regions[home]] = False
             visitors, cells = np.nonzero(possible)
             for first in range(0, len(cells), ROUTED_PER_STEP):
                 some = slice(first, first + ROUTED_PER_STEP)
@@ -138,30 +155,58 @@ def _route(
                 yield visits.append_column("cell", pa.array(cells[some]))
 
 
-def _answer(
-    asked: pa.Table, known: pa.Table, pivots: np.ndarray, k: int, decimals: int
-) -> pa.Table:
-    """Search one cell. Ordered by their distance to the pivot, the possible points are a run."""
+def _boxes(
+    points: np.ndarray, vectors: np.ndarray, asking: np.ndarray, bounds: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The points of small boxes, each with some of the `asking` vectors that must search it.
+
+    Those are the vectors within their squared `bounds` of it, which may tighten meanwhile. Without
+    bounds, a vector gets the one box that it falls in.
+    """
+    waiting = [(np.arange(len(points)), asking)]
+    while waiting:
+        own, asking = waiting.pop()
+        if not (len(own) and len(asking)):
+            continue
+        inside = points[own]
+        if bounds is not None:
+            outside = vectors[asking]
+            outside -= outside.clip(inside.min(axis=0), inside.max(axis=0))
+            asking = asking[np.vecdot(outside, outside) * (1 - _ROUNDING) <= bounds[asking]]
+        if len(own) > POINTS_PER_BOX:
+            axis = inside[:: len(own) // POINTS_PER_BOX].var(axis=0).argmax()
+            cut = inside[:, axis].mean()
+            is_above, asks_above = inside[:, axis] > cut, vectors[asking, axis] > cut
+            if is_above.any() and not is_above.all():
+                for side in (False, True):
+                    some = asking[asks_above == side] if bounds is None else asking
+                    waiting.append((own[is_above == side], some))
+                continue
+        for start in range(0, len(asking), ROUTED_PER_STEP):
+            yield own, asking[start : start + ROUTED_PER_STEP]
+
+
+def _answer(asked: pa.Table, known: pa.Table, k: int, decimals: int) -> pa.Table:
+    """Search one region. A query that has no reach yet gets one from its own box."""
     nothing = np.zeros(0, np.int64)
     found, compared = [(nothing, nothing, np.zeros(0))], np.zeros(len(asked), np.int64)
-    if len(asked) and len(known):
-        known, pivot = known.sort_by("gap"), pivots[asked["cell"][0].as_py()]
-        points, vectors = as_matrix(known["vector"]), as_matrix(asked["vector"])
-        gaps, reach = np.linalg.norm(vectors - pivot, axis=1), asked["reach"].to_numpy()
-        ring = np.outer([-1, 1], reach + _ROUNDING * (gaps + reach)) + gaps
-        low, high = np.searchsorted(known["gap"].to_numpy(), ring)
-        hopeful = np.flatnonzero(low < high)
-        hopeful = hopeful[np.argsort(gaps[hopeful])]
-        for start in range(0, len(hopeful), QUERIES_PER_STEP):
-            step = hopeful[start : start + QUERIES_PER_STEP]
-            run = slice(low[step].min(), high[step].max())
-            squared, error = _squared_distances(vectors[step], points[run], pivot)
-            compared[step], place = squared.shape[1], min(k, squared.shape[1]) - 1
-            last = np.partition(squared, place, axis=1)[:, place] + 10.0**-decimals
-            bound = np.minimum(last, np.square(reach[step]))[:, None] + 2 * error
-            rows, columns = np.nonzero(squared <= bound)
-            query, point = step[rows], run.start + columns
-            found.append((query, point, np.square(vectors[query] - points[point]).sum(axis=1)))
+    points, vectors = as_matrix(known["vector"]), as_matrix(asked["vector"])
+    bounds = np.square(asked["reach"].to_numpy())
+
+    def contending(own: np.ndarray, step: np.ndarray) -> np.ndarray:
+        squared, error = _squared_distances(vectors[step], points[own], points[own[0]])
+        if len(own) >= k:
+            last = np.partition(squared, k - 1, axis=1)[:, k - 1] + 10.0**-decimals
+            bounds[step] = np.minimum(bounds[step], last + error[:, 0])
+        return squared <= bounds[step, None] + error
+
+    for own, step in _boxes(points, vectors, np.flatnonzero(np.isinf(bounds))):
+        contending(own, step)
+    for own, step in _boxes(points, vectors, np.arange(len(asked)), bounds):
+        compared[step] += len(own)
+        rows, columns = np.nonzero(contending(own, step))
+        query, point = step[rows], own[columns]
+        found.append((query, point, np.square(vectors[query] - points[point]).sum(axis=1)))
 
     query, point, exact = map(np.concatenate, zip(*found))
     offered = known.select(["id", "label"]).take(point).append_column("distance", [np.sqrt(exact)])

@@ -43,3 +43,11 @@ def test_ties_copies_and_outliers_in_small_divided_cells(spark, as_if_large, mon
 def test_too_few_training_points_give_what_there_is(spark, n_train):
     found = pivot_neighbours(points(spark, np.eye(3)[:n_train]), points(spark, np.eye(3)), 5)
     assert [len(row.neighbours) for row in found.collect()] == [n_train] * 3 * bool(n_train)
+
+
+def test_indicator_vectors_are_exact_although_most_pairs_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(pivots, "MIN_REGIONS", 2)
+    categories = np.random.default_rng(2).integers(4, size=(20_100, 7))
+    vectors = np.eye(4)[categories].reshape(len(categories), -1)
+    found = checked_against_all_pairs(spark, vectors[100:], vectors[:100], 5)
+    assert np.mean([row.compared for row in found]) < 0.2 * 20_000
