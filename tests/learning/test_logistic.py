@@ -62,3 +62,11 @@ def test_cross_validation_rejects_a_crushing_penalty_and_refits_on_all_rows(rows
     np.testing.assert_allclose(
         gradient(planted, np.array(model.coefficients[0]), 1.0), 0, atol=1e-6
     )
+
+
+def test_shared_products_give_each_models_curvature_for_full_rare_and_empty_inputs():
+    random = np.random.default_rng(0)
+    design = random.normal(size=(300, 6)) * (random.random((300, 6)) < [0.1, 1, 0, 0.6, 0.02, 0.4])
+    weights = random.random((300, 4))
+    expected = np.einsum("rm,ri,rj->mij", weights, design, design)
+    np.testing.assert_allclose(logistic._weighted_grams(design, weights), expected, atol=1e-12)
