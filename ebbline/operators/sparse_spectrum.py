@@ -5,6 +5,7 @@ itself times its own product with v. Removing a triplet multiplies X by a matrix
 which is applied to v instead. So X stays sparse, and u is computed once, at the end.
 """
 
+import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -22,6 +23,8 @@ from ebbline.workspace import materialize
 
 # Up to this width v is sent to every task, as at most 32 MB. Beyond it v is a table and is joined.
 MAX_BROADCAST_COLUMNS = 1 << 22
+# A worker holds several copies of a block, so a block exceeds this many entries by one row at most.
+BLOCK_ENTRIES = 1 << 15
 
 # X'X cannot tell lengths below this share of the matrix's norm from zero.
 _ZERO_LENGTH = 1e-7
@@ -177,9 +180,15 @@ def _product(matrix: DataFrame, vector: DataFrame, shared: str, kept: str) -> Da
 
 
 def _to_block(table: int, batch: pa.RecordBatch) -> Iterator[Block]:
-    positions, values = batch["entries"].flatten().flatten()
-    rows = np.repeat(np.arange(len(batch)), batch["entries"].value_lengths())
-    yield {"rows": rows, "positions": positions.to_numpy(), "values": values.to_numpy()}
+    lengths = batch["entries"].value_lengths().to_numpy()
+    starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // BLOCK_ENTRIES, prepend=-1))
+    for start, end in itertools.pairwise([*starts, len(batch)]):
+        positions, values = batch["entries"][start:end].flatten().flatten()
+        yield {
+            "rows": np.repeat(np.arange(end - start, dtype=np.int32), lengths[start:end]),
+            "positions": positions.to_numpy().astype(np.int32),
+            "values": values.to_numpy(),
+        }
 
 
 def _sum_rows(vector: np.ndarray, blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
