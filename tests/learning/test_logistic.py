@@ -70,3 +70,23 @@ def test_shared_products_give_each_models_curvature_for_full_rare_and_empty_inpu
     weights = random.random((300, 4))
     expected = np.einsum("rm,ri,rj->mij", weights, design, design)
     np.testing.assert_allclose(logistic._weighted_grams(design, weights), expected, atol=1e-12)
+
+
+def test_a_long_batch_is_summed_in_bounded_slices(spark, rows, planted, monkeypatch):
+    sizes, weighted_grams = [], logistic._weighted_grams
+
+    def noting(design, weights):
+        sizes.append(design.size)
+        grams = weighted_grams(design, weights)
+        np.testing.assert_allclose(grams, np.einsum("ri,rj,rm->mij", design, design, weights))
+        return grams
+
+    def in_one_batch(table, summand, shape):
+        return summand(*table.toArrow().combine_chunks().to_batches())
+
+    monkeypatch.setattr(logistic, "_weighted_grams", noting)
+    monkeypatch.setattr(logistic, "sum_over_batches", in_one_batch)
+    repeated = rows.withColumn("copy", F.expr("explode(sequence(1, 40))"))
+    [fitted] = np.array(ConvergedLogistic(0.5).fit(repeated).coefficients)
+    assert max(sizes) <= 2**16
+    np.testing.assert_allclose(gradient(planted, fitted, 0.5, 40), 0, atol=40e-6)
