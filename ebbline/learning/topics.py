@@ -3,13 +3,15 @@
 A value is a bag of short character sequences, and a topic model explains the bags by a few
 recurring themes. A typing error changes only a few sequences, so the misspelt value gets nearly
 the weights of the right one. The idea is from Cerda and Varoquaux, "Encoding high-cardinality
-string categorical variables" (2020); the topic model here is MLlib's online LDA.
+string categorical variables" (2020); the topic model here is online LDA: MLlib's, or for a column
+of many values the same updates in `online_topics`.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.columns import as_column
 from ebbline.functions.draws import DEFAULT_SEED
 from ebbline.learning.encoding import ColumnEncoder
+from ebbline.learning.online_topics import learn_topics, topic_shares
 from ebbline.learning.steps import Step
 from ebbline.operators.joins import join_lookup
 from ebbline.operators.ranking import head_per_group
@@ -32,13 +35,17 @@ GRAM_SLOTS = 2_048
 VALUES_PER_TASK = 2_000
 # Up to this many values, every update of the topics sees them all.
 VALUES_PER_UPDATE = 20_000
+# From this many values on, they are worked on in blocks and not one by one.
+MANY_VALUES = 5_000
+# A flat prior lets a value mix topics, so that they become words and not whole titles.
+MIXING_PRIOR = 1.0
 
 
 @dataclass(eq=False)
 class TopicModel(ColumnEncoder):
     """Replaces text by its topic weights. Case is ignored; null and empty text give zeros."""
 
-    models: dict[str, LocalLDAModel | None]
+    models: dict[str, LocalLDAModel | np.ndarray | None]
     topics: int
 
     def output_names(self, column: str) -> list[str] | None:
@@ -78,8 +85,7 @@ class TopicEncode(Step):
             maxIter=self.passes * batches,
             subsamplingRate=1 / batches,
             learningOffset=1.0,
-            # A flat prior lets a value mix topics, so that they become words and not whole titles.
-            docConcentration=[1.0],
+            docConcentration=[MIXING_PRIOR],
             optimizeDocConcentration=False,
             seed=self.seed,
         )
@@ -90,12 +96,14 @@ class TopicEncode(Step):
         )
         return TopicModel(dict(zip(self.columns, models)), self.topics)
 
-    def _fit_column(self, dataset: DataFrame, column: str) -> LocalLDAModel | None:
+    def _fit_column(self, dataset: DataFrame, column: str) -> LocalLDAModel | np.ndarray | None:
         values = _distinct_text(dataset, column)
         count = values.count()
         if not count:
             return None
         ordered = in_fixed_layout(values, "_text", count, VALUES_PER_TASK)
+        if count >= MANY_VALUES:
+            return learn_topics(_gram_counts(ordered), self.learner(count))
         return self.learner(count).fit(checkpoint(_gram_counts(ordered)))
 
 
@@ -114,13 +122,16 @@ def topic_words(model: TopicModel, dataset: DataFrame, column: str, count: int =
     return head_per_group(weighted, ["topic"], [F.desc("weight"), "word"], count)
 
 
-def _inferred(model: LocalLDAModel, dataset: DataFrame, column: str) -> DataFrame:
+def _inferred(model: LocalLDAModel | np.ndarray, dataset: DataFrame, column: str) -> DataFrame:
     """The `_topics` of each distinct `_text`. Inference is costly, so it never runs per row."""
     # Sized by their few bytes, the values would all go to one task.
     tasks = dataset.sparkSession.sparkContext.defaultParallelism
-    inferred = model.transform(_gram_counts(_distinct_text(dataset, column).repartition(tasks)))
-    weights = vector_to_array("topicDistribution").alias("_topics")
-    return materialize(inferred.select("_text", weights))
+    counts = _gram_counts(_distinct_text(dataset, column).repartition(tasks))
+    if isinstance(model, np.ndarray):
+        weights = topic_shares(model, MIXING_PRIOR)
+    else:
+        counts, weights = model.transform(counts), vector_to_array("topicDistribution")
+    return materialize(counts.select("_text", weights.alias("_topics")))
 
 
 def _text(column: str) -> Column:
