@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from ebbline.learning import logistic
 from ebbline.learning.learners import Logistic
 from ebbline.learning.logistic import BaggedLogistic, ConvergedLogistic, LogisticCV
+from tests.support import session_setting
 
 
 def gradient(planted, coefficients, c, weights=1.0):
@@ -90,3 +91,17 @@ def test_a_long_batch_is_summed_in_bounded_slices(spark, rows, planted, monkeypa
     [fitted] = np.array(ConvergedLogistic(0.5).fit(repeated).coefficients)
     assert max(sizes) <= 2**16
     np.testing.assert_allclose(gradient(planted, fitted, 0.5, 40), 0, atol=40e-6)
+
+
+def test_passes_read_packed_batches_and_convert_no_vector(rows, planted, monkeypatch):
+    tables, sum_over_batches = [], logistic.sum_over_batches
+
+    def noting(table, *arguments):
+        tables.append(table)
+        return sum_over_batches(table, *arguments)
+
+    monkeypatch.setattr(logistic, "sum_over_batches", noting)
+    with session_setting(rows.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", "100"):
+        [fitted] = np.array(ConvergedLogistic(0.5).fit(rows.coalesce(1)).coefficients)
+        assert tables[0].count() == 6
+    np.testing.assert_allclose(gradient(planted, fitted, 0.5), 0, atol=1e-6)
