@@ -6,6 +6,7 @@ from ebbline.learning import validation
 from ebbline.learning.trees import binning, boosting
 from ebbline.learning.trees.boosting import Booster
 from ebbline.learning.trees.bundles import block_codes
+from ebbline.learning.trees.nodes import Histograms
 
 
 def test_short_partitions_are_joined_up_to_one_long_block(rows, monkeypatch):
@@ -47,3 +48,29 @@ def test_features_of_one_category_are_bundled_and_give_the_same_trees(rows, monk
     np.testing.assert_array_equal(block_codes(block), plain["codes"])
     [bundled] = validation.fit_on_splits([split], boosters)
     assert [one.nodes.tobytes() for one in bundled] == [one.nodes.tobytes() for one in by_row]
+
+
+def test_rows_are_counted_within_the_curvature_only_while_that_is_exact(planted, monkeypatch):
+    inputs, labels = planted
+    thresholds = [binning._edges(column).tolist() for column in inputs.T]
+    codes = np.array([*map(np.searchsorted, thresholds, inputs.T)], np.uint8).T
+    additions, add_columns = [], Histograms.add_columns
+
+    def noting(histograms, by_code, *arguments):
+        additions.append(len(by_code))
+        add_columns(histograms, by_code, *arguments)
+
+    monkeypatch.setattr(Histograms, "add_columns", noting)
+    for unit, expected in (2.0**-24, 1), (2.0**-44, 2):
+        profile = binning.Profile(len(labels), 0.375, unit, thresholds)
+        cells = Histograms(profile.cuts).cells(codes)
+        by_row = {"table": 0, "labels": labels, "codes": codes.copy(), "cells": cells}
+        by_column = {"table": 0, "labels": labels, **binning.bundled(codes, profile.cuts)}
+        fit = boosting._Fit(0, 0, Booster(rounds=4, depth=3, min_leaf=30), profile)
+        additions.clear()
+        while fit.passes_left:
+            levels = [fit.level()]
+            (_, plain), (_, found) = boosting._sum_gradients(levels, [by_row, by_column])
+            np.testing.assert_array_equal(found, plain)
+            fit.advance(*boosting._choose(levels, 0, found))
+        assert set(additions) == {expected}
