@@ -1,5 +1,7 @@
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml.linalg import DenseVector, SparseVector
 from pyspark.sql import functions as F
 
 from ebbline.learning import logistic
@@ -105,3 +107,16 @@ def test_passes_read_packed_batches_and_convert_no_vector(rows, planted, monkeyp
         [fitted] = np.array(ConvergedLogistic(0.5).fit(rows.coalesce(1)).coefficients)
         assert tables[0].count() == 6
     np.testing.assert_allclose(gradient(planted, fitted, 0.5), 0, atol=1e-6)
+
+
+def test_dense_vectors_score_like_sparse_ones_without_listing_their_entries(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    inputs, models = random.normal(size=(50, 7)), random.normal(size=(4, 8))
+    both = [(DenseVector(row), SparseVector(7, range(7), row)) for row in inputs]
+    table = spark.createDataFrame(both, ["dense", "sparse"])
+    stored = table.select(*(F.unwrap_udt(name).alias(name) for name in table.columns)).toArrow()
+    dense, sparse = (column.combine_chunks()[3:] for column in stored.columns)
+    expected = logistic._log_odds(sparse, models)
+    mixed = logistic._log_odds(pa.concat_arrays([dense[:9], sparse[9:]]), models)
+    monkeypatch.delattr(logistic, "stored_entries")
+    np.testing.assert_array_equal([logistic._log_odds(dense, models), mixed], [expected] * 2)
