@@ -17,7 +17,7 @@ from ebbline.learning.encoding import (
 from ebbline.learning.topics import TopicEncode, topic_words
 from ebbline.learning.vectorizer import AutoVectorize, AutoVectorizeModel
 from ebbline.sources.tables import small_table
-from tests.support import rows_of
+from tests.support import rows_of, session_setting
 
 SCHEMA = "id int, x double, flat double, none double, word string"
 
@@ -180,3 +180,24 @@ def test_a_long_columns_median_is_exact_although_few_values_are_ranked(spark):
     medians = np.nanmedian(np.array(table.collect(), float), axis=0)
     assert list(Impute(table.columns).fit(table).fills.values()) == pytest.approx(medians, 1e-15)
     assert encoding._clamped_to_middle(table, ["smooth"]).select("smooth").distinct().count() < 600
+
+
+@pytest.mark.parametrize("batch_rows, most_cells", [(10_000, 3_000), (40, 120_000)])
+def test_medians_rank_few_cells_and_are_exact_in_any_batches(
+    spark, monkeypatch, batch_rows, most_cells
+):
+    ranked, group_stats = [], encoding.group_stats
+
+    def noting(cells, *arguments):
+        ranked.append(cells.count())
+        return group_stats(cells, *arguments)
+
+    monkeypatch.setattr(encoding, "group_stats", noting)
+    table = spark.range(40_000, numPartitions=2).selectExpr(
+        "id * id AS rising", "tan(id) AS mixed", "IF(id % 5 = 0, NULL, id % 4) AS `a.few`"
+    )
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows)):
+        fills = Impute(table.columns).fit(table).fills
+    medians = np.nanmedian(np.array(table.collect(), float), axis=0)
+    assert list(fills.values()) == pytest.approx(medians, 1e-15)
+    assert ranked[0] < most_cells
